@@ -1,0 +1,157 @@
+"""Graph algorithms as repeated joins and aggregations of an edge table.
+
+Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass at
+most. No node's neighbours are ever gathered into one row.
+"""
+
+from __future__ import annotations
+
+import itertools
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunemart.operators.joins import look_up
+from tunemart.session import materialize, materialize_measuring
+
+log = logging.getLogger(__name__)
+
+STEPS_PER_PASS = 7
+MOVING_PERCENT = 75
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each `node` that has a link (`source`, `target`) to another with the smallest node of its `component`.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014), so the passes grow with the logarithm of the longest chain, not with its length.
+    """
+    edges = links.where("source != target").selectExpr("greatest(source, target) AS node", "least(source, target) AS other")
+    while True:
+        edges = materialize(edges.distinct())
+        both_ways = edges.union(edges.select("other", "node"))
+        lowest, found = materialize_measuring(
+            both_ways.groupBy("node").agg(F.expr("least(node, min(other)) AS component"), F.expr("count(*) AS degree")),
+            unsettled=F.expr("count_if(component < node AND degree > 1)"),
+        )
+        if not found["unsettled"]:
+            return lowest.drop("degree")
+
+        hooked = look_up(edges, lowest.selectExpr("node AS other", "component"), "other").selectExpr("node", "component AS other")
+        with_least = look_up(hooked, hooked.groupBy("node").agg(F.min("other").alias("least")), "node")
+        edges = with_least.selectExpr("if(other = least, node, other) AS node", "least AS other")
+
+
+def page_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """The `score` of each `node` of a graph (`source`, `target`, `weight`), with its `weight_in` and `weight_out`.
+
+    Edges join different nodes; a row of weight 0 only declares its nodes. A node without outgoing weight
+    passes its score to all alike, which makes the scores proportional to the solution of y = 1 + damping *
+    inflow(y). Once a step changes no y by more than e, each is within a share e of its limit. So the
+    iteration ends on a guarantee for every single node, not after a fixed number of steps.
+    """
+    moves = materialize(moves)
+    ends = moves.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    nodes, totals = materialize_measuring(
+        ends.groupBy("node").agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")),
+        nodes=F.count("*"),
+        mass=F.expr("sum(weight_in + 1.0D)"),
+        passed_on=F.expr("sum(if(weight_out > 0, weight_in + 1.0D, 0))"),
+    )
+    count = totals["nodes"]
+    if not count:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    # An edge from every node to itself carries nothing, but keeps the node and its last value in each step.
+    flows = look_up(moves.where("weight > 0"), nodes.selectExpr("node AS source", "weight_out"), "source")
+    edges = materialize(
+        flows.selectExpr("source", "target AS node", f"{damping}D * weight / weight_out AS share", "false AS passes_on").union(
+            nodes.selectExpr("node", "node", "0.0D", "weight_out > 0")
+        )
+    )
+    step = (
+        F.expr("1 + sum(y * share) AS y"),
+        F.expr("max(if(source = node, y, NULL)) AS before"),
+        F.expr("any(passes_on) AS passes_on"),
+    )
+    values = nodes.selectExpr("node", "weight_in + 1.0D AS y")
+    while totals.get("change", 1) > tolerance / (2 + tolerance):
+        # Giving the values the total that the limit has removes the part of the error that fades slowest.
+        values = values.withColumn("y", F.col("y") * (count / (totals["mass"] - damping * totals["passed_on"])))
+        for _ in range(STEPS_PER_PASS):
+            values = look_up(edges, values.selectExpr("node AS source", "y"), "source", "inner").groupBy("node").agg(*step)
+        values, totals = materialize_measuring(
+            values, mass=F.sum("y"), passed_on=F.expr("sum(if(passes_on, y, 0))"), change=F.expr("max(abs(y - before))")
+        )
+    return nodes.join(values.select("node", (F.col("y") / totals["mass"]).alias("score")), "node")
+
+
+def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """Divide an undirected graph (`source`, `target`, `weight`) into communities of high modularity.
+
+    Returns each `node`, its `degree`, and the smallest node of its `community`. This is the method of
+    Blondel et al., "Fast unfolding of communities in large networks" (2008), with many nodes moving at
+    once: nodes join their best neighbouring community, communities become nodes, and so on while
+    modularity rises by `min_gain`.
+    """
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
+    edges, totals = materialize_measuring(_summed(both_ways), weight=F.sum("weight"))
+    members = _singletons(edges)
+    while totals["weight"]:
+        labels, gain = _move_nodes(edges, totals["weight"], min_gain)
+        merged_into = labels.selectExpr("node AS community", "community AS merged")
+        members = look_up(members, merged_into, "community").selectExpr("node", "degree", "merged AS community")
+        if gain < min_gain:
+            break
+        for end in ("node", "other"):
+            edges = look_up(edges, merged_into.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+        edges = materialize(_summed(edges))
+
+    members = materialize(members)
+    names = members.groupBy("community").agg(F.min("node").alias("smallest"))
+    return look_up(members, names, "community").selectExpr("node", "degree", "smallest AS community")
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+
+
+def _singletons(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+
+
+def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Sweep until modularity stops rising. Simultaneous moves can lower it, so the best labels seen are kept."""
+    labels, seen = materialize(_singletons(edges)), []
+    for sweep in itertools.count():
+        moved, measured = materialize_measuring(_sweep(edges, labels, total_weight, sweep), modularity=F.sum("contribution"))
+        seen.append((measured["modularity"], labels))
+        if sweep > 1 and seen[-1][0] - seen[-2][0] < min_gain:
+            break
+        labels = moved.drop("contribution")
+    best, labels = max(seen, key=lambda entry: entry[0])
+    log.info("modularity %.4f after %d sweeps", best, len(seen))
+    return labels, best - seen[0][0]
+
+
+def _sweep(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """New labels, and each node's `contribution` to the modularity of the old ones."""
+    towards = look_up(edges, labels.selectExpr("node AS other", "community"), "other").selectExpr(
+        "node", "community", "if(node = other, 0, weight) AS pull", "weight"
+    )
+    options = (
+        towards.union(labels.selectExpr("node", "community", "0L", "0L"))
+        .groupBy("node", "community")
+        .agg(F.expr("sum(pull) AS pull"), F.expr("sum(weight) AS weight"))
+    )
+    volumes = labels.groupBy("community").agg(F.expr(f"sum(degree) / {total_weight} AS volume"))
+    options = look_up(look_up(options, volumes, "community"), labels.withColumnRenamed("community", "own"), "node")
+    gain = f"pull - degree * (volume - if(community = own, degree / {total_weight}, 0))"
+    # Some nodes sit each sweep out, or two neighbours would swap communities for ever.
+    may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {MOVING_PERCENT}"
+    decided = options.groupBy("node", "degree", "own").agg(
+        F.expr(f"if({may_move}, max(struct({gain}, community = own, community)).community, own) AS community"),
+        F.expr(f"sum(if(community = own, weight - degree * volume, 0)) / {total_weight} AS contribution"),
+    )
+    return decided.drop("own")

@@ -1,0 +1,78 @@
+"""Pairs of similar sets, found by MinHash banding and then measured exactly."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunemart.operators.joins import look_up, pairs_in_groups
+from tunemart.session import materialize
+
+HASHES_PER_BAND = 4
+MISS_RATE = 0.02
+
+
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = MISS_RATE) -> DataFrame:
+    """Pairs (`owner` < `other_owner`) whose sets have a Jaccard `similarity` of at least `threshold`.
+
+    `members` holds distinct (`owner`, `element`). Every reported pair has its exact `shared` count. A pair
+    right at the threshold is missed with probability `miss_rate`, closer pairs far less often, and equal
+    sets never. No set is ever gathered into one row, and of equal sets only one is searched with.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    owners = materialize(_with_original(members, min_size))
+    originals = look_up(members, owners.where("owner = original").select("owner", "size"), "owner", "inner")
+    measured = (
+        look_up(_candidates(originals, threshold, miss_rate), members, "owner", "inner")
+        .join(members.selectExpr("owner AS other_owner", "element"), ["other_owner", "element"], "left_semi")
+        .groupBy("owner", "other_owner", "size", "other_size")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("owner AS one", "other_owner AS other", "shared", "shared / (size + other_size - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
+    )
+    unequal = (
+        measured.join(owners.selectExpr("original AS one", "owner AS a"), "one")
+        .join(owners.selectExpr("original AS other", "owner AS b"), "other")
+        .selectExpr("least(a, b) AS owner", "greatest(a, b) AS other_owner", "shared", "similarity")
+    )
+    equal = pairs_in_groups(owners, ["original", "size"], "owner").selectExpr("owner", "other_owner", "size", "1.0D")
+    return unequal.union(equal)
+
+
+def _with_original(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's `size`, and the smallest owner with an equal set, recognised by a 128-bit fingerprint."""
+    fingerprint = ["size", "first_half", "second_half"]
+    owners = (
+        members.groupBy("owner")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("bit_xor(xxhash64(1, element)) AS first_half"),
+            F.expr("bit_xor(xxhash64(2, element)) AS second_half"),
+        )
+        .where(F.col("size") >= min_size)
+    )
+    return look_up(owners, owners.groupBy(*fingerprint).agg(F.min("owner").alias("original")), fingerprint).select(
+        "owner", "size", "original"
+    )
+
+
+def _candidates(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The pairs that agree on all minimal hashes of some band, and whose sizes allow the threshold."""
+    bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**HASHES_PER_BAND))
+    minima = ", ".join(f"min(xxhash64(code, band, {index}))" for index in range(HASHES_PER_BAND))
+    buckets = (
+        members.selectExpr("owner", "size", "xxhash64(element) AS code")
+        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        .groupBy("owner", "size", "band")
+        .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
+        .drop("band")
+    )
+    return (
+        pairs_in_groups(buckets, ["bucket"], "owner")
+        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
+        .drop("bucket")
+        .distinct()
+    )
