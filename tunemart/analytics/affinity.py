@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import moves_between
-from tunemart.operators import baskets, graphs
+from tunemart.operators import baskets
+from tunemart.operators.communities import communities
+from tunemart.operators.components import connected_components
 from tunemart.operators.joins import look_up
 from tunemart.operators.minhash import similar_sets
 from tunemart.operators.nearest import nearest_neighbours
+from tunemart.operators.pagerank import page_rank
 from tunemart.session import materialize
 
 
@@ -55,7 +58,7 @@ def artists_sharing_names(catalog: DataFrame) -> DataFrame:
     members = (
         names.select("node")
         .distinct()
-        .join(graphs.connected_components(links), "node", "left")
+        .join(connected_components(links), "node", "left")
         .selectExpr("node AS artist_id", "coalesce(component, node) AS cluster_id")
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
@@ -64,12 +67,12 @@ def artists_sharing_names(catalog: DataFrame) -> DataFrame:
 
 def song_flow_rank(plays: DataFrame) -> DataFrame:
     """PageRank of songs over the moves from one play to the next."""
-    return graphs.page_rank(moves_between(plays, "song_id")).toDF("song_id", "moves_in", "moves_out", "score")
+    return page_rank(moves_between(plays, "song_id")).toDF("song_id", "moves_in", "moves_out", "score")
 
 
 def artist_scenes(plays: DataFrame) -> DataFrame:
     """Communities of artists that listeners move between."""
-    return graphs.communities(moves_between(plays, "artist_id")).toDF("artist_id", "links", "community_id")
+    return communities(moves_between(plays, "artist_id")).toDF("artist_id", "links", "community_id")
 
 
 def _artists_per_session(plays: DataFrame) -> DataFrame:

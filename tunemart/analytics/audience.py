@@ -9,7 +9,7 @@ from tunemart.functions.epoch import week_start
 from tunemart.functions.events import PAID, play_date
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
-from tunemart.session import materialize
+from tunemart.session import materialize_measuring
 
 ACTIVE_SPANS = (1, 7, 28)
 CUBE_AXES = ("play_month", "level", "gender")
@@ -21,7 +21,11 @@ def listening_hours(plays: DataFrame, times: DataFrame) -> DataFrame:
     return (
         look_up(timed, times.selectExpr("time_id AS unix_ts", "day_name", "hour_col"), "unix_ts", "inner")
         .groupBy("day_name", "hour_col")
-        .agg(F.expr("count(*) AS plays"), F.expr("count_if(paid) AS paid_plays"), F.expr("count(DISTINCT user_id) AS listeners"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_if("paid").alias("paid_plays"),
+            F.count_distinct("user_id").alias("listeners"),
+        )
     )
 
 
@@ -31,16 +35,16 @@ def audience_cube(plays: DataFrame, users: DataFrame) -> DataFrame:
     Plays are first added up per session, so the cube multiplies sessions rather than plays.
     """
     sessions = plays.groupBy(F.trunc(play_date(), "month").alias("month"), "level", "user_id", "session_id").count()
-    described = look_up(sessions, users.select("user_id", "gender"), "user_id")
     cube = (
-        described.withColumn("play_month", F.expr("left(string(month), 7)"))
+        look_up(sessions, users.select("user_id", "gender"), "user_id")
+        .withColumn("play_month", F.expr("left(string(month), 7)"))
         .fillna("unknown", CUBE_AXES)
         .cube(*CUBE_AXES)
         .agg(
-            F.expr("int(grouping_id()) AS rolled_up"),
-            F.expr("sum(count) AS plays"),
-            F.expr("count(DISTINCT user_id) AS listeners"),
-            F.expr("count(DISTINCT session_id) AS sessions"),
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("count").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.count_distinct("session_id").alias("sessions"),
         )
     )
     return cube.fillna("all", CUBE_AXES).select("rolled_up", *CUBE_AXES, "plays", "listeners", "sessions")
@@ -69,12 +73,14 @@ def weekly_retention(plays: DataFrame) -> DataFrame:
     """For each weekly cohort of new listeners, how many play in each week from then to the last week of all."""
     weeks = plays.select("user_id", week_start(play_date()).alias("week")).dropna().distinct()
     with_cohort = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-    active = materialize(with_cohort.groupBy("cohort_week", "week").count())
-    last_week = active.select(F.max("week")).scalar()
-    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("count").alias("cohort_size"), last_week.alias("last"))
-    grid = cohorts.withColumn("weeks_since", F.expr("explode(sequence(0, int(datediff(last, cohort_week) DIV 7)))"))
+    active, found = materialize_measuring(with_cohort.groupBy("cohort_week", "week").count(), last_week=F.max("week"))
+
+    weeks_left = (F.datediff(F.lit(found["last_week"]), "cohort_week") / 7).cast("int")
     return (
-        grid.withColumn("week", F.expr("date_add(cohort_week, 7 * weeks_since)"))
+        active.where("week = cohort_week")
+        .selectExpr("cohort_week", "count AS cohort_size")
+        .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), weeks_left)))
+        .withColumn("week", F.expr("date_add(cohort_week, 7 * weeks_since)"))
         .join(active, ["cohort_week", "week"], "left")
         .selectExpr("cohort_week", "weeks_since", "cohort_size", "coalesce(count, 0) AS active_users")
         .withColumn("retention", F.expr("active_users / cohort_size"))
@@ -84,20 +90,30 @@ def weekly_retention(plays: DataFrame) -> DataFrame:
 def listening_profiles(plays: DataFrame, users: DataFrame) -> DataFrame:
     """Volume, regularity and favourite artist of every known user, including those who never played."""
     volume = plays.groupBy("user_id").agg(
-        F.expr("count(*) AS plays"),
-        F.expr("count(DISTINCT session_id) AS sessions"),
-        F.expr("max(creation_timestamp) AS last_played"),
+        F.count("*").alias("plays"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.max("creation_timestamp").alias("last_played"),
+    )
+    counts = ["plays", "sessions", "active_days", "longest_streak"]
+    return (
+        users.join(volume, "user_id", "left")
+        .join(_regularity(plays), "user_id", "left")
+        .join(_favourite_artists(plays), "user_id", "left")
+        .fillna(0, counts)
+        .select("user_id", "level", *counts, "last_played", "top_artist_id")
     )
+
+
+def _regularity(plays: DataFrame) -> DataFrame:
     # Consecutive dates keep the same distance from their position in the user's list of dates.
     streak = F.date_sub("play_date", F.row_number().over(Window.partitionBy("user_id").orderBy("play_date")))
     streaks = _active_days(plays).withColumn("streak", streak).groupBy("user_id", "streak").count()
-    regularity = streaks.groupBy("user_id").agg(F.expr("sum(count) AS active_days"), F.expr("max(count) AS longest_streak"))
-    per_artist = plays.dropna(subset="artist_id").groupBy("user_id", F.col("artist_id").alias("top_artist_id")).count()
-    favourites = best_per_key(per_artist, ["user_id"], [F.desc("count"), "top_artist_id"])
+    return streaks.groupBy("user_id").agg(F.sum("count").alias("active_days"), F.max("count").alias("longest_streak"))
 
-    counts = ["plays", "sessions", "active_days", "longest_streak"]
-    profiles = users.join(volume, "user_id", "left").join(regularity, "user_id", "left").join(favourites, "user_id", "left")
-    return profiles.fillna(0, counts).select("user_id", "level", *counts, "last_played", "top_artist_id")
+
+def _favourite_artists(plays: DataFrame) -> DataFrame:
+    per_artist = plays.dropna(subset="artist_id").groupBy("user_id", F.col("artist_id").alias("top_artist_id")).count()
+    return best_per_key(per_artist, ["user_id"], [F.desc("count"), "top_artist_id"]).drop("count")
 
 
 def _active_days(plays: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def artist_chart_by_location(plays: DataFrame, artists: DataFrame, places: int =
 
 def monthly_listening_share(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each artist's seconds of listening per month and share of the month. A play lasts as long as its song."""
-    lengths = (
-        songs.where("duration > 0 AND duration < double('inf')").groupBy("song_id").agg(F.max("duration").alias("length"))
-    )
+    timed = songs.where("duration > 0 AND duration < double('inf')")
+    lengths = timed.groupBy("song_id").agg(F.max("duration").alias("length"))
     per_song = (
         plays.dropna(subset=["artist_id", "creation_timestamp"])
         .groupBy(F.trunc(play_date(), "month").alias("month_start"), "artist_id", "song_id")
@@ -64,8 +63,8 @@ def monthly_listening_share(plays: DataFrame, songs: DataFrame) -> DataFrame:
             F.expr("sum(count * coalesce(length, 0)) AS seconds"),
         )
     )
-    shares = with_group_total(per_artist, "month_start", "seconds").withColumn("share", F.try_divide("seconds", "total"))
-    return shares.drop("total")
+    with_total = with_group_total(per_artist, "month_start", "seconds")
+    return with_total.withColumn("share", F.try_divide("seconds", "total")).drop("total")
 
 
 def _plays_and_listeners(plays: DataFrame, *keys: Column | str) -> DataFrame:

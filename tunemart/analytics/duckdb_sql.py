@@ -11,7 +11,8 @@ _ACTIVE_DAYS = """(
 _SESSION_ARTISTS = """
 heard AS (
     SELECT session_id, artist_id, count(*) OVER (PARTITION BY artist_id) AS support
-    FROM (SELECT DISTINCT session_id, artist_id FROM song_play_tbl WHERE session_id IS NOT NULL AND artist_id IS NOT NULL)
+    FROM (SELECT DISTINCT session_id, artist_id FROM song_play_tbl
+          WHERE session_id IS NOT NULL AND artist_id IS NOT NULL)
 )"""
 
 SESSION_SUMMARY_SQL = f"""
@@ -122,7 +123,8 @@ ACTIVE_USERS_ROLLING_SQL = f"""
 SELECT play_date, count(DISTINCT user_id) FILTER (day = play_date) AS users_1d,
        count(DISTINCT user_id) FILTER (day > play_date - 7) AS users_7d, count(DISTINCT user_id) AS users_28d,
        users_1d / users_28d AS stickiness
-FROM (SELECT DISTINCT day AS play_date FROM {_ACTIVE_DAYS}) JOIN {_ACTIVE_DAYS} ON day BETWEEN play_date - 27 AND play_date
+FROM (SELECT DISTINCT day AS play_date FROM {_ACTIVE_DAYS})
+JOIN {_ACTIVE_DAYS} ON day BETWEEN play_date - 27 AND play_date
 GROUP BY 1
 """
 
@@ -189,7 +191,8 @@ WITH located AS (
 ), pairs AS (
     SELECT a.artist_id, b.artist_id AS other_artist_id,
            2 * 6371 * asin(sqrt(least(
-               1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) AS distance_km
+               1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2
+           ))) AS distance_km
     FROM located a JOIN located b ON a.artist_id != b.artist_id
 )
 SELECT artist_id, (row_number() OVER (PARTITION BY artist_id ORDER BY distance_km, other_artist_id))::INT AS place,
@@ -199,7 +202,8 @@ FROM pairs WHERE distance_km <= 50 QUALIFY place <= 5
 
 ARTIST_IDENTITY_CLUSTERS_SQL = """
 WITH RECURSIVE named AS (
-    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM stg_song WHERE artist_id IS NOT NULL
+    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name
+    FROM stg_song WHERE artist_id IS NOT NULL
 ), reach (artist_id, other_id) AS (
     SELECT artist_id, artist_id FROM named
     UNION

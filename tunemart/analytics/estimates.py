@@ -56,12 +56,16 @@ def users_by_period(sketches: DataFrame, bits: int = DAY_SKETCH_BITS) -> DataFra
     return merged.drop("period")
 
 
-def session_length_quantiles(plays: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def session_length_quantiles(
+    plays: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of session length for each week, off by at most 1 / `accuracy` of the week's sessions in rank."""
+    # A wild clock can make a length overflow. Such a session still counts, as the longest possible.
+    length = F.coalesce(F.try_subtract(F.max("unix_ts"), F.min("unix_ts")), F.lit(2**63 - 1))
     sessions = (
         plays.dropna(subset=["session_id", "unix_ts"])
         .groupBy("session_id")
-        .agg(F.expr("min(unix_ts) AS start_ts"), F.expr("try_subtract(max(unix_ts), min(unix_ts)) AS length_ms"))
+        .agg(F.min("unix_ts").alias("start_ts"), length.alias("length_ms"))
     )
     quantiles = F.percentile_approx("length_ms", [percent / 100 for percent in percents], accuracy)
     weeks = (

@@ -9,6 +9,7 @@ from tunemart.functions.epoch import event_date
 from tunemart.functions.events import ADVERT_PAGE, OFFER_PAGE, UPGRADE_PAGE, is_play, on_page, user_id
 from tunemart.operators.joins import look_up, with_group_total
 from tunemart.operators.timeline import Timeline
+from tunemart.session import materialize
 
 SESSION_END = "(end)"
 SKIPPED_BELOW = 0.5
@@ -16,7 +17,8 @@ SKIPPED_BELOW = 0.5
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """Each session's user, span, size, and first and last page. A resent event counts once."""
-    distinct = events.dropna(subset=["sessionid", "ts"]).groupBy("sessionid", "ts", "page").agg(F.min(user_id()).alias("user_id"))
+    placed = events.dropna(subset=["sessionid", "ts"])
+    distinct = placed.groupBy("sessionid", "ts", "page").agg(F.min(user_id()).alias("user_id"))
     # ~ts reverses the order of ts, and unlike -ts it cannot overflow.
     return distinct.groupBy("sessionid").agg(
         F.min("user_id").alias("user_id"),
@@ -59,13 +61,14 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
 def page_moves(events: DataFrame) -> DataFrame:
     """How often sessions move from each page to each other page, or end there."""
     visits = events.select("sessionid", "ts", "page").dropna().distinct()
-    moves = (
+    moves = materialize(
         Timeline("sessionid", "ts", ties=["page"])
         .with_next(visits, "page", "next_page")
         .groupBy(F.col("page").alias("from_page"), F.coalesce("next_page", F.lit(SESSION_END)).alias("to_page"))
         .agg(F.count("*").alias("moves"))
     )
-    return with_group_total(moves, "from_page", "moves").selectExpr("from_page", "to_page", "moves", "moves / total AS share")
+    with_total = with_group_total(moves, "from_page", "moves")
+    return with_total.selectExpr("from_page", "to_page", "moves", "moves / total AS share")
 
 
 def moves_between(plays: DataFrame, item: str) -> DataFrame:
@@ -122,5 +125,9 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
     return (
         swept.withColumn("open", F.expr("open_after + closing"))
         .groupBy("user_id")
-        .agg(F.expr("sum(opening) AS sessions"), F.expr("max(open) AS peak"), F.expr("min(struct(-open, ts)).ts AS peak_ts"))
+        .agg(
+            F.sum("opening").alias("sessions"),
+            F.max("open").alias("peak"),
+            F.expr("min(struct(-open, ts)).ts AS peak_ts"),
+        )
     )

@@ -1,5 +1,7 @@
 """Failures that lie in the data. Trying again does not cure them, so they are never retried."""
 
+from datetime import date
+
 
 class DataError(Exception):
     """The input does not allow the job to go on."""
@@ -24,3 +26,11 @@ class BadRecords(DataError):
 
 class QualityGateFailed(DataError):
     """At least one quality rule does not hold."""
+
+
+class EarlierDateUnfinished(DataError):
+    """A date has to wait, because the date run before it failed or broke off."""
+
+    def __init__(self, day: date, earlier: date):
+        super().__init__(f"{day} waits for {earlier}, which has not finished")
+        self.earlier = earlier

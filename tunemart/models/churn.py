@@ -28,7 +28,8 @@ FEATURES = {
 
 def daily_activity(plays: DataFrame) -> DataFrame:
     """Plays per user and date: all that the model needs of the fact."""
-    return plays.select("user_id", play_date()).dropna().groupBy("user_id", "play_date").agg(F.count("*").alias("plays"))
+    dated = plays.select("user_id", play_date()).dropna()
+    return dated.groupBy("user_id", "play_date").agg(F.count("*").alias("plays"))
 
 
 def listeners_at(activity: DataFrame, cutoff: date) -> DataFrame:
@@ -53,4 +54,5 @@ def train(activity: DataFrame, cutoff: date) -> LogisticModel:
 
 def score(activity: DataFrame, cutoff: date, model: LogisticModel) -> DataFrame:
     """Each recent listener's `risk` at the cutoff, beside what later activity shows."""
-    return listeners_at(activity, cutoff).select("user_id", "recent_plays", "churned", model.probability().alias("risk"))
+    listeners = listeners_at(activity, cutoff)
+    return listeners.select("user_id", "recent_plays", "churned", model.probability().alias("risk"))

@@ -15,7 +15,8 @@ WITH counts AS (
     LEFT JOIN counts USING (location, day)
     WINDOW weekday AS (PARTITION BY location, t % 7)
 ), fits AS (
-    SELECT location, sum(y)::BIGINT AS history_plays, regr_slope(y - mean_y, t - mean_t) AS slope FROM history GROUP BY 1
+    SELECT location, sum(y)::BIGINT AS history_plays, regr_slope(y - mean_y, t - mean_t) AS slope
+    FROM history GROUP BY 1
 )
 SELECT location, first_day + (t + 7)::INT AS forecast_date, history_plays,
        greatest(mean_y + slope * (t + 7 - mean_t), 0.01) AS forecast

@@ -22,8 +22,9 @@ def forecast_plays(plays: DataFrame, days_ahead: int = 7) -> DataFrame:
     the slope is that of plays against each date's distance from the middle of its weekday's dates. Days
     without plays count as 0 without being listed.
     """
-    per_day = plays.dropna(subset="creation_timestamp").groupBy(listener_location(), F.unix_date(play_date()).alias("day"))
-    daily, span = materialize_measuring(per_day.count(), first=F.min("day"), last=F.max("day"))
+    dated = plays.dropna(subset="creation_timestamp")
+    per_day = dated.groupBy(listener_location(), F.unix_date(play_date()).alias("day")).count()
+    daily, span = materialize_measuring(per_day, first=F.min("day"), last=F.max("day"))
     length = 0 if span["first"] is None else span["last"] - span["first"] + 1
     if length < MIN_HISTORY_DAYS:
         return literal_rows(plays.sparkSession, [], FORECAST)

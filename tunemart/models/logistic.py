@@ -31,23 +31,29 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
         """Fit to a boolean label. Without both outcomes among the examples, only their smoothed rate is learned."""
-        numeric = examples.select(*features, F.col(label).cast("double").alias("label"))
-        stored, seen = materialize_measuring(numeric, yes=F.expr("count_if(label = 1)"), no=F.expr("count_if(label = 0)"))
+        stored, seen = materialize_measuring(
+            examples.select(*features, F.col(label).cast("double").alias("label")),
+            yes=F.expr("count_if(label = 1)"),
+            no=F.expr("count_if(label = 0)"),
+        )
         if not (seen["yes"] and seen["no"]):
             return cls(math.log((seen["yes"] + 1) / (seen["no"] + 1)), {})
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4).fit(vectors)
-        weights = {name: round(float(weight), DECIMALS) for name, weight in zip(features, fitted.coefficients, strict=True)}
-        return cls(round(fitted.intercept, DECIMALS), weights)
+        intercept, *weights = (round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients))
+        return cls(intercept, dict(zip(features, weights, strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
+        """The model that was saved in a folder."""
         return cls(**json.loads(Files(spark, folder).read_text(f"{folder}/model.json")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that holds none yet."""
         Files(spark, folder).publish_text(f"{folder}/model.json", json.dumps(asdict(self), indent=1))
 
     def probability(self) -> Column:
+        """The probability of the outcome, for rows that have the model's feature columns."""
         log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
@@ -63,11 +69,13 @@ class Quality:
 
 
 def measure_quality(scored: DataFrame, score: str, label: str) -> Quality:
-    """Judge scores from 0 to 1 by a histogram of fixed size; scores in one of its steps count as tied."""
-    steps = scored.groupBy(F.floor(F.col(score) * SCORE_STEPS)).agg(F.count_if(label), F.count_if(~F.col(label)), F.sum(score))
+    """Rate scores from 0 to 1 by a histogram of fixed size; scores in one of its steps count as tied."""
+    step = F.floor(F.col(score) * SCORE_STEPS)
+    steps = scored.groupBy(step).agg(F.count_if(label), F.count_if(~F.col(label)), F.sum(score))
     positives = negatives = wins = total = 0
     for _, yes, no, scores in sorted(steps.collect()):
         wins += yes * (negatives + no / 2)
         positives, negatives, total = positives + yes, negatives + no, total + scores
     rows = positives + negatives
-    return Quality(rows, positives, total / rows if rows else None, wins / positives / negatives if positives and negatives else None)
+    auc = wins / (positives * negatives) if positives and negatives else None
+    return Quality(rows, positives, total / rows if rows else None, auc)

@@ -22,7 +22,9 @@ PLAYS_CUTOFF = date(2018, 10, 20)
 EVENTS_CUTOFF = date(2018, 11, 17)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CUTOFF, model_dir: str | None = None) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Give each recent listener the risk of not playing in the two weeks from the cutoff."""
     model_dir = model_dir or work_folder(spark, "churn_model")
     activity = materialize(churn.daily_activity(read_table(spark, data_dir, "song_play_tbl")))
@@ -33,7 +35,9 @@ def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CU
     return scored
 
 
-def upgrade_propensity(spark: SparkSession, data_dir: str, cutoff: date = EVENTS_CUTOFF, model_dir: str | None = None) -> DataFrame:
+def upgrade_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date = EVENTS_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Score each free user by how likely they are to buy the paid plan from the cutoff on."""
     model_dir = model_dir or work_folder(spark, "upgrade_model")
     visits = materialize(upgrades.daily_visits(read_table(spark, data_dir, "stg_log")))
@@ -44,16 +48,19 @@ def upgrade_propensity(spark: SparkSession, data_dir: str, cutoff: date = EVENTS
     return scored
 
 
-def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CUTOFF, model_dir: str | None = None) -> DataFrame:
-    """Recommend ten unheard songs to everyone who played before the cutoff. Later plays only judge the result."""
+def song_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
+    """Recommend ten unheard songs to everyone who played before the cutoff. Later plays only rate the result."""
     model_dir = model_dir or work_folder(spark, "recommender")
     plays = read_table(spark, data_dir, "song_play_tbl").dropna(subset=["user_id", "song_id"])
     earlier, later = plays.where(play_date() < cutoff), plays.where(play_date() >= cutoff)
     heard = materialize(recommendations.heard_songs(earlier))
     model = recommendations.Recommender(spark, model_dir)
     model.train(earlier, heard)
-    recommended = materialize(model.recommend(heard))
-    report_quality(spark, model_dir, recommendations.count_hits(recommended, model.most_popular(heard), later))
+    popular = materialize(model.most_popular(heard))
+    recommended = materialize(model.recommend(heard, popular))
+    report_quality(spark, model_dir, recommendations.count_hits(recommended, popular, later))
     return recommended
 
 

@@ -17,10 +17,12 @@ from tunemart.analytics.sessions import neighbour_counts
 from tunemart.operators.joins import look_up, with_group_total
 from tunemart.operators.ranking import numbered, top_per_key
 from tunemart.schemas import BIGINT, DOUBLE, TEXT, record
-from tunemart.session import materialize, materialize_measuring, side_by_side, task_count
+from tunemart.session import materialize, materialize_measuring, side_by_side, spread
 from tunemart.storage.table import Table
 
-TIES_PER_SONG = 30
+# A tie is an association rule, and this its least confidence. A song that accounts for less of
+# another's neighbours says no more about a taste than popularity does.
+MIN_STRENGTH = 0.01
 # Added to every total, so that one move, or one heard song, does not count as a whole taste.
 DAMPING = 5
 POPULARITY_WEIGHT = 0.5
@@ -51,54 +53,66 @@ class Recommender:
 
     def train(self, plays: DataFrame, heard: DataFrame) -> None:
         """Replace the model by one learned from plays and their `heard_songs`."""
-        side_by_side(self.spark, {"ties": partial(self._learn_ties, plays), "popularity": partial(self._rank_songs, heard)})
+        parts = {"ties": partial(self._learn_ties, plays), "popularity": partial(self._rank_songs, heard)}
+        side_by_side(self.spark, parts)
 
-    def recommend(self, heard: DataFrame, places: int = 10) -> DataFrame:
-        """Each user's best unheard songs.
+    def recommend(self, heard: DataFrame, popular: DataFrame, places: int = 10) -> DataFrame:
+        """Each user's best unheard songs, given their `most_popular` ones.
 
         The ranking is exact over all songs: one that is tied to nothing the user heard scores by
-        popularity alone, so only the most popular of those can place.
+        popularity alone, so it cannot place unless it is among the most popular unheard ones.
         """
-        sizes = heard.groupBy("user_id").count()
         tied = look_up(heard.toDF("user_id", "heard_id"), self.ties.read(), "heard_id", "inner").drop("heard_id")
-        popular = self._popular_candidates(sizes, places).selectExpr("user_id", "song_id", "0.0D AS strength")
-        candidates = tied.unionByName(popular).groupBy("user_id", "song_id").agg(F.sum("strength").alias("strength"))
-        unheard = candidates.join(heard, ["user_id", "song_id"], "left_anti")
-        # Rounding keeps the order of sums that differ in their last bits from run to run.
-        scored = look_up(look_up(unheard, self.popularity.read(), "song_id"), sizes, "user_id").selectExpr(
-            "user_id", "song_id", f"rint(1e12 * (strength / (count + {DAMPING}) + {POPULARITY_WEIGHT}D * share)) / 1e12 AS score"
+        candidates = (
+            tied.unionByName(popular.selectExpr("user_id", "song_id", "0.0D AS strength"))
+            .groupBy("user_id", "song_id")
+            .agg(F.sum("strength").alias("strength"))
+            .join(heard, ["user_id", "song_id"], "left_anti")
         )
-        return top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], places).select("user_id", "place", "song_id", "score")
+        described = look_up(candidates, self.popularity.read(), "song_id")
+        described = look_up(described, heard.groupBy("user_id").count(), "user_id")
+        score = F.col("strength") / (F.col("count") + DAMPING) + POPULARITY_WEIGHT * F.col("share")
+        # Twelve decimals keep the order of sums that differ in their last bits from run to run.
+        scored = described.select("user_id", "song_id", (F.rint(score * 1e12) / 1e12).alias("score"))
+        best = top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], places)
+        return best.select("user_id", "place", "song_id", "score")
 
     def most_popular(self, heard: DataFrame, places: int = 10) -> DataFrame:
-        """The baseline: each user's unheard songs with the most listeners."""
-        candidates = self._popular_candidates(heard.groupBy("user_id").count(), places)
-        return top_per_key(candidates.join(heard, ["user_id", "song_id"], "left_anti"), ["user_id"], ["rank"], places)
+        """Each user's unheard songs with the most listeners, which are also the baseline to beat.
+
+        A user is offered as many more songs than `places` as they have heard, so that enough are
+        unheard. The offer is made in stretches of the ranking, since one account may have heard most songs.
+        """
+        stretches = (
+            heard.groupBy("user_id")
+            .agg((F.count("*") + places).alias("last"))
+            .withColumn("first", F.expr(f"explode(sequence(1, last, {_RANKS_PER_TASK}))"))
+        )
+        ranks = spread(stretches, "user_id", "first").selectExpr(
+            "user_id", f"explode(sequence(first, least(last, first + {_RANKS_PER_TASK - 1}))) AS rank"
+        )
+        offered = look_up(ranks, self.popularity.read(), "rank", "inner")
+        unheard = offered.join(heard, ["user_id", "song_id"], "left_anti")
+        return top_per_key(unheard, ["user_id"], ["rank"], places).select("user_id", "place", "song_id")
 
     def _learn_ties(self, plays: DataFrame) -> None:
         # The logarithm keeps an account that loops one list from outvoting everyone else.
-        votes = materialize(neighbour_counts(plays, "song_id").selectExpr("source", "target", "log2(1 + weight) AS votes"))
+        neighbours = neighbour_counts(plays, "song_id")
+        votes = materialize(neighbours.selectExpr("source", "target", "log2(1 + weight) AS votes"))
         ties = with_group_total(votes, "source", "votes").selectExpr(
-            "source AS heard_id", "target AS song_id", f"votes / (total + {DAMPING}) AS strength", "votes"
+            "source AS heard_id", "target AS song_id", f"votes / (total + {DAMPING}) AS strength"
         )
-        self.ties.replace(top_per_key(ties, ["heard_id"], [F.desc("votes"), F.xxhash64("heard_id", "song_id")], TIES_PER_SONG))
+        self.ties.replace(ties.where(F.col("strength") >= MIN_STRENGTH))
 
     def _rank_songs(self, heard: DataFrame) -> None:
         listeners, found = materialize_measuring(heard.groupBy("song_id").count(), total=F.sum("count"))
         ranked = numbered(listeners, [F.desc("count"), "song_id"], "rank")
         self.popularity.replace(ranked.withColumn("share", F.col("count") / F.lit(found["total"])))
 
-    def _popular_candidates(self, sizes: DataFrame, places: int) -> DataFrame:
-        """The most popular songs, as many more than `places` as the user has heard, so that enough are unheard."""
-        starts = sizes.selectExpr("user_id", f"count + {places} AS last", f"explode(sequence(1, count + {places}, {_RANKS_PER_TASK})) AS first")
-        ranks = starts.repartition(task_count(self.spark), "user_id", "first").selectExpr(
-            "user_id", f"explode(sequence(first, least(last, first + {_RANKS_PER_TASK - 1}))) AS rank"
-        )
-        return look_up(ranks, self.popularity.read(), "rank", "inner")
-
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_plays: DataFrame) -> Hits:
     """Count the recommendations, and the baseline's, that turn up in later plays."""
-    offered = recommended.selectExpr("user_id", "song_id", "true AS by_model").union(baseline.selectExpr("user_id", "song_id", "false"))
+    by_model = recommended.selectExpr("user_id", "song_id", "true AS by_model")
+    offered = by_model.union(baseline.selectExpr("user_id", "song_id", "false"))
     played = offered.join(heard_songs(later_plays), ["user_id", "song_id"], "left_semi")
     return Hits(*played.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first())

@@ -25,11 +25,13 @@ def day_profiles(plays: DataFrame) -> DataFrame:
 
 
 def segment_listeners(plays: DataFrame, centres: Table, segments: int = 6) -> DataFrame:
-    """Cluster users by k-means, store each segment's mean profile in `centres`, and return each user's distance to it."""
+    """Cluster users by k-means, store each segment's mean profile in `centres`, and give users their distance to it."""
     profiles, found = materialize_measuring(day_profiles(plays), users=F.count("*"))
     if min(found["users"], segments) > 1:
         vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-        assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(vectors).transform(vectors)
+        # Spark's block solver fails when there are fewer distinct profiles than segments.
+        k_means = KMeans(k=segments, seed=SEED, solver="row", predictionCol="segment")
+        assigned = k_means.fit(vectors).transform(vectors)
     else:
         assigned = profiles.withColumn("segment", F.lit(0))
 
@@ -38,4 +40,5 @@ def segment_listeners(plays: DataFrame, centres: Table, segments: int = 6) -> Da
     # One row per segment, whatever the number of users.
     own_centre = F.broadcast(centres.read().select("segment", F.struct(*SHARES).alias("centre")))
     squares = " + ".join(f"pow({name} - centre.{name}, 2)" for name in SHARES)
-    return assigned.join(own_centre, "segment").selectExpr("user_id", "plays", "segment", f"sqrt({squares}) AS distance")
+    centred = assigned.join(own_centre, "segment")
+    return centred.selectExpr("user_id", "plays", "segment", f"sqrt({squares}) AS distance")

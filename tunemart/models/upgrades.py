@@ -57,7 +57,8 @@ def free_users_at(visits: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
             *(F.expr(f"sum(if(file_date < cutoff, {name}, 0)) AS {name}") for name in counts),
         )
         .where("free_rows > 0 AND paid_rows = 0")
-        .selectExpr("user_id", "known_rows", "upgraded", *(f"{feature} AS {name}" for name, feature in FEATURES.items()))
+        .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
+        .select("user_id", "known_rows", "upgraded", *FEATURES)
     )
 
 
@@ -70,4 +71,5 @@ def train(visits: DataFrame, cutoff: date) -> LogisticModel:
 
 def score(visits: DataFrame, cutoff: date, model: LogisticModel) -> DataFrame:
     """Each free user's `score` at the cutoff, beside what later files show."""
-    return free_users_at(visits, [cutoff]).select("user_id", "known_rows", "upgraded", model.probability().alias("score"))
+    users = free_users_at(visits, [cutoff])
+    return users.select("user_id", "known_rows", "upgraded", model.probability().alias("score"))

@@ -1,8 +1,10 @@
 """Exact counts of items that occur together in baskets, such as artists in sessions.
 
 Listing the pairs of a basket costs the square of its size, so the widest baskets are never listed.
-Each item instead carries one bit per wide basket that holds it, and the wide baskets that some
-items share are counted by intersecting their bits.
+Each item instead carries a mask with one bit per wide basket that holds it, and the wide baskets that
+some items share are counted by intersecting their masks. No basket is dropped or cut short.
+
+Inside this module an item is a struct of its `id`, its `support` (the baskets that hold it) and its `mask`.
 """
 
 from __future__ import annotations
@@ -12,16 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import look_up, pairs_in_groups
+from tunemart.operators.joins import join_in_tiles, look_up, pairs_in_groups
 from tunemart.operators.ranking import top_per_key
 from tunemart.session import materialize
 
 WIDE_ABOVE = 256
 MASK_BITS = 63
 
-_ITEM = ("item", "support", "mask")
-_OTHER = tuple(f"other_{name}" for name in _ITEM)
-
 
 @dataclass(frozen=True)
 class _Split:
@@ -38,13 +37,17 @@ def closest_partners(members: DataFrame, min_shared: int, limit: int, wide_above
     `members` holds distinct (`basket`, `item`). A partner shares at least `min_shared` baskets.
     """
     split = _split(members, min_shared, MASK_BITS, wide_above)
-    pairs = _count_pairs(pairs_in_groups(split.ordinary, ["basket"], "item"), min_shared)
-    forth, back = (", ".join(names) for names in (_ITEM + _OTHER, _renamed(_OTHER + _ITEM, _ITEM + _OTHER)))
-    directed = pairs.selectExpr(f"inline(array(struct({forth}), struct({back})))", "shared")
+    pairs = _frequent(pairs_in_groups(split.ordinary, ["basket"], "item"), ["item", "other_item"], min_shared)
+    partners = pairs.selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "shared")
     if split.wide_baskets >= min_shared:
-        candidates = directed.unionByName(_partners_in_wide_baskets(split, min_shared, limit))
-        directed = candidates.groupBy(*_ITEM, *_OTHER).agg(F.max("shared").alias("shared"))
-    scored = directed.selectExpr("item", "other_item", "shared", "shared / (support + other_support - shared) AS similarity")
+        candidates = partners.unionByName(_partners_in_wide_baskets(split, min_shared, limit))
+        partners = candidates.groupBy("item", "other_item").agg(F.max("shared").alias("shared"))
+    scored = partners.selectExpr(
+        "item.id AS item",
+        "other_item.id AS other_item",
+        "shared",
+        "shared / (item.support + other_item.support - shared) AS similarity",
+    )
     return top_per_key(scored, ["item"], [F.desc("similarity"), "other_item"], limit)
 
 
@@ -56,45 +59,42 @@ def frequent_sets(members: DataFrame, min_support: int, wide_above: int = WIDE_A
     """
     split = _split(members, min_support, min(min_support - 1, MASK_BITS), wide_above)
     occurrences = pairs_in_groups(split.ordinary, ["basket"], "item")
-    pairs = materialize(_count_pairs(occurrences, min_support))
-
-    one, other = (f"struct({', '.join(_renamed(names, _ITEM))})" for names in (_ITEM, _OTHER))
+    pairs = materialize(_frequent(occurrences, ["item", "other_item"], min_support))
     spokes = materialize(
-        look_up(occurrences, pairs.select("item", "other_item"), ["item", "other_item"], "left_semi")
-        .selectExpr(
+        look_up(occurrences, pairs.drop("shared"), ["item", "other_item"], "left_semi").selectExpr(
             "basket",
-            f"if(support <= other_support, {one}, {other}) AS rarest",
-            f"if(support <= other_support, {other}, {one}) AS partner",
+            "if(item.support <= other_item.support, item, other_item) AS rarest",
+            "if(item.support <= other_item.support, other_item, item) AS item",
         )
-        .select("basket", "rarest", "partner.*")
     )
-    triples = (
-        pairs_in_groups(spokes, ["basket", "rarest"], "item")
-        .groupBy("rarest", *_ITEM, *_OTHER)
-        .agg(F.expr("count(*) + bit_count(rarest.mask & mask & other_mask) AS shared"))
-        .where(F.col("shared") >= min_support)
-    )
-    return pairs.selectExpr("array(item, other_item) AS items", "array(support, other_support) AS supports", "shared").union(
-        triples.selectExpr(
-            "sort_array(array(rarest.item, item, other_item))", "array(rarest.support, support, other_support)", "shared"
-        )
+    around_rarest = pairs_in_groups(spokes, ["basket", "rarest"], "item")
+    triples = _frequent(around_rarest, ["rarest", "item", "other_item"], min_support)
+    sets = pairs.selectExpr("array(item, other_item) AS members", "shared").union(
+        triples.selectExpr("sort_array(array(rarest, item, other_item))", "shared")
     )
+    return sets.selectExpr("members.id AS items", "members.support AS supports", "shared")
 
 
 def _split(members: DataFrame, min_support: int, most_wide: int, wide_above: int) -> _Split:
+    """Turn up to `most_wide` baskets into bits, the widest first. Any further wide baskets stay ordinary."""
     sizes = members.groupBy("basket").count().where(F.col("count") > wide_above)
     wide = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").limit(most_wide).collect()]
     bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(wide)), F.lit(0))
+    members = members.withColumnRenamed("item", "id")
     items = (
-        members.groupBy("item")
+        members.groupBy("id")
         .agg(F.count("*").alias("support"), F.bit_or(bit.cast("bigint")).alias("mask"))
         .where(F.col("support") >= min_support)
+        .select("id", F.struct("id", "support", "mask").alias("item"))
     )
-    return _Split(items, look_up(members.where(bit == 0), items, "item", "inner"), len(wide))
+    ordinary = look_up(members.where(bit == 0), items, "id", "inner")
+    return _Split(items.select("item"), ordinary.select("basket", "item"), len(wide))
 
 
-def _count_pairs(occurrences: DataFrame, minimum: int) -> DataFrame:
-    counted = occurrences.groupBy(*_ITEM, *_OTHER).agg(F.expr("count(*) + bit_count(mask & other_mask) AS shared"))
+def _frequent(occurrences: DataFrame, items: list[str], minimum: int) -> DataFrame:
+    """The sets whose occurrences in ordinary baskets and wide baskets in common add up to at least `minimum`."""
+    in_wide_baskets = F.bit_count(F.expr(" & ".join(f"{item}.mask" for item in items)))
+    counted = occurrences.groupBy(*items).count().select(*items, (F.col("count") + in_wide_baskets).alias("shared"))
     return counted.where(F.col("shared") >= minimum)
 
 
@@ -104,25 +104,22 @@ def _partners_in_wide_baskets(split: _Split, min_shared: int, limit: int) -> Dat
     Of the partners that share equally many baskets with an item, the rarest are the most similar. So
     only the rarest few of each mask can matter, and masks are compared instead of items.
     """
-    items = split.items.where(F.bit_count("mask") >= min_shared)
-    rarest_first = ["other_support", "other_item"]
-    delegates = top_per_key(items.toDF(*_OTHER), ["other_mask"], rarest_first, limit + 1)
+    items = split.items.select("item", "item.mask").where(F.bit_count("mask") >= min_shared)
+    rarest_first = ["other_item.support", "other_item.id"]
+    delegates = top_per_key(items.toDF("other_item", "other_mask"), ["other_mask"], rarest_first, limit + 1)
 
     def by_basket(rows: DataFrame, mask: str) -> DataFrame:
-        # Two masks meet once, in the narrowest basket they share, which has `min_shared` - 1 wider ones before it.
+        # Two masks meet once, at the highest bit they share, which has `min_shared` - 1 shared bits below it.
         bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {split.wide_baskets - 1}))"))
-        return bits.where(f"getbit({mask}, bit) = 1 AND bit_count({mask} & (shiftleft(1L, bit) - 1)) >= {min_shared - 1}")
+        bits_below = f"bit_count({mask} & (shiftleft(1L, bit) - 1))"
+        return bits.where(f"getbit({mask}, bit) = 1 AND {bits_below} >= {min_shared - 1}")
 
+    masks = by_basket(items.select("mask").distinct(), "mask")
     met = (
-        by_basket(items.select("mask").distinct(), "mask")
-        .join(by_basket(delegates, "other_mask"), "bit")
+        join_in_tiles(masks, by_basket(delegates, "other_mask"), ["bit"], "mask")
         .where("shiftright(mask & other_mask, bit) = 1")
-        .selectExpr("mask", *_OTHER, "bigint(bit_count(mask & other_mask)) AS shared")
+        .selectExpr("mask", "other_item", "bigint(bit_count(mask & other_mask)) AS shared")
         .where(F.col("shared") >= min_shared)
     )
     shortlist = top_per_key(met, ["mask", "shared"], rarest_first, limit + 1).drop("place")
-    return look_up(items, shortlist, "mask", "inner").where("item != other_item")
-
-
-def _renamed(names: tuple[str, ...], aliases: tuple[str, ...]) -> list[str]:
-    return [f"{name} AS {alias}" for name, alias in zip(names, aliases, strict=True)]
+    return look_up(items, shortlist, "mask", "inner").where("item != other_item").drop("mask")

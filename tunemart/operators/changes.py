@@ -27,8 +27,8 @@ def merge_changes(
     A key with a null in it equals nothing. Keys need not be unique on either side.
     """
     keys = (incoming if retired is None else retired).select(*on).dropna().distinct()
-    judged = look_up(existing, marked(keys, DELETED), on).fillna(KEPT, [CHANGE])
-    return judged.unionByName(marked(incoming, INSERTED))
+    kept_or_deleted = look_up(existing, marked(keys, DELETED), on).fillna(KEPT, [CHANGE])
+    return kept_or_deleted.unionByName(marked(incoming, INSERTED))
 
 
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:

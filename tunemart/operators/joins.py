@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.session import task_count
+from tunemart.session import spread
 
-TILE_MEMBERS = 256
+TILE_ROWS = 256
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -24,27 +24,36 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.expr(f"coalesce(`{key}`, `{key}`)") for key in keys}), keys, how)
 
 
-def pairs_in_groups(members: DataFrame, group: Sequence[str], member: str, tile: int = TILE_MEMBERS) -> DataFrame:
+def with_group_total(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Add `total`, the sum of `amount` over the row's group. Unlike a window, this gathers no group in one task."""
+    return look_up(rows, rows.groupBy(group).agg(F.sum(amount).alias("total")), group)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], salt: str, tile: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which both sides may have many rows of one key, with that key's work spread over many tasks.
+
+    A key's left rows are dealt into tiles of about `tile` rows by the hash of their column `salt`,
+    and its right rows are copied to each of these tiles. Small keys have one tile and no copies.
+    """
+    return _join_tiles(left, right, left.groupBy(*on).count(), salt, tile)
+
+
+def pairs_in_groups(members: DataFrame, group: Sequence[str], member: str, tile: int = TILE_ROWS) -> DataFrame:
     """Each unordered pair of members of a group once, with the pairs of a large group spread over many tasks.
 
     `members` has one row per group and member. A result row holds the smaller member's columns
-    under their own names and the greater member's with the prefix `other_`. A group is cut into
-    tiles of about `tile` members, and each tile meets the group under a join key of its own.
-    Callers first take out the groups whose pairs they can account for without listing them.
+    under their own names and the greater member's with the prefix `other_`. The work is the square of a
+    group's size, so callers first take out the groups that they can account for without listing pairs.
     """
-    carried = [name for name in members.columns if name not in group]
+    others = members.withColumnsRenamed({name: f"other_{name}" for name in members.columns if name not in group})
     sizes = members.groupBy(*group).count().where("count > 1")
-    tiled = look_up(members, sizes.selectExpr(*group, f"ceil(count / {tile}) AS _tiles"), group, "inner")
-    own_tile = tiled.selectExpr(*group, *carried, f"pmod(xxhash64({member}), _tiles) AS _tile")
-    every_tile = tiled.selectExpr(
-        *group, *(f"{name} AS other_{name}" for name in carried), "explode(sequence(0, _tiles - 1)) AS _tile"
-    )
-    # A stated number of partitions keeps Spark from merging tiles whose input is small but whose output is not.
-    keys, tasks = [*group, "_tile"], task_count(members.sparkSession)
-    paired = own_tile.repartition(tasks, *keys).join(every_tile.repartition(tasks, *keys), keys)
-    return paired.where(f"{member} < other_{member}").drop("_tile")
+    return _join_tiles(members, others, sizes, member, tile).where(f"{member} < other_{member}")
 
 
-def with_group_total(rows: DataFrame, group: str, amount: str) -> DataFrame:
-    """Add `total`, the sum of `amount` over the row's group. Unlike a window, this never gathers a group in one task."""
-    return look_up(rows, rows.groupBy(group).agg(F.sum(amount).alias("total")), group)
+def _join_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame, salt: str, tile: int) -> DataFrame:
+    on = sizes.columns[:-1]
+    tiles = sizes.selectExpr(*on, f"ceil(count / {tile}) AS _tiles")
+    dealt = look_up(left, tiles, on, "inner").withColumn("_tile", F.pmod(F.xxhash64(salt), "_tiles"))
+    copied = look_up(right, tiles, on, "inner").withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
+    keys = [*on, "_tile"]
+    return spread(dealt.drop("_tiles"), *keys).join(spread(copied.drop("_tiles"), *keys), keys).drop("_tile")

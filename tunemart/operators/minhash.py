@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import look_up, pairs_in_groups
-from tunemart.session import materialize
+from tunemart.session import materialize, spread
 
 HASHES_PER_BAND = 4
 MISS_RATE = 0.02
+# A set is hashed in pieces of about this size: a small one in one task, a huge one in many.
+PIECE_ELEMENTS = 10_000
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = MISS_RATE) -> DataFrame:
@@ -25,18 +27,13 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_r
         raise ValueError("the threshold must lie between 0 and 1")
     owners = materialize(_with_original(members, min_size))
     originals = look_up(members, owners.where("owner = original").select("owner", "size"), "owner", "inner")
-    measured = (
-        look_up(_candidates(originals, threshold, miss_rate), members, "owner", "inner")
-        .join(members.selectExpr("owner AS other_owner", "element"), ["other_owner", "element"], "left_semi")
-        .groupBy("owner", "other_owner", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("owner AS one", "other_owner AS other", "shared", "shared / (size + other_size - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+    candidates = _candidates(materialize(_band_buckets(originals, threshold, miss_rate)), threshold)
+    similar = _measured(candidates, members).where(F.col("similarity") >= threshold)
+
     unequal = (
-        measured.join(owners.selectExpr("original AS one", "owner AS a"), "one")
-        .join(owners.selectExpr("original AS other", "owner AS b"), "other")
-        .selectExpr("least(a, b) AS owner", "greatest(a, b) AS other_owner", "shared", "similarity")
+        similar.join(owners.selectExpr("original AS owner", "owner AS one"), "owner")
+        .join(owners.selectExpr("original AS other_owner", "owner AS other"), "other_owner")
+        .selectExpr("least(one, other) AS owner", "greatest(one, other) AS other_owner", "shared", "similarity")
     )
     equal = pairs_in_groups(owners, ["original", "size"], "owner").selectExpr("owner", "other_owner", "size", "1.0D")
     return unequal.union(equal)
@@ -48,31 +45,46 @@ def _with_original(members: DataFrame, min_size: int) -> DataFrame:
     owners = (
         members.groupBy("owner")
         .agg(
-            F.expr("count(*) AS size"),
+            F.count("*").alias("size"),
             F.expr("bit_xor(xxhash64(1, element)) AS first_half"),
             F.expr("bit_xor(xxhash64(2, element)) AS second_half"),
         )
         .where(F.col("size") >= min_size)
     )
-    return look_up(owners, owners.groupBy(*fingerprint).agg(F.min("owner").alias("original")), fingerprint).select(
-        "owner", "size", "original"
-    )
+    originals = owners.groupBy(*fingerprint).agg(F.min("owner").alias("original"))
+    return look_up(owners, originals, fingerprint).select("owner", "size", "original")
 
 
-def _candidates(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """The pairs that agree on all minimal hashes of some band, and whose sizes allow the threshold."""
+def _band_buckets(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """One `bucket` per owner and band. Two sets share it if they agree on all minimal hashes of the band."""
     bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**HASHES_PER_BAND))
     minima = ", ".join(f"min(xxhash64(code, band, {index}))" for index in range(HASHES_PER_BAND))
-    buckets = (
-        members.selectExpr("owner", "size", "xxhash64(element) AS code")
+    coded = members.selectExpr("owner", "size", "xxhash64(element) AS code")
+    pieces = coded.withColumn("piece", F.expr(f"pmod(code, ceil(size / {PIECE_ELEMENTS}))"))
+    return (
+        spread(pieces, "owner", "piece")
         .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .groupBy("owner", "size", "band")
         .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
         .drop("band")
     )
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket, and whose sizes allow the threshold."""
     return (
         pairs_in_groups(buckets, ["bucket"], "owner")
-        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
+        .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold)
         .drop("bucket")
         .distinct()
     )
+
+
+def _measured(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    return (
+        look_up(pairs, members, "owner", "inner")
+        .join(members.selectExpr("owner AS other_owner", "element"), ["other_owner", "element"], "left_semi")
+        .groupBy("owner", "other_owner", "size", "other_size")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("owner", "other_owner", "shared", "shared / (size + other_size - shared) AS similarity")
+    )

@@ -27,6 +27,10 @@ _SLACK = 1e-12
 _HAVERSINE = """
     pow(sin(radians(other_latitude - latitude) / 2), 2)
     + cos(radians(latitude)) * cos(radians(other_latitude)) * pow(sin(radians(other_longitude - longitude) / 2), 2)"""
+_DISTANCE_KM = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1, {_HAVERSINE})))"
+_SQUARED_CHORD = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
+# A pole and the 180th meridian can each be written in several ways, which must all be 0 km apart.
+_ONE_LONGITUDE = "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END"
 
 
 def nearest_neighbours(points: DataFrame, limit: int, within_km: float) -> DataFrame:
@@ -34,24 +38,13 @@ def nearest_neighbours(points: DataFrame, limit: int, within_km: float) -> DataF
 
     Ties go to the smallest id. Points whose coordinates are null or out of range are left out.
     """
-    located = points.where("abs(latitude) <= 90 AND abs(longitude) <= 180").selectExpr(
-        "id", "latitude", "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END AS longitude"
-    )
+    on_globe = points.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    located = on_globe.selectExpr("id", "latitude", f"{_ONE_LONGITUDE} AS longitude")
+    # A place's list serves all its points, each of which then takes itself out.
     wanted = limit + 1
-    places = materialize(_places(located, wanted))
-    grids = _Grids(within_km)
-
-    others = grids.at_every_level(places).selectExpr(*_CELL, "ids", *(f"{name} AS other_{name}" for name in (*_PLACE, *_AXES)))
-    squared_chord = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
-    reached = (
-        grids.cells_to_search(grids.with_reach(places, wanted))
-        .join(others, _CELL)
-        .where(f"{squared_chord} <= reach * reach")
-        .selectExpr(*_PLACE, f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1, {_HAVERSINE}))) AS distance_km", "explode(ids) AS other_id")
-        .where(F.col("distance_km") <= within_km)
-    )
     nearest_first = ["distance_km", "other_id"]
-    per_place = top_per_key(reached, _PLACE, nearest_first, wanted).drop("place")
+    candidates = _candidates(materialize(_places(located, wanted)), wanted, within_km)
+    per_place = top_per_key(candidates, _PLACE, nearest_first, wanted).drop("place")
     per_point = look_up(located, per_place, _PLACE, "inner").where("id != other_id")
     return top_per_key(per_point, ["id"], nearest_first, limit).select("id", "place", "other_id", "distance_km")
 
@@ -71,6 +64,20 @@ def _places(located: DataFrame, wanted: int) -> DataFrame:
     )
 
 
+def _candidates(places: DataFrame, wanted: int, within_km: float) -> DataFrame:
+    """For each place, the points within its reach, which include its `wanted` nearest."""
+    grids = _Grids(within_km)
+    renamed = (f"{name} AS other_{name}" for name in (*_PLACE, *_AXES))
+    others = grids.at_every_level(places).selectExpr(*_CELL, "ids", *renamed)
+    return (
+        grids.cells_to_search(grids.with_reach(places, wanted))
+        .join(others, _CELL)
+        .where(f"{_SQUARED_CHORD} <= reach * reach")
+        .selectExpr(*_PLACE, f"{_DISTANCE_KM} AS distance_km", "explode(ids) AS other_id")
+        .where(F.col("distance_km") <= within_km)
+    )
+
+
 class _Grids:
     """Cells of level 0 are as wide as the greatest distance of interest; lengths are chords of the unit sphere."""
 
@@ -81,6 +88,7 @@ class _Grids:
         self.side = f"({self.widest} / shiftleft(1L, level))"
 
     def at_every_level(self, places: DataFrame) -> DataFrame:
+        """Each place once per level, with the cell that holds it there."""
         levelled = places.withColumn("level", F.expr(f"explode(sequence(0, {self.finest_level}))"))
         return levelled.selectExpr("*", *(f"floor({axis} / {self.side}) AS cell_{axis}" for axis in _AXES))
 
@@ -88,14 +96,15 @@ class _Grids:
         """Add `reach`: a distance within which a place has `wanted` points, or else the greatest of interest."""
         cells = self.at_every_level(places)
         corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-        crowded = cells.groupBy(*_CELL).agg(F.expr("sum(size(ids)) AS points"), *corners).where(F.col("points") >= wanted)
+        boxes = cells.groupBy(*_CELL).agg(F.sum(F.size("ids")).alias("points"), *corners)
         farthest_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
         reach = F.expr(f"least(sqrt(min({farthest_corner})) + {_SLACK}, {self.widest}) AS reach")
-        return look_up(cells, crowded, _CELL).groupBy(*_PLACE, *_AXES).agg(reach)
+        return look_up(cells, boxes.where(F.col("points") >= wanted), _CELL).groupBy(*_PLACE, *_AXES).agg(reach)
 
     def cells_to_search(self, places: DataFrame) -> DataFrame:
         """The cells, at most 27, that cover each place's reach in the finest grid that is at least as wide."""
-        cells = places.withColumn("level", F.expr(f"int(least(floor(log2({self.widest} / reach)), {self.finest_level}))"))
+        level = F.expr(f"int(least(floor(log2({self.widest} / reach)), {self.finest_level}))")
+        cells = places.withColumn("level", level)
         for axis in _AXES:
             span = f"sequence(floor(({axis} - reach) / {self.side}), floor(({axis} + reach) / {self.side}))"
             cells = cells.withColumn(f"cell_{axis}", F.expr(f"explode({span})"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import look_up
+from tunemart.session import spread
 
 # How a text relates to a dictionary entry. A positive relation is the position of a replaced character.
 _EQUAL, _TEXT_LONGER, _TEXT_SHORTER = 0, -1, -2
@@ -19,9 +20,10 @@ def closest_within_one_edit(rows: DataFrame, dictionary: DataFrame, text: str, e
     position from both makes them equal. Both sides list these deletions as keys. Every entry under a
     key is a true match, so the dictionary keeps only the smallest id per key, and no pairs are formed.
     """
-    entries = _with_keys(dictionary, text, whole=_TEXT_LONGER, shortened=_TEXT_SHORTER)
+    distinct_entries = dictionary.groupBy(text).agg(F.min(entry_id).alias(entry_id))
+    entries = _with_keys(spread(distinct_entries, text), text, whole=_TEXT_LONGER, shortened=_TEXT_SHORTER)
     best_entries = entries.groupBy("_relation", "_digest").agg(F.min(entry_id).alias(entry_id))
-    probes = _with_keys(rows, text, whole=_TEXT_SHORTER, shortened=_TEXT_LONGER)
+    probes = _with_keys(spread(rows, *rows.columns), text, whole=_TEXT_SHORTER, shortened=_TEXT_LONGER)
     found = (
         look_up(probes, best_entries, ["_relation", "_digest"])
         .groupBy(*rows.columns)

@@ -2,7 +2,7 @@
 
 A plain window partitioned by user or session would hand a shared account, or a client stuck on one
 session id, to a single task. Here each key is cut into slices of time. The window runs inside each
-slice, and one summary row per slice carries what the neighbouring slices need to know.
+slice, and only a row or two per slice take part in a second pass over the whole key.
 """
 
 from __future__ import annotations
@@ -30,41 +30,42 @@ class Timeline:
 
     def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the `value` of the key's next row, or null after the last."""
-        entry = self._entry(value)
-        carried = self._carry(rows, F.min(entry), F.lead("_summary").over(self._across_slices()))
-        return self._finish(carried, name, F.coalesce(F.lead(entry).over(self._in_slice()), "_carried")["_value"])
+        return self._with_neighbour(rows, value, name, step=1)
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the `value` of the key's previous row, or null before the first."""
-        entry = self._entry(value)
-        carried = self._carry(rows, F.max(entry), F.lag("_summary").over(self._across_slices()))
-        return self._finish(carried, name, F.coalesce(F.lag(entry).over(self._in_slice()), "_carried")["_value"])
+        return self._with_neighbour(rows, value, name, step=-1)
 
     def with_running_sum(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
         """Add the sum of `amount`, which is never null, over the key's rows up to and including this one."""
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        carried = self._carry(rows, F.sum(amount), F.coalesce(F.sum("_summary").over(earlier_slices), F.lit(0)))
-        return self._finish(carried, name, F.col("_carried") + F.sum(amount).over(so_far))
-
-    def _entry(self, value: str) -> Column:
-        return F.struct(self.time, *self.ties, F.col(value).alias("_value"))
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(self.key, "_slice").orderBy(self.time, *self.ties)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy("_slice")
-
-    def _carry(self, rows: DataFrame, summary: Column, from_other_slices: Column) -> DataFrame:
-        sliced = rows.withColumn("_slice", F.expr(f"{self.time} DIV {self.slice_ms}"))
-        summaries = sliced.groupBy(self.key, "_slice").agg(summary.alias("_summary"))
-        carried = summaries.select(self.key, "_slice", from_other_slices.alias("_carried"))
-        return sliced.join(carried, [self.key, "_slice"])
-
-    @staticmethod
-    def _finish(carried: DataFrame, name: str, value: Column) -> DataFrame:
-        return carried.withColumn(name, value).drop("_slice", "_carried")
+        sliced = self._sliced(rows)
+        earlier_slices = Window.partitionBy(self.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy(self.key, "_slice")
+            .agg(F.sum(amount).alias("_total"))
+            .select(self.key, "_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_carried"))
+        )
+        so_far = self._in_order("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = F.col("_carried") + F.sum(amount).over(so_far)
+        return sliced.join(carried, [self.key, "_slice"]).select(*rows.columns, running.alias(name))
+
+    def _with_neighbour(self, rows: DataFrame, value: str, name: str, step: int) -> DataFrame:
+        """The row at one end of a slice finds its neighbour at the other end of another slice; all others in theirs."""
+        in_slice = self._in_order("_slice")
+        inside = self._sliced(rows).select(
+            *rows.columns,
+            F.lead(value, step).over(in_slice).alias(name),
+            F.lead(self.time, step).over(in_slice).isNull().alias("_seeking"),
+            F.lead(self.time, -step).over(in_slice).isNull().alias("_sought"),
+        )
+        ends = inside.where("_seeking OR _sought").withColumn(name, F.lead(value, step).over(self._in_order()))
+        return inside.where("NOT _seeking").union(ends.where("_seeking")).drop("_seeking", "_sought")
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", F.expr(f"{self.time} DIV {self.slice_ms}"))
+
+    def _in_order(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(self.key, *within).orderBy(self.time, *self.ties)
 
 
 def join_intervals(intervals: DataFrame, key: str, weight: str, gap_ms: int, slice_ms: int = HOUR_MS) -> DataFrame:
@@ -78,6 +79,7 @@ def join_intervals(intervals: DataFrame, key: str, weight: str, gap_ms: int, sli
 
 
 def _join_close(intervals: DataFrame, keys: Sequence[str], weight: str, gap_ms: int) -> DataFrame:
+    """An interval beyond the reach of all earlier ones opens a group; the others take the latest such start."""
     in_order = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.expr(f"if(start_ts <= _reach OR try_subtract(start_ts, _reach) <= {gap_ms}, NULL, start_ts)")

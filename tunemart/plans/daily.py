@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from tunemart.errors import BadRecords, DataError
+from tunemart.errors import BadRecords, DataError, EarlierDateUnfinished
 from tunemart.plans.dimensions import dimension_loads, load_dimensions
 from tunemart.plans.fact import Linker, load_plays
 from tunemart.plans.journal import LOADED, STARTED, Entry, Journal
@@ -26,7 +26,12 @@ from tunemart.storage.warehouse import STAR_TABLES, Warehouse
 log = logging.getLogger(__name__)
 
 FIRST_RUN_DATE = date(2018, 11, 3)
-PHASES = STAGING, DIMENSIONS, FACT, GATE = ("staging", "dimensions", "fact", "gate")
+
+# The phases of a run, in order.
+STAGING = "staging"
+DIMENSIONS = "dimensions"
+FACT = "fact"
+GATE = "gate"
 
 Result = TypeVar("Result")
 
@@ -43,6 +48,7 @@ class RetryPolicy:
     delay: timedelta = timedelta(minutes=5)
 
     def run(self, name: str, step: Callable[[], Result]) -> Result:
+        """The result of the first attempt that succeeds."""
         for attempt in range(1, self.retries + 1):
             try:
                 return step()
@@ -50,7 +56,7 @@ class RetryPolicy:
                 raise
             except Exception:
                 log.warning("%s failed; retry %d of %d in %s", name, attempt, self.retries, self.delay, exc_info=True)
-                time.sleep(self.delay.total_seconds())
+                sleep(self.delay.total_seconds())
         return step()
 
 
@@ -58,9 +64,13 @@ class RetryPolicy:
 class DailyLoad:
     """Loads the two feeds into a warehouse, one run date at a time.
 
-    `strict` fails a date on any bad event line; bad catalog files are always set aside. `truncate`
-    names dimensions that each run rebuilds from its batch alone. `should_stop` is asked with the
-    date and the phase before each phase begins, and ends the run with `Stopped` if it says yes.
+    Attributes:
+        strict: Fail a date on any bad event line. Bad catalog files are always set aside.
+        truncate: The dimensions that each run rebuilds from its batch alone.
+        rules: What the gate checks once the fact is loaded.
+        in_order: Let a date wait while the date run before it is unfinished. Loaded out of order,
+            older records would overwrite newer ones.
+        should_stop: Asked with the date and the phase before each phase. A yes ends the run with `Stopped`.
     """
 
     warehouse: Warehouse
@@ -70,6 +80,7 @@ class DailyLoad:
     truncate: Collection[str] = ()
     rules: Sequence[Rule] = DEFAULT_RULES
     retry: RetryPolicy = RetryPolicy()
+    in_order: bool = True
     should_stop: Callable[[date, str], bool] | None = None
 
     def run(self, day: date, *, force: bool = False) -> dict[str, Commit]:
@@ -79,28 +90,35 @@ class DailyLoad:
         continues: each table records a load in the same step that makes it visible, so no load is
         lost or repeated, wherever the run ended.
         """
-        journal = Journal(self.warehouse)
-        last = journal.latest(day)
-        number = 1 if last is None else last.run + force
-        if force or last is None or last.status != LOADED:
-            _Run(self, journal, day, number).execute()
-        return {name: self.warehouse.tables[name].finished(_load_of(day, number)) for name in STAR_TABLES}
+        return _Run(self, day, force=force).finish()
 
     def backfill(
-        self, first: date = FIRST_RUN_DATE, last: date | None = None, *, skip_missing: bool = True
+        self,
+        first: date = FIRST_RUN_DATE,
+        last: date | None = None,
+        *,
+        skip_missing: bool = True,
+        reread_catalog: bool = False,
     ) -> dict[date, dict[str, Commit]]:
-        """Run all dates from `first` to `last`, by default the newest delivered, each after the one before succeeded.
+        """Run the dates from `first` to `last`, by default the newest delivered, each once the one before succeeded.
 
-        A date without an event file is passed over, or fails if `skip_missing` is off.
+        A date without an event file is passed over, or fails if `skip_missing` is off. Every date loads
+        the whole catalog. That feed has no dates, so its files are read for the first date only, unless
+        `reread_catalog` asks to pick up those that land while the backfill runs.
         """
         delivered = self.events.days(self.warehouse.spark)
         last = last or max(delivered, default=first)
         days = [day for day in delivered if first <= day <= last] if skip_missing else calendar_days(first, last)
-        return {day: self.run(day) for day in days}
+        commits, catalog_staged = {}, False
+        for day in days:
+            run = _Run(self, day, catalog_staged=catalog_staged and not reread_catalog)
+            commits[day] = run.finish()
+            catalog_staged = run.catalog_staged
+        return commits
 
 
 def build_from_staging(
-    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> dict[str, Commit]:
     """Load any amount of staged history as one batch: the dimensions, then the fact, then the gate."""
     commits = load_dimensions(warehouse, events, catalog)
@@ -117,19 +135,30 @@ def calendar_days(first: date, last: date) -> list[date]:
 class _Run:
     """One start of one date."""
 
-    def __init__(self, job: DailyLoad, journal: Journal, day: date, number: int):
+    def __init__(self, job: DailyLoad, day: date, *, force: bool = False, catalog_staged: bool = False):
         self.job = job
         self.warehouse = job.warehouse
-        self.journal = journal
         self.day = day
-        self.number = number
-        self.load = _load_of(day, number)
+        self.catalog_staged = catalog_staged
         self.bad_lines: int | None = None
-
-    def execute(self) -> None:
+        self.journal = Journal(job.warehouse)
+        last = self.journal.latest(day)
+        self.is_due = force or last is None or last.status != LOADED
+        self.number = last.run + int(force) if last else 1
+        self.load = Load(f"run of {day}", self.number)
+
+    def finish(self) -> dict[str, Commit]:
+        if self.is_due:
+            if self.job.in_order and (earlier := self.journal.unfinished_before(self.day)):
+                raise EarlierDateUnfinished(self.day, earlier)
+            self._run_and_record()
+        return {name: self.warehouse.tables[name].finished(self.load) for name in STAR_TABLES}
+
+    def _run_and_record(self) -> None:
         self.journal.record(self.day, Entry(self.number, STARTED))
         try:
-            self._load_and_check()
+            self._load_pending_tables()
+            self._phase(GATE, {"quality rules": partial(check_warehouse, self.warehouse, self.job.rules)})
         except Stopped:
             raise
         except Exception as error:
@@ -137,18 +166,18 @@ class _Run:
             raise
         self.journal.record(self.day, Entry(self.number, LOADED, bad_lines=self.bad_lines, fact_rows=self._fact_rows()))
 
-    def _load_and_check(self) -> None:
+    def _load_pending_tables(self) -> None:
         warehouse = self.warehouse
         pending = {name for name in STAR_TABLES if not warehouse.tables[name].finished(self.load)}
-        if pending:
-            # Staging holds one batch only, and another date may have used it since this one broke off.
-            self._phase(STAGING, {"stg_log": self._stage_events, "stg_song": self._stage_catalog})
-            events, catalog = warehouse.staged_events.read(), warehouse.staged_catalog.read()
-            loads = dimension_loads(warehouse, events, catalog, self.job.truncate, self.load)
-            self._phase(DIMENSIONS, {name: load for name, load in loads.items() if name in pending})
-            fact_load = partial(load_plays, warehouse.plays, events, Linker.of(warehouse), self.load)
-            self._phase(FACT, {warehouse.plays.name: fact_load})
-        self._phase(GATE, {"quality rules": partial(check_warehouse, warehouse, self.job.rules)})
+        if not pending:
+            return
+        # Staging holds one batch only, and another date may have used it since this one broke off.
+        self._phase(STAGING, {"stg_log": self._stage_events, "stg_song": self._stage_catalog})
+        events, catalog = warehouse.staged_events.read(), warehouse.staged_catalog.read()
+        loads = dimension_loads(warehouse, events, catalog, self.job.truncate, self.load)
+        self._phase(DIMENSIONS, {name: load for name, load in loads.items() if name in pending})
+        fact_load = partial(load_plays, warehouse.plays, events, Linker.of(warehouse), self.load)
+        self._phase(FACT, {warehouse.plays.name: fact_load})
 
     def _phase(self, phase: str, steps: dict[str, Callable[[], object]]) -> None:
         if self.job.should_stop and self.job.should_stop(self.day, phase):
@@ -157,20 +186,17 @@ class _Run:
         side_by_side(self.warehouse.spark, retried)
 
     def _stage_events(self) -> None:
-        load = Load(f"events of {self.day}", self.number)
         try:
-            staged = stage_events(self.warehouse, self.job.events, self.day, strict=self.job.strict, load=load)
+            staged = stage_events(self.warehouse, self.job.events, self.day, strict=self.job.strict, load=self.load)
         except BadRecords as refusal:
             self.bad_lines = refusal.count
             raise
         self.bad_lines = staged.rejected
 
     def _stage_catalog(self) -> None:
-        stage_catalog(self.warehouse, self.job.catalog, load=Load(f"catalog of {self.day}", self.number))
+        if not self.catalog_staged:
+            stage_catalog(self.warehouse, self.job.catalog, load=self.load)
+            self.catalog_staged = True
 
     def _fact_rows(self) -> int:
         return self.warehouse.plays.head().rows
-
-
-def _load_of(day: date, run: int) -> Load:
-    return Load(f"run of {day}", run)

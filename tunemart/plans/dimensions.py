@@ -45,9 +45,12 @@ def ranked_artist_record() -> Column:
 
 def artist_columns(ranked: str) -> list[Column]:
     """The dimension's attributes from a `ranked_artist_record`; unreadable coordinates become null."""
-    texts = [F.col(f"{ranked}.{name}") for name in ("artist_name", "artist_location")]
-    degrees = [to_finite_number(F.trim(f"{ranked}.{name}")).alias(name) for name in ("artist_latitude", "artist_longitude")]
-    return texts + degrees
+    return [
+        F.col(f"{ranked}.artist_name"),
+        F.col(f"{ranked}.artist_location"),
+        to_finite_number(F.trim(f"{ranked}.artist_latitude")).alias("artist_latitude"),
+        to_finite_number(F.trim(f"{ranked}.artist_longitude")).alias("artist_longitude"),
+    ]
 
 
 def artist_rows(catalog: DataFrame) -> DataFrame:
@@ -84,6 +87,25 @@ def user_rows(events: DataFrame) -> DataFrame:
     return latest.select(*schemas.USER.names)
 
 
+def preview_user_merge(users: DataFrame, events: DataFrame) -> DataFrame:
+    """For each user whom a batch mentions, what merging it would do, with their level before and after.
+
+    The outcome to watch is `drop`: a known user who is mentioned but never logged in loses their row.
+    """
+    attributes = F.struct(*schemas.USER.names[1:])
+    outcome = """
+        CASE WHEN new IS NULL THEN if(old IS NULL, 'ignore', 'drop')
+             WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'same' ELSE 'change' END"""
+    return (
+        events.select(user_id())
+        .dropna()
+        .distinct()
+        .join(users.select("user_id", attributes.alias("old")), "user_id", "left")
+        .join(user_rows(events).select("user_id", attributes.alias("new")), "user_id", "left")
+        .selectExpr("user_id", f"{outcome} AS outcome", "old.level AS old_level", "new.level AS new_level")
+    )
+
+
 def time_rows(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row with calendar fields for each instant of any event that `known` does not have."""
     instants = events.selectExpr("ts AS time_id").where("time_id IS NOT NULL").distinct()
@@ -134,7 +156,11 @@ def load_times(table: Table, events: DataFrame, *, truncate: bool = False, load:
 
 
 def dimension_loads(
-    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, truncate: Collection[str] = (), load: Load | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    catalog: DataFrame,
+    truncate: Collection[str] = (),
+    load: Load | None = None,
 ) -> dict[str, Callable[[], Commit]]:
     """The four loads of one batch by table name, ready to be run. None depends on another."""
     if unknown := set(truncate) - set(DIMENSIONS):

@@ -77,12 +77,21 @@ def _merged_users(events: str, table: str = "user_tbl") -> str:
         UNION ALL SELECT * EXCLUDE (batch) FROM {_users_of(events)})"""
 
 
+def _times_of(table: str, ts: str) -> str:
+    return f"""(
+        SELECT DISTINCT {ts} AS time_id, {time_of(ts)} AS ts_formatted, year(ts_formatted)::INT AS year_col,
+               month(ts_formatted)::INT AS month_col, day(ts_formatted)::INT AS day_col,
+               hour(ts_formatted)::INT AS hour_col, dayname(ts_formatted) AS day_name
+        FROM {table} WHERE {ts} IS NOT NULL)"""
+
+
 def _artist_choice(artists: str, per: str = "") -> str:
     return f"""(
         SELECT {per} artist_name, artist_id, count(*) OVER (PARTITION BY {per} artist_name) AS candidates
         FROM {artists} WHERE artist_name IS NOT NULL
         QUALIFY 1 = row_number() OVER (PARTITION BY {per} artist_name
-            ORDER BY artist_latitude DESC NULLS FIRST, artist_longitude DESC NULLS FIRST, artist_location, artist_id))"""
+            ORDER BY artist_latitude DESC NULLS FIRST, artist_longitude DESC NULLS FIRST,
+                     artist_location, artist_id))"""
 
 
 def _song_choice(songs: str, per: str = "") -> str:
@@ -120,7 +129,8 @@ def fact_after_daily_merges(plays: str) -> str:
         UNION ALL
         SELECT {PLAY_COLUMNS} FROM new WHERE NOT EXISTS (
             FROM new later
-            WHERE later.unix_ts = new.unix_ts AND later.session_id = new.session_id AND later.file_date > new.file_date))"""
+            WHERE later.unix_ts = new.unix_ts AND later.session_id = new.session_id
+              AND later.file_date > new.file_date))"""
 
 
 _PARSED_LINES = f"""(
@@ -137,7 +147,7 @@ _PARSED_FILES = f"""(
 
 OBJECT_LINES = f"(FROM {_objects('log_lines', 'line')} WHERE object IS NOT NULL)"
 
-FEED_EVENTS_SQL = f"""
+FEED_EVENTS = f"""
 SELECT ts, sessionid, {_value("page")} AS page, {_value("artist")} AS artist, {_value("song")} AS song,
        {_value("userId")} AS userid, {_value("level")} AS level, {_value("location")} AS location,
        {_value("userAgent")} AS useragent, {_value("auth")} AS auth, {_value("firstName")} AS firstname,
@@ -148,7 +158,7 @@ WHERE object IS NOT NULL AND bad_key IS NULL
   AND file_path = strftime(file_date, 'log_data/%Y/%m/%Y-%m-%d-events.json')
 """
 
-STAGE_LOG_DAY_SQL = f"FROM ({FEED_EVENTS_SQL}) WHERE file_date = DATE '2018-11-06'"
+STAGE_LOG_DAY_SQL = f"FROM ({FEED_EVENTS}) WHERE file_date = DATE '2018-11-06'"
 
 STAGE_SONG_PREFIX_SQL = f"""
 SELECT {_value("song_id")} AS song_id, {_value("title")} AS title, {_value("artist_id")} AS artist_id, year, duration,
@@ -175,20 +185,45 @@ WHERE object IS NULL OR bad_key IS NOT NULL
 ARTIST_LOOKUP_SQL = f"FROM {_artist_choice('artist_tbl')}"
 SONG_LOOKUP_SQL = f"FROM {_song_choice('song_tbl')}"
 
+CATALOG_CLEANSED_SQL = f"""
+SELECT artist_id, artist_name, {_or_placeholder("artist_location", "Unknown")} AS artist_location,
+       {_or_placeholder("artist_latitude", "-9999")} AS artist_latitude,
+       {_or_placeholder("artist_longitude", "-9999")} AS artist_longitude
+FROM stg_song WHERE artist_id IS NOT NULL
+"""
+
 DIM_ARTIST_FULL_REFRESH_SQL = f"SELECT * EXCLUDE (batch) FROM {_artists_of('stg_song')}"
 DIM_SONG_FULL_REFRESH_SQL = f"FROM {_songs_of('stg_song')}"
 DIM_USER_FULL_REFRESH_SQL = f"SELECT * EXCLUDE (batch) FROM {_users_of('stg_log')}"
-DIM_TIME_FULL_REFRESH_SQL = f"""
-SELECT DISTINCT ts AS time_id, {time_of("ts")} AS ts_formatted, year(ts_formatted)::INT AS year_col,
-       month(ts_formatted)::INT AS month_col, day(ts_formatted)::INT AS day_col, hour(ts_formatted)::INT AS hour_col,
-       dayname(ts_formatted) AS day_name
-FROM stg_log WHERE ts IS NOT NULL
-"""
+DIM_TIME_FULL_REFRESH_SQL = f"FROM {_times_of('stg_log', 'ts')}"
 
 DIM_ARTIST_UPSERT_SQL = f"FROM {_merged_artists('stg_song')}"
 DIM_SONG_UPSERT_SQL = f"FROM {_merged_songs('stg_song')}"
 DIM_USER_UPSERT_SQL = f"FROM {_merged_users('stg_log')}"
 DIM_TIME_APPEND_NEW_SQL = f"FROM ({DIM_TIME_FULL_REFRESH_SQL}) ANTI JOIN time_tbl USING (time_id)"
+DIM_TIME_GAP_FILL_SQL = f"FROM {_times_of('song_play_tbl', 'unix_ts')} ANTI JOIN time_tbl USING (time_id)"
+
+DIM_USER_MERGE_CHANGES_SQL = f"""
+WITH merged AS ({DIM_USER_UPSERT_SQL})
+SELECT m.user_id,
+       CASE WHEN n.user_id IS NULL AND o.user_id IS NULL THEN 'ignore' WHEN n.user_id IS NULL THEN 'drop'
+            WHEN o.user_id IS NULL THEN 'insert' WHEN o IS NOT DISTINCT FROM n THEN 'same' ELSE 'change' END AS outcome,
+       o.level AS old_level, n.level AS new_level
+FROM (SELECT DISTINCT {USER_ID} AS user_id FROM stg_log WHERE user_id IS NOT NULL) m
+LEFT JOIN user_tbl o ON o.user_id = m.user_id
+LEFT JOIN merged n ON n.user_id = m.user_id
+"""
+
+DIM_ARTIST_HISTORY_SQL = f"""
+WITH delivered AS (FROM (SELECT DISTINCT delivery_date AS day FROM stg_song) JOIN stg_song ON delivery_date <= day),
+versions AS (
+    SELECT * EXCLUDE (batch), batch AS valid_from FROM {_artists_of("delivered", per="day")}
+    QUALIFY (artist_name, artist_location, artist_latitude, artist_longitude) IS DISTINCT FROM
+        lag((artist_name, artist_location, artist_latitude, artist_longitude))
+        OVER (PARTITION BY artist_id ORDER BY batch)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY artist_id ORDER BY valid_from) AS valid_to FROM versions
+"""
 
 LOAD_DIMENSIONS_SQL = f"""
 SELECT table_name, rows_before, rows_before + rows_inserted - rows_after AS rows_deleted, rows_inserted, rows_after
@@ -227,6 +262,13 @@ SELECT DISTINCT {PLAY_COLUMNS} FROM {linked_plays("stg_log", _artists_of("stg_so
 
 FACT_SONGPLAY_UPSERT_SQL = f"FROM {_merged_fact(linked_plays('stg_log'))}"
 
+FACT_MERGE_COUNTS_SQL = f"""
+WITH batch AS (SELECT DISTINCT {PLAY_COLUMNS} FROM {linked_plays("stg_log")})
+SELECT 'song_play_tbl' AS table_name, (SELECT count(*) FROM song_play_tbl) AS rows_before,
+       (SELECT count(*) FROM song_play_tbl SEMI JOIN batch USING (unix_ts, session_id)) AS rows_deleted,
+       (SELECT count(*) FROM batch) AS rows_inserted, (SELECT count(*) FROM ({FACT_SONGPLAY_UPSERT_SQL})) AS rows_after
+"""
+
 FACT_MERGE_CHANGES_SQL = f"""
 WITH batch AS (SELECT DISTINCT {PLAY_COLUMNS} FROM {linked_plays("stg_log")}),
 new AS (SELECT unix_ts, session_id, list(batch ORDER BY batch) AS content FROM batch GROUP BY ALL),
@@ -289,7 +331,7 @@ FROM {fact_after_daily_merges(linked_plays("stg_log", "artists", "songs", daily=
 
 # Every run stages the same catalog, so all runs link their plays as the first does.
 _FEEDS = f"""
-feed AS MATERIALIZED (FROM ({FEED_EVENTS_SQL}) WHERE file_date >= DATE '2018-11-03'),
+feed AS MATERIALIZED (FROM ({FEED_EVENTS}) WHERE file_date >= DATE '2018-11-03'),
 first_day AS (FROM feed WHERE file_date = DATE '2018-11-03'),
 second_day AS (FROM feed WHERE file_date = DATE '2018-11-04'),
 catalog AS MATERIALIZED ({STAGE_SONG_PREFIX_SQL}),
@@ -357,7 +399,8 @@ WITH sizes AS (
     FROM (SELECT DATE '2018-11-03' + range::INT AS run_date FROM range(7))
     LEFT JOIN files USING (run_date) LEFT JOIN sizes USING (run_date)
 )
-SELECT run_date, CASE WHEN run_date > halt THEN 'waiting' WHEN run_date = halt THEN 'failed' ELSE 'loaded' END AS status,
+SELECT run_date,
+       CASE WHEN run_date > halt THEN 'waiting' WHEN run_date = halt THEN 'failed' ELSE 'loaded' END AS status,
        if(run_date > halt, NULL, days.bad_lines) AS bad_lines,
        coalesce(last(if(status != 'waiting' AND days.bad_lines = 0, days.fact_rows, NULL) IGNORE NULLS)
                 OVER (ORDER BY run_date), (SELECT count(*) FROM song_play_tbl)) AS fact_rows

@@ -95,8 +95,8 @@ def fact_rows(linked: DataFrame, *within: str) -> DataFrame:
     return distinct.drop(*within).withColumn("creation_timestamp", event_time("unix_ts"))
 
 
-def last_deliveries(plays: DataFrame) -> DataFrame:
-    """The staged plays that no later file replaces: what merging one `file_date` after another leaves of them."""
+def with_replaced(plays: DataFrame) -> DataFrame:
+    """Add `replaced` to staged plays: whether a file with a later `file_date` plays the same key."""
     resent = (
         plays.dropna(subset=PLAY_KEY)
         .groupBy(*PLAY_KEY)
@@ -104,11 +104,17 @@ def last_deliveries(plays: DataFrame) -> DataFrame:
         .where("first_file < last_file")
         .drop("first_file")
     )
-    return look_up(plays, resent, PLAY_KEY).where("last_file IS NULL OR last_file = file_date").drop("last_file")
+    replaced = F.expr("coalesce(file_date < last_file, false)")
+    return look_up(plays, resent, PLAY_KEY).withColumn("replaced", replaced).drop("last_file")
+
+
+def last_deliveries(plays: DataFrame) -> DataFrame:
+    """What merging one file after another leaves of staged plays."""
+    return with_replaced(plays).where("NOT replaced").drop("replaced")
 
 
 def merge_plays(table: Table, plays: DataFrame, rows: DataFrame, load: Load | None = None) -> Commit:
-    """Replace the keys of staged `plays` by the fact `rows` made from them. Only the days they fall on are rewritten."""
+    """Replace the keys of staged `plays` by the fact `rows` made from them. Only their days are rewritten."""
     return table.merge(rows, PLAY_KEY, retired=plays, days=days_of(plays, event_date("unix_ts")), load=load)
 
 

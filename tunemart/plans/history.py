@@ -1,16 +1,19 @@
-"""The free and paid periods of each user, which the user dimension forgets by keeping the latest record only."""
+"""Earlier versions of users and artists, which the dimensions forget by keeping one record each."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart import schemas
 from tunemart.functions.events import is_logged_in, user_id
 from tunemart.operators.timeline import Timeline
-from tunemart.schemas import BIGINT, INT, TEXT, record
+from tunemart.plans import dimensions
+from tunemart.schemas import BIGINT, DATE, INT, TEXT, record
 from tunemart.session import materialize
 
 LEVEL_HISTORY = record(user_id=BIGINT, version=INT, level=TEXT, valid_from=BIGINT, valid_to=BIGINT)
+ARTIST_HISTORY = schemas.extended(schemas.ARTIST, valid_from=DATE, valid_to=DATE)
 
 
 def level_history(events: DataFrame) -> DataFrame:
@@ -27,3 +30,22 @@ def level_history(events: DataFrame) -> DataFrame:
     changes = materialize(compared.where("level IS DISTINCT FROM level_before").drop("level_before"))
     versions = timeline.with_next(timeline.with_running_sum(changes, F.lit(1), "version"), "valid_from", "valid_to")
     return versions.selectExpr("user_id", "int(version) AS version", "level", "valid_from", "valid_to")
+
+
+def artist_history(catalog: DataFrame) -> DataFrame:
+    """Each row that daily loads of a growing catalog give an artist, from its delivery until a better record comes.
+
+    Records are first cut down to one per artist and date, so the calendar bounds the window.
+    """
+    by_delivery = Window.partitionBy("artist_id").orderBy("valid_from")
+    attributes = F.struct(*schemas.ARTIST.names[1:])
+    return (
+        dimensions.cleansed_artists(catalog)
+        .groupBy("artist_id", F.col("delivery_date").alias("valid_from"))
+        .agg(F.min(dimensions.ranked_artist_record()).alias("best"))
+        .withColumn("best_so_far", F.min("best").over(by_delivery))
+        .select("artist_id", *dimensions.artist_columns("best_so_far"), "valid_from")
+        .withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_delivery)))
+        .where("NOT unchanged")
+        .select(*schemas.ARTIST.names, "valid_from", F.lead("valid_from").over(by_delivery).alias("valid_to"))
+    )

@@ -28,6 +28,7 @@ class Entry:
 
     @classmethod
     def failure(cls, run: int, error: Exception, bad_lines: int | None, fact_rows: int) -> Entry:
+        """The entry for an error, with the file at fault if there is one."""
         path = error.path if isinstance(error, (MissingFeed, BadRecords)) else None
         return cls(run, FAILED, f"{type(error).__name__}: {error}", path, bad_lines, fact_rows)
 
@@ -44,7 +45,15 @@ class Journal:
         path = self._files.last_matching(self._pattern(day))
         return Entry(**json.loads(self._files.read_text(path))) if path else None
 
+    def unfinished_before(self, day: date) -> date | None:
+        """The last date that was started before this one, if it failed or broke off."""
+        started = (date.fromisoformat(path[-10:]) for path in self._files.matching(f"{self._folder}/????-??-??"))
+        previous = max((other for other in started if other < day), default=None)
+        entry = self.latest(previous) if previous else None
+        return previous if entry and entry.status != LOADED else None
+
     def record(self, day: date, entry: Entry) -> None:
+        """Add an entry after the date's others."""
         number = len(self._files.matching(self._pattern(day))) + 1
         self._files.publish_text(f"{self._folder}/{day}/{number:06d}.json", json.dumps(asdict(entry), indent=1))
 

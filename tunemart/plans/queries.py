@@ -18,7 +18,7 @@ from tunemart.errors import DataError, MissingFeed
 from tunemart.plans import daily, dimensions, export, fact, history, repairs, replay, reports, staging, summary
 from tunemart.plans.daily import FIRST_RUN_DATE, DailyLoad, RetryPolicy, Stopped
 from tunemart.plans.fact import Linker
-from tunemart.schemas import BIGINT, REJECTED_RECORD, TEXT, record
+from tunemart.schemas import ARTIST, BIGINT, REJECTED_RECORD, TEXT, record
 from tunemart.session import materialize, side_by_side, work_folder
 from tunemart.sources.archive import unpack_catalog, unpack_events
 from tunemart.sources.json_paths import JsonMapping
@@ -37,12 +37,16 @@ def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> D
     return job.warehouse.plays.read()
 
 
-def backfill_days(spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date | None = None) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date | None = None
+) -> DataFrame:
     """Run every delivered date in order, and report what each load inserted."""
     return reports.backfill_report(spark, _daily_load(spark, data_dir).backfill(first, last))
 
 
-def backfill_resume(spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, stop_in_run: int = 3) -> DataFrame:
+def backfill_resume(
+    spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, stop_in_run: int = 3
+) -> DataFrame:
     """Stop a backfill between one date's dimensions and its fact, start it afresh, and return the fact table."""
     job = _daily_load(spark, data_dir)
     reached = [day for day in job.events.days(spark) if day >= first][:stop_in_run]
@@ -138,6 +142,11 @@ def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def catalog_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged artist record as the artist load sees it, with placeholders for blank places and coordinates."""
+    return dimensions.cleansed_artists(read_table(spark, data_dir, "stg_song")).select(*ARTIST.names)
+
+
 def dim_artist_upsert(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
     """Merge the staged artists into the artist dimension, and return it."""
     table = working_copy(spark, data_dir, "artist_tbl").artists
@@ -162,7 +171,8 @@ def dim_user_upsert(spark: SparkSession, data_dir: str, truncate: bool = False)
 def dim_time_append_new(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
     """Append the staged instants that the time dimension lacks, and return the appended rows."""
     table = working_copy(spark, data_dir, "time_tbl").times
-    return table.read_written_by(dimensions.load_times(table, read_table(spark, data_dir, "stg_log"), truncate=truncate))
+    commit = dimensions.load_times(table, read_table(spark, data_dir, "stg_log"), truncate=truncate)
+    return table.read_written_by(commit)
 
 
 def dim_artist_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +202,24 @@ def dim_user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def dim_artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the versions that each artist went through as the catalog was delivered."""
+    table = Table(spark, work_folder(spark, "artist_history"), history.ARTIST_HISTORY)
+    table.replace(history.artist_history(read_table(spark, data_dir, "stg_song")))
+    return table.read()
+
+
+def dim_user_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the user merge, and above all whom it would drop, without changing a table."""
+    return dimensions.preview_user_merge(*read_tables(spark, data_dir, "user_tbl", "stg_log"))
+
+
+def dim_time_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the time dimension the instants of loaded plays that it lacks, and return the appended rows."""
+    warehouse = working_copy(spark, data_dir, "song_play_tbl", "time_tbl")
+    return warehouse.times.read_written_by(repairs.fill_time_gaps(warehouse))
+
+
 def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist id that each name resolves to, and how many artists have that name."""
     artists = read_table(spark, data_dir, "artist_tbl")
@@ -211,6 +239,13 @@ def fact_songplay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def fact_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged plays into the fact table, and report how many rows that deleted and inserted."""
+    table = working_copy(spark, data_dir, "song_play_tbl").plays
+    commit = fact.load_plays(table, read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
+    return reports.load_report(spark, {table.name: commit})
+
+
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merge of the staged plays, key by key, without changing a table."""
     plays, events = read_tables(spark, data_dir, "song_play_tbl", "stg_log")

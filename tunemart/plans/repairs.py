@@ -1,4 +1,4 @@
-"""Changes to loaded rows that a daily run never makes: late links, and erasure of closed accounts."""
+"""Changes to loaded rows that a daily run never makes: late links, missing times, and erasure of accounts."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.events import CLOSE_ACCOUNT_PAGE, on_page, user_id
 from tunemart.operators.changes import CHANGE, KEPT, UPDATED, marked
 from tunemart.operators.joins import look_up
+from tunemart.plans.dimensions import load_times
 from tunemart.plans.fact import PLAY_KEY, Linker, fact_rows, merge_plays, staged_plays
 from tunemart.session import materialize, side_by_side
 from tunemart.storage.table import Commit, Table, days_of
@@ -53,6 +54,11 @@ def relink_plays(table: Table, events: DataFrame, loaded_with: Linker, current:
     return repairs
 
 
+def fill_time_gaps(warehouse: Warehouse) -> Commit:
+    """Append to the time dimension the instants of loaded plays that it lacks, so that joins to it lose no play."""
+    return load_times(warehouse.times, warehouse.plays.read().selectExpr("unix_ts AS ts"))
+
+
 def closed_accounts(events: DataFrame) -> DataFrame:
     """The `user_id` of everyone who ever closed their account."""
     return events.where(on_page(CLOSE_ACCOUNT_PAGE)).select(user_id()).dropna().distinct()
@@ -78,7 +84,7 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> Erasure:
 
 def _anonymise_plays(table: Table, users: DataFrame) -> Commit:
     def anonymise(plays: DataFrame) -> DataFrame:
-        judged = look_up(plays, marked(users, UPDATED), "user_id").fillna(KEPT, [CHANGE])
-        return judged.withColumns({name: F.when(F.col(CHANGE) == KEPT, F.col(name)) for name in PERSONAL_COLUMNS})
+        changes = look_up(plays, marked(users, UPDATED), "user_id").fillna(KEPT, [CHANGE])
+        return changes.withColumns({name: F.when(F.col(CHANGE) == KEPT, F.col(name)) for name in PERSONAL_COLUMNS})
 
     return table.rewrite(anonymise, days_of(look_up(table.read(), users, "user_id", "left_semi"), table.day_of))

@@ -18,7 +18,8 @@ from tunemart.functions.events import is_logged_in
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
 from tunemart.plans import dimensions, fact
-from tunemart.session import side_by_side
+from tunemart.plans.history import artist_history
+from tunemart.session import materialize, side_by_side
 from tunemart.storage.table import Commit, Table, days_of
 from tunemart.storage.warehouse import Warehouse
 
@@ -28,9 +29,10 @@ def deciding_user_records(events: DataFrame) -> DataFrame:
 
     `loaded_on` is that file's date. `logged_in` is false if the file never shows the user logged in.
     """
-    records = dimensions.user_records(events.withColumn("logged_in", is_logged_in().eqNullSafe(True)), "file_date", "logged_in")
-    order = [F.desc("file_date"), F.desc("logged_in"), *dimensions.latest_record_first()]
-    return best_per_key(records, ["user_id"], order).selectExpr(*schemas.USER.names, "file_date AS loaded_on", "logged_in")
+    flagged = events.withColumns({"loaded_on": F.col("file_date"), "logged_in": is_logged_in().eqNullSafe(True)})
+    order = [F.desc("loaded_on"), F.desc("logged_in"), *dimensions.latest_record_first()]
+    deciding = best_per_key(dimensions.user_records(flagged, "loaded_on", "logged_in"), ["user_id"], order)
+    return deciding.select(*schemas.USER.names, "loaded_on", "logged_in")
 
 
 def replay_users(table: Table, deciding: DataFrame) -> Commit:
@@ -44,71 +46,68 @@ def replay_with_growing_catalog(warehouse: Warehouse, events: DataFrame, catalog
     if not run_days:
         return {}
     catalog = catalog.where(F.col("delivery_date") <= run_days[-1])
-
-    plays = fact.staged_plays(events, "file_date")
-    artists = _artist_periods(warehouse.artists.read(), catalog).withColumnRenamed("artist_name", "artist")
-    songs = _song_periods(warehouse.songs.read(), catalog).withColumnRenamed("song_title", "title")
-    linked = _link_as_of(fact.last_deliveries(plays), artists, "artist", "artist_id", fact.best_artist_first())
-    linked = _link_as_of(linked, songs, "title", "song_id", fact.best_song_first())
-
+    before = fact.Linker.of(warehouse)
     loads = {
-        "song_play_tbl": partial(fact.merge_plays, warehouse.plays, plays, fact.fact_rows(linked, "file_date")),
+        "song_play_tbl": partial(_load_plays_as_of, warehouse.plays, events, before, catalog),
         "song_tbl": partial(warehouse.songs.merge, _songs_after_daily_loads(catalog, run_days), dimensions.SONG_KEY),
         "artist_tbl": partial(dimensions.load_artists, warehouse.artists, catalog),
     }
     return side_by_side(warehouse.spark, loads)
 
 
-def _artist_periods(artists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every row that the artist dimension holds at some time, from `since` until before `until`; null is open."""
-    by_delivery = Window.partitionBy("artist_id").orderBy("since")
-    improvements = (
-        dimensions.cleansed_artists(catalog)
-        .groupBy("artist_id", F.col("delivery_date").alias("since"))
-        .agg(F.min(dimensions.ranked_artist_record()).alias("best"))
-        .withColumn("earlier", F.min("best").over(by_delivery.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("earlier IS NULL OR best < earlier")
+def _load_plays_as_of(table: Table, events: DataFrame, before: fact.Linker, catalog: DataFrame) -> Commit:
+    artists = _all_versions(before.artists, artist_history(catalog), catalog, ["artist_id"])
+    songs = _all_versions(before.songs, _songs_with_first_delivery(catalog), catalog, dimensions.SONG_KEY)
+    candidates = side_by_side(
+        table.spark,
+        {
+            "artist": partial(_candidates_by_name, artists, "artist_name", "artist_id", fact.best_artist_first()),
+            "title": partial(_candidates_by_name, songs, "song_title", "song_id", fact.best_song_first()),
+        },
     )
-    delivered = improvements.select(
-        "artist_id", *dimensions.artist_columns("best"), "since", F.lead("since").over(by_delivery).alias("until")
-    )
-    return delivered.unionByName(_until_first_delivery(artists, catalog, ["artist_id"]), allowMissingColumns=True)
-
+    plays = fact.staged_plays(events, "file_date")
+    linked = _link_as_of(fact.last_deliveries(plays), candidates["artist"], "artist", "artist_id")
+    linked = _link_as_of(linked, candidates["title"], "title", "song_id")
+    return fact.merge_plays(table, plays, fact.fact_rows(linked, "file_date"))
 
-def _song_periods(songs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Likewise for songs. Each day loads the whole catalog so far, so a delivered row never leaves."""
-    replaced = _until_first_delivery(songs, catalog, dimensions.SONG_KEY)
-    return _songs_with_first_delivery(catalog).unionByName(replaced, allowMissingColumns=True)
 
+def _all_versions(dimension: DataFrame, delivered: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row that a dimension holds at some time, from `valid_from` until before `valid_to`; null is open.
 
-def _until_first_delivery(dimension: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
-    return look_up(dimension, catalog.groupBy(*key).agg(F.min("delivery_date").alias("until")), key)
+    A row that is there at the start stays until its key is first delivered.
+    """
+    first_deliveries = catalog.groupBy(*key).agg(F.min("delivery_date").alias("valid_to"))
+    return delivered.unionByName(look_up(dimension, first_deliveries, key), allowMissingColumns=True)
 
 
 def _songs_with_first_delivery(catalog: DataFrame) -> DataFrame:
+    """Each day loads the whole catalog so far, so a delivered song never leaves."""
     songs = dimensions.as_songs(catalog, "delivery_date")
-    return songs.groupBy(*schemas.SONG.names).agg(F.min("delivery_date").alias("since"))
+    return songs.groupBy(*schemas.SONG.names).agg(F.min("delivery_date").alias("valid_from"))
 
 
 def _songs_after_daily_loads(catalog: DataFrame, run_days: Sequence[date]) -> DataFrame:
     """The delivered songs. One with a null in its key matches nothing, so every run adds it again."""
-    runs = F.size(F.filter(F.lit(list(run_days)), lambda day: day >= F.col("since")))
+    runs = F.size(F.filter(F.lit(list(run_days)), lambda day: day >= F.col("valid_from")))
     copies = F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in dimensions.SONG_KEY)), 1).otherwise(runs)
     repeated = _songs_with_first_delivery(catalog).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     return repeated.select(*schemas.SONG.names)
 
 
-def _link_as_of(plays: DataFrame, periods: DataFrame, name: str, id_column: str, order: list[Column]) -> DataFrame:
-    """Add the id of the best row of that name whose period includes the play's `file_date`.
+def _candidates_by_name(versions: DataFrame, name: str, id_column: str, order: list[Column]) -> DataFrame:
+    """One row per name, with the ids that it may resolve to, best first, and the period of each.
 
     A name keeps one candidate per distinct period, so its list is bounded by the calendar however
     many rows share the name, and plays meet it in an ordinary equi-join that adds no rows.
     """
-    best = best_per_key(periods.dropna(subset=name), [name, "since", "until"], order)
+    best = best_per_key(versions.dropna(subset=name), [name, "valid_from", "valid_to"], order)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy(name).orderBy(*order)))
-    lists = ranked.groupBy(name).agg(
-        F.expr(f"sort_array(collect_list(struct(rank, since, until, {id_column}))) AS candidates")
-    )
-    in_force = "c -> (c.since IS NULL OR c.since <= file_date) AND (c.until IS NULL OR file_date < c.until)"
-    chosen = F.expr(f"get(filter(candidates, {in_force}), 0).{id_column}")
-    return look_up(plays, lists, name).withColumn(id_column, chosen).drop("candidates")
+    candidate = F.struct("rank", "valid_from", "valid_to", F.col(id_column).alias("id"))
+    return materialize(ranked.groupBy(name).agg(F.sort_array(F.collect_list(candidate)).alias("candidates")))
+
+
+def _link_as_of(plays: DataFrame, candidates: DataFrame, name: str, id_column: str) -> DataFrame:
+    """Add the id of the name's best candidate whose period includes the play's `file_date`."""
+    in_force = "(c.valid_from IS NULL OR c.valid_from <= file_date) AND (c.valid_to IS NULL OR file_date < c.valid_to)"
+    chosen = F.expr(f"get(filter(candidates, c -> {in_force}), 0).id")
+    return look_up(plays, candidates.toDF(name, "candidates"), name).withColumn(id_column, chosen).drop("candidates")

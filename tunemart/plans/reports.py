@@ -21,6 +21,7 @@ WAITING = "waiting"
 LOAD_REPORT = record(table_name=TEXT, rows_before=BIGINT, rows_deleted=BIGINT, rows_inserted=BIGINT, rows_after=BIGINT)
 BACKFILL_REPORT = record(run_date=DATE, table_name=TEXT, rows_inserted=BIGINT, rows_after=BIGINT)
 STATUS_REPORT = record(run_date=DATE, status=TEXT, bad_lines=BIGINT, fact_rows=BIGINT, cause=TEXT)
+FOLDER_REPORT = record(table_name=TEXT, unused_folder=TEXT)
 
 
 def load_report(spark: SparkSession, commits: Mapping[str, Commit]) -> DataFrame:
@@ -43,6 +44,12 @@ def status_report(warehouse: Warehouse, days: Iterable[date]) -> DataFrame:
     return literal_rows(warehouse.spark, rows, STATUS_REPORT)
 
 
+def unused_folder_report(warehouse: Warehouse) -> DataFrame:
+    """The folders that no table needs any more, for a retention job to remove."""
+    rows = [(name, folder) for name, table in warehouse.tables.items() for folder in table.unused_folders()]
+    return literal_rows(warehouse.spark, rows, FOLDER_REPORT)
+
+
 def change_report(warehouse: Warehouse, before: Mapping[str, Commit], after: Mapping[str, Commit]) -> DataFrame:
     """The copies of whole rows that each table gained and lost between two commits. Shared folders aren't read."""
     reports = []

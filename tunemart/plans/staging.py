@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemart import schemas
 from tunemart.errors import BadRecords
-from tunemart.sources.feeds import CATALOG_MAPPING, EVENT_MAPPING, CatalogFeed, EventFeed
+from tunemart.sources.feeds import CATALOG_MAPPING, EVENT_MAPPING, CatalogFeed, EventFeed, read_lines
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.sources.json_records import parse_records
 from tunemart.storage.table import Load, Table
@@ -53,6 +53,15 @@ def stage_catalog(warehouse: Warehouse, feed: CatalogFeed, *, strict: bool = Fal
     return stage(source, warehouse.staged_catalog, warehouse.rejected_catalog, strict=strict, load=load)
 
 
+def stage_lines(
+    path: str, staging: Table, quarantine: Table, mapping: JsonMapping | None = None, *, strict: bool = False
+) -> Staged:
+    """Replace any table with the JSON lines at a path. Without a mapping, keys are matched to its columns by name."""
+    lines = read_lines(staging.spark, path)
+    source = JsonSource(staging.name, path, lines, mapping or JsonMapping.by_name(staging.schema))
+    return stage(source, staging, quarantine, strict=strict)
+
+
 def stage(
     source: JsonSource,
     staging: Table,

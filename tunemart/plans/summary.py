@@ -50,7 +50,8 @@ def refresh_summary(warehouse: Warehouse) -> Commit:
         return summary.replace(summarise_plays(fact.read()), load)
 
     then = fact.commit(reflected)
-    copies = count_copies(_counted_columns(fact.read_only_in(then, now)), _counted_columns(fact.read_only_in(now, then)))
+    dropped, written = fact.read_only_in(then, now), fact.read_only_in(now, then)
+    copies = count_copies(_counted_columns(dropped), _counted_columns(written))
     days = days_of(copies.where("old_copies != new_copies"), F.col("play_date"))
     return summary.recompute(lambda _: summarise_plays(fact.read(days), days), days, load)
 

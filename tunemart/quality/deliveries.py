@@ -1,11 +1,14 @@
-"""How the daily event files arrive: their volume, and how late and how often their events come."""
+"""How the daily event files arrive: their volume, how late their events come, and what becomes of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart import schemas
 from tunemart.functions.epoch import event_date
+from tunemart.functions.events import is_play
+from tunemart.plans.fact import Linker, staged_plays, with_replaced
 
 USUAL_DAYS = 7
 
@@ -37,14 +40,37 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     deliveries = events.where("ts IS NOT NULL").groupBy("ts", "sessionid", "file_date").count()
     # A key has one row per file here, so the window stays small.
     first_file = F.min("file_date").over(Window.partitionBy("ts", "sessionid"))
-    judged = deliveries.select(
+    dated = deliveries.select(
         "file_date",
         F.datediff("file_date", event_date("ts")).alias("days_late"),
         "count",
         (F.col("sessionid").isNotNull() & (first_file < F.col("file_date"))).alias("resent"),
     )
     return (
-        judged.where("days_late IS NOT NULL")
+        dated.where("days_late IS NOT NULL")
         .groupBy("file_date", "days_late")
         .agg(F.expr("sum(count) AS row_count"), F.expr("sum(if(resent, count, 0)) AS resent_rows"))
     )
+
+
+def reconcile(events: DataFrame, linker: Linker) -> DataFrame:
+    """Per file, where each of its `staged_rows` goes when the files are merged into the fact one by one.
+
+    The four counts add up to the staged rows: `other_pages` are no plays, `repeats` give the same fact row
+    as another row of the file, `replaced` rows give way to a later file, and `kept` rows stay in the fact.
+    """
+    staged = events.groupBy("file_date").agg(
+        F.count("*").alias("staged_rows"), (F.count("*") - F.count_if(is_play())).alias("other_pages")
+    )
+    loaded = (
+        linker.link(with_replaced(staged_plays(events, "file_date")))
+        .groupBy(*schemas.PLAY.names[:-1], "file_date", "replaced")
+        .count()
+        .groupBy("file_date")
+        .agg(
+            F.sum(F.col("count") - 1).alias("repeats"),
+            F.count_if("replaced").alias("replaced"),
+            F.count_if(~F.col("replaced")).alias("kept"),
+        )
+    )
+    return staged.join(loaded, "file_date", "left").fillna(0)

@@ -1,7 +1,7 @@
 """What each quality report returns, stated in DuckDB's SQL over views of the tables. The tests compare the two."""
 
 from tunemart import schemas
-from tunemart.plans.duckdb_sql import OBJECT_LINES, linked_plays, time_of
+from tunemart.plans.duckdb_sql import OBJECT_LINES, PLAY_COLUMNS, linked_plays, time_of
 
 _COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS name, count(*) AS result FROM {name}"
@@ -22,11 +22,25 @@ FROM quality_rules LEFT JOIN ({_COUNTS})
  AND quality_rule = 'COUNT_OF_RECORDS' AND min_count IS NOT NULL
 """
 
+DQ_SQL_RULES_SQL = """
+SELECT rule_id::BIGINT AS rule_id, table_name, 0::BIGINT AS min_count, result,
+       if(result > 0, 'passed', 'failed') AS status
+FROM (VALUES
+    (1, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE artist_id IS NOT NULL)),
+    (2, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE song_id IS NOT NULL)),
+    (3, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE user_id IN (SELECT user_id FROM user_tbl))),
+    (4, 'song_tbl', (SELECT count(*) FROM song_tbl WHERE duration > 0)),
+    (5, 'artist_tbl', (SELECT count(*) FROM artist_tbl WHERE artist_name IS NOT NULL)),
+    (6, 'user_tbl', (SELECT count(*) FROM user_tbl WHERE level = 'free' OR level = 'paid'))
+) rules (rule_id, table_name, result)
+"""
+
 DQ_ORPHAN_KEYS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{link}' AS link, count(*) AS checked_rows, count(*) - count(key) AS null_rows,
            count(key) FILTER (NOT known) AS orphan_rows, count(DISTINCT key) FILTER (NOT known) AS orphan_keys
-    FROM (SELECT r.{column} AS key, EXISTS (FROM {target} t WHERE t.{target_column} = r.{column}) AS known FROM {table} r)
+    FROM (SELECT r.{column} AS key, EXISTS (FROM {target} t WHERE t.{target_column} = r.{column}) AS known
+          FROM {table} r)
     """
     for link, table, column, target, target_column in (
         ("play_user", "song_play_tbl", "user_id", "user_tbl", "user_id"),
@@ -87,6 +101,21 @@ FROM (SELECT *, EXISTS (
 WHERE days_late IS NOT NULL GROUP BY ALL
 """
 
+LOAD_RECONCILIATION_SQL = f"""
+WITH inserted AS (SELECT DISTINCT {PLAY_COLUMNS}, file_date FROM {linked_plays("stg_log")}),
+fates AS (
+    SELECT file_date, count(*) AS inserted_rows, count(*) FILTER (NOT EXISTS (
+        FROM stg_log WHERE page = 'NextSong' AND ts = unix_ts AND sessionid = session_id AND file_date > i.file_date
+    )) AS kept_rows
+    FROM inserted i GROUP BY 1
+), files AS (
+    SELECT file_date, count(*) AS staged_rows, count(*) FILTER (page = 'NextSong') AS plays FROM stg_log GROUP BY 1
+)
+SELECT file_date, staged_rows, staged_rows - plays AS other_pages, coalesce(plays - inserted_rows, 0) AS repeats,
+       coalesce(inserted_rows - kept_rows, 0) AS replaced, coalesce(kept_rows, 0) AS kept
+FROM files LEFT JOIN fates USING (file_date)
+"""
+
 FEED_KEY_DRIFT_SQL = f"""
 WITH objects AS (SELECT *, count(*) OVER (PARTITION BY file_path) AS total FROM {OBJECT_LINES})
 SELECT file_path, e.key AS json_key,
@@ -105,6 +134,16 @@ FROM (SELECT *, EXISTS (FROM song_tbl s WHERE s.song_id = p.song_id AND s.artist
 GROUP BY file_date
 """
 
+CROSSED_LINK_FIXES_SQL = f"""
+WITH crossed AS (
+    SELECT artist, trim(song, ' ') AS title, count(*) AS plays, artist_id, song_id
+    FROM {linked_plays("stg_log")} ANTI JOIN song_tbl USING (song_id, artist_id) WHERE song_id IS NOT NULL GROUP BY ALL
+)
+SELECT c.*, first(s.song_id ORDER BY song_year DESC NULLS FIRST, s.song_id) AS own_song_id
+FROM crossed c JOIN song_tbl s ON s.song_title = c.title AND s.artist_id = c.artist_id AND s.song_id IS NOT NULL
+GROUP BY ALL
+"""
+
 UNMATCHED_SONGS_SQL = """
 SELECT title, count(DISTINCT (ts, sessionid)) AS plays, count(DISTINCT artist) AS artists,
        min(file_date) AS first_file_date, max(file_date) AS last_file_date

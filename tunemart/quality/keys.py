@@ -66,15 +66,18 @@ def _orphans(link: Link, rows: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _duplicates(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    stated = rows.drop(*ARRIVAL_COLUMNS)
-    variants = stated.groupBy(*stated.columns).count()
-    per_key = variants.groupBy(*key).agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS variants"))
+    # A key's rows are compared by a 64-bit hash, so that no text is shuffled. The hash skips nulls, hence the flags.
+    stated = rows.drop(*key, *ARRIVAL_COLUMNS).columns
+    hashed = rows.select(*key, F.xxhash64(*stated, *map(F.isnull, stated)).alias("content"))
+    per_key = hashed.groupBy(*key).agg(
+        F.count("*").alias("copies"), (F.min("content") != F.max("content")).alias("conflicting")
+    )
     whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
     return per_key.select(
         F.lit(name).alias("table_name"),
         F.expr(f"coalesce(sum(copies) FILTER (WHERE NOT ({whole})), 0) AS null_key_rows"),
         F.expr(f"count_if({whole}) AS distinct_keys"),
         F.expr(f"count_if({whole} AND copies > 1) AS repeated_keys"),
-        F.expr(f"count_if({whole} AND variants > 1) AS conflicting_keys"),
+        F.expr(f"count_if({whole} AND conflicting) AS conflicting_keys"),
         F.expr(f"coalesce(max(copies) FILTER (WHERE {whole}), 0) AS max_rows"),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.events import is_play, played_title
 from tunemart.operators.joins import look_up
+from tunemart.operators.ranking import best_per_key
 from tunemart.operators.spelling import closest_within_one_edit
-from tunemart.plans.fact import Linker
+from tunemart.plans.fact import Linker, best_song_first
 
 
 def match_rates(events: DataFrame, linker: Linker) -> DataFrame:
@@ -33,12 +34,27 @@ def match_rates(events: DataFrame, linker: Linker) -> DataFrame:
     )
 
 
+def crossed_links(events: DataFrame, linker: Linker) -> DataFrame:
+    """The played names whose title resolves to another artist's song, where their own artist has one of that title.
+
+    The fact finds a song by its title alone, so of two songs with one title the newer gets all plays.
+    """
+    requests = events.where(is_play()).groupBy("artist", played_title()).agg(F.count("*").alias("plays"))
+    linked = linker.link(requests).dropna(subset=["artist_id", "song_id"])
+    credit = ["song_id", "artist_id"]
+    crossed = look_up(linked, linker.songs.select(*credit).distinct(), credit, "left_anti")
+    own_songs = best_per_key(linker.songs.dropna(subset=credit), ["song_title", "artist_id"], best_song_first())
+    own_songs = own_songs.selectExpr("song_title AS title", "artist_id", "song_id AS own_song_id")
+    fixable = look_up(crossed, own_songs, ["title", "artist_id"], "inner")
+    return fixable.select("artist", "title", "plays", "artist_id", "song_id", "own_song_id")
+
+
 def unknown_titles(events: DataFrame, songs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played titles that neither the dimension nor the staged catalog has. A resent play counts once."""
     known = songs.selectExpr("song_title AS title").union(catalog.select("title")).distinct()
-    plays = events.where(is_play()).select(played_title(), "ts", "sessionid", "artist", "file_date").where("title != ''")
+    plays = events.where(is_play()).select(played_title(), "ts", "sessionid", "artist", "file_date")
     return (
-        look_up(plays, known, "title", "left_anti")
+        look_up(plays.where("title != ''"), known, "title", "left_anti")
         .groupBy("title")
         .agg(
             F.expr("count(DISTINCT struct(ts, sessionid)) AS plays"),
@@ -50,7 +66,7 @@ def unknown_titles(events: DataFrame, songs: DataFrame, catalog: DataFrame) -> D
 
 
 def artist_suggestions(events: DataFrame, artists: DataFrame) -> DataFrame:
-    """For each played name that no artist has, the artist at most one edit away once case, form and padding are gone."""
+    """For each played name that no artist has, the artist at most one edit away, case, form and padding aside."""
     played = events.where(is_play()).dropna(subset="artist").groupBy("artist").agg(F.count("*").alias("row_count"))
     missed = played.join(artists.selectExpr("artist_name AS artist").distinct(), "artist", "left_anti")
     known = artists.dropna(subset="artist_name").select(_comparable("artist_name").alias("name"), "artist_id")
@@ -62,6 +78,7 @@ def _comparable(name: str) -> Column:
     # Spark has no Unicode normalisation of its own.
     @F.arrow_udf("string")
     def composed_lower_case(names: pa.Array) -> pa.Array:
-        return pa.array([text and unicodedata.normalize("NFC", text).lower() for text in names.to_pylist()], pa.string())
+        texts = [text and unicodedata.normalize("NFC", text).lower() for text in names.to_pylist()]
+        return pa.array(texts, pa.string())
 
     return F.trim(composed_lower_case(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunemart.operators.joins import look_up
 from tunemart.schemas import BIGINT, TEXT, record
 from tunemart.session import materialize
-from tunemart.sources.json_records import with_key_types
+from tunemart.sources.json_records import object_keys
 from tunemart.sources.tables import literal_rows
 
 _CELL = record(table_name=TEXT, column_name=TEXT, value=TEXT, copies=BIGINT)
@@ -32,9 +32,8 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def key_drift(lines: DataFrame) -> DataFrame:
     """Per `file_path`, the top-level JSON keys and types that occur in `raw`, and in what share of its objects."""
-    # Every object also yields one entry without a key, so that the same pass counts the objects.
-    entries = with_key_types(lines).selectExpr("file_path", "inline(array_append(key_types, NULL))")
-    counts = materialize(entries.groupBy("file_path", "json_key", "json_type").agg(F.count("*").alias("lines")))
+    entries = object_keys(lines).groupBy("file_path", "json_key", "json_type")
+    counts = materialize(entries.agg(F.count("*").alias("lines")))
     objects = counts.where("json_type IS NULL").selectExpr("file_path", "lines AS objects")
     return look_up(counts.where("json_type IS NOT NULL"), objects, "file_path").selectExpr(
         "file_path", "json_key", "json_type", "lines", "lines / objects AS share"

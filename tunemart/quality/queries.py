@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunemart.plans.fact import Linker
 from tunemart.quality import deliveries, keys, matching, profile, rules
@@ -15,19 +16,21 @@ from tunemart.storage.warehouse import STAGING_TABLES, STAR_TABLES
 def dq_count_records(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
     """Report whether the songs, artists, times and plays have rows. With `gate`, fail if one has none."""
     tables = _tables(spark, data_dir, (rule.table_name for rule in rules.DEFAULT_RULES))
-    report = rules.evaluate(rules.rule_table(spark, rules.DEFAULT_RULES), tables)
-    if gate:
-        rules.enforce(report)
-    return report.selectExpr("table_name", "quality_rule", "min_count", "result", "status = 'passed' AS passed")
+    report = _rule_report(spark, rules.DEFAULT_RULES, tables, gate)
+    passed = F.col("status") == rules.PASSED
+    return report.select("table_name", "quality_rule", "min_count", "result", passed.alias("passed"))
 
 
 def dq_rule_table(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
     """Report the outcome of every stored rule. With `gate`, fail if one has failed or is in error."""
+    stored = rules.rules_in_table(read_table(spark, data_dir, "quality_rules"))
     tables = _tables(spark, data_dir, STAGING_TABLES + STAR_TABLES)
-    report = rules.evaluate(read_table(spark, data_dir, "quality_rules"), tables)
-    if gate:
-        rules.enforce(report)
-    return report.select("rule_id", "table_name", "min_count", "result", "status")
+    return _rule_report(spark, stored, tables, gate).drop("quality_rule")
+
+
+def dq_sql_rules(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    """Report on rules that bring their own SQL, to catch tables that have rows but no usable content."""
+    return _rule_report(spark, rules.CONTENT_RULES, _tables(spark, data_dir, STAR_TABLES), gate).drop("quality_rule")
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrivals(read_table(spark, data_dir, "stg_log"))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every staged row of each file: not a play, a repeat, replaced later, or kept in the fact."""
+    return deliveries.reconcile(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
+
+
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each event file's JSON keys and types, to catch renamed or new fields."""
     return profile.key_drift(read_table(spark, data_dir, "log_lines").selectExpr("file_path", "line AS raw"))
@@ -65,6 +73,11 @@ def fact_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_rates(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
 
 
+def crossed_link_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the played names that link to another artist's song although their own artist has one of that title."""
+    return matching.crossed_links(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
+
+
 def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the played titles that no catalog knows, with their demand."""
     return matching.unknown_titles(*read_tables(spark, data_dir, "stg_log", "song_tbl", "stg_song"))
@@ -75,5 +88,14 @@ def artist_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.artist_suggestions(*read_tables(spark, data_dir, "stg_log", "artist_tbl"))
 
 
+def _rule_report(
+    spark: SparkSession, listed: Sequence[rules.Rule], tables: Mapping[str, DataFrame], gate: bool
+) -> DataFrame:
+    outcomes = rules.evaluate(spark, listed, tables)
+    if gate:
+        rules.enforce(outcomes)
+    return rules.report(spark, outcomes)
+
+
 def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}

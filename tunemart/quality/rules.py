@@ -1,96 +1,166 @@
-"""Row-count rules, their report, and the gate that fails a run on it."""
+"""Count rules, their report, and the gate that fails a run on it.
+
+A rule list is configuration: it does not grow with the data. Spark does the counting.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart import schemas
 from tunemart.errors import QualityGateFailed
-from tunemart.sources.tables import literal_rows
+from tunemart.schemas import BIGINT, TEXT, record
+from tunemart.sources.tables import literal_rows, tables_named_in
+from tunemart.storage.files import Files
 from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 COUNT_OF_RECORDS = "COUNT_OF_RECORDS"
-BREACHES = ("failed", "error")
+
+PASSED = "passed"
+FAILED = "failed"
+ERROR = "error"
+SKIPPED = "skipped"
+
+REPORT = record(rule_id=BIGINT, table_name=TEXT, quality_rule=TEXT, min_count=BIGINT, result=BIGINT, status=TEXT)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A table must have more than `min_count` rows; by default, it must not be empty."""
+    """A count must be greater than `min_count`. By default, a table must not be empty.
+
+    The count is that of the table's rows, unless the rule has a `query`: Spark SQL that returns one
+    number and names its tables in braces, such as `SELECT count(song_id) FROM {song_play_tbl}`.
+    """
+
+    table_name: str | None
+    min_count: int | None = 0
+    query: str | None = None
+    quality_rule: str | None = COUNT_OF_RECORDS
+    rule_id: int | None = None
+
+    def tables(self) -> list[str]:
+        """The tables that the rule reads. In `table_name`, the case of ASCII letters does not matter."""
+        if self.query:
+            return tables_named_in(self.query)
+        name = self.table_name or ""
+        return [name.lower() if name.isascii() else name]
+
+    def can_count(self, known_tables: Iterable[str]) -> bool:
+        """Whether this is a complete count rule on known tables."""
+        is_complete = self.quality_rule == COUNT_OF_RECORDS and self.min_count is not None
+        return is_complete and set(self.tables()) <= set(known_tables)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """A rule and its count, which is None if it could not be taken."""
+
+    rule: Rule
+    result: int | None
 
-    table_name: str
-    min_count: int = 0
+    @property
+    def status(self) -> str:
+        """Rules of an unknown kind are skipped; count rules without a minimum or a count are in error."""
+        if self.rule.quality_rule != COUNT_OF_RECORDS:
+            return SKIPPED
+        if self.result is None:
+            return ERROR
+        return PASSED if self.result > self.rule.min_count else FAILED
+
+    @property
+    def is_breach(self) -> bool:
+        return self.status in (FAILED, ERROR)
+
+    def __str__(self) -> str:
+        rule = self.rule
+        number = "" if rule.rule_id is None else f"rule {rule.rule_id}, "
+        figures = "" if self.result is None else f" (counted {self.result}, needs more than {rule.min_count})"
+        return f"{number}{rule.quality_rule} on {rule.table_name}: {self.status}{figures}"
 
 
 DEFAULT_RULES = (Rule("song_tbl"), Rule("artist_tbl"), Rule("time_tbl"), Rule("song_play_tbl"))
 
+# Tables can have rows and still be useless, as after a renamed JSON key has loaded as nulls.
+CONTENT_RULES = (
+    Rule("song_play_tbl", rule_id=1, query="SELECT count(artist_id) FROM {song_play_tbl}"),
+    Rule("song_play_tbl", rule_id=2, query="SELECT count(song_id) FROM {song_play_tbl}"),
+    Rule("song_play_tbl", rule_id=3, query="SELECT count(*) FROM {song_play_tbl} SEMI JOIN {user_tbl} USING (user_id)"),
+    Rule("song_tbl", rule_id=4, query="SELECT count(*) FROM {song_tbl} WHERE duration > 0"),
+    Rule("artist_tbl", rule_id=5, query="SELECT count(artist_name) FROM {artist_tbl}"),
+    Rule("user_tbl", rule_id=6, query="SELECT count(*) FROM {user_tbl} WHERE level IN ('free', 'paid')"),
+)
 
-def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
-    """Rules given in code, in the shape of a stored rule list."""
-    rows = [(number, None, rule.table_name, COUNT_OF_RECORDS, rule.min_count) for number, rule in enumerate(rules, 1)]
-    return literal_rows(spark, rows, schemas.QUALITY_RULE)
 
+def rules_in_table(stored: DataFrame) -> list[Rule]:
+    """The rules of a stored rule list, in the order of their ids."""
+    listed = stored.select("rule_id", "table_name", "quality_rule", "min_count").collect()
+    return [Rule(**row.asDict()) for row in sorted(listed, key=lambda row: row.rule_id)]
 
-def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the tables that the rules name, all in one job, and log and return every rule's outcome.
 
-    The report adds `result` and `status` to each rule. A rule of an unknown kind is `skipped`. One
-    without a minimum, or for a table that is not among `tables` whatever its case, is an `error`.
-    The others have `passed` or `failed`. A rule list is configuration and does not grow with the data.
-    """
-    spark = rules.sparkSession
-    is_count = F.col("quality_rule").eqNullSafe(COUNT_OF_RECORDS)
-    name = F.translate("table_name", string.ascii_uppercase, string.ascii_lowercase)
-    listed = rules.withColumn("counted", F.when(is_count & F.col("min_count").isNotNull(), name)).collect()
-    counts = _row_counts({name: tables[name] for name in tables.keys() & {rule.counted for rule in listed}})
-
-    report = []
-    for rule in listed:
-        result = counts.get(rule.counted)
-        status = _status(rule, result)
-        level = logging.WARNING if status in BREACHES else logging.INFO
-        log.log(level, "%s on %s: %s (%s rows, minimum %s)", rule.quality_rule, rule.table_name, status, result, rule.min_count)
-        report.append((*rule[:-1], result, status))
-    return literal_rows(spark, report, schemas.extended(rules.schema, result=schemas.BIGINT, status=schemas.TEXT))
-
-
-def enforce(report: DataFrame) -> None:
-    """The gate: raise `QualityGateFailed`, naming rule and table, for all failed and erroneous rules of a report."""
-    breaches = [
-        f"rule {rule.rule_id} ({rule.quality_rule} on {rule.table_name}): {rule.status}"
-        for rule in report.collect()
-        if rule.status in BREACHES
-    ]
-    if breaches:
+def rules_in_document(spark: SparkSession, path: str) -> list[Rule]:
+    """The rules of a JSON file that holds a list of objects with the fields of `Rule`."""
+    return [Rule(**fields) for fields in json.loads(Files(spark, path).read_text(path))]
+
+
+def evaluate(spark: SparkSession, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> list[Outcome]:
+    """Take all counts in one query, and log and return the outcome of every rule, also after one has failed."""
+    return _outcomes(rules, _count(spark, [rule for rule in rules if rule.can_count(tables)], tables))
+
+
+def enforce(outcomes: Iterable[Outcome]) -> None:
+    """The gate: raise `QualityGateFailed`, naming rule and table, if any rule has failed or is in error."""
+    if breaches := [str(outcome) for outcome in outcomes if outcome.is_breach]:
         raise QualityGateFailed("; ".join(breaches))
 
 
-def check_warehouse(warehouse: Warehouse, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Count the stored tables, gate on the rules, and return the report."""
-    rules = list(rules)
-    named = {rule.table_name.lower() for rule in rules}
-    tables = {name: table.read() for name, table in warehouse.tables.items() if name in named}
-    report = evaluate(rule_table(warehouse.spark, rules), tables)
-    enforce(report)
-    return report
+def check_warehouse(
+    warehouse: Warehouse, rules: Sequence[Rule] = DEFAULT_RULES, *, recount: bool = False
+) -> list[Outcome]:
+    """Evaluate rules on the stored tables, and gate on them.
+
+    Every load counts the rows that it writes, so plain row counts are known without reading a table's
+    whole history after each daily run. `recount` takes them from the files all the same.
+    """
+    countable = [rule for rule in rules if rule.can_count(warehouse.tables)]
+    scanned = [rule for rule in countable if recount or rule.query]
+    needed = {name for rule in scanned for name in rule.tables()}
+    results = _count(warehouse.spark, scanned, {name: warehouse.tables[name].read() for name in needed})
+    results |= {rule: warehouse.tables[rule.tables()[0]].head().rows for rule in countable if rule not in scanned}
+    outcomes = _outcomes(rules, results)
+    enforce(outcomes)
+    return outcomes
+
+
+def report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    """One row per outcome."""
+    rows = [
+        (one.rule.rule_id, one.rule.table_name, one.rule.quality_rule, one.rule.min_count, one.result, one.status)
+        for one in outcomes
+    ]
+    return literal_rows(spark, rows, REPORT)
 
 
-def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    counts = [rows.select(F.lit(name), F.count("*")) for name, rows in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect()) if counts else {}
+def _count(spark: SparkSession, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> dict[Rule, int | None]:
+    """As scalar subqueries the counts run side by side, equal ones only once, and a query of many rows fails."""
+    if not rules:
+        return {}
+    counts = [
+        spark.sql(rule.query, **tables) if rule.query else tables[rule.tables()[0]].select(F.count("*"))
+        for rule in rules
+    ]
+    results = spark.sql("SELECT 1").select(*(count.scalar().cast(BIGINT) for count in counts)).first()
+    return dict(zip(rules, results, strict=True))
 
 
-def _status(rule: Row, result: int | None) -> str:
-    if rule.quality_rule != COUNT_OF_RECORDS:
-        return "skipped"
-    if result is None:
-        return "error"
-    return "passed" if result > rule.min_count else "failed"
+def _outcomes(rules: Iterable[Rule], results: Mapping[Rule, int | None]) -> list[Outcome]:
+    outcomes = [Outcome(rule, results.get(rule)) for rule in rules]
+    for outcome in outcomes:
+        log.log(logging.WARNING if outcome.is_breach else logging.INFO, "%s", outcome)
+    return outcomes

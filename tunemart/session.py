@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One daily run generates more classes than Spark keeps by default, and a backfill reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,9 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a step should have when Spark cannot judge its work by the size of its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out over all cores, ahead of a step whose work is far greater than its input.
+
+    Spark sizes tasks by bytes read, and would give such a step to very few. It leaves a stated number alone.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.session import work_folder
+from tunemart.session import spread, work_folder
 from tunemart.sources.feeds import CatalogFeed, EventFeed
 from tunemart.storage.files import Files
 
@@ -73,8 +73,7 @@ def unpack_catalog(files: DataFrame, root: str) -> CatalogFeed:
             yield batch.select(["file_path"])
 
     named = files.select(_confined("file_path").alias("file_path"), "body")
-    spread = named.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    spread.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+    spread(named, "file_path").mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
     return CatalogFeed(f"{root}/{CATALOG_FOLDER}")
 
 

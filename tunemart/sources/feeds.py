@@ -58,8 +58,7 @@ class EventFeed:
 
     def read(self, spark: SparkSession, day: date) -> DataFrame:
         """The lines of one day, as `file_path` and `raw`."""
-        path = _delivered(spark, self.path(day))
-        return spark.read.text(path, lineSep="\n").select(F.lit(path).alias("file_path"), F.col("value").alias("raw"))
+        return read_lines(spark, self.path(day)).withColumn("file_path", F.lit(self.path(day)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of every day as it lands, as `file_path`, `file_date` and `raw`."""
@@ -85,6 +84,12 @@ class CatalogFeed:
         return files.selectExpr("path AS file_path", "CAST(content AS STRING) AS raw").coalesce(tasks)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files at any depth under a folder, as `file_path` and `raw`."""
+    lines = spark.read.text(_delivered(spark, path), lineSep="\n", recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", F.col("value").alias("raw"))
+
+
 def _delivered(spark: SparkSession, path: str) -> str:
     if not Files(spark, path).exists(path):
         raise MissingFeed(path)

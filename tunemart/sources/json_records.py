@@ -1,7 +1,8 @@
 """Strict JSON parsing with Spark's built-in functions.
 
 Left to itself, Spark's JSON reader accepts single quotes, NaN, top-level lists and text after the
-closing brace, refuses quoted numbers, and respells fractions. A staging load wants none of that.
+closing brace. It refuses quoted numbers, and in a text column it respells 0.00010 as 1.0E-4. A staging
+load wants none of that.
 """
 
 from __future__ import annotations
@@ -11,17 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StructField, StructType
 
 from tunemart.functions.text import to_finite_number, to_integer
-from tunemart.schemas import INT, TEXT, record
+from tunemart.schemas import TEXT, record
 from tunemart.sources.json_paths import JsonMapping, JsonPath
 
 NOT_OBJECT = "not_object"
 BAD_VALUE = "bad_value"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_SEAL = "tunemart_seal"
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)(-?[0-9][0-9.eE+-]*+)'
-_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# How a number with a fraction or an exponent begins: as Spark spells it, and as it stands in a record.
+_RESPELLED_FRACTION = '^(-?[0-9]+[.]|"-?Infinity)'
+_UNQUOTED_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
 
 
 def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
@@ -32,67 +37,76 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     column; `bad_key` then names the first such value. Keys match case-sensitively, and the last of
     a repeated key counts. In text columns, values other than strings become their JSON text.
     """
-    keys = list(dict.fromkeys(path[0] for path in mapping.paths))
-    top_level = StructType([StructField(key, TEXT) for key in keys])
-    # Spark resolves field names regardless of case, so the parsed values are addressed by position.
-    positional = StructType([StructField(f"v{index}", TEXT) for index in range(len(keys))])
-
-    # Only records that may hold a fraction are parsed again, with their numbers quoted to keep the digits as sent.
-    raw = F.col("raw")
-    quoted = F.when(raw.rlike(_MAY_HOLD_FRACTION), F.regexp_replace(raw, _NEXT_NUMBER, '$1"$2"'))
-    parsed = _with_object(records.where(raw.rlike(r"\S")), raw, top_level)
-    parsed = _computed_once(parsed, "_as_sent", F.from_json(quoted, top_level, _STRICT).cast(positional))
-    parsed = parsed.withColumn("_object", F.col("_object").cast(positional))
-
-    texts = {}
-    for position, path in enumerate(mapping.paths):
-        value, as_sent = F.col(f"_object.v{keys.index(path[0])}"), F.col(f"_as_sent.v{keys.index(path[0])}")
-        if len(path) > 1:
-            value, as_sent = F.when(value.isNotNull(), _nested_value(raw, path)), _nested_value(quoted, path)
-        texts[f"parsed{position}"], texts[f"sent{position}"] = value, as_sent
-    found = _computed_once(parsed, "_found", F.struct(*(text.alias(name) for name, text in texts.items())))
-
+    parsed = _with_texts(records.where(F.col("raw").rlike(r"\S")), mapping)
     values, faults = [], []
     for position, (column, path) in enumerate(zip(mapping.schema, mapping.paths, strict=True)):
-        value, as_sent = f"_found.parsed{position}", f"_found.sent{position}"
-        text = F.expr(f"if({as_sent} IS NOT NULL AND left({value}, 1) NOT IN ('{{', '['), {as_sent}, {value})")
-        typed = _convert(text, column.dataType)
-        values.append(typed.alias(column.name))
-        if column.dataType != TEXT:
+        text = F.expr(f"_texts[{position}]")
+        if column.dataType == TEXT:
+            as_sent = F.expr(f"if(_as_sent IS NOT NULL AND {_is_respelled(position)}, _as_sent[{position}], NULL)")
+            values.append(F.coalesce(as_sent, text).alias(column.name))
+        else:
+            typed = _convert(text, column.dataType)
+            values.append(typed.alias(column.name))
             faults.append(F.when(text.isNotNull() & typed.isNull(), ".".join(map(str, path))))
     bad_key = F.coalesce(*faults, F.lit(None).cast(TEXT))
-    reason = F.when(F.isnull("_object"), NOT_OBJECT).when(bad_key.isNotNull(), BAD_VALUE)
-    return found.select(*records.columns, *values, reason.alias("reason"), bad_key.alias("bad_key"))
+    reason = F.when(F.isnull("_texts"), NOT_OBJECT).when(bad_key.isNotNull(), BAD_VALUE)
+    return parsed.select(*records.columns, *values, reason.alias("reason"), bad_key.alias("bad_key"))
+
 
+def object_keys(records: DataFrame) -> DataFrame:
+    """One row per top-level `json_key` of each record whose `raw` is one JSON object, with its value's `json_type`.
 
-def with_key_types(records: DataFrame) -> DataFrame:
-    """Keep the records whose `raw` is one JSON object, and add `key_types`: its top-level keys and their types."""
+    The last of a repeated key counts. Each object also gives one row without key and type, so that
+    the same pass can count the objects.
+    """
     # A letter put at the start of every string tells strings from other values once all are parsed as text.
     flagged = F.regexp_replace("raw", f'"({_STRING_CONTENT})"', '"s$1"')
     objects = _with_object(records, flagged, MapType(TEXT, TEXT)).where("_object IS NOT NULL")
+    listed = objects.withColumns({"_keys": F.map_keys("_object"), "_entries": F.map_entries("_object")})
     last_of_each_key = """
         if(size(array_distinct(_keys)) = size(_keys), _entries,
            filter(_entries, (entry, i) -> NOT array_contains(slice(_keys, i + 2, size(_keys)), entry.key)))"""
     json_type = """
-        CASE coalesce(left(entry.value, 1), 'n')
+        CASE coalesce(left(value, 1), 'n')
             WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    described = f"struct(substr(entry.key, 2) AS json_key, {json_type} AS json_type)"
-    listed = objects.selectExpr(*records.columns, "map_keys(_object) AS _keys", "map_entries(_object) AS _entries")
-    return listed.selectExpr(*records.columns, f"transform({last_of_each_key}, entry -> {described}) AS key_types")
+    entries = listed.selectExpr(*records.columns, f"inline(array_append({last_of_each_key}, NULL))")
+    return entries.selectExpr(
+        *records.columns, "substr(key, 2) AS json_key", f"if(key IS NULL, NULL, {json_type}) AS json_type"
+    )
+
+
+def _with_texts(records: DataFrame, mapping: JsonMapping) -> DataFrame:
+    """Add `_texts`: the value at each path as text, or null unless the record is one object.
+
+    Only a record with a fraction in a text column is parsed a second time, with its numbers quoted.
+    `_as_sent` then holds its values with the digits as they were sent.
+    """
+    raw = F.col("raw")
+    top_level = record(**dict.fromkeys(_parsed_keys(mapping), TEXT))
+    texts = F.when(F.isnotnull("_object"), _values_at_paths(raw, F.col("_object"), mapping))
+    parsed = _computed_once(_with_object(records, raw, top_level), "_texts", texts)
+
+    suspects = [_is_respelled(position) for position, column in enumerate(mapping.schema) if column.dataType == TEXT]
+    has_fraction = F.expr(" OR ".join(suspects) or "false") & raw.rlike(_UNQUOTED_FRACTION)
+    quoted = F.when(has_fraction, F.regexp_replace(raw, _NEXT_NUMBER, '$1"$2"'))
+    parsed = _computed_once(parsed, "_quoted", F.from_json(quoted, top_level, _STRICT))
+    as_sent = F.when(F.isnotnull("_quoted"), _values_at_paths(quoted, F.col("_quoted"), mapping))
+    return parsed.withColumn("_as_sent", as_sent)
 
 
 def _with_object(records: DataFrame, text: Column, shape: DataType) -> DataFrame:
     """Add `_object`: the parsed text, or null unless it is exactly one JSON object.
 
-    The text is parsed inside an envelope, whose end the parser reaches only if nothing trails the object.
+    The text is parsed in a list between two seals, which end up as its neighbours only if nothing
+    trails the object. A seal holds the hash of the record, so no record can bring its own.
     """
-    length = F.octet_length("raw")
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"length":'), length.cast(TEXT), F.lit("}"))
-    schema = record(objects=ArrayType(shape), length=INT, damage=TEXT)
-    whole = "_envelope.damage IS NULL AND _envelope.length = octet_length(raw) AND size(_envelope.objects) = 1"
-    parsed = _computed_once(records, "_envelope", F.from_json(envelope, schema, _STRICT))
-    return parsed.withColumn("_object", F.expr(f"CASE WHEN {whole} THEN get(_envelope.objects, 0) END"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.xxhash64("raw").cast(TEXT), F.lit('"}'))
+    envelope = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(envelope, record(list=ArrayType(shape), damage=TEXT), _STRICT)
+    sealed = " AND ".join(f"get(_envelope.list, {end}).{_SEAL} = string(xxhash64(raw))" for end in (0, 2))
+    whole = F.expr(f"_envelope.damage IS NULL AND size(_envelope.list) = 3 AND {sealed}")
+    return _computed_once(records, "_envelope", parsed).withColumn("_object", F.when(whole, F.get("_envelope.list", 1)))
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -100,6 +114,21 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _parsed_keys(mapping: JsonMapping) -> list[str]:
+    return list(dict.fromkeys([*(path[0] for path in mapping.paths), _SEAL]))
+
+
+def _values_at_paths(text: Column, top_level: Column, mapping: JsonMapping) -> Column:
+    keys = _parsed_keys(mapping)
+    # Spark resolves field names regardless of case, so the parsed values are addressed by position.
+    by_position = top_level.cast(record(**{f"v{index}": TEXT for index in range(len(keys))}))
+    values = []
+    for path in mapping.paths:
+        value = by_position.getField(f"v{keys.index(path[0])}")
+        values.append(value if len(path) == 1 else F.when(value.isNotNull(), _nested_value(text, path)))
+    return F.array(*values)
+
+
 def _nested_value(text: Column, path: JsonPath) -> Column:
     shape: DataType = TEXT
     for step in reversed(path):
@@ -110,9 +139,11 @@ def _nested_value(text: Column, path: JsonPath) -> Column:
     return value
 
 
+def _is_respelled(position: int) -> str:
+    return f"_texts[{position}] RLIKE '{_RESPELLED_FRACTION}'"
+
+
 def _convert(text: Column, kind: DataType) -> Column:
-    if kind == TEXT:
-        return text
     if isinstance(kind, IntegralType):
         return to_integer(text, kind)
     if isinstance(kind, DoubleType):

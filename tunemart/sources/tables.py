@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from string import Formatter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def tables_named_in(statement: str) -> list[str]:
+    """The names in braces of an SQL statement, which `SparkSession.sql` fills with DataFrames."""
+    return sorted({name for _, name, _, _ in Formatter().parse(statement) if name})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A short list of rules or reported counts as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

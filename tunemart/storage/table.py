@@ -6,7 +6,8 @@ writes new folders and then publishes one small file that lists the folders now
     TABLE/data/ID/day=2018-11-03/part-....parquet
     TABLE/commits/0000000007.json
 
-Until that file appears readers see the earlier table. A table has one writer at a time.
+Until that file appears readers see the earlier table. A table has one writer at a time; a load that
+finds its version taken by another fails and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,22 +15,26 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemart.functions.epoch import is_among
-from tunemart.operators.changes import CHANGE, DELETED, INSERTED, UPDATED, marked, merge_changes
+from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, UPDATED, marked, merge_changes
 from tunemart.sources.tables import literal_rows
 from tunemart.storage.files import Files
 
 log = logging.getLogger(__name__)
 
 ANY_DAY = "any"
+# What Spark calls the folder of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,11 @@ class Load:
 
 @dataclass(frozen=True)
 class Commit:
-    """A table as one load left it. A replaced row counts as deleted and as inserted."""
+    """A table as one load left it. A replaced row counts as deleted and as inserted.
+
+    `folder_days` gives the day of each folder in force. `writers` gives the last batch of each
+    writer, and the version that it made.
+    """
 
     version: int = 0
     rows: int = 0
@@ -65,6 +74,14 @@ class Commit:
         return [folder for folder, day in self.folder_days.items() if wanted is None or day in wanted]
 
 
+class _Written(NamedTuple):
+    """New folders that no commit lists yet, and what they change."""
+
+    folder_days: dict[str, str]
+    inserted: int
+    deleted: int
+
+
 class Table:
     """A stored table with a declared schema. One that was never loaded is empty.
 
@@ -110,8 +127,8 @@ class Table:
 
     def days_written_by(self, commit: Commit) -> list[date]:
         """The days for which a load wrote rows."""
-        written = commit.folder_days.keys() - self.commit(commit.version - 1).folder_days.keys()
-        return sorted(date.fromisoformat(day) for day in {commit.folder_days[folder] for folder in written} - {ANY_DAY})
+        earlier = self.commit(commit.version - 1).folder_days
+        return _dates(day for folder, day in commit.folder_days.items() if folder not in earlier)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and broken loads, for a retention job to remove while no load runs."""
@@ -125,39 +142,40 @@ class Table:
 
     def adopt(self, path: str, rows: int | None = None) -> Commit:
         """Make existing Parquet files the whole table. They are copied on write and never changed."""
-        base, path = self.head(), self._files.qualified(path)
-        rows = self._read_folders([path]).count() if rows is None else rows
-        return self._publish(base, base.folders(), {path: ANY_DAY} if rows else {}, rows, base.rows, None)
+        base = self.head()
+        if rows is None:
+            rows = self.spark.read.schema(self.schema).parquet(path).count()
+        return self._publish(base, base.folders(), self._existing_files(path, rows)._replace(deleted=base.rows), None)
 
     def attach(self, path: str, rows: int, load: Load | None = None) -> Commit:
         """Append existing Parquet files that hold this many rows."""
         if done := self.finished(load):
             return done
-        return self._publish(self.head(), [], {self._files.qualified(path): ANY_DAY} if rows else {}, rows, 0, load)
+        return self._publish(self.head(), [], self._existing_files(path, rows), load)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> Commit:
         """Empty the table and insert rows, as one step."""
         if done := self.finished(load):
             return done
         base = self.head()
-        written, inserted, _ = self._write(marked(rows, INSERTED))
-        return self._publish(base, base.folders(), written, inserted, base.rows, load)
+        written = self._write(marked(rows, INSERTED))
+        return self._publish(base, base.folders(), written._replace(deleted=base.rows), load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Commit:
         """Insert rows without reading or rewriting any other."""
         if done := self.finished(load):
             return done
-        return self._publish(self.head(), [], *self._write(marked(rows, INSERTED)), load)
+        return self._publish(self.head(), [], self._write(marked(rows, INSERTED)), load)
 
     def rewrite(
         self, edit: Callable[[DataFrame], DataFrame], days: Collection[date] | None = None, load: Load | None = None
     ) -> Commit:
-        """Rewrite some days, or the whole table. `edit` returns the rows given and any new ones, with their changes."""
+        """Rewrite some days, or the whole table. `edit` returns the rows given and any new ones, `marked`."""
         if done := self.finished(load):
             return done
         base = self.head()
         folders = base.folders(days)
-        return self._publish(base, folders, *self._write(edit(self._read_folders(folders))), load)
+        return self._publish(base, folders, self._write(edit(self._read_folders(folders))), load)
 
     def merge(
         self,
@@ -181,13 +199,18 @@ class Table:
         """Replace the rows of these days, and of no day, by what `compute` makes of them."""
         return self.rewrite(lambda old: marked(old, DELETED).unionByName(marked(compute(old), INSERTED)), days, load)
 
-    def _write(self, changes: DataFrame) -> tuple[dict[str, str], int, int]:
-        columns = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-        rows = changes.selectExpr(*columns, CHANGE)
+    def compact(self, max_folders: int = 1) -> Commit:
+        """Rewrite the days that appends have scattered over more than `max_folders` folders. No row changes."""
+        base = self.head()
+        scattered = [day for day, folders in Counter(base.folder_days.values()).items() if folders > max_folders]
+        return self.rewrite(lambda rows: marked(rows, KEPT), _dates(scattered)) if scattered else base
+
+    def _write(self, changes: DataFrame) -> _Written:
+        casts = [f"CAST(`{one.name}` AS {one.dataType.simpleString()}) AS `{one.name}`" for one in self.schema]
+        rows = changes.selectExpr(*casts, CHANGE)
         if self.day_of is not None:
             # Rebalancing gathers a thin day into one file and splits a heavy day over many tasks.
-            day = F.coalesce(self.day_of.cast("string"), F.lit(ANY_DAY))
-            rows = rows.withColumn("day", day).hint("rebalance", "day")
+            rows = rows.withColumn("day", self.day_of).hint("rebalance", "day")
 
         # Counted in the writing stage, where Spark takes each task's figures once even if the task runs again.
         counts = Observation()
@@ -200,26 +223,30 @@ class Table:
             writer.parquet(f"{folder}/day={ANY_DAY}")
         else:
             writer.partitionBy("day").parquet(folder)
-        written = {path: path.rpartition("=")[2] for path in self._files.matching(f"{folder}/day=*")}
-        totals = counts.get
-        return written, totals["inserted"], totals["deleted"]
+        paths = self._files.matching(f"{folder}/day=*")
+        days = {path: path.rpartition("=")[2].replace(_NULL_PARTITION, ANY_DAY) for path in paths}
+        return _Written(days, **counts.get)
 
-    def _publish(
-        self, base: Commit, dropped: list[str], written: dict[str, str], inserted: int, deleted: int, load: Load | None
-    ) -> Commit:
+    def _existing_files(self, path: str, rows: int) -> _Written:
+        return _Written({self._files.qualified(path): ANY_DAY} if rows else {}, inserted=rows, deleted=0)
+
+    def _publish(self, base: Commit, dropped: Iterable[str], written: _Written, load: Load | None) -> Commit:
         version = base.version + 1
         root = self._files.qualified(self.path) + "/"
         folder_days = {folder: base.folder_days[folder] for folder in sorted(base.folder_days.keys() - dropped)}
-        folder_days |= {folder.removeprefix(root): day for folder, day in written.items()}
+        folder_days |= {folder.removeprefix(root): day for folder, day in written.folder_days.items()}
         writers = base.writers | ({load.writer: {"batch": load.batch, "version": version}} if load else {})
-        commit = Commit(version, base.rows - deleted + inserted, inserted, deleted, folder_days, writers)
+        rows = base.rows - written.deleted + written.inserted
+        commit = Commit(version, rows, written.inserted, written.deleted, folder_days, writers)
         self._files.publish_text(self._commit_path(version), json.dumps(asdict(commit), indent=1))
-        log.info("%s: %d rows inserted, %d deleted, %d now", self.name, inserted, deleted, commit.rows)
+        log.info("%s: %d rows inserted, %d deleted, %d now", self.name, commit.inserted, commit.deleted, commit.rows)
         return commit
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else literal_rows(self.spark, [], self.schema)
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _read_commit(self, path: str) -> Commit:
         return Commit(**json.loads(self._files.read_text(path)))
@@ -231,3 +258,7 @@ class Table:
 def days_of(rows: DataFrame, day: Column) -> list[date]:
     """The distinct days of some rows, in order. The calendar bounds their number, however many rows there are."""
     return sorted(row[0] for row in rows.select(day.alias("day")).distinct().collect() if row[0] is not None)
+
+
+def _dates(days: Iterable[str]) -> list[date]:
+    return sorted(date.fromisoformat(day) for day in set(days) - {ANY_DAY})

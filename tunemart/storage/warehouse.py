@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart import schemas
 from tunemart.functions.epoch import event_date
 from tunemart.session import side_by_side, work_folder
-from tunemart.sources.tables import table_path
-from tunemart.storage.table import Table
+from tunemart.sources.tables import table_path, tables_named_in
+from tunemart.storage.table import Commit, Table
 
 STAGING_TABLES = ("stg_log", "stg_song")
 STAR_TABLES = ("song_play_tbl", "user_tbl", "song_tbl", "artist_tbl", "time_tbl")
@@ -35,9 +35,17 @@ class Warehouse:
         self.times = Table(spark, f"{self.path}/star/time_tbl", schemas.TIME, event_date("time_id"))
         self.tables = {table.name: table for table in vars(self).values() if isinstance(table, Table)}
 
-    def adopt(self, data_dir: str, names: Iterable[str] = STAR_TABLES) -> None:
+    def adopt(self, data_dir: str, names: Iterable[str] = STAR_TABLES) -> dict[str, Commit]:
         """Start tables from the Parquet tables of the same names in a folder, which stay as they are."""
-        side_by_side(self.spark, {name: partial(self.tables[name].adopt, table_path(data_dir, name)) for name in names})
+        adoptions = {name: partial(self.tables[name].adopt, table_path(data_dir, name)) for name in names}
+        return side_by_side(self.spark, adoptions)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL that names tables in braces, as in `SELECT count(*) FROM {song_play_tbl}`.
+
+        The result can be merged into any table, which makes a load of one's own.
+        """
+        return self.spark.sql(statement, **{name: self.tables[name].read() for name in tables_named_in(statement)})
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

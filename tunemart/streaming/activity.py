@@ -28,6 +28,15 @@ ADVERT_REACH_MS = HOUR_MS
 TRENDING_WINDOW_HOURS = 24
 TRENDING_SLIDE_HOURS = 6
 TRENDING_PLACES = 10
+# Every batch appends a folder per day; beyond this many, a day's folders are rewritten as one.
+MAX_FOLDERS_PER_DAY = 32
+
+DISTINCT_PLAY = record(ts=BIGINT, sessionid=BIGINT, title=TEXT, file_date=DATE)
+WINDOW_COUNT = record(window_start=TIMESTAMP, artist_id=TEXT, plays=BIGINT)
+SPELL = record(user_id=BIGINT, start_ts=BIGINT, end_ts=BIGINT, plays=BIGINT)
+ADVERT_AND_UPGRADE = record(user_id=BIGINT, upgrade_ts=BIGINT, advert_ts=BIGINT, wait_ms=BIGINT)
+
+_ARTIST_PLAY = record(ts=BIGINT, sessionid=BIGINT, artist_id=TEXT)
 
 
 class DistinctPlays(StreamJob):
@@ -37,8 +46,7 @@ class DistinctPlays(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        columns = record(ts=BIGINT, sessionid=BIGINT, title=TEXT, file_date=DATE)
-        self.plays = Table(spark, f"{folder}/distinct_plays", columns, event_date("ts"))
+        self.plays = Table(spark, f"{folder}/distinct_plays", DISTINCT_PLAY, event_date("ts"))
 
     def stream(self) -> DataFrame:
         plays = self.arrivals().where(is_play()).where("ts IS NOT NULL AND sessionid IS NOT NULL")
@@ -60,9 +68,8 @@ class TrendingArtists(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, artists: DataFrame):
         super().__init__(spark, inbox, folder)
         self.artists = artists
-        self.seen = Table(spark, f"{folder}/seen", record(ts=BIGINT, sessionid=BIGINT, artist_id=TEXT), event_date("ts"))
-        columns = record(window_start=TIMESTAMP, artist_id=TEXT, plays=BIGINT)
-        self.counts = Table(spark, f"{folder}/window_counts", columns, F.col("window_start").cast("date"))
+        self.seen = Table(spark, f"{folder}/seen", _ARTIST_PLAY, event_date("ts"))
+        self.counts = Table(spark, f"{folder}/window_counts", WINDOW_COUNT, F.col("window_start").cast("date"))
 
     def stream(self) -> DataFrame:
         return self.arrivals().where(is_play() & event_date("ts").isNotNull() & F.col("sessionid").isNotNull())
@@ -96,8 +103,7 @@ class ListeningSpells(StreamJob):
         self.seen = Table(spark, f"{folder}/seen", record(user_id=BIGINT, ts=BIGINT), event_date("ts"))
         # A spell is filed under its first day, unless it lasts so long that plays of any day may touch it.
         first_day = F.when(F.try_subtract("end_ts", "start_ts") <= DAY_MS - SPELL_GAP_MS, event_date("start_ts"))
-        columns = record(user_id=BIGINT, start_ts=BIGINT, end_ts=BIGINT, plays=BIGINT)
-        self.spells = Table(spark, f"{folder}/spells", columns, first_day)
+        self.spells = Table(spark, f"{folder}/spells", SPELL, first_day)
 
     def stream(self) -> DataFrame:
         return self.arrivals().where(is_play()).select(user_id(), "ts").dropna()
@@ -123,10 +129,11 @@ class AdvertsBeforeUpgrades(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self.seen = Table(spark, f"{folder}/seen", record(user_id=BIGINT, ts=BIGINT, page=TEXT), event_date("ts"))
-        self.pairs = Table(spark, f"{folder}/pairs", record(user_id=BIGINT, upgrade_ts=BIGINT, advert_ts=BIGINT, wait_ms=BIGINT))
+        self.pairs = Table(spark, f"{folder}/pairs", ADVERT_AND_UPGRADE)
 
     def stream(self) -> DataFrame:
-        return self.arrivals().where(F.col("page").isin(ADVERT_PAGE, UPGRADE_PAGE)).select(user_id(), "ts", "page").dropna()
+        steps = self.arrivals().where(F.col("page").isin(ADVERT_PAGE, UPGRADE_PAGE))
+        return steps.select(user_id(), "ts", "page").dropna()
 
     def store(self, batch: DataFrame, load: Load) -> None:
         new, days = _append_unseen(self.seen, batch.distinct(), self.seen.schema.names, load)
@@ -142,6 +149,7 @@ def _append_unseen(seen: Table, rows: DataFrame, key: Sequence[str], load: Load)
     """Append the rows, distinct by key, that the table lacks. Return them as stored, and the days they fall on."""
     commit = seen.finished(load)
     if commit is None:
+        seen.compact(MAX_FOLDERS_PER_DAY)
         known = seen.read(days_of(rows, seen.day_of))
         commit = seen.append(rows.join(known, list(key), "left_anti"), load)
     return seen.read_written_by(commit), seen.days_written_by(commit)

@@ -3,14 +3,14 @@
 from tunemart.plans.duckdb_sql import (
     ARTIST_LOOKUP_SQL,
     DIM_ARTIST_UPSERT_SQL,
-    FEED_EVENTS_SQL,
+    FEED_EVENTS,
     USER_ID,
     fact_after_daily_merges,
     linked_plays,
     time_of,
 )
 
-STREAM_LOG_INGEST_SQL = FEED_EVENTS_SQL
+STREAM_LOG_INGEST_SQL = FEED_EVENTS
 
 STREAM_FACT_LOAD_SQL = f"FROM {fact_after_daily_merges(linked_plays('stg_log'))}"
 
@@ -26,7 +26,8 @@ QUALIFY 1 = row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, level, ses
 
 STREAM_HOURLY_TRAFFIC_SQL = f"""
 SELECT date_trunc('hour', {time_of("ts")}) AS hour_start, count(*) AS events,
-       count(*) FILTER (page = 'NextSong') AS plays, count(*) FILTER (page = 'NextSong' AND level = 'paid') AS paid_plays,
+       count(*) FILTER (page = 'NextSong') AS plays,
+       count(*) FILTER (page = 'NextSong' AND level = 'paid') AS paid_plays,
        count(*) FILTER (page = 'Error') AS errors, errors / count(*) AS error_rate
 FROM stg_log WHERE hour_start IS NOT NULL GROUP BY 1
 """
@@ -51,9 +52,11 @@ FROM counts QUALIFY place <= 10
 
 STREAM_LISTENING_SPELLS_SQL = f"""
 WITH played AS (
-    SELECT DISTINCT {USER_ID} AS user_id, ts FROM stg_log WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL
+    SELECT DISTINCT {USER_ID} AS user_id, ts FROM stg_log
+    WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL
 ), gaps AS (
-    SELECT *, coalesce(ts::HUGEINT - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800000, true) AS opens FROM played
+    SELECT *, coalesce(ts::HUGEINT - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800000, true) AS opens
+    FROM played
 )
 SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS plays
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts) AS spell FROM gaps) GROUP BY user_id, spell

@@ -12,7 +12,9 @@ from tunemart.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, record
 from tunemart.storage.table import Table
 from tunemart.streaming.job import RunningAggregate
 
-HOURLY_TRAFFIC = record(hour_start=TIMESTAMP, events=BIGINT, plays=BIGINT, paid_plays=BIGINT, errors=BIGINT, error_rate=DOUBLE)
+HOURLY_TRAFFIC = record(
+    hour_start=TIMESTAMP, events=BIGINT, plays=BIGINT, paid_plays=BIGINT, errors=BIGINT, error_rate=DOUBLE
+)
 USER_STATE = record(user_id=BIGINT, first_ts=BIGINT, last_ts=BIGINT, level=TEXT, sessionid=BIGINT, location=TEXT)
 
 
