@@ -33,9 +33,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     instants = {row["unix_ts"] for row in plays[::2]} - {None}
     return {
         "stg_log": events,
-        "stg_song": [{**draw.record(), "delivery_date": DAY + timedelta(days=draw.one(range(-1, 18)))} for _ in range(70)],
+        "stg_song": [draw.delivered_record() for _ in range(70)],
         "song_play_tbl": plays + plays[:20],
-        "user_tbl": [{"user_id": n, "gender": draw.one(["F", "M", None]), "level": draw.one(LEVELS)} for n in (1, 2, 3, 8)],
+        "user_tbl": [draw.user(number) for number in (1, 2, 3, 8)],
         "song_tbl": [draw.song() for _ in range(25)],
         "artist_tbl": [draw.artist(artist_id) for artist_id in [*ARTIST_IDS[:9], "A0"]],
         "time_tbl": [draw.time(instant) for instant in sorted(instants)],
@@ -88,6 +88,12 @@ class _Draw:
             "artist_longitude": self.one(DEGREES),
         }
 
+    def delivered_record(self) -> dict:
+        return {**self.record(), "delivery_date": DAY + timedelta(days=self.one(range(-1, 18)))}
+
+    def user(self, number: int) -> dict:
+        return {"user_id": number, "gender": self.one(["F", "M", None]), "level": self.one(LEVELS)}
+
     def play(self, unix_ts: int | None) -> dict:
         agrees = unix_ts is not None and 0 <= unix_ts < 2 * 10**12 and self.random.random() < 0.9
         created = self.one([None, datetime(2018, 10, 20, 5), datetime(2018, 11, 4, 23)])
@@ -118,8 +124,8 @@ class _Draw:
         }
 
     def time(self, instant: int) -> dict:
-        calendar = {"year_col": 2018, "month_col": 1, "day_col": 1, "hour_col": self.one([0, 23])}
-        return {"time_id": instant, "ts_formatted": datetime(2018, 1, 1), "day_name": self.one(["Monday", "x"]), **calendar}
+        calendar = {"ts_formatted": datetime(2018, 1, 1), "year_col": 2018, "month_col": 1, "day_col": 1}
+        return {"time_id": instant, "hour_col": self.one([0, 23]), "day_name": self.one(["Monday", "x"]), **calendar}
 
     def line(self, number: int) -> dict:
         keys = {"sessionid": "sessionId", "userid": "userId", "useragent": "userAgent", "firstname": "firstName"}

@@ -1,16 +1,21 @@
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import data_dir, write_tables
 from tunemart.session import build_session
 from tunemart.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone far from UTC, with a half hour in it, shows up any result that depends on the session's zone.
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone far from UTC, with a half hour in it, shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark")),
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -19,6 +24,22 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def generated():
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(params=["generated", "awkward"])
+def tables(request):
+    """A folder of tables: once the generated ones, once the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

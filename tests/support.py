@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -20,6 +21,7 @@ from tunemart import schemas
 from tunemart.sources.tables import literal_rows, table_path
 
 DAY = date(2018, 11, 3)
+NEXT_DAY = date(2018, 11, 4)
 NOON = 1_541_246_400_000
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -41,6 +43,11 @@ def event(**values) -> dict:
     return {**usual, "file_date": DAY, **values}
 
 
+def sent_event(**values) -> dict:
+    """Like `event`, under the keys that the app sends."""
+    return {"ts": NOON, "sessionId": 1, "page": "NextSong", "userId": "1", "auth": "Logged In", **values}
+
+
 def play(unix_ts: int | None = NOON, **values) -> dict:
     """A fact row whose `creation_timestamp` agrees with its `unix_ts`, unless the values say otherwise."""
     created = None if unix_ts is None else datetime(1970, 1, 1) + timedelta(seconds=unix_ts // 1000)
@@ -51,10 +58,18 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A folder with every table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.TABLES.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema)), table_path(folder, name))
+        rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
+        pq.write_table(rows, table_path(folder, name))
     return str(folder)
 
 
+def write_file(path: Path, *records: Mapping | str) -> str:
+    """A file of one line per record; mappings are written as JSON."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in records))
+    return str(path)
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in a fixed order, nulls first, which the last bits of fractions do not disturb."""
 

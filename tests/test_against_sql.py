@@ -1,61 +1,69 @@
-"""Every exact query equals its SQL statement, on generated tables, on awkward ones and on empty ones."""
+"""Every exact query equals its SQL statement, on generated tables, on awkward ones and on empty ones.
 
-from importlib import import_module
-from inspect import getmembers, isfunction
+The statement of `some_query` is `SOME_QUERY_SQL`, in the module `duckdb_sql` beside it.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, data_dir, write_tables
+from tests.support import assert_matches_sql, write_tables
+from tunemart.analytics import duckdb_sql as analytics_sql
+from tunemart.cli import named_queries
 from tunemart.errors import MissingFeed, QualityGateFailed
-
+from tunemart.models import duckdb_sql as models_sql
+from tunemart.plans import duckdb_sql as plans_sql
+from tunemart.quality import duckdb_sql as quality_sql
+from tunemart.streaming import duckdb_sql as streaming_sql
+
+QUERIES = named_queries()
+STATEMENTS = {
+    constant.removesuffix("_SQL").lower(): sql
+    for module in (plans_sql, quality_sql, analytics_sql, models_sql, streaming_sql)
+    for constant, sql in vars(module).items()
+    if constant.endswith("_SQL")
+}
 FAILS_WHEN_EMPTY = {
     "run_day": MissingFeed,
     "rerun_past_day": MissingFeed,
     "stage_log_day": MissingFeed,
     "fact_songplay_build": QualityGateFailed,
 }
-
-
-def _queries():
-    for package in ("plans", "quality", "analytics", "models", "streaming"):
-        queries, statements = (import_module(f"tunemart.{package}.{name}") for name in ("queries", "duckdb_sql"))
-        for name, query in getmembers(queries, isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith("_"):
-                yield pytest.param(query, getattr(statements, f"{name.upper()}_SQL", None), id=name)
-
-
-ALL = list(_queries())
-EXACT = [case for case in ALL if case.values[1]]
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+CASES = [
+    (name, kind)
+    for kind in ("generated", "awkward", "empty")
+    for name in QUERIES
+    if name in STATEMENTS or kind == "empty"
+]
+CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def checks(request, spark, generated, awkward, tmp_path_factory):
+    """The selected cases, run a few at a time: on tables this small, one query leaves most cores idle."""
+    folders = {"generated": generated, "awkward": awkward, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.originalname == "test_query"]
 
+    def check(name, kind):
+        query, folder = QUERIES[name], folders[kind]
+        if kind == "empty" and name in FAILS_WHEN_EMPTY:
+            with pytest.raises(FAILS_WHEN_EMPTY[name]):
+                query(spark, folder)
+        elif name in STATEMENTS:
+            assert_matches_sql(query(spark, folder), STATEMENTS[name], folder)
+        else:
+            assert query(spark, folder).collect() == []
 
-@pytest.mark.parametrize(("query", "sql"), EXACT)
-def test_generated_tables(spark, query, sql):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), sql, folder)
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    yield {case: pool.submit(inheritable_thread_target(spark)(check), *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), EXACT)
-def test_awkward_tables(spark, awkward, query, sql):
-    assert_matches_sql(query(spark, awkward), sql, awkward)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
 
 
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_empty_tables(spark, empty, query, sql):
-    if query.__name__ in FAILS_WHEN_EMPTY:
-        with pytest.raises(FAILS_WHEN_EMPTY[query.__name__]):
-            query(spark, empty)
-    elif sql:
-        assert_matches_sql(query(spark, empty), sql, empty)
-    else:
-        assert query(spark, empty).collect() == []
+def test_every_statement_belongs_to_a_query():
+    assert STATEMENTS.keys() <= QUERIES.keys()
