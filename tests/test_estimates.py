@@ -24,7 +24,8 @@ def test_artist_reach(spark, tables):
     assert_close(rows_of(queries.approx_artist_reach(spark, tables)), sql_rows(exact, tables), 2)
 
 
-def test_reach_beyond_the_size_of_a_sketch_ignores_repeats_and_partitioning(spark):
+def test_reach_beyond_the_size_of_a_sketch_ignores_repeats_and_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 2)
     plays = spark.range(200_000).selectExpr("'A' AS artist_id", "id AS user_id", "bigint(NULL) AS session_id")
     once, twice = (estimates.artist_reach(rows).first() for rows in (plays, plays.union(plays).repartition(3)))
     assert once.listeners == twice.listeners == pytest.approx(200_000, rel=0.05)
@@ -68,7 +69,8 @@ def test_heavy_titles(spark, tables):
     assert_heavy(queries.approx_heavy_titles(spark, tables), dict(sql_rows(titles, tables)))
 
 
-def test_heavy_titles_among_more_titles_than_the_sketch_has_counters(spark):
+def test_heavy_titles_among_more_titles_than_the_sketch_has_counters(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 2)
     title = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 3 = 1 THEN string(int(sqrt(id))) ELSE string(-id) END"
     events = spark.range(300_000).selectExpr("'NextSong' AS page", f"{title} AS song")
     assert_heavy(estimates.heavy_titles(events), dict(events.groupBy("song").count().collect()))

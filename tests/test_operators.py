@@ -97,7 +97,7 @@ def test_partners_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, w
     assert_same_rows(closest_partners(members, min_shared, limit=3, wide_above=wide_above).collect(), expected)
 
 
-@pytest.mark.parametrize("wide_above", [1000, 10])
+@pytest.mark.parametrize("wide_above", [1000, 10, 3])
 def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, wide_above):
     contents = [sorted(items) for items in grouped(baskets).values()]
     counts = Counter(chosen for items in contents for size in (1, 2, 3) for chosen in combinations(items, size))

@@ -41,6 +41,13 @@ def test_a_strict_load_leaves_staging_as_it_was(warehouse, feed):
     assert rows_of(warehouse.rejected_events.read(), "bad_key") == [("sessionId",)]
 
 
+def test_a_file_that_is_staged_again_adds_to_the_quarantine_only_if_its_faults_are_new(warehouse, feed):
+    for fault in ("first fault", "first fault", "second fault"):
+        write_file(Path(feed.path(DAY)), fault, fault)
+        assert stage_events(warehouse, feed, DAY) == Staged(accepted=0, rejected=2)
+    assert rows_of(warehouse.rejected_events.read(), "raw") == [("first fault",)] * 2 + [("second fault",)] * 2
+
+
 def test_an_empty_file_empties_staging_but_a_missing_one_fails(warehouse, feed):
     write_file(Path(feed.path(DAY)), sent_event())
     stage_events(warehouse, feed, DAY)
@@ -83,7 +90,7 @@ def test_the_catalog_is_read_at_any_depth_and_with_any_ending(warehouse, tmp_pat
         assert stage_catalog(warehouse, feed) == Staged(accepted=2, rejected=1)
     staged = rows_of(warehouse.staged_catalog.read(), "song_id", "year", "artist_latitude")
     assert staged == [("S1", None, "35.1"), ("S2", 1999, None)]
-    assert warehouse.rejected_catalog.read().first().file_path.endswith("songs/a/bad.json")
+    assert [row.file_path.split("/songs/")[1] for row in warehouse.rejected_catalog.read().collect()] == ["a/bad.json"]
     with pytest.raises(BadRecords):
         stage_catalog(warehouse, feed, strict=True)
 

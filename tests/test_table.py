@@ -100,6 +100,12 @@ def test_compaction_gathers_scattered_days_and_changes_no_row(by_day, rows):
     assert by_day.finished(Load("feed")) == before
 
 
+def test_compaction_files_adopted_rows_by_day(by_day, rows, tmp_path):
+    rows((1, DAY, "a"), (2, NEXT_DAY, "b")).write.parquet(str(tmp_path / "source"))
+    by_day.adopt(str(tmp_path / "source"))
+    assert sorted(by_day.compact().folder_days.values()) == [str(DAY), str(NEXT_DAY)]
+
+
 def test_adopted_files_are_never_changed(by_day, rows, tmp_path):
     source = tmp_path / "source"
     rows((1, DAY, "a"), (2, NEXT_DAY, "b")).write.parquet(str(source))

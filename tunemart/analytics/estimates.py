@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -20,27 +20,30 @@ from tunemart.schemas import BIGINT, DATE, record
 # Base-2 logarithms of the hashes kept. The standard error is 1.6% for 12, and 0.8% for 14.
 ARTIST_SKETCH_BITS = 12
 DAY_SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 1000
 
 DAILY_USER_SKETCH = record(day=DATE, row_count=BIGINT, sketch=BinaryType())
 
 
 def artist_reach(plays: DataFrame, bits: int = ARTIST_SKETCH_BITS) -> DataFrame:
     """Each artist's exact plays, and estimated distinct listeners and sessions."""
-    return (
-        plays.dropna(subset="artist_id")
-        .groupBy("artist_id")
-        .agg(
-            F.count("*").alias("plays"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("user_id", bits)).alias("listeners"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("session_id", bits)).alias("sessions"),
-        )
+    parts = _in_parts(plays.dropna(subset="artist_id"), "artist_id").agg(
+        F.count("*").alias("plays"),
+        F.theta_sketch_agg("user_id", bits).alias("listeners"),
+        F.theta_sketch_agg("session_id", bits).alias("sessions"),
+    )
+    return parts.groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"),
+        F.theta_sketch_estimate(F.theta_union_agg("listeners", bits)).alias("listeners"),
+        F.theta_sketch_estimate(F.theta_union_agg("sessions", bits)).alias("sessions"),
     )
 
 
 def daily_user_sketches(events: DataFrame, bits: int = DAY_SKETCH_BITS) -> DataFrame:
     """One row per daily file: its number of logged-in events, and a sketch of their users."""
     seen = events.where(is_logged_in()).select(F.col("file_date").alias("day"), user_id()).dropna()
-    return seen.groupBy("day").agg(F.count("*").alias("row_count"), F.theta_sketch_agg("user_id", bits).alias("sketch"))
+    parts = _in_parts(seen, "day").agg(F.count("*").alias("rows"), F.theta_sketch_agg("user_id", bits).alias("sketch"))
+    return parts.groupBy("day").agg(F.sum("rows").alias("row_count"), F.theta_union_agg("sketch", bits).alias("sketch"))
 
 
 def users_by_period(sketches: DataFrame, bits: int = DAY_SKETCH_BITS) -> DataFrame:
@@ -83,7 +86,17 @@ def heavy_titles(events: DataFrame, threshold: float = 0.001, error: float = 0.0
         raise ValueError("the error must be positive and at most half the threshold")
     # A frequent-items sketch with m counters overstates by at most 3.5 / m of the rows, and never understates.
     counters, reportable = math.ceil(3.5 / error), math.ceil(1 / (threshold - error))
-    titles = events.where(is_play()).select(played_title()).dropna()
-    sketched = titles.selectExpr(f"approx_top_k(title, {reportable}, {counters}) AS top", "count(*) AS total_plays")
-    listed = sketched.selectExpr("inline(top) AS (title, plays)", "total_plays")
-    return listed.where(F.col("plays") > F.col("total_plays") * threshold)
+    titles = events.where(is_play()).select("page", played_title()).dropna()
+    return (
+        _in_parts(titles, "page")
+        .agg(F.expr(f"approx_top_k_accumulate(title, {counters}) AS sketch"), F.count("*").alias("plays"))
+        .groupBy("page")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("plays").alias("total_plays"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reportable})) AS (title, plays)", "total_plays")
+        .where(F.col("plays") > F.col("total_plays") * threshold)
+    )
+
+
+def _in_parts(rows: DataFrame, key: str) -> GroupedData:
+    """Group a key's rows in parts. Every task sketches a hot key, and no one task should merge all those sketches."""
+    return rows.withColumn("part", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).groupBy(key, "part")

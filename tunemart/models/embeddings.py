@@ -11,13 +11,14 @@ from tunemart.analytics.sessions import neighbour_counts
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import numbered
 from tunemart.schemas import BIGINT, TEXT, record
-from tunemart.session import materialize
+from tunemart.session import materialize, materialize_measuring
 
 SONG_VECTOR = record(song_id=TEXT, plays=BIGINT, embedding=ArrayType(FloatType()))
 
 CONFIDENCE = 10.0
 RIDGE = 0.1
 SEED = 1
+SONGS_PER_BLOCK = 100_000
 
 
 def song_vectors(plays: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
@@ -28,14 +29,15 @@ def song_vectors(plays: DataFrame, dimensions: int = 16, iterations: int = 6) ->
     neighbour, which gives a vector to songs that were only ever played alone.
     """
     played = plays.dropna(subset="song_id").groupBy("song_id").agg(F.count("*").alias("plays"))
-    songs = materialize(numbered(played, ["song_id"], "number").selectExpr("song_id", "plays", "int(number) AS id"))
-    if songs.isEmpty():
+    songs = numbered(played, ["song_id"], "number").selectExpr("song_id", "plays", "int(number) AS id")
+    songs, found = materialize_measuring(songs, songs=F.count("*"))
+    if not found["songs"]:
         return songs.select("song_id", "plays", F.array().cast(SONG_VECTOR["embedding"].dataType).alias("embedding"))
 
     pairs = look_up(neighbour_counts(plays, "song_id"), songs.selectExpr("song_id AS source", "id AS item"), "source")
     pairs = look_up(pairs, songs.selectExpr("song_id AS target", "id AS user"), "target")
     ratings = pairs.selectExpr("item", "user", "log2(1 + weight) AS rating").union(songs.selectExpr("id", "id", "1.0D"))
-    blocks = plays.sparkSession.sparkContext.defaultParallelism
+    blocks = max(plays.sparkSession.sparkContext.defaultParallelism, found["songs"] // SONGS_PER_BLOCK)
     factoriser = ALS(
         rank=dimensions,
         maxIter=iterations,

@@ -1,6 +1,6 @@
 """Exact counts of items that occur together in baskets, such as artists in sessions.
 
-Listing the pairs of a basket costs the square of its size, so the widest baskets are never listed.
+Listing the pairs of a basket costs the square of its size, so the widest baskets are not listed.
 Each item instead carries a mask with one bit per wide basket that holds it, and the wide baskets that
 some items share are counted by intersecting their masks. No basket is dropped or cut short.
 
@@ -9,9 +9,7 @@ Inside this module an item is a struct of its `id`, its `support` (the baskets t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import join_in_tiles, look_up, pairs_in_groups
@@ -21,14 +19,8 @@ from tunemart.session import materialize
 WIDE_ABOVE = 256
 MASK_BITS = 63
 
-
-@dataclass(frozen=True)
-class _Split:
-    """The items with enough support, their rows in ordinary baskets, and how many baskets became bits."""
-
-    items: DataFrame
-    ordinary: DataFrame
-    wide_baskets: int
+_BASKET = ["basket", "bit"]
+_PAIR = ["item", "other_item"]
 
 
 def closest_partners(members: DataFrame, min_shared: int, limit: int, wide_above: int = WIDE_ABOVE) -> DataFrame:
@@ -36,12 +28,13 @@ def closest_partners(members: DataFrame, min_shared: int, limit: int, wide_above
 
     `members` holds distinct (`basket`, `item`). A partner shares at least `min_shared` baskets.
     """
-    split = _split(members, min_shared, MASK_BITS, wide_above)
-    pairs = _frequent(pairs_in_groups(split.ordinary, ["basket"], "item"), ["item", "other_item"], min_shared)
+    wide = _widest_baskets(members, wide_above)
+    described = _described(members, wide, min_shared)
+    pairs = _frequent(pairs_in_groups(described.where("bit = 0"), _BASKET, "item"), _PAIR, min_shared)
     partners = pairs.selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "shared")
-    if split.wide_baskets >= min_shared:
-        candidates = partners.unionByName(_partners_in_wide_baskets(split, min_shared, limit))
-        partners = candidates.groupBy("item", "other_item").agg(F.max("shared").alias("shared"))
+    if len(wide) >= min_shared:
+        candidates = partners.unionByName(_partners_in_wide_baskets(described, min_shared, limit))
+        partners = candidates.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
     scored = partners.selectExpr(
         "item.id AS item",
         "other_item.id AS other_item",
@@ -54,72 +47,81 @@ def closest_partners(members: DataFrame, min_shared: int, limit: int, wide_above
 def frequent_sets(members: DataFrame, min_support: int, wide_above: int = WIDE_ABOVE) -> DataFrame:
     """The sorted pairs and triples (`items`) that at least `min_support` baskets hold, with their own `supports`.
 
-    Fewer than `min_support` baskets count as wide, so every frequent set shows up in an ordinary one.
     Triples grow only from two frequent pairs around their rarest item, which has the fewest partners.
     """
-    split = _split(members, min_support, min(min_support - 1, MASK_BITS), wide_above)
-    occurrences = pairs_in_groups(split.ordinary, ["basket"], "item")
-    pairs = materialize(_frequent(occurrences, ["item", "other_item"], min_support))
+    described = _described(members, _widest_baskets(members, wide_above), min_support)
+    listed = materialize(described.where((F.col("bit") == 0) | _is_in_wider_baskets(min_support - 1)))
+    occurrences = pairs_in_groups(listed, _BASKET, "item")
+    pairs = materialize(_frequent(occurrences, _PAIR, min_support))
     spokes = materialize(
-        look_up(occurrences, pairs.drop("shared"), ["item", "other_item"], "left_semi").selectExpr(
-            "basket",
+        look_up(occurrences, pairs.select(*_PAIR), _PAIR, "left_semi").selectExpr(
+            *_BASKET,
             "if(item.support <= other_item.support, item, other_item) AS rarest",
             "if(item.support <= other_item.support, other_item, item) AS item",
         )
     )
-    around_rarest = pairs_in_groups(spokes, ["basket", "rarest"], "item")
-    triples = _frequent(around_rarest, ["rarest", "item", "other_item"], min_support)
+    triples = _frequent(pairs_in_groups(spokes, [*_BASKET, "rarest"], "item"), ["rarest", *_PAIR], min_support)
     sets = pairs.selectExpr("array(item, other_item) AS members", "shared").union(
         triples.selectExpr("sort_array(array(rarest, item, other_item))", "shared")
     )
     return sets.selectExpr("members.id AS items", "members.support AS supports", "shared")
 
 
-def _split(members: DataFrame, min_support: int, most_wide: int, wide_above: int) -> _Split:
-    """Turn up to `most_wide` baskets into bits, the widest first. Any further wide baskets stay ordinary."""
+def _widest_baskets(members: DataFrame, wide_above: int) -> list:
+    """As many wide baskets as a mask has bits, the widest first. Any further ones are listed like ordinary baskets."""
     sizes = members.groupBy("basket").count().where(F.col("count") > wide_above)
-    wide = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").limit(most_wide).collect()]
+    return [row.basket for row in sizes.orderBy(F.desc("count"), "basket").limit(MASK_BITS).collect()]
+
+
+def _described(members: DataFrame, wide: list, min_support: int) -> DataFrame:
+    """The members with enough support: their `basket`, its `bit` (0 for an ordinary one), and the `item` struct."""
     bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(wide)), F.lit(0))
-    members = members.withColumnRenamed("item", "id")
+    members = members.select("basket", bit.cast("bigint").alias("bit"), F.col("item").alias("id"))
     items = (
         members.groupBy("id")
-        .agg(F.count("*").alias("support"), F.bit_or(bit.cast("bigint")).alias("mask"))
+        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
         .where(F.col("support") >= min_support)
-        .select("id", F.struct("id", "support", "mask").alias("item"))
     )
-    ordinary = look_up(members.where(bit == 0), items, "id", "inner")
-    return _Split(items.select("item"), ordinary.select("basket", "item"), len(wide))
+    return look_up(members, items, "id", "inner").select(*_BASKET, F.struct("id", "support", "mask").alias("item"))
+
+
+def _is_in_wider_baskets(count: int) -> Column:
+    """Whether a member of a wide basket is also in `count` wider ones.
+
+    Items that share n wide baskets all pass this test for n - 1 in the narrowest of them. So sets that
+    occur in no ordinary basket are found among these members alone, and the widest baskets have none.
+    """
+    return F.expr(f"bit > 0 AND bit_count(item.mask & (bit - 1)) >= {count}")
 
 
 def _frequent(occurrences: DataFrame, items: list[str], minimum: int) -> DataFrame:
     """The sets whose occurrences in ordinary baskets and wide baskets in common add up to at least `minimum`."""
-    in_wide_baskets = F.bit_count(F.expr(" & ".join(f"{item}.mask" for item in items)))
-    counted = occurrences.groupBy(*items).count().select(*items, (F.col("count") + in_wide_baskets).alias("shared"))
-    return counted.where(F.col("shared") >= minimum)
+    in_wide = F.bit_count(F.expr(" & ".join(f"{item}.mask" for item in items)))
+    return (
+        occurrences.groupBy(*items)
+        .agg(F.count_if(F.col("bit") == 0).alias("in_ordinary"))
+        .select(*items, (F.col("in_ordinary") + in_wide).alias("shared"))
+        .where(F.col("shared") >= minimum)
+    )
 
 
-def _partners_in_wide_baskets(split: _Split, min_shared: int, limit: int) -> DataFrame:
+def _partners_in_wide_baskets(described: DataFrame, min_shared: int, limit: int) -> DataFrame:
     """Enough partners from wide baskets alone to settle every item's list.
 
     Of the partners that share equally many baskets with an item, the rarest are the most similar. So
     only the rarest few of each mask can matter, and masks are compared instead of items.
     """
-    items = split.items.select("item", "item.mask").where(F.bit_count("mask") >= min_shared)
+    members = materialize(described.where(_is_in_wider_baskets(min_shared - 1)).select("bit", "item", "item.mask"))
     rarest_first = ["other_item.support", "other_item.id"]
-    delegates = top_per_key(items.toDF("other_item", "other_mask"), ["other_mask"], rarest_first, limit + 1)
-
-    def by_basket(rows: DataFrame, mask: str) -> DataFrame:
-        # Two masks meet once, at the highest bit they share, which has `min_shared` - 1 shared bits below it.
-        bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {split.wide_baskets - 1}))"))
-        bits_below = f"bit_count({mask} & (shiftleft(1L, bit) - 1))"
-        return bits.where(f"getbit({mask}, bit) = 1 AND {bits_below} >= {min_shared - 1}")
-
-    masks = by_basket(items.select("mask").distinct(), "mask")
+    others = members.toDF("bit", "other_item", "other_mask")
+    delegates = top_per_key(others, ["bit", "other_mask"], rarest_first, limit + 1)
     met = (
-        join_in_tiles(masks, by_basket(delegates, "other_mask"), ["bit"], "mask")
-        .where("shiftright(mask & other_mask, bit) = 1")
+        join_in_tiles(members.select("bit", "mask").distinct(), delegates, ["bit"], "mask")
+        # Two masks count once, at the highest bit that they share.
+        .where("(mask & other_mask) DIV bit = 1")
         .selectExpr("mask", "other_item", "bigint(bit_count(mask & other_mask)) AS shared")
         .where(F.col("shared") >= min_shared)
     )
     shortlist = top_per_key(met, ["mask", "shared"], rarest_first, limit + 1).drop("place")
+    items = members.select("item", "mask").distinct()
     return look_up(items, shortlist, "mask", "inner").where("item != other_item").drop("mask")

@@ -60,6 +60,7 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep until modularity stops rising. Simultaneous moves can lower it, so the best labels seen are kept."""
     labelings, modularities = [materialize(_singletons(edges))], []
+    edges = materialize(look_up(edges, labelings[0].select("node", "degree"), "node"))
     for sweep in itertools.count():
         swept = _sweep(edges, labelings[-1], total_weight, sweep)
         moved, measured = materialize_measuring(swept, modularity=F.sum("contribution"))
@@ -75,17 +76,16 @@ def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[D
 def _sweep(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
     """New labels, and each node's `contribution` to the modularity of the old ones."""
     # What joining a community gains: the links to it, less those that chance would give.
-    gain = f"pull - degree * (volume - if(community = own, degree / {total_weight}, 0))"
-    best_option = f"max(struct({gain}, community = own, community)).community"
+    gain = f"pull - degree * (volume - if(is_own, degree / {total_weight}, 0))"
     may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {MOVING_PERCENT}"
     return (
         _options(edges, labels, total_weight)
-        .groupBy("node", "degree", "own")
+        .where(f"is_own OR {may_move}")
+        .groupBy("node", "degree")
         .agg(
-            F.expr(f"if({may_move}, {best_option}, own) AS community"),
-            F.expr(f"sum(if(community = own, weight - degree * volume, 0)) / {total_weight} AS contribution"),
+            F.expr(f"max(struct({gain}, is_own, community)).community AS community"),
+            F.expr(f"sum(if(is_own, weight - degree * volume, 0)) / {total_weight} AS contribution"),
         )
-        .drop("own")
     )
 
 
@@ -95,12 +95,13 @@ def _options(edges: DataFrame, labels: DataFrame, total_weight: int) -> DataFram
     `weight` is that of the node's links into the community, and `pull` the same without links to
     itself. `volume` is the community's share of all link ends.
     """
+    keys = ["node", "degree", "community"]
     towards = look_up(edges, labels.selectExpr("node AS other", "community"), "other")
     options = (
-        towards.selectExpr("node", "community", "if(node = other, 0, weight) AS pull", "weight")
-        .union(labels.selectExpr("node", "community", "0L", "0L"))
-        .groupBy("node", "community")
-        .agg(F.sum("pull").alias("pull"), F.sum("weight").alias("weight"))
+        towards.selectExpr(*keys, "if(node = other, 0, weight) AS pull", "weight", "false AS is_own")
+        .union(labels.selectExpr(*keys, "0L", "0L", "true"))
+        .groupBy(*keys)
+        .agg(F.sum("pull").alias("pull"), F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )
     volumes = labels.groupBy("community").agg((F.sum("degree") / total_weight).alias("volume"))
-    return look_up(look_up(options, volumes, "community"), labels.withColumnRenamed("community", "own"), "node")
+    return look_up(options, volumes, "community")

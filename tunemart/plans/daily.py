@@ -187,7 +187,7 @@ class _Run:
 
     def _stage_events(self) -> None:
         try:
-            staged = stage_events(self.warehouse, self.job.events, self.day, strict=self.job.strict, load=self.load)
+            staged = stage_events(self.warehouse, self.job.events, self.day, strict=self.job.strict)
         except BadRecords as refusal:
             self.bad_lines = refusal.count
             raise
@@ -195,7 +195,7 @@ class _Run:
 
     def _stage_catalog(self) -> None:
         if not self.catalog_staged:
-            stage_catalog(self.warehouse, self.job.catalog, load=self.load)
+            stage_catalog(self.warehouse, self.job.catalog)
             self.catalog_staged = True
 
     def _fact_rows(self) -> int:

@@ -20,7 +20,7 @@ from tunemart.plans.daily import FIRST_RUN_DATE, DailyLoad, RetryPolicy, Stopped
 from tunemart.plans.fact import Linker
 from tunemart.schemas import ARTIST, BIGINT, REJECTED_RECORD, TEXT, record
 from tunemart.session import materialize, side_by_side, work_folder
-from tunemart.sources.archive import unpack_catalog, unpack_events
+from tunemart.sources.archive import archived_catalog, archived_events, unpack_catalog, unpack_events
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.sources.tables import read_table, read_tables
 from tunemart.storage.table import Table
@@ -128,7 +128,7 @@ def stage_nested_paths(
     """Stage all archived event lines through a document of JSON paths that reach into objects and lists."""
     mapped = dict.fromkeys(columns, TEXT)
     mapping = JsonMapping.from_document(spark, record(**mapped), document)
-    lines = read_table(spark, data_dir, "log_lines").withColumnRenamed("line", "raw")
+    lines = archived_events(spark, data_dir)
     warehouse = working_copy(spark, data_dir)
     table = Table(spark, f"{warehouse.path}/staging/stg_device", record(line_id=BIGINT, **mapped))
     staging.stage(staging.JsonSource(staging.EVENT_FEED, data_dir, lines, mapping), table, warehouse.rejected_events)
@@ -138,7 +138,7 @@ def stage_nested_paths(
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived record that staging would refuse, and return the quarantine table."""
     quarantine = Table(spark, work_folder(spark, "quarantine"), REJECTED_RECORD)
-    quarantine.append(staging.refused_records(*read_tables(spark, data_dir, "log_lines", "song_files")))
+    quarantine.append(staging.refused_records(archived_events(spark, data_dir), archived_catalog(spark, data_dir)))
     return quarantine.read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunemart import schemas
@@ -13,6 +13,7 @@ from tunemart.errors import BadRecords
 from tunemart.sources.feeds import CATALOG_MAPPING, EVENT_MAPPING, CatalogFeed, EventFeed, read_lines
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.sources.json_records import parse_records
+from tunemart.storage.files import Files
 from tunemart.storage.table import Load, Table
 from tunemart.storage.warehouse import Warehouse
 
@@ -32,25 +33,23 @@ class JsonSource:
 
 @dataclass(frozen=True)
 class Staged:
-    """How many records a load put into staging, and how many into quarantine."""
+    """How many records a load put into staging, and how many it refused."""
 
     accepted: int
     rejected: int
 
 
-def stage_events(
-    warehouse: Warehouse, feed: EventFeed, day: date, *, strict: bool = False, load: Load | None = None
-) -> Staged:
+def stage_events(warehouse: Warehouse, feed: EventFeed, day: date, *, strict: bool = False) -> Staged:
     """Replace event staging with one day's file. Raises `MissingFeed` if there is none."""
     lines = feed.read(warehouse.spark, day).withColumn("file_date", F.lit(day))
     source = JsonSource(EVENT_FEED, feed.path(day), lines, feed.mapping)
-    return stage(source, warehouse.staged_events, warehouse.rejected_events, strict=strict, load=load)
+    return stage(source, warehouse.staged_events, warehouse.rejected_events, strict=strict)
 
 
-def stage_catalog(warehouse: Warehouse, feed: CatalogFeed, *, strict: bool = False, load: Load | None = None) -> Staged:
+def stage_catalog(warehouse: Warehouse, feed: CatalogFeed, *, strict: bool = False) -> Staged:
     """Replace catalog staging with every file of the feed."""
     source = JsonSource(CATALOG_FEED, feed.folder, feed.read(warehouse.spark), feed.mapping)
-    return stage(source, warehouse.staged_catalog, warehouse.rejected_catalog, strict=strict, load=load)
+    return stage(source, warehouse.staged_catalog, warehouse.rejected_catalog, strict=strict)
 
 
 def stage_lines(
@@ -63,57 +62,56 @@ def stage_lines(
 
 
 def stage(
-    source: JsonSource,
-    staging: Table,
-    quarantine: Table,
-    *,
-    strict: bool = False,
-    append: bool = False,
-    load: Load | None = None,
+    source: JsonSource, staging: Table, quarantine: Table, *, strict: bool = False, append_as: Load | None = None
 ) -> Staged:
-    """Load JSON records into any staging table.
+    """Replace a staging table with the good records of a source, or append them as the load named in `append_as`.
 
     The feed is read and parsed once, without a shuffle: good and bad records go to two folders in the
-    same pass. A strict load raises `BadRecords` on any bad record and leaves staging as it was.
-    Staging is replaced on every call unless it is appended to. `load` keeps a retry from appending,
-    or quarantining, the same records twice.
+    same pass. The quarantine takes a set of bad records once, however often its feed is staged. A strict
+    load then raises `BadRecords`, and leaves staging as it was.
     """
-    parsed = parse_records(source.records, source.mapping)
-    is_bad = F.col("reason").isNotNull()
-    rejection = F.when(is_bad, F.struct(*_rejection_columns(parsed, source.feed)))
-    counts = Observation()
-    sorted_out = parsed.select(*staging.schema.names, rejection.alias("_rejection"), is_bad.alias("rejected")).observe(
-        counts, F.expr("count_if(NOT rejected) AS accepted"), F.expr("count_if(rejected) AS rejected")
-    )
     folder = staging.new_folder()
-    sorted_out.write.partitionBy("rejected").parquet(folder)
-    staged = Staged(**counts.get)
-
+    found = _sort_out(source, staging.schema.names, folder)
+    staged = Staged(found["accepted"], found["rejected"])
     if staged.rejected:
-        reader = staging.spark.read.schema(schemas.record(_rejection=schemas.REJECTED_RECORD))
-        quarantine.append(reader.parquet(f"{folder}/rejected=true").select("_rejection.*"), load)
+        set_aside = f"{quarantine.new_folder()}/rejected"
+        Files(staging.spark, folder).move(f"{folder}/is_bad=true", set_aside)
+        quarantine.attach(set_aside, staged.rejected, Load(f"records with checksum {found['checksum']}"))
         if strict:
             raise BadRecords(source.path, staged.rejected)
-    if append:
-        staging.attach(f"{folder}/rejected=false", staged.accepted, load)
+    if append_as:
+        staging.attach(f"{folder}/is_bad=false", staged.accepted, append_as)
     else:
-        staging.adopt(f"{folder}/rejected=false", staged.accepted)
+        staging.adopt(f"{folder}/is_bad=false", staged.accepted)
     return staged
 
 
-def rejections(parsed: DataFrame, feed: str) -> DataFrame:
-    """The bad ones among parsed records, as rows for the quarantine table."""
-    return parsed.where("reason IS NOT NULL").select(*_rejection_columns(parsed, feed))
-
-
-def refused_records(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
-    """Every record of the two archived feeds that staging would refuse, with its place and cause."""
-    events = parse_records(log_lines.withColumnRenamed("line", "raw"), EVENT_MAPPING.typed_columns())
-    songs = parse_records(song_files.withColumnRenamed("body", "raw"), CATALOG_MAPPING.typed_columns())
-    return rejections(events, EVENT_FEED).unionByName(rejections(songs, CATALOG_FEED))
+def refused_records(event_lines: DataFrame, catalog_files: DataFrame) -> DataFrame:
+    """Every record of the two feeds that staging would refuse, with its place and cause."""
+    events = _with_origin(parse_records(event_lines, EVENT_MAPPING.typed_columns()), EVENT_FEED)
+    songs = _with_origin(parse_records(catalog_files, CATALOG_MAPPING.typed_columns()), CATALOG_FEED)
+    columns = schemas.REJECTED_RECORD.names
+    return events.select(*columns).union(songs.select(*columns)).where("reason IS NOT NULL")
+
+
+def _sort_out(source: JsonSource, columns: list[str], folder: str) -> dict:
+    """Write good and bad records to two folders, and count them. Only bad ones fill the quarantine's columns."""
+    parsed = _with_origin(parse_records(source.records, source.mapping), source.feed)
+    rejection = [
+        f"if(reason IS NULL, NULL, {name}) AS {name}" for name in schemas.REJECTED_RECORD.names if name not in columns
+    ]
+    found = Observation()
+    rows = parsed.selectExpr(*(f"`{name}`" for name in columns), *rejection, "reason IS NOT NULL AS is_bad").observe(
+        found,
+        F.expr("count_if(NOT is_bad) AS accepted"),
+        F.expr("count_if(is_bad) AS rejected"),
+        F.expr("sum(if(is_bad, CAST(xxhash64(file_path, raw) AS DECIMAL(20)), NULL)) AS checksum"),
+    )
+    rows.write.partitionBy("is_bad").parquet(folder)
+    return found.get
 
 
-def _rejection_columns(parsed: DataFrame, feed: str) -> list[Column | str]:
+def _with_origin(parsed: DataFrame, feed: str) -> DataFrame:
     # Only archived lines are numbered; a record read from a file is found by its path and text.
-    line_id = F.col("line_id") if "line_id" in parsed.columns else F.lit(0).cast("bigint")
-    return [F.lit(feed).alias("feed"), "file_path", line_id.alias("line_id"), "reason", "bad_key", "raw"]
+    numbered = parsed if "line_id" in parsed.columns else parsed.withColumn("line_id", F.lit(0).cast("bigint"))
+    return numbered.select("*", F.lit(feed).alias("feed"))

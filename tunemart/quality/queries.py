@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemart.plans.fact import Linker
 from tunemart.quality import deliveries, keys, matching, profile, rules
+from tunemart.sources.archive import archived_events
 from tunemart.sources.tables import read_table, read_tables
 from tunemart.storage.warehouse import STAGING_TABLES, STAR_TABLES
 
@@ -65,7 +66,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each event file's JSON keys and types, to catch renamed or new fields."""
-    return profile.key_drift(read_table(spark, data_dir, "log_lines").selectExpr("file_path", "line AS raw"))
+    return profile.key_drift(archived_events(spark, data_dir))
 
 
 def fact_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:

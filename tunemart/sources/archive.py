@@ -1,4 +1,7 @@
-"""Turn feeds that were archived as tables back into files, so that their loads can be replayed."""
+"""Feeds that were archived as tables: read as records, or turned back into files so that loads can be replayed.
+
+No record is added, changed or left out on the way.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.session import spread, work_folder
+from tunemart.session import spread, spread_if_small, work_folder
 from tunemart.sources.feeds import CatalogFeed, EventFeed
+from tunemart.sources.tables import read_table
 from tunemart.storage.files import Files
 
 EVENT_FOLDER = "log_data"
@@ -28,6 +32,16 @@ class Delivery:
     target: str
 
 
+def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived event line, as `line_id`, `file_path` and `raw`, ready to be parsed on all cores."""
+    return spread_if_small(read_table(spark, data_dir, "log_lines")).withColumnRenamed("line", "raw")
+
+
+def archived_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived catalog file, as `file_path` and `raw`, ready to be parsed on all cores."""
+    return spread_if_small(read_table(spark, data_dir, "song_files")).withColumnRenamed("body", "raw")
+
+
 def land(spark: SparkSession, deliveries: Iterable[Delivery]) -> None:
     """Move deliveries into place, each in one step, so that no reader meets half of one."""
     for delivery in deliveries:

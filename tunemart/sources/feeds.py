@@ -38,7 +38,8 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 _DAY_FILES = "[0-9]*/[0-9]*/*-events.json"
 _DAY_FILE = r"/([0-9]{4})/([0-9]{2})/(\1-\2-[0-9]{2})-events\.json"
-_CATALOG_TASKS_PER_CORE = 2
+# Spark weighs every file as megabytes, and would start a task for each few dozen catalog files of a few hundred bytes.
+_CATALOG_SPLITS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,7 @@ class CatalogFeed:
         """Every file, as `file_path` and `raw`."""
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(_delivered(spark, self.folder))
-        # Spark weighs every file as megabytes, and would start a task for each few dozen of these tiny ones.
-        tasks = spark.sparkContext.defaultParallelism * _CATALOG_TASKS_PER_CORE
+        tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _CATALOG_SPLITS_PER_TASK)
         return files.selectExpr("path AS file_path", "CAST(content AS STRING) AS raw").coalesce(tasks)
 
 

@@ -37,6 +37,8 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     column; `bad_key` then names the first such value. Keys match case-sensitively, and the last of
     a repeated key counts. In text columns, values other than strings become their JSON text.
     """
+    if taken := {name.lower() for name in mapping.schema.names} & {*records.columns, "reason", "bad_key"}:
+        raise ValueError(f"these column names are taken: {sorted(taken)}")
     parsed = _with_texts(records.where(F.col("raw").rlike(r"\S")), mapping)
     values, faults = [], []
     for position, (column, path) in enumerate(zip(mapping.schema, mapping.paths, strict=True)):

@@ -200,10 +200,11 @@ class Table:
         return self.rewrite(lambda old: marked(old, DELETED).unionByName(marked(compute(old), INSERTED)), days, load)
 
     def compact(self, max_folders: int = 1) -> Commit:
-        """Rewrite the days that appends have scattered over more than `max_folders` folders. No row changes."""
+        """File adopted rows by day, and rewrite days that lie in more than `max_folders` folders. No row changes."""
         base = self.head()
         scattered = [day for day, folders in Counter(base.folder_days.values()).items() if folders > max_folders]
-        return self.rewrite(lambda rows: marked(rows, KEPT), _dates(scattered)) if scattered else base
+        unfiled = self.day_of is not None and not all(map(_is_own, base.folder_days))
+        return self.rewrite(lambda rows: marked(rows, KEPT), _dates(scattered)) if scattered or unfiled else base
 
     def _write(self, changes: DataFrame) -> _Written:
         casts = [f"CAST(`{one.name}` AS {one.dataType.simpleString()}) AS `{one.name}`" for one in self.schema]
@@ -243,7 +244,7 @@ class Table:
         return commit
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
+        paths = [f"{self.path}/{folder}" if _is_own(folder) else folder for folder in folders]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -260,5 +261,10 @@ def days_of(rows: DataFrame, day: Column) -> list[date]:
     return sorted(row[0] for row in rows.select(day.alias("day")).distinct().collect() if row[0] is not None)
 
 
+def _is_own(folder: str) -> bool:
+    """Commits list a table's own folders relative to it, so that it can be moved, and adopted ones in full."""
+    return folder.startswith("data/")
+
+
 def _dates(days: Iterable[str]) -> list[date]:
     return sorted(date.fromisoformat(day) for day in set(days) - {ANY_DAY})

@@ -30,7 +30,7 @@ class EventIngest(StreamJob):
 
     def store(self, batch: DataFrame, load: Load) -> None:
         source = staging.JsonSource(staging.EVENT_FEED, self.feed.folder, batch, self.feed.mapping)
-        staging.stage(source, self.warehouse.staged_events, self.warehouse.rejected_events, append=True, load=load)
+        staging.stage(source, self.warehouse.staged_events, self.warehouse.rejected_events, append_as=load)
 
     def result(self) -> DataFrame:
         return self.warehouse.staged_events.read()
