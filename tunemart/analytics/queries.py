@@ -11,122 +11,204 @@ from tunemart.storage.table import Table
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each app session."""
+    """Summarise each app session.
+
+    One row per session gives its user, span, size, and first and last page. Events before signing in belong to
+    the user who then signs in.
+    """
     return sessions.summarise_sessions(read_table(spark, data_dir, "stg_log"))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the sessions that go from an advert to the offer and on to a paid plan."""
+    """Count per day the sessions that go from an advert to the offer and on to a paid plan.
+
+    The steps must come in that order within one session, so `conversion` shows how well adverts sell the plan.
+    """
     return sessions.upgrade_funnel(read_table(spark, data_dir, "stg_log"))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure where sessions go after each page."""
+    """Measure where sessions go after each page.
+
+    Each page's moves add up to a share of 1. Moves to `(end)` show where listeners leave.
+    """
     return sessions.page_moves(read_table(spark, data_dir, "stg_log"))
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how often each song is skipped."""
+    """Estimate how often each song is skipped.
+
+    The app sends no skips, so a play counts as skipped if the session's next one starts before half of the song
+    is over.
+    """
     return sessions.skip_rates(*read_tables(spark, data_dir, "song_play_tbl", "song_tbl"))
 
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find shared accounts by the most sessions that each user had open at once."""
+    """Find shared accounts by the most sessions that each user had open at once.
+
+    A session is open from its first play to its last. `peak_ts` is the first instant of the peak.
+    """
     return sessions.peak_concurrency(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def top_songs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each week's twenty most played songs."""
+    """Chart each week's twenty most played songs.
+
+    Each has its listeners, and its place among all songs of the week before, which shows what is rising.
+    """
     return charts.weekly_song_chart(*read_tables(spark, data_dir, "song_play_tbl", "song_tbl"))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three artists with the most listeners in each location."""
+    """Name the three artists with the most listeners in each location.
+
+    Listeners rank before plays, so that one account on repeat cannot make a local favourite.
+    """
     return charts.artist_chart_by_location(*read_tables(spark, data_dir, "song_play_tbl", "artist_tbl"))
 
 
 def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each artist's monthly listening time and share, as a basis for payouts."""
+    """Give each artist's monthly listening time and share, as a basis for payouts.
+
+    A play lasts as long as its song. Plays of songs without a usable duration are counted apart, as
+    `untimed_plays`.
+    """
     return charts.monthly_listening_share(*read_tables(spark, data_dir, "song_play_tbl", "song_tbl"))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when people listen."""
+    """Show when people listen.
+
+    Plays, paid plays and listeners per weekday and hour say when to release, advertise or do maintenance.
+    """
     return audience.listening_hours(*read_tables(spark, data_dir, "song_play_tbl", "time_tbl"))
 
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give plays, listeners and sessions by month, level and gender, with every subtotal."""
+    """Give plays, listeners and sessions by month, level and gender, with every subtotal.
+
+    Distinct counts cannot be added up afterwards, so each subtotal is counted exactly. `rolled_up` marks the
+    columns that show `all`.
+    """
     return audience.audience_cube(*read_tables(spark, data_dir, "song_play_tbl", "user_tbl"))
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, weekly and four-weekly listeners exactly."""
+    """Count daily, weekly and four-weekly listeners exactly.
+
+    `stickiness` is the share of the last four weeks' listeners who played on the day.
+    """
     return audience.rolling_active_users(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of new listeners."""
+    """Follow weekly cohorts of new listeners.
+
+    A user belongs to the week of their first play. Every later week has a row, also when nobody came back.
+    """
     return audience.weekly_retention(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every known user's listening."""
+    """Describe every known user's listening.
+
+    Volume, active days, longest streak and favourite artist are the basis for campaigns. Users who never played
+    have zeros.
+    """
     return audience.listening_profiles(*read_tables(spark, data_dir, "song_play_tbl", "user_tbl"))
 
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every artist's distinct listeners and sessions."""
+    """Estimate every artist's distinct listeners and sessions.
+
+    Sketches of fixed size spare the shuffle of every listener and session. Small artists are counted exactly.
+    """
     return estimates.artist_reach(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Merge a sketch of each staged day's users into the table at `path`, and count users per period from it."""
+    """Merge a sketch of each staged day's users into the table at `path`, and count users per period from it.
+
+    Days, weeks and the overall figure all come from the stored sketches, so old events need not be kept or read
+    again.
+    """
     sketches = Table(spark, path or work_folder(spark, "daily_user_sketches"), estimates.DAILY_USER_SKETCH)
     sketches.merge(estimates.daily_user_sketches(read_table(spark, data_dir, "stg_log")), ["day"])
     return estimates.users_by_period(sketches.read())
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of session length for each week."""
+    """Estimate the median and tail of session length for each week.
+
+    A few endless sessions would distort a mean. There is one row per week and percentile: 50, 90 and 99.
+    """
     return estimates.session_length_quantiles(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles that dominate the staged plays, and so skew the song lookup."""
+    """Find the titles that dominate the staged plays, and so skew the song lookup.
+
+    Every title with more than a thousandth of the plays is reported, from one pass that shuffles only sketches.
+    """
     return estimates.heavy_titles(read_table(spark, data_dir, "stg_log"))
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that play nearly the same songs: duplicates, or paid-for streams."""
+    """Find accounts that play nearly the same songs: duplicates, or paid-for streams.
+
+    A pair shares at least half of its songs, and each of the two has ten or more. The figures are exact, but a
+    few pairs near the threshold may be missed.
+    """
     return affinity.lookalike_listeners(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each artist the ten most often heard in the same sessions."""
+    """List for each artist the ten most often heard in the same sessions.
+
+    Shared sessions are divided by the sessions of either artist, so that stars are not everyone's closest
+    match.
+    """
     return affinity.artists_heard_together(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the pairs and triples of artists that recur within sessions."""
+    """Mine the pairs and triples of artists that recur within sessions.
+
+    They are material for playlists. `lift` says how much more often a set occurs than chance would have it.
+    """
     return affinity.recurring_artist_sets(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def artists_nearby(spark: SparkSession, data_dir: str, within_km: float = 50) -> DataFrame:
-    """Find each located artist's five nearest neighbours."""
+    """Find each located artist's five nearest neighbours.
+
+    This drives suggestions from the local scene. Artists whose coordinates are unknown are left out.
+    """
     return affinity.neighbouring_artists(read_table(spark, data_dir, "artist_tbl"), within_km)
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the artist ids that the lookup by name cannot tell apart."""
+    """Group the artist ids that the lookup by name cannot tell apart.
+
+    Ids that chains of shared names tie together are duplicates or namesakes, and are worth a look before
+    payouts.
+    """
     return affinity.artists_sharing_names(read_table(spark, data_dir, "stg_song"))
 
 
 def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank songs by how much listening flows into them."""
+    """Rank songs by how much listening flows into them.
+
+    The score is the PageRank of the moves from one play to the next, so it rewards songs that listeners end up
+    at from everywhere.
+    """
     return affinity.song_flow_rank(read_table(spark, data_dir, "song_play_tbl"))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover scenes of artists, as the catalog has no genres."""
+    """Discover scenes of artists, as the catalog has no genres.
+
+    A scene is a group of artists between whom listeners move far more often than chance would have it.
+    """
     return affinity.artist_scenes(read_table(spark, data_dir, "song_play_tbl"))

@@ -101,7 +101,7 @@ def _adopt(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite the days that appends have scattered, and list the folders that are no longer in use."""
+    """File adopted rows by day, gather small files, and list the folders that are no longer in use."""
     warehouse = Warehouse(spark, options.warehouse)
     for table in warehouse.tables.values():
         table.compact()
@@ -115,7 +115,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named load, report, model or stream on a folder of Parquet tables, which is only read."""
-    return named_queries()[options.name](spark, options.tables)
+    return options.query(spark, options.tables)
 
 
 def _daily_load(spark: SparkSession, options: Namespace) -> DailyLoad:
@@ -181,10 +181,19 @@ def _parser() -> ArgumentParser:
     add(_adopt, _warehouse_option, _tables_option)
     add(_compact, _warehouse_option)
     add(_sql, _warehouse_option).add_argument("statement", help="one SELECT statement")
-    add(_query, _tables_option).add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
+    _add_queries(commands.add_parser("query", help=_query.__doc__, description=_query.__doc__))
     return parser
 
 
+def _add_queries(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for name, query in named_queries().items():
+        options = names.add_parser(name, help=query.__doc__.partition("\n")[0], description=query.__doc__)
+        options.set_defaults(command=_query, query=query)
+        _tables_option(options)
+        _common_options(options)
+
+
 def _common_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder, as Parquet")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="else print this many rows of it")

@@ -25,7 +25,10 @@ EVENTS_CUTOFF = date(2018, 11, 17)
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = PLAYS_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Give each recent listener the risk of not playing in the two weeks from the cutoff."""
+    """Give each recent listener the risk of not playing in the two weeks from the cutoff.
+
+    The model learns from earlier plays only. `churned` is what then happened, and serves to rate it.
+    """
     model_dir = model_dir or work_folder(spark, "churn_model")
     activity = materialize(churn.daily_activity(read_table(spark, data_dir, "song_play_tbl")))
     model = churn.train(activity, cutoff)
@@ -38,7 +41,11 @@ def churn_prediction(
 def upgrade_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = EVENTS_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Score each free user by how likely they are to buy the paid plan from the cutoff on."""
+    """Score each free user by how likely they are to buy the paid plan from the cutoff on.
+
+    The score ranks whom to show an offer, and comes from earlier page visits only. `upgraded` is what then
+    happened.
+    """
     model_dir = model_dir or work_folder(spark, "upgrade_model")
     visits = materialize(upgrades.daily_visits(read_table(spark, data_dir, "stg_log")))
     model = upgrades.train(visits, cutoff)
@@ -65,18 +72,29 @@ def song_recommendations(
 
 
 def listener_segments(spark: SparkSession, data_dir: str, count: int = 6, model_dir: str | None = None) -> DataFrame:
-    """Divide listeners into segments by the time of day at which they listen."""
+    """Divide listeners into segments by the time of day at which they listen.
+
+    Segments such as commuters and night owls say when to reach someone. `distance` is how untypical a user is
+    of theirs.
+    """
     centres = Table(spark, model_dir or work_folder(spark, "segment_centres"), segments.CENTRE)
     return segments.segment_listeners(read_table(spark, data_dir, "song_play_tbl"), centres, count)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Learn a unit vector for every played song, for radio stations and similar-song search."""
+    """Learn a unit vector for every played song, for radio stations and similar-song search.
+
+    Songs that are played among the same songs get vectors with a high dot product.
+    """
     vectors = Table(spark, model_dir or work_folder(spark, "song_vectors"), embeddings.SONG_VECTOR)
     vectors.replace(embeddings.song_vectors(read_table(spark, data_dir, "song_play_tbl")))
     return vectors.read()
 
 
 def location_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each listener location's daily plays for the week after the last play."""
+    """Forecast each listener location's daily plays for the week after the last play.
+
+    A trend with weekday effects is fitted per location, for planning capacity and campaigns. It needs two weeks
+    of history.
+    """
     return forecast.forecast_plays(read_table(spark, data_dir, "song_play_tbl"))

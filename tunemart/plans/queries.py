@@ -31,7 +31,12 @@ DEVICE_COLUMNS = ("page", "device_kind", "app_version", "first_flag", "net_type"
 
 
 def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> DataFrame:
-    """Run one daily load from the raw feeds to the quality gate, and return the fact table."""
+    """Run one daily load from the raw feeds to the quality gate, and return the fact table.
+
+    This is the job that a scheduler starts every morning. The day's events and the whole catalog are staged,
+    the four dimensions are merged, and the plays are linked to them. A missing file or a broken quality rule
+    fails the run.
+    """
     job = _daily_load(spark, data_dir)
     job.run(day)
     return job.warehouse.plays.read()
@@ -40,14 +45,22 @@ def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> D
 def backfill_days(
     spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date | None = None
 ) -> DataFrame:
-    """Run every delivered date in order, and report what each load inserted."""
+    """Run every delivered date in order, and report what each load inserted.
+
+    This is how a new or long-idle warehouse catches up. There is one row per date and table, with the table's
+    size afterwards, so a day that loaded too little stands out.
+    """
     return reports.backfill_report(spark, _daily_load(spark, data_dir).backfill(first, last))
 
 
 def backfill_resume(
     spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, stop_in_run: int = 3
 ) -> DataFrame:
-    """Stop a backfill between one date's dimensions and its fact, start it afresh, and return the fact table."""
+    """Stop a backfill between one date's dimensions and its fact, start it afresh, and return the fact table.
+
+    The second start knows only what the first one stored. It ends with the tables of an unbroken backfill,
+    which makes this the drill for recovery.
+    """
     job = _daily_load(spark, data_dir)
     reached = [day for day in job.events.days(spark) if day >= first][:stop_in_run]
     with suppress(Stopped):
@@ -60,7 +73,11 @@ def backfill_resume(
 def backfill_halt_on_error(
     spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date = date(2018, 11, 9)
 ) -> DataFrame:
-    """Backfill until a date is missing, has a bad line or fails its gate, and report where each date stands."""
+    """Backfill until a date is missing, has a bad line or fails its gate, and report where each date stands.
+
+    Use this where a gap is worse than a delay. Dates are `loaded` up to the first `failed` one, and all later
+    ones are `waiting`.
+    """
     job = replace(_daily_load(spark, data_dir), strict=True)
     with suppress(DataError):
         job.backfill(first, last, skip_missing=False)
@@ -68,7 +85,11 @@ def backfill_halt_on_error(
 
 
 def rerun_past_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> DataFrame:
-    """Run a date, the next, and the first one again, and report what that last run changed in each table."""
+    """Run a date, the next, and the first one again, and report what that last run changed in each table.
+
+    A rerun is not harmless: it can set users and corrected plays back to older values. Whole rows are compared,
+    so `rows_added` and `rows_removed` show the true damage.
+    """
     job = _daily_load(spark, data_dir)
     job.run(day)
     before = job.run(day + timedelta(days=1))
@@ -76,14 +97,22 @@ def rerun_past_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DAT
 
 
 def backfill_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the staged days against the catalog as it stood on each, and return the fact table."""
+    """Replay the staged days against the catalog as it stood on each, and return the fact table.
+
+    Linking all history to today's catalog would give old plays ids that no daily run could have found. This
+    gives what the daily runs would have stored, in one pass.
+    """
     warehouse = working_copy(spark, data_dir, "song_play_tbl", "song_tbl", "artist_tbl")
     replay.replay_with_growing_catalog(warehouse, *read_tables(spark, data_dir, "stg_log", "stg_song"))
     return warehouse.plays.read()
 
 
 def dim_user_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension as one load per staged day leaves it, with the date that loaded each row."""
+    """The user dimension as one load per staged day leaves it, with the date that loaded each row.
+
+    The last file that mentions a user decides, even if an earlier file had a later event. Users whom no file
+    mentions have no `loaded_on`.
+    """
     users = working_copy(spark, data_dir, "user_tbl").users
     deciding = materialize(replay.deciding_user_records(read_table(spark, data_dir, "stg_log")))
     replay.replay_users(users, deciding)
@@ -91,21 +120,33 @@ def dim_user_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, data_dir: str, truncate: tuple[str, ...] = ()) -> DataFrame:
-    """Load all four dimensions from staging side by side, and report their row counts."""
+    """Load all four dimensions from staging side by side, and report their row counts.
+
+    The dimensions named in `truncate` are rebuilt from the batch alone. A replaced row counts as deleted and as
+    inserted.
+    """
     warehouse = working_copy(spark, data_dir, *dimensions.DIMENSIONS)
     events, catalog = read_tables(spark, data_dir, "stg_log", "stg_song")
     return reports.load_report(spark, dimensions.load_dimensions(warehouse, events, catalog, truncate))
 
 
 def fact_songplay_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole star schema from staging into an empty warehouse, and return the fact table."""
+    """Build the whole star schema from staging into an empty warehouse, and return the fact table.
+
+    This is the first load of a warehouse. All staged history is one batch, so it costs one pass however many
+    days it spans.
+    """
     warehouse = working_copy(spark, data_dir)
     daily.build_from_staging(warehouse, *read_tables(spark, data_dir, "stg_log", "stg_song"))
     return warehouse.plays.read()
 
 
 def stage_log_day(spark: SparkSession, data_dir: str, day: date = date(2018, 11, 6), strict: bool = False) -> DataFrame:
-    """Stage the day before, if it was delivered, and then this day in its place; return event staging."""
+    """Stage the day before, if it was delivered, and then this day in its place; return event staging.
+
+    Staging only ever holds the newest file, so nothing of the day before remains. Bad lines go to the
+    quarantine, or fail the load if it is `strict`.
+    """
     warehouse = working_copy(spark, data_dir)
     feed = unpack_events(read_table(spark, data_dir, "log_lines"), work_folder(spark, "feeds"))
     with suppress(MissingFeed):
@@ -115,7 +156,11 @@ def stage_log_day(spark: SparkSession, data_dir: str, day: date = date(2018, 11,
 
 
 def stage_song_prefix(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Stage every catalog file under the feed's folder, matching keys to columns by name."""
+    """Stage every catalog file under the feed's folder, matching keys to columns by name.
+
+    The catalog comes as one small file per song, at any depth. Bad files go to the quarantine, or fail the load
+    if it is `strict`.
+    """
     warehouse = working_copy(spark, data_dir)
     feed = unpack_catalog(read_table(spark, data_dir, "song_files"), work_folder(spark, "feeds"))
     staging.stage_catalog(warehouse, feed, strict=strict)
@@ -125,7 +170,11 @@ def stage_song_prefix(spark: SparkSession, data_dir: str, strict: bool = False)
 def stage_nested_paths(
     spark: SparkSession, data_dir: str, document: str = DEVICE_PATHS, columns: tuple[str, ...] = DEVICE_COLUMNS
 ) -> DataFrame:
-    """Stage all archived event lines through a document of JSON paths that reach into objects and lists."""
+    """Stage all archived event lines through a document of JSON paths that reach into objects and lists.
+
+    Newer clients send their device and flags as nested values. A path document brings these into columns
+    without a change of code.
+    """
     mapped = dict.fromkeys(columns, TEXT)
     mapping = JsonMapping.from_document(spark, record(**mapped), document)
     lines = archived_events(spark, data_dir)
@@ -136,7 +185,11 @@ def stage_nested_paths(
 
 
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every archived record that staging would refuse, and return the quarantine table."""
+    """Quarantine every archived record that staging would refuse, and return the quarantine table.
+
+    Each row has the record's place, the cause and its unchanged text, which is what the sender needs to mend
+    it.
+    """
     quarantine = Table(spark, work_folder(spark, "quarantine"), REJECTED_RECORD)
     quarantine.append(staging.refused_records(archived_events(spark, data_dir), archived_catalog(spark, data_dir)))
     return quarantine.read()
@@ -148,62 +201,97 @@ def catalog_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_artist_upsert(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
-    """Merge the staged artists into the artist dimension, and return it."""
+    """Merge the staged artists into the artist dimension, and return it.
+
+    The catalog repeats an artist with every song, sometimes with guests in the name. The record with the
+    shortest name stands for the artist.
+    """
     table = working_copy(spark, data_dir, "artist_tbl").artists
     dimensions.load_artists(table, read_table(spark, data_dir, "stg_song"), truncate=truncate)
     return table.read()
 
 
 def dim_song_upsert(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
-    """Merge the staged songs into the song dimension, and return it."""
+    """Merge the staged songs into the song dimension, and return it.
+
+    Rows are replaced by song, artist and duration, so a song that comes with a new duration stays beside its
+    old row.
+    """
     table = working_copy(spark, data_dir, "song_tbl").songs
     dimensions.load_songs(table, read_table(spark, data_dir, "stg_song"), truncate=truncate)
     return table.read()
 
 
 def dim_user_upsert(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
-    """Merge each user's latest logged-in record into the user dimension, and return it."""
+    """Merge each user's latest logged-in record into the user dimension, and return it.
+
+    This keeps names and the free or paid level current. A user who appears only while logged out is deleted and
+    not inserted again.
+    """
     table = working_copy(spark, data_dir, "user_tbl").users
     dimensions.load_users(table, read_table(spark, data_dir, "stg_log"), truncate=truncate)
     return table.read()
 
 
 def dim_time_append_new(spark: SparkSession, data_dir: str, truncate: bool = False) -> DataFrame:
-    """Append the staged instants that the time dimension lacks, and return the appended rows."""
+    """Append the staged instants that the time dimension lacks, and return the appended rows.
+
+    Events of every page count. Each instant gets its UTC calendar fields, and existing rows never change.
+    """
     table = working_copy(spark, data_dir, "time_tbl").times
     commit = dimensions.load_times(table, read_table(spark, data_dir, "stg_log"), truncate=truncate)
     return table.read_written_by(commit)
 
 
 def dim_artist_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the artist dimension from staging alone."""
+    """Rebuild the artist dimension from staging alone.
+
+    Unlike a merge, this drops the artists who have left the feed.
+    """
     return dim_artist_upsert(spark, data_dir, truncate=True)
 
 
 def dim_song_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the song dimension from staging alone."""
+    """Rebuild the song dimension from staging alone.
+
+    Unlike a merge, this clears withdrawn songs, and the copies that pile up of songs with a null in their key.
+    """
     return dim_song_upsert(spark, data_dir, truncate=True)
 
 
 def dim_user_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the user dimension from staging alone."""
+    """Rebuild the user dimension from staging alone.
+
+    Unlike a merge, this drops the users who have no logged-in event in staging.
+    """
     return dim_user_upsert(spark, data_dir, truncate=True)
 
 
 def dim_time_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the time dimension from staging alone."""
+    """Rebuild the time dimension from staging alone.
+
+    Unlike an append, this drops the instants that no staged event has, and computes all calendar fields anew.
+    """
     return dim_time_append_new(spark, data_dir, truncate=True)
 
 
 def dim_user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each user's free and paid periods."""
+    """Store and return each user's free and paid periods.
+
+    The user dimension only knows the current level. These periods, which neither overlap nor leave gaps, say
+    what it was at any time.
+    """
     table = Table(spark, work_folder(spark, "user_level_history"), history.LEVEL_HISTORY)
     table.replace(history.level_history(read_table(spark, data_dir, "stg_log")))
     return table.read()
 
 
 def dim_artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the versions that each artist went through as the catalog was delivered."""
+    """Store and return the versions that each artist went through as the catalog was delivered.
+
+    Plays are linked by name, so a change of name explains why an artist's plays start or stop matching on some
+    date.
+    """
     table = Table(spark, work_folder(spark, "artist_history"), history.ARTIST_HISTORY)
     table.replace(history.artist_history(read_table(spark, data_dir, "stg_song")))
     return table.read()
@@ -221,39 +309,61 @@ def dim_time_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist id that each name resolves to, and how many artists have that name."""
+    """The artist id that each name resolves to, and how many artists have that name.
+
+    Plays carry names, not ids. Where artists share a name, the one with the highest coordinates gets all its
+    plays.
+    """
     artists = read_table(spark, data_dir, "artist_tbl")
     return fact.with_candidates(fact.artist_by_name(artists), artists, "artist_name")
 
 
 def song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song id that each title resolves to, and how many song rows have that title."""
+    """The song id that each title resolves to, and how many song rows have that title.
+
+    Plays carry titles, not ids. Where songs share a title, the newest gets all its plays.
+    """
     songs = read_table(spark, data_dir, "song_tbl")
     return fact.with_candidates(fact.song_by_title(songs), songs, "song_title")
 
 
 def fact_songplay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the staged plays, merge them into the fact table, and return it."""
+    """Link the staged plays, merge them into the fact table, and return it.
+
+    A resent or corrected play replaces the rows of its instant and session. A play that finds no artist or song
+    is kept, with null ids.
+    """
     table = working_copy(spark, data_dir, "song_play_tbl").plays
     fact.load_plays(table, read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
     return table.read()
 
 
 def fact_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged plays into the fact table, and report how many rows that deleted and inserted."""
+    """Merge the staged plays into the fact table, and report how many rows that deleted and inserted.
+
+    Deleted rows are plays that were sent again, so many of them point to a feed that repeats itself.
+    """
     table = working_copy(spark, data_dir, "song_play_tbl").plays
     commit = fact.load_plays(table, read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
     return reports.load_report(spark, {table.name: commit})
 
 
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merge of the staged plays, key by key, without changing a table."""
+    """Preview the merge of the staged plays, key by key, without changing a table.
+
+    Each key would be an `insert`, a `replace`, or stay the `same`. Look at this before loading a file that was
+    sent again.
+    """
     plays, events = read_tables(spark, data_dir, "song_play_tbl", "stg_log")
     return fact.preview_merge(plays, events, Linker.from_folder(spark, data_dir))
 
 
 def fact_relink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged plays before the staged catalog, then repair their missing ids; return the repairs."""
+    """Load the staged plays before the staged catalog, then repair their missing ids; return the repairs.
+
+    Songs are often played before their catalog records arrive, and a daily run never looks back. Ids that were
+    found are not touched.
+    """
     warehouse = working_copy(spark, data_dir, "song_tbl", "artist_tbl")
     events, catalog = read_tables(spark, data_dir, "stg_log", "stg_song")
     loaded_with = Linker.of(warehouse)
@@ -267,14 +377,22 @@ def fact_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the users who closed their accounts, and return the fact table."""
+    """Erase the users who closed their accounts, and return the fact table.
+
+    Their rows leave the user dimension. Their plays stay, so that charts and payouts hold, but lose user,
+    location and client.
+    """
     warehouse = working_copy(spark, data_dir, "song_play_tbl", "user_tbl")
     repairs.erase_users(warehouse, repairs.closed_accounts(read_table(spark, data_dir, "stg_log")))
     return warehouse.plays.read()
 
 
 def daily_song_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the fact, merge the staged plays, refresh the summary, and return it."""
+    """Summarise the fact, merge the staged plays, refresh the summary, and return it.
+
+    Dashboards read plays and listeners per date and song from this summary. Late and corrected plays change old
+    dates, and only those are written again.
+    """
     warehouse = working_copy(spark, data_dir, "song_play_tbl")
     summary.refresh_summary(warehouse)
     fact.load_plays(warehouse.plays, read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
@@ -283,7 +401,11 @@ def daily_song_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_wide_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Export every play with its dimensions to `path`, by default a new folder, and read the export back."""
+    """Export every play with its dimensions to `path`, by default a new folder, and read the export back.
+
+    Analysts get one wide row per play, in one folder per date, and need not know that song ids repeat in their
+    dimension.
+    """
     target = Table(spark, path or work_folder(spark, "wide_plays"), export.WIDE_PLAY)
     export.export_by_day(export.wide_plays(*read_tables(spark, data_dir, *STAR_TABLES)), target)
     return target.read()

@@ -15,7 +15,10 @@ from tunemart.storage.warehouse import STAGING_TABLES, STAR_TABLES
 
 
 def dq_count_records(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
-    """Report whether the songs, artists, times and plays have rows. With `gate`, fail if one has none."""
+    """Report whether the songs, artists, times and plays have rows. With `gate`, fail if one has none.
+
+    These are the rules that end every daily run. The report is complete whether or not they pass.
+    """
     tables = _tables(spark, data_dir, (rule.table_name for rule in rules.DEFAULT_RULES))
     report = _rule_report(spark, rules.DEFAULT_RULES, tables, gate)
     passed = F.col("status") == rules.PASSED
@@ -23,7 +26,11 @@ def dq_count_records(spark: SparkSession, data_dir: str, gate: bool = False) ->
 
 
 def dq_rule_table(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
-    """Report the outcome of every stored rule. With `gate`, fail if one has failed or is in error."""
+    """Report the outcome of every stored rule. With `gate`, fail if one has failed or is in error.
+
+    Operators keep their own minimum row counts in the table `quality_rules`. Each rule has `passed` or
+    `failed`, is in `error`, or is `skipped` as of an unknown kind.
+    """
     stored = rules.rules_in_table(read_table(spark, data_dir, "quality_rules"))
     tables = _tables(spark, data_dir, STAGING_TABLES + STAR_TABLES)
     return _rule_report(spark, stored, tables, gate).drop("quality_rule")
@@ -35,42 +42,71 @@ def dq_sql_rules(spark: SparkSession, data_dir: str, gate: bool = False) -> Data
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the warehouse rows whose keys are null or lead to no dimension row."""
+    """Count the warehouse rows whose keys are null or lead to no dimension row.
+
+    Parquet enforces no foreign keys, and inner joins silently lose such rows. There is one row per link of the
+    star schema.
+    """
     return keys.orphan_keys(_tables(spark, data_dir, STAR_TABLES))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the natural keys that repeat or conflict in staging, the fact and the song dimension."""
+    """Count the natural keys that repeat or conflict in staging, the fact and the song dimension.
+
+    Repeats inflate counts and joins. A conflict, where rows of one key say different things, needs someone to
+    decide.
+    """
     return keys.duplicate_keys(_tables(spark, data_dir, keys.NATURAL_KEYS))
 
 
 def dq_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of both staging tables."""
+    """Profile every text column of both staging tables.
+
+    Nulls, blanks, stray spaces and overlong values are what makes exact lookups miss.
+    """
     return profile.text_profile(_tables(spark, data_dir, STAGING_TABLES))
 
 
 def dq_daily_volume(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
-    """Flag daily files that are missing, thin or heavy."""
+    """Flag daily files that are missing, thin or heavy.
+
+    A file that was cut short or sent twice passes every count rule. It shows here, against the median of the
+    week before.
+    """
     return deliveries.daily_volume(read_table(spark, data_dir, "stg_log"), factor)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's events by their delay, and those delivered before."""
+    """Count each file's events by their delay, and those delivered before.
+
+    This says for how long a day's figures keep changing, and shows clients with wrong clocks.
+    """
     return deliveries.late_arrivals(read_table(spark, data_dir, "stg_log"))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every staged row of each file: not a play, a repeat, replaced later, or kept in the fact."""
+    """Account for every staged row of each file: not a play, a repeat, replaced later, or kept in the fact.
+
+    The counts of a file add up, so a difference between staging and the fact can always be explained.
+    """
     return deliveries.reconcile(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
 
 
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each event file's JSON keys and types, to catch renamed or new fields."""
+    """List each event file's JSON keys and types, to catch renamed or new fields.
+
+    A renamed key raises no error: it loads as null. Here it appears as a new key, while the old one's share
+    falls.
+    """
     return profile.key_drift(archived_events(spark, data_dir))
 
 
 def fact_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per file how many plays find an artist and a song."""
+    """Measure per file how many plays find an artist and a song.
+
+    A falling rate means that the catalog lags behind the app. `crossed` plays found a song that belongs to
+    another artist.
+    """
     return matching.match_rates(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir))
 
 
@@ -80,12 +116,19 @@ def crossed_link_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the played titles that no catalog knows, with their demand."""
+    """List the played titles that no catalog knows, with their demand.
+
+    These are the catalog records to ask for first.
+    """
     return matching.unknown_titles(*read_tables(spark, data_dir, "stg_log", "song_tbl", "stg_song"))
 
 
 def artist_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a known artist for each played name that misses the exact lookup."""
+    """Suggest a known artist for each played name that misses the exact lookup.
+
+    Names are compared without case, padding and Unicode form, and may differ by one typing error. A name
+    without a suggestion is probably a new artist.
+    """
     return matching.artist_suggestions(*read_tables(spark, data_dir, "stg_log", "artist_tbl"))
 
 

@@ -20,20 +20,31 @@ from tunemart.streaming.monitors import HourlyTraffic, UserState
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Stage every line of the daily JSON files exactly once, and return event staging."""
+    """Stage every line of the daily JSON files exactly once, and return event staging.
+
+    Files are picked up as they land instead of once a day. Staging is appended to, and bad lines go to the
+    quarantine.
+    """
     root = work_folder(spark, "feeds")
     job = EventIngest(working_copy(spark, data_dir), EventFeed(f"{root}/{EVENT_FOLDER}"))
     return job.replay(event_file_deliveries(read_table(spark, data_dir, "log_lines"), root), starts)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Merge the daily files into the fact table as they land, and return it."""
+    """Merge the daily files into the fact table as they land, and return it.
+
+    The last file that plays an instant and session decides its rows, however the files are grouped into
+    batches.
+    """
     warehouse = working_copy(spark, data_dir, "song_play_tbl", "song_tbl", "artist_tbl")
     return _replay_events(FactLoad(warehouse, work_folder(spark, "inbox")), data_dir, starts)
 
 
 def stream_artist_catalog(spark: SparkSession, data_dir: str, starts: int = 3) -> DataFrame:
-    """Keep the artist dimension current from each day's new catalog records, and return it."""
+    """Keep the artist dimension current from each day's new catalog records, and return it.
+
+    Each artist's best record so far is kept as state, so the whole catalog is never read again.
+    """
     job = ArtistCatalog(spark, *_folders(spark))
     job.table.adopt(table_path(data_dir, "artist_tbl"))
     catalog = read_table(spark, data_dir, "stg_song")
@@ -41,33 +52,52 @@ def stream_artist_catalog(spark: SparkSession, data_dir: str, starts: int = 3) -
 
 
 def stream_user_state(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Track each user's current level and last activity."""
+    """Track each user's current level and last activity.
+
+    Unlike the daily user load, this goes by event time, so a late event never overwrites a newer one.
+    """
     return _replay_events(UserState(spark, *_folders(spark)), data_dir, starts)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Count events, plays and errors per hour of event time."""
+    """Count events, plays and errors per hour of event time.
+
+    This is the monitor for outages. A late event corrects its own hour, however late it comes.
+    """
     return _replay_events(HourlyTraffic(spark, *_folders(spark)), data_dir, starts)
 
 
 def stream_play_dedup(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Pass each play on exactly once."""
+    """Pass each play on exactly once.
+
+    The feed repeats and resends events for days. Consumers such as billing get each play once, with the first
+    file that had it.
+    """
     return _replay_events(DistinctPlays(spark, *_folders(spark)), data_dir, starts)
 
 
 def stream_trending_artists(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Chart the ten most played artists of each sliding day."""
+    """Chart the ten most played artists of each sliding day.
+
+    A window starts every six hours. Resent plays count once, and late ones count in their own windows.
+    """
     job = TrendingArtists(spark, *_folders(spark), read_table(spark, data_dir, "artist_tbl"))
     return _replay_events(job, data_dir, starts)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Group each user's plays into spells that end after thirty quiet minutes."""
+    """Group each user's plays into spells that end after thirty quiet minutes.
+
+    Spells measure listening whatever the app calls a session. A late play can join two stored spells into one.
+    """
     return _replay_events(ListeningSpells(spark, *_folders(spark)), data_dir, starts)
 
 
 def stream_advert_to_upgrade(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
-    """Pair each confirmed upgrade with the adverts of the hour before."""
+    """Pair each confirmed upgrade with the adverts of the hour before.
+
+    This attributes sales to adverts across sessions. Either event may arrive first, by any number of days.
+    """
     return _replay_events(AdvertsBeforeUpgrades(spark, *_folders(spark)), data_dir, starts)
 
 
