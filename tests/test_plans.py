@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import settings
 from tunemart.analytics import queries as analytics
+from tunemart.analytics import sessions
 from tunemart.plans import dimensions, fact
 from tunemart.plans import queries as loads
 from tunemart.quality import queries as quality
@@ -19,6 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "64",
 }
 
@@ -37,12 +39,22 @@ def plan_of(spark, capsys):
 def test_a_hot_artist_and_a_hot_title_are_split_when_the_lookups_are_too_large_to_broadcast(spark, generated, plan_of):
     name = "if(id % 3 = 0, 'hot', string(id))"
     plays = spark.range(0, 60_000, 1, 8).selectExpr("md5(string(id))", f"{name} AS artist", f"{name} AS title")
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    with settings(spark, AS_IF_LARGE):
         linked = fact.Linker.from_folder(spark, generated).link(plays)
         assert len(linked.collect()) == 60_000
     assert plan_of(linked).count("skew=true") == 2
 
 
+def test_a_hot_song_is_split_on_its_way_to_its_skip_rate(spark, plan_of):
+    song = "if(id % 3 = 0, 'hot', string(id)) AS song_id"
+    plays = spark.range(0, 60_000, 1, 8).selectExpr("id DIV 5 AS session_id", "id AS unix_ts", song)
+    songs = spark.range(100).selectExpr(song, "1.0D AS duration")
+    with settings(spark, AS_IF_LARGE):
+        rates = sessions.skip_rates(plays, songs)
+        rates.collect()
+    assert "skew=true" in plan_of(rates)
+
+
 def test_a_hot_user_is_cut_to_one_row_before_the_shuffle(spark, generated, plan_of):
     plan = plan_of(dimensions.user_rows(read_table(spark, generated, "stg_log")))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)

@@ -18,10 +18,11 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     No broadcast is forced: Spark broadcasts the table only while its size is under the session's
     threshold. Beyond that, adaptive execution splits the partitions of hot keys, but only where
     both sides come straight from a shuffle. A table that was just grouped by the key would keep
-    its partitioning and silently turn the splitting off, so its key is handed over as a new column.
+    its partitioning and silently turn the splitting off, so its key is handed over as a new column,
+    through an expression that the optimiser does not see through.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.expr(f"coalesce(`{key}`, `{key}`)") for key in keys}), keys, how)
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def with_group_total(rows: DataFrame, group: str, amount: str) -> DataFrame:

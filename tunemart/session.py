@@ -48,10 +48,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def spread_if_small(scan: DataFrame) -> DataFrame:
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of compressed files that has at most one task per core. A larger one is not shuffled."""
     is_small = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan) if is_small else scan
+    return spread(scan, *keys) if is_small else scan
 
 
 def shared_folder(spark: SparkSession) -> str:

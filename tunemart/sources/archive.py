@@ -34,12 +34,12 @@ class Delivery:
 
 def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived event line, as `line_id`, `file_path` and `raw`, ready to be parsed on all cores."""
-    return spread_if_small(read_table(spark, data_dir, "log_lines")).withColumnRenamed("line", "raw")
+    return spread_if_small(read_table(spark, data_dir, "log_lines"), "line_id").withColumnRenamed("line", "raw")
 
 
 def archived_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived catalog file, as `file_path` and `raw`, ready to be parsed on all cores."""
-    return spread_if_small(read_table(spark, data_dir, "song_files")).withColumnRenamed("body", "raw")
+    return spread_if_small(read_table(spark, data_dir, "song_files"), "file_path").withColumnRenamed("body", "raw")
 
 
 def land(spark: SparkSession, deliveries: Iterable[Delivery]) -> None:

@@ -240,7 +240,8 @@ class Table:
         rows = base.rows - written.deleted + written.inserted
         commit = Commit(version, rows, written.inserted, written.deleted, folder_days, writers)
         self._files.publish_text(self._commit_path(version), json.dumps(asdict(commit), indent=1))
-        log.info("%s: %d rows inserted, %d deleted, %d now", self.name, commit.inserted, commit.deleted, commit.rows)
+        subject = f"{self.name} ({load.writer}, batch {load.batch})" if load else self.name
+        log.info("%s: %d rows inserted, %d deleted, %d now", subject, commit.inserted, commit.deleted, commit.rows)
         return commit
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:

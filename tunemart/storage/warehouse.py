@@ -56,7 +56,11 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
 
 
 def _day_of_play() -> Column:
-    # Merges seek plays by `unix_ts` and summaries by `creation_timestamp`. An adopted play whose two
-    # times disagree is filed under no day, so that it is found either way.
-    day = event_date("unix_ts")
-    return F.when(day == F.col("creation_timestamp").cast("date"), day)
+    """Merges seek plays by the day of `unix_ts`, and summaries by that of `creation_timestamp`.
+
+    An adopted play whose two days differ is filed under no day, so that it is found either way. Nothing
+    seeks a play without any time. It goes to a day of its own, or every load would rewrite all such plays.
+    """
+    merged_on, counted_on = event_date("unix_ts"), F.col("creation_timestamp").cast("date")
+    timeless = F.when(F.isnull("unix_ts"), F.coalesce(counted_on, F.expr("DATE '0001-01-01'")))
+    return timeless.when(counted_on.isNull() | (counted_on == merged_on), merged_on)
