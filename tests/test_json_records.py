@@ -23,9 +23,9 @@ def test_only_exactly_one_object_is_a_record(spark):
     refused = [
         *("[]", "[{}]", "null", "7", '"text"', "plain text", '{"n": 1', '{"s": "cut', "{} {}", "{},{}", "{} x", "{}]"),
         *("{'n': 1}", "{n: 1}", '{"n": 1,}', '{"n": 01}', '{"x": NaN}', '{"s": "\\q"}', '{"s": "\t"}', "{/**/}"),
-        *('{"other": [1,]}', '{"other": "\\q"}', '{"other": {"a"}}', '{}],"length":0,"more":[{}'),
+        *('{"other": [1,]}', '{"other": "\\q"}', '{"other": {"a"}}', '{}],"more":[{}', '{}],"_list":[{},{}'),
     ]
-    accepted = ["{}", ' {"n": 1}\t\r', '{\n  "n": 1\n}', '{"damage": 1, "length": 2, "objects": 3}']
+    accepted = ["{}", ' {"n": 1}\t\r', '{\n  "n": 1\n}', '{"_damage": 1, "_seal": 2, "_list": 3}']
     expected = dict.fromkeys(refused, NOT_OBJECT) | dict.fromkeys(accepted)
     assert parsed(spark, [*expected, "", " \t\r"], "reason") == expected
 

@@ -1,6 +1,5 @@
 """The models on held-out data, and proof that held-out data never reaches them."""
 
-import json
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, data_dir, play,
 from tunemart.functions.events import play_date
 from tunemart.models import embeddings, queries, segments
 from tunemart.models.logistic import LogisticModel
+from tunemart.models.reporting import reported_quality
 from tunemart.plans.duckdb_sql import USER_ID
 from tunemart.sources.tables import read_table, table_path
 from tunemart.storage.table import Table
@@ -47,10 +47,6 @@ def area_under_curve(positives, negatives):
     return float(np.mean(np.sign(np.subtract.outer(np.asarray(positives), np.asarray(negatives))) + 1) / 2)
 
 
-def stored_quality(folder):
-    return json.loads((folder / "quality.json").read_text())
-
-
 def test_the_right_users_are_scored(spark, tables):
     for query, score, sql in (
         (queries.churn_prediction, "risk", RECENT_LISTENERS),
@@ -66,7 +62,7 @@ def test_churn_risk_ranks_and_is_calibrated(spark, large, tmp_path):
     auc = area_under_curve(scored.risk[scored.churned], scored.risk[~scored.churned])
     assert auc >= 0.63
     assert scored.risk.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
-    assert stored_quality(tmp_path)["auc"] == pytest.approx(auc, abs=0.005)
+    assert reported_quality(spark, str(tmp_path))["auc"] == pytest.approx(auc, abs=0.005)
     assert LogisticModel.load(spark, str(tmp_path)).weights
 
 
@@ -74,13 +70,13 @@ def test_upgrade_scores_rank(spark, large, tmp_path):
     scored = queries.upgrade_propensity(spark, large, model_dir=str(tmp_path)).toPandas()
     auc = area_under_curve(scored.score[scored.upgraded], scored.score[~scored.upgraded])
     assert auc > 0.65
-    assert stored_quality(tmp_path)["auc"] == pytest.approx(auc, abs=0.005)
+    assert reported_quality(spark, str(tmp_path))["auc"] == pytest.approx(auc, abs=0.005)
 
 
 @pytest.mark.parametrize("query", [queries.churn_prediction, queries.upgrade_propensity, queries.song_recommendations])
-def test_rows_from_the_cutoff_on_change_no_prediction(spark, generated, before_cutoff, query):
-    with_them, without = (query(spark, folder).drop("churned", "upgraded") for folder in (generated, before_cutoff))
-    assert_same_rows(with_them.collect(), without.collect())
+def test_rows_from_the_cutoff_on_change_no_prediction(spark, generated, before_cutoff, query, tmp_path):
+    with_them, without = (query(spark, folder, model_dir=str(tmp_path)) for folder in (generated, before_cutoff))
+    assert_same_rows(*(scored.drop("churned", "upgraded").collect() for scored in (with_them, without)))
 
 
 def checked_hits(spark, folder, model_dir):
@@ -105,7 +101,7 @@ def checked_hits(spark, folder, model_dir):
         assert len(songs) == len(popular) and all(song in listeners and song not in own for song in songs)
         assert scores == sorted(scores, reverse=True)
         hits.update(model=len(songs & later[user]), popular=len(set(popular) & later[user]))
-    assert stored_quality(model_dir) == hits
+    assert reported_quality(spark, str(model_dir)) == hits
     return hits
 
 

@@ -71,8 +71,8 @@ def test_the_fact_reads_only_plays_and_stays_in_the_jvm(spark, generated, plan_o
 
 def test_filtering_parsed_records_does_not_parse_them_again(spark, generated, plan_of):
     parsed = parse_records(read_table(spark, generated, "log_lines").selectExpr("line AS raw"), EVENT_MAPPING)
-    plan = plan_of(parsed.where("reason IS NULL AND page = 'NextSong'"))
-    assert plan.count("from_json") == plan_of(parsed).count("from_json") == 2
+    plan = plan_of(parsed.where("reason IS NULL AND ts > 0").select("ts", "sessionid"))
+    assert plan.count("from_json") == 1
     assert "Exchange" not in plan
 
 

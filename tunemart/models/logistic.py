@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.session import materialize_measuring
-from tunemart.storage.files import Files
+from tunemart.storage.records import Records
 
 RIDGE = 0.01
 SCORE_STEPS = 10_000
@@ -45,12 +44,15 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
-        """The model that was saved in a folder."""
-        return cls(**json.loads(Files(spark, folder).read_text(f"{folder}/model.json")))
+        """The model that was last saved in a folder."""
+        saved = Records(spark, f"{folder}/coefficients").latest()
+        if saved is None:
+            raise FileNotFoundError(f"no model has been saved in {folder}")
+        return cls(**saved)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a folder that holds none yet."""
-        Files(spark, folder).publish_text(f"{folder}/model.json", json.dumps(asdict(self), indent=1))
+        """Store the model in a folder, after any earlier ones."""
+        Records(spark, f"{folder}/coefficients").add(asdict(self))
 
     def probability(self) -> Column:
         """The probability of the outcome, for rows that have the model's feature columns."""

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from tunemart.storage.files import Files
+from tunemart.storage.records import Records
 
 log = logging.getLogger(__name__)
 
 
-def report_quality(spark: SparkSession, folder: str, quality: object) -> None:
-    """Log a dataclass of figures, and store it as `quality.json` in the model's folder."""
-    log.info("model at %s: %s", folder, quality)
-    Files(spark, folder).publish_text(f"{folder}/quality.json", json.dumps(asdict(quality), indent=1))
+def report_quality(spark: SparkSession, model_dir: str, quality: object) -> None:
+    """Log a dataclass of figures, and store it after those of earlier trainings."""
+    log.info("model at %s: %s", model_dir, quality)
+    Records(spark, f"{model_dir}/quality").add(asdict(quality))
+
+
+def reported_quality(spark: SparkSession, model_dir: str) -> dict | None:
+    """The figures of the last training."""
+    return Records(spark, f"{model_dir}/quality").latest()

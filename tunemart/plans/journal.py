@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from tunemart.errors import BadRecords, MissingFeed
 from tunemart.storage.files import Files
+from tunemart.storage.records import Records
 from tunemart.storage.warehouse import Warehouse
 
 STARTED = "started"
@@ -34,28 +34,28 @@ class Entry:
 
 
 class Journal:
-    """One small file per entry, under `runs/DATE/` in the warehouse."""
+    """Each date's entries, under `runs/DATE/` in the warehouse."""
 
     def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
         self._folder = f"{warehouse.path}/runs"
-        self._files = Files(warehouse.spark, self._folder)
 
     def latest(self, day: date) -> Entry | None:
         """What last happened to a date, or None if it was never started."""
-        path = self._files.last_matching(self._pattern(day))
-        return Entry(**json.loads(self._files.read_text(path))) if path else None
+        fields = self._entries(day).latest()
+        return Entry(**fields) if fields else None
 
     def unfinished_before(self, day: date) -> date | None:
         """The last date that was started before this one, if it failed or broke off."""
-        started = (date.fromisoformat(path[-10:]) for path in self._files.matching(f"{self._folder}/????-??-??"))
+        folders = Files(self._spark, self._folder).matching(f"{self._folder}/????-??-??")
+        started = (date.fromisoformat(folder.rpartition("/")[2]) for folder in folders)
         previous = max((other for other in started if other < day), default=None)
         entry = self.latest(previous) if previous else None
         return previous if entry and entry.status != LOADED else None
 
     def record(self, day: date, entry: Entry) -> None:
         """Add an entry after the date's others."""
-        number = len(self._files.matching(self._pattern(day))) + 1
-        self._files.publish_text(f"{self._folder}/{day}/{number:06d}.json", json.dumps(asdict(entry), indent=1))
+        self._entries(day).add(asdict(entry))
 
-    def _pattern(self, day: date) -> str:
-        return f"{self._folder}/{day}/[0-9]*.json"
+    def _entries(self, day: date) -> Records:
+        return Records(self._spark, f"{self._folder}/{day}")

@@ -18,14 +18,14 @@ from tunemart.sources.json_paths import JsonMapping, JsonPath
 NOT_OBJECT = "not_object"
 BAD_VALUE = "bad_value"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-_SEAL = "tunemart_seal"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
+_SEAL = "_seal"
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)(-?[0-9][0-9.eE+-]*+)'
 # How a number with a fraction or an exponent begins: as Spark spells it, and as it stands in a record.
-_RESPELLED_FRACTION = '^(-?[0-9]+[.]|"-?Infinity)'
+_RESPELLED_FRACTION = r'^(-?[0-9]+\.|"-?Infinity)'
 _UNQUOTED_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
 
 
@@ -39,20 +39,26 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     """
     if taken := {name.lower() for name in mapping.schema.names} & {*records.columns, "reason", "bad_key"}:
         raise ValueError(f"these column names are taken: {sorted(taken)}")
-    parsed = _with_texts(records.where(F.col("raw").rlike(r"\S")), mapping)
+    quoted = F.when(F.col("raw").rlike(_UNQUOTED_FRACTION), F.regexp_replace("raw", _NEXT_NUMBER, '$1"$2"'))
     values, faults = [], []
     for position, (column, path) in enumerate(zip(mapping.schema, mapping.paths, strict=True)):
-        text = F.expr(f"_texts[{position}]")
+        text = F.col(f"_text{position}")
         if column.dataType == TEXT:
-            as_sent = F.expr(f"if(_as_sent IS NOT NULL AND {_is_respelled(position)}, _as_sent[{position}], NULL)")
+            # Only for a fraction is the record parsed again, with its numbers quoted to keep the digits as sent.
+            as_sent = F.when(text.rlike(_RESPELLED_FRACTION), _value_at(quoted, path))
             values.append(F.coalesce(as_sent, text).alias(column.name))
         else:
             typed = _convert(text, column.dataType)
             values.append(typed.alias(column.name))
             faults.append(F.when(text.isNotNull() & typed.isNull(), ".".join(map(str, path))))
-    bad_key = F.coalesce(*faults, F.lit(None).cast(TEXT))
-    reason = F.when(F.isnull("_texts"), NOT_OBJECT).when(bad_key.isNotNull(), BAD_VALUE)
-    return parsed.select(*records.columns, *values, reason.alias("reason"), bad_key.alias("bad_key"))
+    bad_key = F.coalesce(*faults, F.lit(None).cast(TEXT)).alias("bad_key")
+    reason = F.when(~F.col("_is_object"), NOT_OBJECT).when(F.isnotnull("bad_key"), BAD_VALUE)
+    return (
+        _with_texts(records.where(F.col("raw").rlike(r"\S")), mapping)
+        .select(*records.columns, *values, bad_key, "_is_object")
+        .withColumn("reason", reason)
+        .drop("_is_object")
+    )
 
 
 def object_keys(records: DataFrame) -> DataFrame:
@@ -79,22 +85,16 @@ def object_keys(records: DataFrame) -> DataFrame:
 
 
 def _with_texts(records: DataFrame, mapping: JsonMapping) -> DataFrame:
-    """Add `_texts`: the value at each path as text, or null unless the record is one object.
-
-    Only a record with a fraction in a text column is parsed a second time, with its numbers quoted.
-    `_as_sent` then holds its values with the digits as they were sent.
-    """
-    raw = F.col("raw")
-    top_level = record(**dict.fromkeys(_parsed_keys(mapping), TEXT))
-    texts = F.when(F.isnotnull("_object"), _values_at_paths(raw, F.col("_object"), mapping))
-    parsed = _computed_once(_with_object(records, raw, top_level), "_texts", texts)
-
-    suspects = [_is_respelled(position) for position, column in enumerate(mapping.schema) if column.dataType == TEXT]
-    has_fraction = F.expr(" OR ".join(suspects) or "false") & raw.rlike(_UNQUOTED_FRACTION)
-    quoted = F.when(has_fraction, F.regexp_replace(raw, _NEXT_NUMBER, '$1"$2"'))
-    parsed = _computed_once(parsed, "_quoted", F.from_json(quoted, top_level, _STRICT))
-    as_sent = F.when(F.isnotnull("_quoted"), _values_at_paths(quoted, F.col("_quoted"), mapping))
-    return parsed.withColumn("_as_sent", as_sent)
+    """Add `_is_object`, and the value at each path as text: `_text0`, `_text1` and so on."""
+    keys = list(dict.fromkeys([*(path[0] for path in mapping.paths), _SEAL]))
+    parsed = _with_object(records, F.col("raw"), record(**dict.fromkeys(keys, TEXT)))
+    # Spark resolves field names regardless of case, so the parsed values are addressed by position.
+    by_position = F.col("_object").cast(record(**{f"v{index}": TEXT for index in range(len(keys))}))
+    texts = {}
+    for position, path in enumerate(mapping.paths):
+        value = F.col(f"_object.v{keys.index(path[0])}")
+        texts[f"_text{position}"] = F.when(value.isNotNull(), _value_at(F.col("raw"), path)) if path[1:] else value
+    return parsed.withColumn("_object", by_position).withColumns({"_is_object": F.isnotnull("_object"), **texts})
 
 
 def _with_object(records: DataFrame, text: Column, shape: DataType) -> DataFrame:
@@ -103,48 +103,28 @@ def _with_object(records: DataFrame, text: Column, shape: DataType) -> DataFrame
     The text is parsed in a list between two seals, which end up as its neighbours only if nothing
     trails the object. A seal holds the hash of the record, so no record can bring its own.
     """
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.xxhash64("raw").cast(TEXT), F.lit('"}'))
-    envelope = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(envelope, record(list=ArrayType(shape), damage=TEXT), _STRICT)
-    sealed = " AND ".join(f"get(_envelope.list, {end}).{_SEAL} = string(xxhash64(raw))" for end in (0, 2))
-    whole = F.expr(f"_envelope.damage IS NULL AND size(_envelope.list) = 3 AND {sealed}")
-    return _computed_once(records, "_envelope", parsed).withColumn("_object", F.when(whole, F.get("_envelope.list", 1)))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that Catalyst does not copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _parsed_keys(mapping: JsonMapping) -> list[str]:
-    return list(dict.fromkeys([*(path[0] for path in mapping.paths), _SEAL]))
-
-
-def _values_at_paths(text: Column, top_level: Column, mapping: JsonMapping) -> Column:
-    keys = _parsed_keys(mapping)
-    # Spark resolves field names regardless of case, so the parsed values are addressed by position.
-    by_position = top_level.cast(record(**{f"v{index}": TEXT for index in range(len(keys))}))
-    values = []
-    for path in mapping.paths:
-        value = by_position.getField(f"v{keys.index(path[0])}")
-        values.append(value if len(path) == 1 else F.when(value.isNotNull(), _nested_value(text, path)))
-    return F.array(*values)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), "_hash", F.lit('"}'))
+    envelope = F.concat(F.lit('{"_list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(envelope, record(_list=ArrayType(shape), _damage=TEXT), _STRICT)
+    is_sealed = f"size(_list) = 3 AND get(_list, 0).{_SEAL} = _hash AND get(_list, 2).{_SEAL} = _hash"
+    return (
+        records.withColumn("_hash", F.xxhash64("raw").cast(TEXT))
+        # Coming out of a generator, the parse is done once: Catalyst does not copy it into later filters.
+        .select("*", F.inline(F.array(parsed)))
+        .selectExpr(*records.columns, f"if(_damage IS NULL AND {is_sealed}, get(_list, 1), NULL) AS _object")
+    )
 
 
-def _nested_value(text: Column, path: JsonPath) -> Column:
+def _value_at(text: Column, path: JsonPath) -> Column:
     shape: DataType = TEXT
     for step in reversed(path):
         shape = ArrayType(shape) if isinstance(step, int) else StructType([StructField(step, shape)])
-    value = F.from_json(text, shape, _STRICT)
+    value = F.from_json(text, shape.json())
     for step in path:
         value = F.get(value, step) if isinstance(step, int) else value.getField(step)
     return value
 
 
-def _is_respelled(position: int) -> str:
-    return f"_texts[{position}] RLIKE '{_RESPELLED_FRACTION}'"
-
-
 def _convert(text: Column, kind: DataType) -> Column:
     if isinstance(kind, IntegralType):
         return to_integer(text, kind)

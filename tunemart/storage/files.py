@@ -15,6 +15,7 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def qualified(self, path: str) -> str:
@@ -31,6 +32,7 @@ class Files:
         return found[-1].getPath().toString() if found else None
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,6 +50,7 @@ class Files:
         self._rename(draft, path)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and those above it, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:

@@ -12,7 +12,6 @@ finds its version taken by another fails and changes nothing.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections import Counter
@@ -29,6 +28,7 @@ from tunemart.functions.epoch import is_among
 from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, UPDATED, marked, merge_changes
 from tunemart.sources.tables import literal_rows
 from tunemart.storage.files import Files
+from tunemart.storage.records import Records
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,7 @@ class Commit:
 
     @property
     def rows_before(self) -> int:
+        """The table's rows before the load."""
         return self.rows - self.inserted + self.deleted
 
     def last_batch(self, writer: str) -> int | None:
@@ -97,15 +98,15 @@ class Table:
         self.schema = schema
         self.day_of = day_of
         self._files = Files(spark, self.path)
+        self._commits = Records(spark, f"{self.path}/commits")
 
     def head(self) -> Commit:
         """The commit in force."""
-        latest = self._files.last_matching(f"{self.path}/commits/[0-9]*.json")
-        return self._read_commit(latest) if latest else Commit()
+        return Commit(**(self._commits.latest() or {}))
 
     def commit(self, version: int) -> Commit:
         """An earlier commit; version 0 is the empty table."""
-        return self._read_commit(self._commit_path(version)) if version else Commit()
+        return Commit(**self._commits.get(version)) if version else Commit()
 
     def finished(self, load: Load | None) -> Commit | None:
         """The writer's latest commit if this load has taken effect, else None."""
@@ -197,7 +198,12 @@ class Table:
         self, compute: Callable[[DataFrame], DataFrame], days: Collection[date], load: Load | None = None
     ) -> Commit:
         """Replace the rows of these days, and of no day, by what `compute` makes of them."""
-        return self.rewrite(lambda old: marked(old, DELETED).unionByName(marked(compute(old), INSERTED)), days, load)
+        if done := self.finished(load):
+            return done
+        base = self.head()
+        old = self._read_folders(base.folders(days))
+        written = self._write(marked(compute(old), INSERTED))
+        return self._publish(base, base.folders(days), written._replace(deleted=old.count()), load)
 
     def compact(self, max_folders: int = 1) -> Commit:
         """File adopted rows by day, and rewrite days that lie in more than `max_folders` folders. No row changes."""
@@ -239,7 +245,7 @@ class Table:
         writers = base.writers | ({load.writer: {"batch": load.batch, "version": version}} if load else {})
         rows = base.rows - written.deleted + written.inserted
         commit = Commit(version, rows, written.inserted, written.deleted, folder_days, writers)
-        self._files.publish_text(self._commit_path(version), json.dumps(asdict(commit), indent=1))
+        self._commits.add(asdict(commit), version)
         subject = f"{self.name} ({load.writer}, batch {load.batch})" if load else self.name
         log.info("%s: %d rows inserted, %d deleted, %d now", subject, commit.inserted, commit.deleted, commit.rows)
         return commit
@@ -250,12 +256,6 @@ class Table:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _read_commit(self, path: str) -> Commit:
-        return Commit(**json.loads(self._files.read_text(path)))
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
-
 
 def days_of(rows: DataFrame, day: Column) -> list[date]:
     """The distinct days of some rows, in order. The calendar bounds their number, however many rows there are."""
