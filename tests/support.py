@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunemart import schemas
-from tunemart.sources.tables import literal_rows, table_path
+from tunemart.session import literal_rows
+from tunemart.sources.tables import table_path
 
 DAY = date(2018, 11, 3)
 NEXT_DAY = date(2018, 11, 4)

@@ -57,6 +57,14 @@ def test_adopted_tables_are_checked_against_a_rule_file(command, tmp_path):
     assert command("check", "--rules", write_file(tmp_path / "rules.json", json.dumps(rules))) == 1
 
 
+def test_a_load_is_rehearsed_on_a_warehouse_without_changing_it(spark, command, feeds, warehouse, tmp_path):
+    assert command("backfill", *feeds) == 0
+    before = warehouse.plays.head()
+    assert main(["query", "fact_merge_counts", "--tables", warehouse.path, "--output", f"{tmp_path}/out"], spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("song_play_tbl", 2, 1, 1, 2)]
+    assert warehouse.plays.head() == before
+
+
 def test_a_query_is_run_by_name(spark, capsys):
     assert main(["query", "dq_count_records", "--tables", data_dir("sf0.001")], spark) == 0
     assert capsys.readouterr().out.count("COUNT_OF_RECORDS") == 4

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOON, assert_matches_sql, event, frame, rows_of
+from tests.support import DAY, NEXT_DAY, NOON, assert_matches_sql, event, frame, rows_of
 from tunemart import schemas
 from tunemart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS
+from tunemart.sources.archive import daily_deliveries, land
 from tunemart.storage.files import Files
 from tunemart.streaming import duckdb_sql, queries
-from tunemart.streaming.activity import AdvertsBeforeUpgrades, ListeningSpells
+from tunemart.streaming.activity import AdvertsBeforeUpgrades, DistinctPlays, ListeningSpells
 from tunemart.streaming.job import StreamJob
 from tunemart.streaming.monitors import HourlyTraffic, UserState
 
@@ -101,6 +102,21 @@ def test_a_clock_years_ahead_loses_no_late_event(started):
     assert [row[1:] for row in deliver(event(ts=NOON + 1, page="Error"))] == [(2, 1, 0, 1, 0.5), (1, 1, 0, 0, 0.0)]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job = DistinctPlays(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    events = [event(song="One"), event(song="One ", file_date=NEXT_DAY), event(song=None, file_date=NEXT_DAY)]
+    deliveries = daily_deliveries(frame(spark, schemas.STAGED_EVENT, events), job.schema.names, "file_date", job.inbox)
+    running = job.start(every="100 milliseconds")
+    try:
+        for delivery in deliveries:
+            land(spark, [delivery])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    job.catch_up()
+    assert rows_of(job.result(), "title", "file_date") == [("", NEXT_DAY), ("One", DAY)]
+
+
 def test_a_late_event_does_not_overwrite_a_newer_one(started):
     deliver = started(UserState)
     deliver(event(ts=NOON, level="paid"))

@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -46,6 +47,17 @@ def test_a_load_that_breaks_while_writing_changes_nothing(table, rows):
     assert rows_of(table.read(), "value") == [("a",)]
 
 
+def test_rows_of_a_task_that_is_lost_halfway_are_stored_and_counted_once(spark, table):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(0, 1000, 1, 2).select(F.col("id").alias("key"), F.lit(DAY), F.lit("a")).toDF(*SCHEMA.names)
+    commit = table.append(numbers.mapInPandas(lose_the_first_attempt, SCHEMA))
+    assert commit.inserted == table.read().count() == 1000
+
+
 def test_a_named_load_takes_effect_once(table, rows):
     first = table.append(rows((None, DAY, "a")), Load("feed", 1))
     assert table.append(rows((None, DAY, "a")), Load("feed", 1)) == first

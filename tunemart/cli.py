@@ -23,8 +23,9 @@ from tunemart.quality import rules
 from tunemart.session import build_session
 from tunemart.sources.feeds import EVENT_MAPPING, CatalogFeed, EventFeed
 from tunemart.sources.json_paths import JsonMapping
+from tunemart.sources.tables import adopt_tables
 from tunemart.storage.files import Files
-from tunemart.storage.warehouse import Warehouse
+from tunemart.storage.warehouse import STAR_TABLES, Warehouse
 from tunemart.streaming import queries as streaming_queries
 from tunemart.streaming.loads import EventIngest
 
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def named_queries() -> dict[str, Query]:
-    """Every job that runs on a folder of Parquet tables, by name."""
+    """Every job that runs on a warehouse or a folder of tables, by name."""
     return {
         name: function
         for module in QUERY_MODULES
@@ -97,7 +98,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _adopt(spark: SparkSession, options: Namespace) -> DataFrame:
     """Start the star schema from existing Parquet tables, which stay as they are."""
-    return reports.load_report(spark, Warehouse(spark, options.warehouse).adopt(options.tables))
+    return reports.load_report(spark, adopt_tables(Warehouse(spark, options.warehouse), options.tables, *STAR_TABLES))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -114,7 +115,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named load, report, model or stream on a folder of Parquet tables, which is only read."""
+    """Run a named load, report, model or stream on a warehouse or a folder of tables, which is only read."""
     return options.query(spark, options.tables)
 
 
@@ -205,7 +206,7 @@ def _warehouse_option(parser: ArgumentParser) -> None:
 
 
 def _tables_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--tables", required=True, metavar="FOLDER", help="a folder with one NAME.parquet per table")
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help="one NAME.parquet per table, or a warehouse")
 
 
 def _rules_option(parser: ArgumentParser) -> None:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.events import listener_location, play_date
 from tunemart.schemas import BIGINT, DATE, DOUBLE, TEXT, record
-from tunemart.session import materialize_measuring
-from tunemart.sources.tables import literal_rows
+from tunemart.session import literal_rows, materialize_measuring
 
 FORECAST = record(location=TEXT, forecast_date=DATE, history_plays=BIGINT, forecast=DOUBLE)
 MIN_HISTORY_DAYS = 14

@@ -22,9 +22,9 @@ from tunemart.schemas import ARTIST, BIGINT, REJECTED_RECORD, TEXT, record
 from tunemart.session import materialize, side_by_side, work_folder
 from tunemart.sources.archive import archived_catalog, archived_events, unpack_catalog, unpack_events
 from tunemart.sources.json_paths import JsonMapping
-from tunemart.sources.tables import read_table, read_tables
+from tunemart.sources.tables import read_table, read_tables, working_copy
 from tunemart.storage.table import Table
-from tunemart.storage.warehouse import STAR_TABLES, Warehouse, working_copy
+from tunemart.storage.warehouse import STAR_TABLES, Warehouse
 
 DEVICE_PATHS = f"file:{Path(__file__).resolve().with_name('device_paths.json')}"
 DEVICE_COLUMNS = ("page", "device_kind", "app_version", "first_flag", "net_type")

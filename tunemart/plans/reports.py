@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.operators.changes import count_copies
 from tunemart.plans.journal import Entry, Journal
 from tunemart.schemas import BIGINT, DATE, TEXT, record
-from tunemart.sources.tables import literal_rows
+from tunemart.session import literal_rows
 from tunemart.storage.table import Commit
 from tunemart.storage.warehouse import Warehouse
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.joins import look_up
 from tunemart.schemas import BIGINT, TEXT, record
-from tunemart.session import materialize
+from tunemart.session import literal_rows, materialize
 from tunemart.sources.json_records import object_keys
-from tunemart.sources.tables import literal_rows
 
 _CELL = record(table_name=TEXT, column_name=TEXT, value=TEXT, copies=BIGINT)
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tunemart.errors import QualityGateFailed
 from tunemart.schemas import BIGINT, TEXT, record
-from tunemart.sources.tables import literal_rows, tables_named_in
+from tunemart.session import literal_rows
 from tunemart.storage.files import Files
-from tunemart.storage.warehouse import Warehouse
+from tunemart.storage.warehouse import Warehouse, tables_named_in
 
 log = logging.getLogger(__name__)
 

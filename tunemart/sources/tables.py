@@ -1,25 +1,27 @@
-"""Folders that hold one Parquet table per name, and small tables given in code."""
+"""The input of the named jobs: a folder that holds one `NAME.parquet` per table, or a warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from string import Formatter
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tunemart import schemas
+from tunemart.session import side_by_side, work_folder
+from tunemart.storage.files import Files
+from tunemart.storage.table import Commit, Table
+from tunemart.storage.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: a single file or a folder of files."""
+    """Where a plain Parquet table lies: a single file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, which spares the job that would infer one."""
+    if stored := _in_warehouse(spark, data_dir, name):
+        return stored.read()
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -28,12 +30,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def tables_named_in(statement: str) -> list[str]:
-    """The names in braces of an SQL statement, which `SparkSession.sql` fills with DataFrames."""
-    return sorted({name for _, name, _, _ in Formatter().parse(statement) if name})
+def adopt_tables(warehouse: Warehouse, data_dir: str, *names: str) -> dict[str, Commit]:
+    """Start tables of a warehouse from those of the same names in a folder, which are neither copied nor changed."""
 
+    def adopt(name: str) -> Commit:
+        if stored := _in_warehouse(warehouse.spark, data_dir, name):
+            return warehouse.tables[name].adopt_table(stored)
+        return warehouse.tables[name].adopt(table_path(data_dir, name))
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A short list of rules or reported counts as a DataFrame that needs no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return side_by_side(warehouse.spark, {name: partial(adopt, name) for name in names})
+
+
+def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A new warehouse in the shared folder that holds the named tables of a folder and is otherwise empty."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    adopt_tables(warehouse, data_dir, *names)
+    return warehouse
+
+
+def _in_warehouse(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    plain = table_path(data_dir, name)
+    if Files(spark, plain).exists(plain):
+        return None
+    table = Warehouse(spark, str(data_dir)).tables.get(name)
+    return table if table and table.head().version else None

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tunemart.functions.epoch import is_among
 from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, UPDATED, marked, merge_changes
-from tunemart.sources.tables import literal_rows
+from tunemart.session import literal_rows
 from tunemart.storage.files import Files
 from tunemart.storage.records import Records
 
@@ -148,6 +148,12 @@ class Table:
             rows = self.spark.read.schema(self.schema).parquet(path).count()
         return self._publish(base, base.folders(), self._existing_files(path, rows)._replace(deleted=base.rows), None)
 
+    def adopt_table(self, source: Table) -> Commit:
+        """Like `adopt`, for the files that another table has in force. They stay filed under their days."""
+        base, theirs = self.head(), source.head()
+        days = {source._files.qualified(source._locate(folder)): day for folder, day in theirs.folder_days.items()}
+        return self._publish(base, base.folders(), _Written(days, inserted=theirs.rows, deleted=base.rows), None)
+
     def attach(self, path: str, rows: int, load: Load | None = None) -> Commit:
         """Append existing Parquet files that hold this many rows."""
         if done := self.finished(load):
@@ -209,7 +215,7 @@ class Table:
         """File adopted rows by day, and rewrite days that lie in more than `max_folders` folders. No row changes."""
         base = self.head()
         scattered = [day for day, folders in Counter(base.folder_days.values()).items() if folders > max_folders]
-        unfiled = self.day_of is not None and not all(map(_is_own, base.folder_days))
+        unfiled = self.day_of is not None and not all(map(_is_own, base.folders(days=[])))
         return self.rewrite(lambda rows: marked(rows, KEPT), _dates(scattered)) if scattered or unfiled else base
 
     def _write(self, changes: DataFrame) -> _Written:
@@ -250,8 +256,11 @@ class Table:
         log.info("%s: %d rows inserted, %d deleted, %d now", subject, commit.inserted, commit.deleted, commit.rows)
         return commit
 
+    def _locate(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if _is_own(folder) else folder
+
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" if _is_own(folder) else folder for folder in folders]
+        paths = [self._locate(folder) for folder in folders]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunemart.session import work_folder
 from tunemart.sources.archive import EVENT_FOLDER, daily_deliveries, event_file_deliveries
 from tunemart.sources.feeds import EventFeed
-from tunemart.sources.tables import read_table, table_path
-from tunemart.storage.warehouse import working_copy
+from tunemart.sources.tables import read_table, table_path, working_copy
 from tunemart.streaming.activity import AdvertsBeforeUpgrades, DistinctPlays, ListeningSpells, TrendingArtists
 from tunemart.streaming.job import StreamJob
 from tunemart.streaming.loads import ArtistCatalog, EventIngest, FactLoad
