@@ -14,8 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark")),
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        # Thousands of tiny jobs repay neither the JVM's optimising compiler nor a class loader per stream.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     # As on a cluster, a failed task is run again.

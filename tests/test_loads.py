@@ -114,13 +114,13 @@ def test_loading_plays_again_repeats_only_those_with_a_null_key(spark, warehouse
     assert stored == [(None, "S3"), (None, "S3"), (1, "S2"), (1, "S3"), (2, "old")]
 
 
-def test_plays_without_a_time_are_never_rewritten(warehouse, events, linker):
-    first, second = (load_plays(warehouse.plays, events(event(ts=None)), linker) for _ in range(2))
+def test_late_plays_that_replace_nothing_rewrite_nothing(warehouse, events, linker):
+    first, second = (load_plays(warehouse.plays, events(event(ts=None), event(sessionid=n)), linker) for n in (1, 2))
     assert set(first.folders()) < set(second.folders())
-    assert warehouse.plays.read().count() == 2
+    assert warehouse.plays.read().count() == 4
 
 
-def test_a_late_play_rewrites_only_its_own_day_of_fact_and_summary(spark, warehouse, events, linker):
+def test_a_corrected_play_rewrites_only_its_own_day_of_fact_and_summary(spark, warehouse, events, linker):
     history = [play(NOON + days * DAY_MS, song_id="S3") for days in (-1, 0, 1)]
     warehouse.plays.replace(frame(spark, schemas.PLAY, history))
     summary.refresh_summary(warehouse)

@@ -95,6 +95,11 @@ def test_the_catalog_is_read_at_any_depth_and_with_any_ending(warehouse, tmp_pat
         stage_catalog(warehouse, feed, strict=True)
 
 
+def test_a_bundled_catalog_has_one_record_per_line(warehouse, tmp_path):
+    write_file(tmp_path / "songs/a/bundle.json", {"song_id": "S1"}, "cut off", {"song_id": "S2"})
+    assert stage_catalog(warehouse, CatalogFeed(str(tmp_path / "songs"), bundled=True)) == Staged(2, rejected=1)
+
+
 def test_any_folder_of_json_lines_can_be_staged_into_any_table(spark, warehouse, tmp_path):
     write_file(tmp_path / "ratings/2018/one.json", {"song": "S1", "stars": 5}, {"song": "S2", "stars": "many"})
     write_file(tmp_path / "ratings/two.json", {"song": "S3", "stars": "4"})

@@ -86,6 +86,7 @@ def heavy_titles(events: DataFrame, threshold: float = 0.001, error: float = 0.0
         raise ValueError("the error must be positive and at most half the threshold")
     # A frequent-items sketch with m counters overstates by at most 3.5 / m of the rows, and never understates.
     counters, reportable = math.ceil(3.5 / error), math.ceil(1 / (threshold - error))
+    # All plays have one page. Grouping by it gives no row, instead of an empty sketch, when there are no plays.
     titles = events.where(is_play()).select("page", played_title()).dropna()
     return (
         _in_parts(titles, "page")

@@ -126,7 +126,7 @@ def _daily_load(spark: SparkSession, options: Namespace) -> DailyLoad:
     return DailyLoad(
         Warehouse(spark, options.warehouse),
         _event_feed(spark, options),
-        CatalogFeed(options.catalog),
+        CatalogFeed(options.catalog, bundled=options.bundled_catalog),
         strict=options.strict,
         truncate=options.truncate,
         rules=_rules(spark, options),
@@ -220,6 +220,7 @@ def _event_options(parser: ArgumentParser) -> None:
 
 def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--catalog", required=True, metavar="FOLDER", help="holds one JSON file per catalog record")
+    parser.add_argument("--bundled-catalog", action="store_true", help="catalog files hold one record per line")
     parser.add_argument("--strict", action="store_true", help="fail a date on any bad event line")
     parser.add_argument("--truncate", nargs="+", choices=DIMENSIONS, default=(), help="rebuild these from the batch")
     parser.add_argument("--retries", type=int, default=RetryPolicy.retries, help="per step; default: %(default)s")

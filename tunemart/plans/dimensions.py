@@ -14,7 +14,7 @@ from tunemart.functions.events import UNKNOWN_COORDINATE, UNKNOWN_PLACE, is_logg
 from tunemart.functions.text import or_placeholder, to_finite_number
 from tunemart.operators.ranking import best_per_key
 from tunemart.session import side_by_side
-from tunemart.storage.table import Commit, Load, Table, days_of
+from tunemart.storage.table import Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
 
 DIMENSIONS = ("song_tbl", "user_tbl", "time_tbl", "artist_tbl")
@@ -151,8 +151,7 @@ def load_times(table: Table, events: DataFrame, *, truncate: bool = False, load:
     """Append the instants that the table lacks. Only the days that the events fall on are compared."""
     if truncate:
         return table.replace(time_rows(events), load)
-    days = days_of(events, event_date("ts"))
-    return table.append(time_rows(events, known=table.read(days)), load)
+    return table.append(time_rows(events, known=table.read_to_match(events, event_date("ts"))), load)
 
 
 def dimension_loads(

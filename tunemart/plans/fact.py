@@ -13,8 +13,9 @@ from tunemart.functions.events import is_play, played_title, user_id
 from tunemart.operators.changes import count_copies
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
+from tunemart.session import materialize_measuring
 from tunemart.sources.tables import read_tables
-from tunemart.storage.table import Commit, Load, Table, days_of
+from tunemart.storage.table import Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
@@ -114,8 +115,17 @@ def last_deliveries(plays: DataFrame) -> DataFrame:
 
 
 def merge_plays(table: Table, plays: DataFrame, rows: DataFrame, load: Load | None = None) -> Commit:
-    """Replace the keys of staged `plays` by the fact `rows` made from them. Only their days are rewritten."""
-    return table.merge(rows, PLAY_KEY, retired=plays, days=days_of(plays, event_date("unix_ts")), load=load)
+    """Replace the keys of staged `plays` by the fact `rows` made from them.
+
+    A batch has a few late plays for each of many past days, and most of them are new. So the keys alone
+    are compared first. Only days with a key that was sent again are rewritten; the others are appended to.
+    """
+    if not table.head().rows:
+        return table.append(rows, load)
+    day = event_date("unix_ts")
+    keys = count_copies(table.read_to_match(plays, day).select(*PLAY_KEY), plays.select(*PLAY_KEY)).dropna()
+    resent, found = materialize_measuring(keys.where("old_copies > 0 AND new_copies > 0"), days=F.collect_set(day))
+    return table.merge(rows, PLAY_KEY, retired=resent, days=found["days"], load=load)
 
 
 def load_plays(table: Table, events: DataFrame, linker: Linker, load: Load | None = None) -> Commit:

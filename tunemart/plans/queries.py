@@ -33,9 +33,8 @@ DEVICE_COLUMNS = ("page", "device_kind", "app_version", "first_flag", "net_type"
 def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> DataFrame:
     """Run one daily load from the raw feeds to the quality gate, and return the fact table.
 
-    This is the job that a scheduler starts every morning. The day's events and the whole catalog are staged,
-    the four dimensions are merged, and the plays are linked to them. A missing file or a broken quality rule
-    fails the run.
+    The day's events and the whole catalog are staged, the four dimensions are merged, and the plays are linked
+    to them. A missing file or a broken quality rule fails the run. `DailyLoad` does the same on live feeds.
     """
     job = _daily_load(spark, data_dir)
     job.run(day)

@@ -23,6 +23,9 @@ from tunemart.storage.files import Files
 EVENT_FOLDER = "log_data"
 CATALOG_FOLDER = "song_data"
 
+# Applied to a URL-encoded path: slashes come back, while wildcards and leading underscores and dots are escaped too.
+_PATH_ESCAPES = {"%2F": "/", r"\*": "%2A", r"(^|[/.])_": "$1%5F", r"(^|/)\.": "$1%2E"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -101,5 +104,7 @@ def _hold(rows: DataFrame, file_format: str, root: str) -> list[Delivery]:
 
 def _confined(path: str) -> Column:
     """An archived path, escaped so that it neither leaves its root nor names a file that Spark takes for hidden."""
-    escaped = F.replace(F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/")), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(escaped, r"(^|[/.])_", "$1%5F"), r"(^|/)\.", "$1%2E")
+    escaped = F.url_encode(path)
+    for pattern, replacement in _PATH_ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, replacement)
+    return escaped

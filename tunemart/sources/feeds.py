@@ -50,6 +50,7 @@ class EventFeed:
     mapping: JsonMapping = EVENT_MAPPING
 
     def path(self, day: date) -> str:
+        """Where the events of a date are delivered."""
         return f"{self.folder}/{day.year:04d}/{day.month:02d}/{day.isoformat()}-events.json"
 
     def days(self, spark: SparkSession) -> list[date]:
@@ -71,13 +72,20 @@ class EventFeed:
 
 @dataclass(frozen=True)
 class CatalogFeed:
-    """Catalog records under `folder`: one JSON object per file, at any depth and with any ending."""
+    """Catalog records under `folder`: one JSON object per file, at any depth and with any ending.
+
+    Spark lists all files before it reads one, and takes names that begin with `_` or `.` for hidden. A
+    catalog of many millions of songs is better delivered `bundled`, with one object per line of each file.
+    """
 
     folder: str
     mapping: JsonMapping = CATALOG_MAPPING
+    bundled: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every file, as `file_path` and `raw`."""
+        """Every record, as `file_path` and `raw`."""
+        if self.bundled:
+            return read_lines(spark, self.folder)
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(_delivered(spark, self.folder))
         tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _CATALOG_SPLITS_PER_TASK)

@@ -118,6 +118,11 @@ class Table:
         rows = self._read_folders(self.head().folders(days))
         return rows if days is None else rows.where(self.day_of.isNull() | is_among(self.day_of, days))
 
+    def read_to_match(self, batch: DataFrame, day: Column) -> DataFrame:
+        """At least the rows that a batch can match: those of its days, if anything is filed by day yet."""
+        is_filed = any(filed != ANY_DAY for filed in self.head().folder_days.values())
+        return self.read(days_of(batch, day) if is_filed else None)
+
     def read_only_in(self, commit: Commit, other: Commit) -> DataFrame:
         """The rows in those folders of one commit that another commit does not share."""
         return self._read_folders(folder for folder in commit.folder_days if folder not in other.folder_days)

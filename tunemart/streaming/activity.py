@@ -20,7 +20,7 @@ from tunemart.operators.ranking import top_per_key
 from tunemart.operators.timeline import join_intervals
 from tunemart.plans.fact import artist_by_name
 from tunemart.schemas import BIGINT, DATE, TEXT, TIMESTAMP, record
-from tunemart.storage.table import Load, Table, days_of
+from tunemart.storage.table import Load, Table
 from tunemart.streaming.job import StreamJob
 
 SPELL_GAP_MS = 30 * MINUTE_MS
@@ -150,7 +150,7 @@ def _append_unseen(seen: Table, rows: DataFrame, key: Sequence[str], load: Load)
     commit = seen.finished(load)
     if commit is None:
         seen.compact(MAX_FOLDERS_PER_DAY)
-        known = seen.read(days_of(rows, seen.day_of))
+        known = seen.read_to_match(rows, seen.day_of)
         commit = seen.append(rows.join(known, list(key), "left_anti"), load)
     return seen.read_written_by(commit), seen.days_written_by(commit)
 
