@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import DAY, NEXT_DAY, data_dir, event, rows_of, sql_rows, write_tables
+from tests.support import DAY, NEXT_DAY, event, rows_of, sql_rows, write_tables
 from tunemart.analytics import estimates, queries
 from tunemart.plans.duckdb_sql import USER_ID, time_of
 
@@ -82,16 +82,3 @@ def assert_heavy(result, exact):
     for title, plays, total_plays in found:
         assert total_plays == total
         assert abs(plays - exact[title]) <= 0.0005 * total <= exact[title]
-
-
-def test_similar_listeners(spark):
-    pairs = """
-        WITH heard AS (
-            SELECT *, count(*) OVER (PARTITION BY user_id) AS songs
-            FROM (SELECT DISTINCT user_id, song_id FROM song_play_tbl) WHERE COLUMNS(*) IS NOT NULL QUALIFY songs >= 10)
-        SELECT a.user_id, b.user_id, count(*), count(*) / (any_value(a.songs + b.songs) - count(*)) AS similarity
-        FROM heard a JOIN heard b USING (song_id) WHERE a.user_id < b.user_id GROUP BY 1, 2 HAVING similarity >= 0.5"""
-    folder = data_dir("sf0.1")
-    exact, found = set(sql_rows(pairs, folder)), rows_of(queries.approx_similar_listeners(spark, folder))
-    assert {pair for pair in exact if pair[3] == 1} <= set(found) <= exact
-    assert len(set(found)) == len(found) >= 0.9 * len(exact) > 0

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, settings
 from tunemart.operators.baskets import closest_partners, frequent_sets
 from tunemart.operators.joins import join_in_tiles, pairs_in_groups
-from tunemart.operators.minhash import similar_sets
 from tunemart.operators.nearest import EARTH_RADIUS_KM, nearest_neighbours
 from tunemart.operators.ranking import numbered
+from tunemart.operators.similar_sets import similar_sets
 from tunemart.operators.spelling import closest_within_one_edit
 from tunemart.operators.timeline import Timeline, join_intervals
 
@@ -110,22 +110,18 @@ def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, baske
     assert_same_rows(found.collect(), expected)
 
 
-def test_similar_sets_are_exact_and_nearly_complete(spark, draw):
+@pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 10), (0.2, 1), (1, 1)])
+def test_no_pair_of_similar_sets_is_missed(spark, draw, threshold, min_size):
     lists = [draw.sample(range(400), 24) for _ in range(12)]
-    sets = {owner: {0, *draw.sample(draw.choice(lists), draw.randint(3, 22))} for owner in range(120)}
+    sets = {owner: {0, *draw.sample(draw.choice(lists), draw.randint(0, 22))} for owner in range(120)}
     sets |= dict.fromkeys([200, 201, 202], set(lists[0])) | {300: set(range(400))}
-    expected = {
-        (one, other): (len(a & b), len(a & b) / len(a | b))
+    expected = [
+        (one, other, len(a & b), len(a & b) / len(a | b))
         for (one, a), (other, b) in combinations(sets.items(), 2)
-        if min(len(a), len(b)) >= 10 and 2 * len(a & b) >= len(a | b)
-    }
+        if min(len(a), len(b)) >= min_size and len(a & b) / len(a | b) >= threshold
+    ]
     members = frame(spark, "owner int, element int", [(owner, element) for owner in sets for element in sets[owner]])
-    rows = similar_sets(members, threshold=0.5, min_size=10).collect()
-    found = {tuple(row[:2]): tuple(row[2:]) for row in rows}
-
-    assert len(found) == len(rows) >= 0.9 * len(expected) > 50
-    assert found.items() <= expected.items()
-    assert {(200, 201), (200, 202), (201, 202)} <= found.keys()
+    assert_same_rows(similar_sets(members, threshold, min_size).collect(), expected)
 
 
 def test_nearest_neighbours_in_a_crowd_at_a_pole_and_across_the_date_line(spark, draw):

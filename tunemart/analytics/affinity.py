@@ -10,9 +10,9 @@ from tunemart.operators import baskets
 from tunemart.operators.communities import communities
 from tunemart.operators.components import connected_components
 from tunemart.operators.joins import look_up
-from tunemart.operators.minhash import similar_sets
 from tunemart.operators.nearest import nearest_neighbours
 from tunemart.operators.pagerank import page_rank
+from tunemart.operators.similar_sets import similar_sets
 from tunemart.session import materialize
 
 

@@ -169,6 +169,16 @@ SELECT artist_id, (row_number() OVER (PARTITION BY artist_id ORDER BY similarity
 FROM pairs QUALIFY place <= 10
 """
 
+APPROX_SIMILAR_LISTENERS_SQL = """
+WITH heard AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS songs
+    FROM (SELECT DISTINCT user_id, song_id FROM song_play_tbl) WHERE COLUMNS(*) IS NOT NULL QUALIFY songs >= 10
+)
+SELECT a.user_id, b.user_id AS other_user_id, count(*) AS shared_songs,
+       count(*) / (any_value(a.songs + b.songs) - count(*)) AS similarity
+FROM heard a JOIN heard b USING (song_id) WHERE a.user_id < b.user_id GROUP BY 1, 2 HAVING similarity >= 0.5
+"""
+
 FREQUENT_ARTIST_SETS_SQL = f"""
 WITH {_SESSION_ARTISTS}, common AS (
     SELECT *, support / (SELECT count(DISTINCT session_id) FROM heard) AS share FROM heard WHERE support >= 5

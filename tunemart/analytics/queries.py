@@ -157,8 +157,8 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that play nearly the same songs: duplicates, or paid-for streams.
 
-    A pair shares at least half of its songs, and each of the two has ten or more. The figures are exact, but a
-    few pairs near the threshold may be missed.
+    A pair shares at least half of its songs, and each of the two has ten or more. Only accounts with rare songs
+    in common are compared, which loses no pair.
     """
     return affinity.lookalike_listeners(read_table(spark, data_dir, "song_play_tbl"))
 
