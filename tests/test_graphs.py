@@ -67,9 +67,10 @@ def test_loosely_tied_cliques_are_the_communities(spark):
     assert found == {node: clique[0] for clique in cliques for node in clique} | {99: 99}
 
 
-def test_artist_communities_have_high_modularity(spark, generated):
-    artists, moves = moves_in(generated, "artist_id")
-    rows = rows_of(queries.artist_communities(spark, generated))
+@pytest.mark.parametrize(("tables", "modularity"), [("generated", 0.25), ("awkward", 0)], indirect=["tables"])
+def test_artist_communities_have_high_modularity(spark, tables, modularity):
+    artists, moves = moves_in(tables, "artist_id")
+    rows = rows_of(queries.artist_communities(spark, tables))
     degrees = Counter(end for move in moves.elements() for end in move)
     assert [row[:2] for row in rows] == [(artist, degrees[artist]) for artist in artists]
 
@@ -77,4 +78,4 @@ def test_artist_communities_have_high_modularity(spark, generated):
     assert all(community[name] == name <= artist for artist, name in community.items())
     inside = sum(count for (one, other), count in moves.items() if community[one] == community[other])
     ends = Counter(community[artist] for artist in degrees.elements())
-    assert inside / moves.total() - sum((count / ends.total()) ** 2 for count in ends.values()) >= 0.25
+    assert inside / moves.total() - sum((count / ends.total()) ** 2 for count in ends.values()) >= modularity

@@ -1,12 +1,26 @@
 """The models on held-out data, and proof that held-out data never reaches them."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, data_dir, play, rows_of, sql_rows, write_tables
+from tests.support import (
+    DAY,
+    NOON,
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    event,
+    play,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
+from tunemart.functions.epoch import DAY_MS
 from tunemart.functions.events import play_date
 from tunemart.models import embeddings, queries, segments
 from tunemart.models.logistic import LogisticModel
@@ -57,6 +71,40 @@ def test_the_right_users_are_scored(spark, tables):
         assert all(0 <= row[score] <= 1 for row in scored.collect())
 
 
+def test_occasional_listeners_are_learned_to_leave(spark, tmp_path):
+    regulars = [(user, day) for user in range(10) for day in range(-60, 0, 1 + user % 3)]
+    visitors = [(10 - day, day) for day in range(-60, 0)]
+    plays = [play(NOON + day * DAY_MS, user_id=user) for user, day in regulars + visitors]
+    folder = write_tables(tmp_path, song_play_tbl=[*plays, *plays[:5], play(None), play(user_id=None)])
+    scored = queries.churn_prediction(spark, folder).toPandas()
+    assert scored.risk[scored.churned].min() > 0.5 > scored.risk[~scored.churned].max()
+
+
+def test_users_who_open_the_offer_are_learned_to_buy(spark, tmp_path):
+    events = [event(userid=str(user), page=("Home", "Upgrade")[user % 2], ts=None) for user in range(40)]
+    for user in range(1, 40, 2):
+        events.append(event(userid=f" 0{user}", page="ConfirmUpgrade", level="paid", file_date=DAY + timedelta(user)))
+    scored = queries.upgrade_propensity(spark, write_tables(tmp_path, stg_log=[*events, event(userid="")])).toPandas()
+    assert scored.score[scored.upgraded].min() > scored.score[~scored.upgraded].max()
+
+
+def test_recommendations_and_vectors_keep_two_tastes_apart(spark, tmp_path):
+    draw = random.Random(2)
+    plays = [
+        play(position, session_id=user, user_id=user, song_id=f"{'AB'[user % 2]}{song}")
+        for user in range(60)
+        for position, song in enumerate(draw.sample(range(20), 6))
+    ]
+    folder = write_tables(tmp_path, song_play_tbl=[*plays, *plays[:9], play(0), play(None, song_id="A1")])
+    best = queries.song_recommendations(spark, folder).where("place <= 3").collect()
+    assert {(row.user_id % 2, row.song_id[0]) for row in best} == {(0, "A"), (1, "B")}
+
+    vectors = {row.song_id: np.array(row.embedding) for row in queries.song_embeddings(spark, folder).collect()}
+    for song, vector in vectors.items():
+        _, closest = max((vector @ vectors[other], other) for other in vectors.keys() - {song})
+        assert closest[0] == song[0]
+
+
 def test_churn_risk_ranks_and_is_calibrated(spark, large, tmp_path):
     scored = queries.churn_prediction(spark, large, model_dir=str(tmp_path)).toPandas()
     auc = area_under_curve(scored.risk[scored.churned], scored.risk[~scored.churned])

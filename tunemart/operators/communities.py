@@ -18,9 +18,6 @@ from tunemart.session import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
-# Some nodes sit each sweep out, or two neighbours would swap communities for ever.
-MOVING_PERCENT = 75
-
 
 def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Divide a graph (`source`, `target`, `weight`) for as long as a step raises modularity by `min_gain`.
@@ -62,7 +59,7 @@ def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[D
     labelings, modularities = [materialize(_singletons(edges))], []
     edges = materialize(look_up(edges, labelings[0].select("node", "degree"), "node"))
     for sweep in itertools.count():
-        swept = _sweep(edges, labelings[-1], total_weight, sweep)
+        swept = _sweep(edges, labelings[-1], total_weight)
         moved, measured = materialize_measuring(swept, modularity=F.sum("contribution"))
         modularities.append(measured["modularity"])
         if sweep > 1 and modularities[-1] - modularities[-2] < min_gain:
@@ -73,19 +70,21 @@ def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[D
     return labelings[modularities.index(best)], best - modularities[0]
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _sweep(edges: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
     """New labels, and each node's `contribution` to the modularity of the old ones."""
     # What joining a community gains: the links to it, less those that chance would give.
     gain = f"pull - degree * (volume - if(is_own, degree / {total_weight}, 0))"
-    may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {MOVING_PERCENT}"
+    # Two lone nodes that choose each other would only swap places, so a lone node is joined only from a smaller place.
+    may_move = "best.nodes > 1 OR struct(best.volume, best.community) > own"
     return (
         _options(edges, labels, total_weight)
-        .where(f"is_own OR {may_move}")
         .groupBy("node", "degree")
         .agg(
-            F.expr(f"max(struct({gain}, is_own, community)).community AS community"),
+            F.expr(f"max(struct({gain}, is_own, community, volume, nodes)) AS best"),
+            F.expr("max(struct(volume, community)) FILTER (WHERE is_own) AS own"),
             F.expr(f"sum(if(is_own, weight - degree * volume, 0)) / {total_weight} AS contribution"),
         )
+        .selectExpr("node", "degree", f"if({may_move}, best.community, own.community) AS community", "contribution")
     )
 
 
@@ -93,7 +92,7 @@ def _options(edges: DataFrame, labels: DataFrame, total_weight: int) -> DataFram
     """One row per node and community that it belongs to or has a link to.
 
     `weight` is that of the node's links into the community, and `pull` the same without links to
-    itself. `volume` is the community's share of all link ends.
+    itself. `volume` is the community's share of all link ends, and `nodes` its size.
     """
     keys = ["node", "degree", "community"]
     towards = look_up(edges, labels.selectExpr("node AS other", "community"), "other")
@@ -103,5 +102,7 @@ def _options(edges: DataFrame, labels: DataFrame, total_weight: int) -> DataFram
         .groupBy(*keys)
         .agg(F.sum("pull").alias("pull"), F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )
-    volumes = labels.groupBy("community").agg((F.sum("degree") / total_weight).alias("volume"))
+    volumes = labels.groupBy("community").agg(
+        (F.sum("degree") / total_weight).alias("volume"), F.count("*").alias("nodes")
+    )
     return look_up(options, volumes, "community")

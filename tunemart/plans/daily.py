@@ -25,6 +25,7 @@ from tunemart.storage.warehouse import STAR_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The first date that the feeds were delivered for.
 FIRST_RUN_DATE = date(2018, 11, 3)
 
 # The phases of a run, in order.

@@ -19,6 +19,8 @@ from tunemart.storage.warehouse import Warehouse
 
 DIMENSIONS = ("song_tbl", "user_tbl", "time_tbl", "artist_tbl")
 SONG_KEY = ("song_id", "artist_id", "duration")
+# The values of `day_name`, in the order in which Spark numbers the days.
+DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
 def cleansed_artists(catalog: DataFrame) -> DataFrame:
@@ -111,15 +113,14 @@ def time_rows(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
     instants = events.selectExpr("ts AS time_id").where("time_id IS NOT NULL").distinct()
     if known is not None:
         instants = instants.join(known.select("time_id"), "time_id", "left_anti")
-    return instants.withColumn("ts_formatted", event_time("time_id")).selectExpr(
-        "time_id",
-        "ts_formatted",
-        "year(ts_formatted) AS year_col",
-        "month(ts_formatted) AS month_col",
-        "dayofmonth(ts_formatted) AS day_col",
-        "hour(ts_formatted) AS hour_col",
-        "elt(dayofweek(ts_formatted), 'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday')"
-        " AS day_name",
+    return instants.withColumn("ts_formatted", event_time("time_id")).withColumns(
+        {
+            "year_col": F.year("ts_formatted"),
+            "month_col": F.month("ts_formatted"),
+            "day_col": F.dayofmonth("ts_formatted"),
+            "hour_col": F.hour("ts_formatted"),
+            "day_name": F.elt(F.dayofweek("ts_formatted"), *map(F.lit, DAY_NAMES)),
+        }
     )
 
 

@@ -19,6 +19,7 @@ from tunemart.storage.table import Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
+# How many characters of `auth` the fact keeps.
 USER_LOGGED_LENGTH = 25
 
 

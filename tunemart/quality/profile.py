@@ -9,24 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import look_up
-from tunemart.schemas import BIGINT, TEXT, record
+from tunemart.schemas import INT, TEXT, record
 from tunemart.session import literal_rows, materialize
 from tunemart.sources.json_records import object_keys
 
-_CELL = record(table_name=TEXT, column_name=TEXT, value=TEXT, copies=BIGINT)
+_COLUMN = record(position=INT, table_name=TEXT, column_name=TEXT)
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, padding, exact distinct values and greatest length of every text column, in one scan per table."""
-    cells = reduce(DataFrame.union, (_text_cells(name, rows) for name, rows in tables.items()))
-    values = cells.groupBy("table_name", "column_name", "value").agg(F.sum("copies").alias("copies"))
-    return values.groupBy("table_name", "column_name").agg(
-        F.expr("sum(if(value IS NULL, copies, 0)) AS null_rows"),
-        F.expr("sum(if(trim(value) = '', copies, 0)) AS blank_rows"),
-        F.expr("sum(if(trim(value) NOT IN ('', value), copies, 0)) AS padded_rows"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
-    )
+    return reduce(DataFrame.union, (_profile_of(name, rows) for name, rows in tables.items()))
 
 
 def key_drift(lines: DataFrame) -> DataFrame:
@@ -39,8 +31,22 @@ def key_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _text_cells(name: str, rows: DataFrame) -> DataFrame:
+def _profile_of(name: str, rows: DataFrame) -> DataFrame:
+    """Equal values are counted first, so each distinct one is examined once."""
     columns = [column.name for column in rows.schema if column.dataType == TEXT]
-    cells = rows.unpivot([], columns, "column_name", "value").select(F.lit(name), "column_name", "value", F.lit(1))
-    # One weightless cell per column keeps the columns of an empty table in the report.
-    return literal_rows(rows.sparkSession, [(name, column, None, 0) for column in columns], _CELL).union(cells)
+    figures = (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_rows"),
+            F.expr("sum(count) FILTER (WHERE trim(value) = '') AS blank_rows"),
+            F.expr("sum(count) FILTER (WHERE trim(value) NOT IN ('', value)) AS padded_rows"),
+            F.count("value").alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+    )
+    listed = [(position, name, column) for position, column in enumerate(columns)]
+    profile = literal_rows(rows.sparkSession, listed, _COLUMN).join(figures, "position", "left").drop("position")
+    return profile.fillna(0, ["null_rows", "blank_rows", "padded_rows", "distinct_values"])

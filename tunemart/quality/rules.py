@@ -85,6 +85,7 @@ class Outcome:
         return f"{number}{rule.quality_rule} on {rule.table_name}: {self.status}{figures}"
 
 
+# The tables that must not be empty after a run.
 DEFAULT_RULES = (Rule("song_tbl"), Rule("artist_tbl"), Rule("time_tbl"), Rule("song_play_tbl"))
 
 # Tables can have rows and still be useless, as after a renamed JSON key has loaded as nulls.

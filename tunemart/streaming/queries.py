@@ -26,7 +26,9 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, starts: int = 2) -> Da
     """
     root = work_folder(spark, "feeds")
     job = EventIngest(working_copy(spark, data_dir), EventFeed(f"{root}/{EVENT_FOLDER}"))
-    return job.replay(event_file_deliveries(read_table(spark, data_dir, "log_lines"), root), starts)
+    deliveries = event_file_deliveries(read_table(spark, data_dir, "log_lines"), root)
+    # File names begin with their date, so stray files land among the others.
+    return job.replay(sorted(deliveries, key=lambda delivery: delivery.target.rpartition("/")[2]), starts)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, starts: int = 2) -> DataFrame:
