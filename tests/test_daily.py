@@ -54,12 +54,13 @@ def fail_publishing(monkeypatch, table, times):
 def test_a_stopped_backfill_resumes_from_what_it_stored(spark, job, phase):
     with pytest.raises(Stopped):
         replace(job, should_stop=lambda *place: place == (DAY, phase)).backfill()
-    assert statuses(job.warehouse) == ["started", "waiting"]
+    assert statuses(job.warehouse) == ["stopped", "waiting"]
 
     restarted = replace(job, warehouse=Warehouse(spark, job.warehouse.path))
     commits = restarted.backfill()
     assert sizes(restarted.warehouse) == ROWS_AFTER_BOTH_DAYS
     assert restarted.backfill() == commits
+    assert Journal(restarted.warehouse).latest(DAY).bad_lines == 0
 
 
 def test_a_failing_step_is_retried_three_times_five_minutes_apart(job, monkeypatch):

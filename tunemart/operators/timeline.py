@@ -2,7 +2,8 @@
 
 A plain window partitioned by user or session would hand a shared account, or a client stuck on one
 session id, to a single task. Here each key is cut into slices of time. The window runs inside each
-slice, and only a row or two per slice take part in a second pass over the whole key.
+slice, and only a row or two per slice take part in a second pass over the whole key. Callers drop
+repeats first, so the milliseconds of a slice bound its rows however busy the key is.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tunemart.errors import BadRecords, DataError, EarlierDateUnfinished
 from tunemart.plans.dimensions import dimension_loads, load_dimensions
 from tunemart.plans.fact import Linker, load_plays
-from tunemart.plans.journal import LOADED, STARTED, Entry, Journal
+from tunemart.plans.journal import LOADED, STARTED, STOPPED, Entry, Journal
 from tunemart.plans.staging import stage_catalog, stage_events
 from tunemart.quality.rules import DEFAULT_RULES, Rule, check_warehouse
 from tunemart.session import side_by_side
@@ -141,9 +141,9 @@ class _Run:
         self.warehouse = job.warehouse
         self.day = day
         self.catalog_staged = catalog_staged
-        self.bad_lines: int | None = None
         self.journal = Journal(job.warehouse)
         last = self.journal.latest(day)
+        self.bad_lines = last.bad_lines if last else None
         self.is_due = force or last is None or last.status != LOADED
         self.number = last.run + int(force) if last else 1
         self.load = Load(f"run of {day}", self.number)
@@ -156,16 +156,20 @@ class _Run:
         return {name: self.warehouse.tables[name].finished(self.load) for name in STAR_TABLES}
 
     def _run_and_record(self) -> None:
-        self.journal.record(self.day, Entry(self.number, STARTED))
+        self._record(STARTED)
         try:
             self._load_pending_tables()
             self._phase(GATE, {"quality rules": partial(check_warehouse, self.warehouse, self.job.rules)})
         except Stopped:
+            self._record(STOPPED)
             raise
         except Exception as error:
             self.journal.record(self.day, Entry.failure(self.number, error, self.bad_lines, self._fact_rows()))
             raise
-        self.journal.record(self.day, Entry(self.number, LOADED, bad_lines=self.bad_lines, fact_rows=self._fact_rows()))
+        self._record(LOADED)
+
+    def _record(self, status: str) -> None:
+        self.journal.record(self.day, Entry(self.number, status, bad_lines=self.bad_lines, fact_rows=self._fact_rows()))
 
     def _load_pending_tables(self) -> None:
         warehouse = self.warehouse
@@ -187,6 +191,7 @@ class _Run:
         side_by_side(self.warehouse.spark, retried)
 
     def _stage_events(self) -> None:
+        self.bad_lines = None
         try:
             staged = stage_events(self.warehouse, self.job.events, self.day, strict=self.job.strict)
         except BadRecords as refusal:

@@ -11,6 +11,7 @@ from tunemart.storage.records import Records
 from tunemart.storage.warehouse import Warehouse
 
 STARTED = "started"
+STOPPED = "stopped"
 LOADED = "loaded"
 FAILED = "failed"
 
