@@ -25,6 +25,11 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that comes out of an `explode`. Spark estimates its size as if no row had been added."""
+    return rows.hint("merge")
+
+
 def with_group_total(rows: DataFrame, group: str, amount: str) -> DataFrame:
     """Add `total`, the sum of `amount` over the row's group. Unlike a window, this gathers no group in one task."""
     return look_up(rows, rows.groupBy(group).agg(F.sum(amount).alias("total")), group)

@@ -8,13 +8,14 @@ others bounds how far its neighbours can be, and the place searches only a grid
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import look_up
+from tunemart.operators.joins import look_up, never_broadcast
 from tunemart.operators.ranking import top_per_key
-from tunemart.session import materialize
+from tunemart.session import materialize, materialize_measuring
 
 EARTH_RADIUS_KM = 6371.0
 FINEST_CELL_KM = 0.00001
@@ -67,11 +68,12 @@ def _places(located: DataFrame, wanted: int) -> DataFrame:
 def _candidates(places: DataFrame, wanted: int, within_km: float) -> DataFrame:
     """For each place, the points within its reach, which include its `wanted` nearest."""
     grids = _Grids(within_km)
+    seekers, found = materialize_measuring(grids.with_reach(places, wanted), levels=F.collect_set("level"))
     renamed = (f"{name} AS other_{name}" for name in (*_PLACE, *_AXES))
-    others = grids.at_every_level(places).selectExpr(*_CELL, "ids", *renamed)
+    others = grids.in_cells(places, found["levels"]).selectExpr(*_CELL, "ids", *renamed)
     return (
-        grids.cells_to_search(grids.with_reach(places, wanted))
-        .join(others, _CELL)
+        grids.cells_to_search(seekers)
+        .join(never_broadcast(others), _CELL)
         .where(f"{_SQUARED_CHORD} <= reach * reach")
         .selectExpr(*_PLACE, f"{_DISTANCE_KM} AS distance_km", "explode(ids) AS other_id")
         .where(F.col("distance_km") <= within_km)
@@ -87,24 +89,28 @@ class _Grids:
         self.finest_level = math.ceil(math.log2(widest_km / FINEST_CELL_KM))
         self.side = f"({self.widest} / shiftleft(1L, level))"
 
-    def at_every_level(self, places: DataFrame) -> DataFrame:
+    def in_cells(self, places: DataFrame, levels: Iterable[int]) -> DataFrame:
         """Each place once per level, with the cell that holds it there."""
-        levelled = places.withColumn("level", F.expr(f"explode(sequence(0, {self.finest_level}))"))
+        levelled = places.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
         return levelled.selectExpr("*", *(f"floor({axis} / {self.side}) AS cell_{axis}" for axis in _AXES))
 
     def with_reach(self, places: DataFrame, wanted: int) -> DataFrame:
-        """Add `reach`: a distance within which a place has `wanted` points, or else the greatest of interest."""
-        cells = self.at_every_level(places)
+        """Add `reach`: a distance within which a place has `wanted` points, or else the greatest of interest.
+
+        Also add the `level` of the finest grid whose cells are at least that wide.
+        """
+        cells = self.in_cells(places, range(self.finest_level + 1))
         corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
         boxes = cells.groupBy(*_CELL).agg(F.sum(F.size("ids")).alias("points"), *corners)
         farthest_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
         reach = F.expr(f"least(sqrt(min({farthest_corner})) + {_SLACK}, {self.widest}) AS reach")
-        return look_up(cells, boxes.where(F.col("points") >= wanted), _CELL).groupBy(*_PLACE, *_AXES).agg(reach)
+        level = F.expr(f"int(least(floor(log2({self.widest} / reach)), {self.finest_level}))")
+        boxed = look_up(cells, boxes.where(F.col("points") >= wanted), _CELL)
+        return boxed.groupBy(*_PLACE, *_AXES).agg(reach).withColumn("level", level)
 
     def cells_to_search(self, places: DataFrame) -> DataFrame:
-        """The cells, at most 27, that cover each place's reach in the finest grid that is at least as wide."""
-        level = F.expr(f"int(least(floor(log2({self.widest} / reach)), {self.finest_level}))")
-        cells = places.withColumn("level", level)
+        """The cells, at most 27, that cover each place's reach in the grid of its level."""
+        cells = places
         for axis in _AXES:
             span = f"sequence(floor(({axis} - reach) / {self.side}), floor(({axis} + reach) / {self.side}))"
             cells = cells.withColumn(f"cell_{axis}", F.expr(f"explode({span})"))

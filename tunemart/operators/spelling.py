@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import look_up
+from tunemart.operators.joins import look_up, never_broadcast
 from tunemart.session import spread
 
 # How a text relates to a dictionary entry. A positive relation is the position of a replaced character.
 _EQUAL, _TEXT_LONGER, _TEXT_SHORTER = 0, -1, -2
+_KEY = ["_first_half", "_second_half"]
 
 
 def closest_within_one_edit(rows: DataFrame, dictionary: DataFrame, text: str, entry_id: str) -> DataFrame:
@@ -20,12 +21,12 @@ def closest_within_one_edit(rows: DataFrame, dictionary: DataFrame, text: str, e
     position from both makes them equal. Both sides list these deletions as keys. Every entry under a
     key is a true match, so the dictionary keeps only the smallest id per key, and no pairs are formed.
     """
-    distinct_entries = dictionary.groupBy(text).agg(F.min(entry_id).alias(entry_id))
-    entries = _with_keys(spread(distinct_entries, text), text, whole=_TEXT_LONGER, shortened=_TEXT_SHORTER)
-    best_entries = entries.groupBy("_relation", "_digest").agg(F.min(entry_id).alias(entry_id))
+    smallest_id = F.min(entry_id).alias(entry_id)
+    distinct_entries = spread(dictionary.groupBy(text).agg(smallest_id), text, entry_id)
+    entries = _with_keys(distinct_entries, text, whole=_TEXT_LONGER, shortened=_TEXT_SHORTER)
     probes = _with_keys(spread(rows, *rows.columns), text, whole=_TEXT_SHORTER, shortened=_TEXT_LONGER)
     found = (
-        look_up(probes, best_entries, ["_relation", "_digest"])
+        look_up(probes, never_broadcast(entries.groupBy(*_KEY).agg(smallest_id)), _KEY)
         .groupBy(*rows.columns)
         .agg(F.expr(f"min({entry_id}) FILTER (WHERE _relation = {_EQUAL}) AS _equal"), F.min(entry_id).alias("_near"))
     )
@@ -34,9 +35,13 @@ def closest_within_one_edit(rows: DataFrame, dictionary: DataFrame, text: str, e
 
 
 def _with_keys(rows: DataFrame, text: str, whole: int, shortened: int) -> DataFrame:
-    """Position 0 stands for the text itself. Keys are digests, so that a long text does not shuffle its square."""
+    """Position 0 stands for the text itself. A key is a 128-bit hash, or a long text would shuffle its square."""
     rest = f"if(_position = 0, {text}, overlay({text} PLACING '' FROM _position FOR 1))"
     relations = f"array(_position, if(_position = 0, {whole}, {shortened}))"
-    positions = rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS _position")
-    digested = positions.selectExpr("*", f"unhex(md5({rest})) AS _digest")
-    return digested.selectExpr("*", f"explode({relations}) AS _relation").drop("_position")
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS _position")
+        .selectExpr(*rows.columns, f"{rest} AS _rest", f"explode({relations}) AS _relation")
+        .withColumn("_first_half", F.xxhash64("_relation", "_rest"))
+        .withColumn("_second_half", F.xxhash64("_rest", "_relation"))
+        .drop("_rest")
+    )

@@ -19,6 +19,7 @@ from tunemart.storage.warehouse import Warehouse
 
 DIMENSIONS = ("song_tbl", "user_tbl", "time_tbl", "artist_tbl")
 SONG_KEY = ("song_id", "artist_id", "duration")
+USER_ATTRIBUTES = ("first_name", "last_name", "gender", "level")
 # The values of `day_name`, in the order in which Spark numbers the days.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -74,7 +75,7 @@ def song_rows(catalog: DataFrame) -> DataFrame:
 def user_records(events: DataFrame, *keep: str) -> DataFrame:
     """The events that name a user, under the column names of the user dimension."""
     names = events.withColumnsRenamed({"firstname": "first_name", "lastname": "last_name"})
-    return names.select(user_id(), *schemas.USER.names[1:], "ts", "sessionid", *keep).where("user_id IS NOT NULL")
+    return names.select(user_id(), *USER_ATTRIBUTES, "ts", "sessionid", *keep).where("user_id IS NOT NULL")
 
 
 def latest_record_first() -> list[Column]:
@@ -94,7 +95,7 @@ def preview_user_merge(users: DataFrame, events: DataFrame) -> DataFrame:
 
     The outcome to watch is `drop`: a known user who is mentioned but never logged in loses their row.
     """
-    attributes = F.struct(*schemas.USER.names[1:])
+    attributes = F.struct(*USER_ATTRIBUTES)
     outcome = """
         CASE WHEN new IS NULL THEN if(old IS NULL, 'ignore', 'drop')
              WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'same' ELSE 'change' END"""

@@ -36,7 +36,7 @@ def wide_plays(plays: DataFrame, users: DataFrame, songs: DataFrame, artists: Da
     wide = look_up(wide, users.select("user_id", "gender"), "user_id")
     wide = look_up(wide, artists.select("artist_id", "artist_name"), "artist_id")
     wide = look_up(wide, recordings, "song_id")
-    return wide.select(*WIDE_PLAY.names[:-1], play_date())
+    return wide.withColumn("play_date", play_date()).select(*WIDE_PLAY.names)
 
 
 def export_by_day(rows: DataFrame, target: Table) -> str:

@@ -13,12 +13,14 @@ from tunemart.functions.events import is_play, played_title, user_id
 from tunemart.operators.changes import count_copies
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
-from tunemart.session import materialize_measuring
+from tunemart.session import materialize, materialize_measuring
 from tunemart.sources.tables import read_tables
 from tunemart.storage.table import Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
+# The columns that make a fact row distinct; its time follows from them.
+STATED_COLUMNS = tuple(name for name in schemas.PLAY.names if name != "creation_timestamp")
 # How many characters of `auth` the fact keeps.
 USER_LOGGED_LENGTH = 25
 
@@ -78,22 +80,22 @@ def with_candidates(chosen: DataFrame, dimension: DataFrame, name: str) -> DataF
 def staged_plays(events: DataFrame, *keep: str) -> DataFrame:
     """The plays among staged events under the fact's column names, with `artist` and `title` in place of ids."""
     return events.where(is_play()).select(
-        F.expr("ts AS unix_ts"),
-        F.expr("sessionid AS session_id"),
+        F.col("ts").alias("unix_ts"),
+        F.col("sessionid").alias("session_id"),
         "artist",
         played_title(),
         user_id(),
         "level",
-        F.expr("location AS user_location"),
-        F.expr("useragent AS user_agent"),
-        F.expr(f"left(auth, {USER_LOGGED_LENGTH}) AS user_logged"),
+        F.col("location").alias("user_location"),
+        F.col("useragent").alias("user_agent"),
+        F.substring("auth", 1, USER_LOGGED_LENGTH).alias("user_logged"),
         *keep,
     )
 
 
 def fact_rows(linked: DataFrame, *within: str) -> DataFrame:
     """The distinct fact rows of linked plays. Equal rows stay apart only if they differ in `within`."""
-    distinct = linked.select(*schemas.PLAY.names[:-1], *within).distinct()
+    distinct = linked.select(*STATED_COLUMNS, *within).distinct()
     return distinct.drop(*within).withColumn("creation_timestamp", event_time("unix_ts"))
 
 
@@ -142,18 +144,23 @@ def load_play_files(table: Table, events: DataFrame, linker: Linker, load: Load
 
 
 def preview_merge(fact: DataFrame, events: DataFrame, linker: Linker) -> DataFrame:
-    """For each key of a batch, whether merging it would `insert`, `replace`, or leave the rows the `same`."""
-    plays = staged_plays(events).dropna(subset=PLAY_KEY)
-    new = linker.link(plays).withColumn("creation_timestamp", event_time("unix_ts")).select(*schemas.PLAY.names)
-    old = look_up(fact, plays.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-    per_key = (
-        count_copies(old, new)
+    """For each key of a batch, whether merging it would `insert`, `replace`, or leave the rows the `same`.
+
+    Nearly all keys are new and come once, which the keys alone show. Only the others are linked and compared.
+    """
+    plays = staged_plays(events)
+    keys = count_copies(fact.select(*PLAY_KEY), plays.select(*PLAY_KEY)).dropna().where("new_copies > 0")
+    is_plain = F.expr("old_copies = 0 AND new_copies = 1")
+    others = materialize(keys.where(~is_plain).select(*PLAY_KEY))
+    old, staged = (look_up(rows, others, PLAY_KEY, "left_semi") for rows in (fact, plays))
+    outcome = F.when(F.sum("old_copies") == 0, "insert").when(F.expr("every(old_copies = new_copies)"), "same")
+    compared = (
+        count_copies(old, fact_rows(linker.link(staged)))
         .groupBy(*PLAY_KEY)
         .agg(
+            outcome.otherwise("replace").alias("outcome"),
             F.sum("old_copies").alias("old_rows"),
-            F.expr("count_if(new_copies > 0) AS new_rows"),
-            F.expr("every(old_copies = least(new_copies, 1)) AS unchanged"),
+            F.sum("new_copies").alias("new_rows"),
         )
     )
-    outcome = "CASE WHEN old_rows = 0 THEN 'insert' WHEN unchanged THEN 'same' ELSE 'replace' END AS outcome"
-    return per_key.selectExpr(*PLAY_KEY, outcome, "old_rows", "new_rows")
+    return compared.union(keys.where(is_plain).select(*PLAY_KEY, F.lit("insert"), "old_copies", "new_copies"))

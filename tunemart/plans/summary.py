@@ -50,11 +50,17 @@ def refresh_summary(warehouse: Warehouse) -> Commit:
         return summary.replace(summarise_plays(fact.read()), load)
 
     then = fact.commit(reflected)
-    dropped, written = fact.read_only_in(then, now), fact.read_only_in(now, then)
-    copies = count_copies(_counted_columns(dropped), _counted_columns(written))
-    days = days_of(copies.where("old_copies != new_copies"), F.col("play_date"))
+    days = now.days_changed_since(then)
+    if days is None:
+        days = _days_that_differ(fact.read_only_in(then, now), fact.read_only_in(now, then))
     return summary.recompute(lambda _: summarise_plays(fact.read(days), days), days, load)
 
 
+def _days_that_differ(dropped: DataFrame, written: DataFrame) -> list[date]:
+    """Where plays were not filed by day, as after an adoption, only their content shows which days changed."""
+    copies = count_copies(_counted_columns(dropped), _counted_columns(written))
+    return days_of(copies.where("old_copies != new_copies"), F.col("play_date"))
+
+
 def _counted_columns(plays: DataFrame) -> DataFrame:
     return plays.select(play_date(), "song_id", "user_id").dropna(subset=["play_date", "song_id"])

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart import schemas
 from tunemart.functions.epoch import event_date
 from tunemart.functions.events import is_play
-from tunemart.plans.fact import Linker, staged_plays, with_replaced
+from tunemart.plans.fact import STATED_COLUMNS, Linker, staged_plays, with_replaced
 
 USUAL_DAYS = 7
 
@@ -64,7 +63,7 @@ def reconcile(events: DataFrame, linker: Linker) -> DataFrame:
     )
     loaded = (
         linker.link(with_replaced(staged_plays(events, "file_date")))
-        .groupBy(*schemas.PLAY.names[:-1], "file_date", "replaced")
+        .groupBy(*STATED_COLUMNS, "file_date", "replaced")
         .count()
         .groupBy("file_date")
         .agg(

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever every partition of one side turns out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loads receive their row counts as listener events, which Spark drops when a large job overfills their queue.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # One daily run generates more classes than Spark keeps by default, and a backfill reuses them all.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -50,7 +52,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all cores, ahead of a step whose work is far greater than its input.
 
-    Spark sizes tasks by bytes read, and would give such a step to very few. It leaves a stated number alone.
+    Spark sizes tasks by bytes read, and would give such a step to very few. It leaves a stated number alone,
+    unless the rows have just been grouped by the very same keys.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

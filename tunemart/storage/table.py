@@ -74,6 +74,11 @@ class Commit:
         wanted = None if days is None else {ANY_DAY, *(day.isoformat() for day in days)}
         return [folder for folder, day in self.folder_days.items() if wanted is None or day in wanted]
 
+    def days_changed_since(self, earlier: Commit) -> list[date] | None:
+        """The days whose folders differ from an earlier commit's, or None if rows of any day may have changed."""
+        days = {day for _, day in self.folder_days.items() ^ earlier.folder_days.items()}
+        return None if ANY_DAY in days else _dates(days)
+
 
 class _Written(NamedTuple):
     """New folders that no commit lists yet, and what they change."""
