@@ -37,8 +37,9 @@ def test_a_stop_file_stops_a_run(command, feeds, warehouse, tmp_path):
     assert warehouse.staged_events.head().version == 0
 
 
-def test_ingested_events_can_be_compacted_and_queried(spark, command, feeds, tmp_path, capsys):
-    assert command("ingest", *feeds[:2]) == 0
+def test_ingested_events_can_be_compacted_and_queried(spark, command, feeds, warehouse, tmp_path, capsys):
+    assert command("ingest", *feeds[:2], "--files-per-batch", 1) == 0
+    assert warehouse.staged_events.head().version == 2
     write_file(tmp_path / "events/2018/11/2018-11-05-events.json", sent_event(sessionId=3))
     assert command("ingest", *feeds[:2]) == 0
     assert command("compact") == 0

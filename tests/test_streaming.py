@@ -7,6 +7,7 @@ from tests.support import DAY, NEXT_DAY, NOON, assert_matches_sql, event, frame,
 from tunemart import schemas
 from tunemart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS
 from tunemart.sources.archive import daily_deliveries, land
+from tunemart.sources.tables import read_table
 from tunemart.storage.files import Files
 from tunemart.streaming import duckdb_sql, queries
 from tunemart.streaming.activity import AdvertsBeforeUpgrades, DistinctPlays, ListeningSpells
@@ -71,6 +72,16 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, awkward, mon
     assert crashes and all("crashed before" in crash for crash in crashes)
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches_unless_days_must_stay_whole(spark, awkward, tmp_path):
+    job = ListeningSpells(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    read_table(spark, awkward, "stg_log").repartition(4).write.parquet(job.inbox)
+    job.start(files_per_batch=1).awaitTermination()
+    assert job.spells.head().version == 4
+    assert_matches_sql(job.result(), duckdb_sql.STREAM_LISTENING_SPELLS_SQL, awkward)
+    with pytest.raises(ValueError, match="whole days"):
+        DistinctPlays(spark, job.inbox, str(tmp_path / "other job")).start(files_per_batch=1)
+
+
 def test_a_late_play_joins_two_spells_across_midnight(started):
     deliver = started(ListeningSpells)
     before, after = MIDNIGHT - HALF_HOUR, MIDNIGHT + HALF_HOUR

@@ -92,7 +92,8 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the event files to staging as they land, each line exactly once."""
     warehouse = Warehouse(spark, options.warehouse)
-    EventIngest(warehouse, _event_feed(spark, options)).start(options.every).awaitTermination()
+    job = EventIngest(warehouse, _event_feed(spark, options))
+    job.start(options.every, options.files_per_batch).awaitTermination()
     return reports.load_report(spark, {warehouse.staged_events.name: warehouse.staged_events.head()})
 
 
@@ -177,6 +178,7 @@ def _parser() -> ArgumentParser:
 
     ingest = add(_ingest, _warehouse_option, _event_options)
     ingest.add_argument("--every", help="look for files at this interval, such as '1 minute'; default: only once")
+    ingest.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in steps of this size")
 
     add(_check, _warehouse_option, _rules_option)
     add(_adopt, _warehouse_option, _tables_option)

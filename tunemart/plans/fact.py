@@ -20,7 +20,7 @@ from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
 # The columns that make a fact row distinct; its time follows from them.
-STATED_COLUMNS = tuple(name for name in schemas.PLAY.names if name != "creation_timestamp")
+STATED_COLUMNS = schemas.without(schemas.PLAY, "creation_timestamp").names
 # How many characters of `auth` the fact keeps.
 USER_LOGGED_LENGTH = 25
 

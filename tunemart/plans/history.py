@@ -38,7 +38,7 @@ def artist_history(catalog: DataFrame) -> DataFrame:
     Records are first cut down to one per artist and date, so the calendar bounds the window.
     """
     by_delivery = Window.partitionBy("artist_id").orderBy("valid_from")
-    attributes = F.struct(*schemas.ARTIST.names[1:])
+    attributes = F.struct(*schemas.without(schemas.ARTIST, "artist_id").names)
     return (
         dimensions.cleansed_artists(catalog)
         .groupBy("artist_id", F.col("delivery_date").alias("valid_from"))

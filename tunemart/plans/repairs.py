@@ -39,18 +39,19 @@ def relink_plays(table: Table, events: DataFrame, loaded_with: Linker, current:
     """
     plays = staged_plays(events).dropna(subset=PLAY_KEY)
 
-    def with_both_links(rows: DataFrame) -> DataFrame:
-        linked = current.link(loaded_with.link(rows, "old_"), "new_")
+    def filled_in(as_loaded: DataFrame) -> DataFrame:
+        linked = current.link(as_loaded, "new_")
         return linked.withColumns({name: F.coalesce(f"old_{name}", f"new_{name}") for name in ("artist_id", "song_id")})
 
+    incomplete = loaded_with.link(plays, "old_").where("old_artist_id IS NULL OR old_song_id IS NULL")
     repairs = materialize(
-        with_both_links(plays)
+        filled_in(incomplete)
         .where("artist_id IS DISTINCT FROM old_artist_id OR song_id IS DISTINCT FROM old_song_id")
         .select(*PLAY_KEY, "old_artist_id", "old_song_id", "artist_id", "song_id")
         .distinct()
     )
     affected = look_up(plays, repairs.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-    merge_plays(table, repairs, fact_rows(with_both_links(affected)))
+    merge_plays(table, repairs, fact_rows(filled_in(loaded_with.link(affected, "old_"))))
     return repairs
 
 

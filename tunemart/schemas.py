@@ -35,6 +35,11 @@ def narrowed(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """A schema less some of its columns."""
+    return StructType([column for column in schema if column.name not in names])
+
+
 EVENT = record(
     ts=BIGINT,
     sessionid=BIGINT,

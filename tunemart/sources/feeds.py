@@ -62,9 +62,9 @@ class EventFeed:
         """The lines of one day, as `file_path` and `raw`."""
         return read_lines(spark, self.path(day)).withColumn("file_path", F.lit(self.path(day)))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, **options: object) -> DataFrame:
         """The lines of every day as it lands, as `file_path`, `file_date` and `raw`."""
-        lines = spark.readStream.options(**KEEP_OLD_FILES).text(f"{self.folder}/{_DAY_FILES}", lineSep="\n")
+        lines = spark.readStream.options(**KEEP_OLD_FILES, **options).text(f"{self.folder}/{_DAY_FILES}", lineSep="\n")
         day = F.regexp_extract("_metadata.file_path", _DAY_FILE + r"(/[^/]+)?\z", 3).try_cast("date")
         dated = lines.select("_metadata.file_path", day.alias("file_date"), F.col("value").alias("raw"))
         return dated.where("file_date IS NOT NULL")

@@ -43,13 +43,14 @@ class DistinctPlays(StreamJob):
     """Passes each (ts, sessionid, title) on once, with the date of the first file that had it."""
 
     schema = schemas.narrowed(schemas.STAGED_EVENT, "ts", "sessionid", "page", "song", "file_date")
+    needs_whole_days = True
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self.plays = Table(spark, f"{folder}/distinct_plays", DISTINCT_PLAY, event_date("ts"))
 
-    def stream(self) -> DataFrame:
-        plays = self.arrivals().where(is_play()).where("ts IS NOT NULL AND sessionid IS NOT NULL")
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        plays = arrivals.where(is_play()).where("ts IS NOT NULL AND sessionid IS NOT NULL")
         return plays.select("ts", "sessionid", played_title(), "file_date").fillna("", ["title"])
 
     def store(self, batch: DataFrame, load: Load) -> None:
@@ -71,8 +72,8 @@ class TrendingArtists(StreamJob):
         self.seen = Table(spark, f"{folder}/seen", _ARTIST_PLAY, event_date("ts"))
         self.counts = Table(spark, f"{folder}/window_counts", WINDOW_COUNT, F.col("window_start").cast("date"))
 
-    def stream(self) -> DataFrame:
-        return self.arrivals().where(is_play() & event_date("ts").isNotNull() & F.col("sessionid").isNotNull())
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(is_play() & event_date("ts").isNotNull() & F.col("sessionid").isNotNull())
 
     def store(self, batch: DataFrame, load: Load) -> None:
         key = self.seen.schema.names
@@ -105,8 +106,8 @@ class ListeningSpells(StreamJob):
         first_day = F.when(F.try_subtract("end_ts", "start_ts") <= DAY_MS - SPELL_GAP_MS, event_date("start_ts"))
         self.spells = Table(spark, f"{folder}/spells", SPELL, first_day)
 
-    def stream(self) -> DataFrame:
-        return self.arrivals().where(is_play()).select(user_id(), "ts").dropna()
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(is_play()).select(user_id(), "ts").dropna()
 
     def store(self, batch: DataFrame, load: Load) -> None:
         new, days = _append_unseen(self.seen, batch.distinct(), self.seen.schema.names, load)
@@ -131,8 +132,8 @@ class AdvertsBeforeUpgrades(StreamJob):
         self.seen = Table(spark, f"{folder}/seen", record(user_id=BIGINT, ts=BIGINT, page=TEXT), event_date("ts"))
         self.pairs = Table(spark, f"{folder}/pairs", ADVERT_AND_UPGRADE)
 
-    def stream(self) -> DataFrame:
-        steps = self.arrivals().where(F.col("page").isin(ADVERT_PAGE, UPGRADE_PAGE))
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        steps = arrivals.where(F.col("page").isin(ADVERT_PAGE, UPGRADE_PAGE))
         return steps.select(user_id(), "ts", "page").dropna()
 
     def store(self, batch: DataFrame, load: Load) -> None:

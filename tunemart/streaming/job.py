@@ -28,20 +28,22 @@ class StreamJob(ABC):
 
     schema: StructType
     output_mode = "append"
+    # Whether the result depends on each day arriving in one batch, and after the days before it.
+    needs_whole_days = False
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, **options: object) -> DataFrame:
         """The rows of the files as they land, under the job's declared schema."""
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **KEEP_OLD_FILES)
-        return reader.parquet(self.inbox)
+        reader = self.spark.readStream.schema(self.schema).options(**KEEP_OLD_FILES, **options)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
 
-    @abstractmethod
-    def stream(self) -> DataFrame:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming DataFrame whose batches are stored."""
+        return arrivals
 
     @abstractmethod
     def store(self, batch: DataFrame, load: Load) -> None:
@@ -51,10 +53,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the stored progress. Look for files at an interval such as '1 minute', or end when caught up."""
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Resume from the stored progress. Look for files at an interval such as '1 minute', or end when caught up.
+
+        A batch takes all files that have landed, unless `files_per_batch` cuts a large backlog into steps.
+        """
+        if files_per_batch and self.needs_whole_days:
+            raise ValueError("this job needs whole days; land fewer days at a time instead")
         Files(self.spark, self.inbox).make_folder(self.inbox)
-        writer = self.stream().writeStream.outputMode(self.output_mode)
+        arrivals = self.arrivals(maxFilesPerTrigger=files_per_batch) if files_per_batch else self.arrivals()
+        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._store_batch).start()
 

@@ -25,8 +25,8 @@ class EventIngest(StreamJob):
         self.warehouse = warehouse
         self.feed = feed
 
-    def stream(self) -> DataFrame:
-        return self.feed.stream(self.spark)
+    def arrivals(self, **options: object) -> DataFrame:
+        return self.feed.stream(self.spark, **options)
 
     def store(self, batch: DataFrame, load: Load) -> None:
         source = staging.JsonSource(staging.EVENT_FEED, self.feed.folder, batch, self.feed.mapping)
@@ -39,17 +39,15 @@ class EventIngest(StreamJob):
 class FactLoad(StreamJob):
     """Merges staged plays into the fact. Daily files must land whole, as one folder each, and in date order."""
 
-    schema = schemas.narrowed(
-        schemas.STAGED_EVENT,
-        *("ts", "sessionid", "page", "artist", "song", "userid", "level", "location", "useragent", "auth", "file_date"),
-    )
+    schema = schemas.without(schemas.STAGED_EVENT, "firstname", "lastname", "gender")
+    needs_whole_days = True
 
     def __init__(self, warehouse: Warehouse, inbox: str):
         super().__init__(warehouse.spark, inbox, f"{warehouse.path}/streams/fact_load")
         self.warehouse = warehouse
 
-    def stream(self) -> DataFrame:
-        return self.arrivals().where(is_play())
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(is_play())
 
     def store(self, batch: DataFrame, load: Load) -> None:
         load_play_files(self.warehouse.plays, batch, Linker.of(self.warehouse), load)
@@ -69,9 +67,9 @@ class ArtistCatalog(RunningAggregate):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, Table(spark, f"{folder}/artist_tbl", COUNTED_ARTIST), "artist_id")
 
-    def stream(self) -> DataFrame:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
-            dimensions.cleansed_artists(self.arrivals())
+            dimensions.cleansed_artists(arrivals)
             .groupBy("artist_id")
             .agg(F.min(dimensions.ranked_artist_record()).alias("best"), F.count("*").alias("records"))
             .select("artist_id", *dimensions.artist_columns("best"), "records")

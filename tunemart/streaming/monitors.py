@@ -26,10 +26,9 @@ class HourlyTraffic(RunningAggregate):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, Table(spark, f"{folder}/hourly_traffic", HOURLY_TRAFFIC), "hour_start")
 
-    def stream(self) -> DataFrame:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
-            self.arrivals()
-            .withColumn("hour_start", period_start("ts", hours=1))
+            arrivals.withColumn("hour_start", period_start("ts", hours=1))
             .where("hour_start IS NOT NULL")
             .groupBy("hour_start")
             .agg(
@@ -50,12 +49,11 @@ class UserState(RunningAggregate):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, Table(spark, f"{folder}/user_state", USER_STATE), "user_id")
 
-    def stream(self) -> DataFrame:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         # ~ts reverses the order of ts; the other fields settle ties, with nulls last.
         latest = "min(struct(~ts, level IS NULL, level, sessionid IS NULL, sessionid, location IS NULL, location))"
         return (
-            self.arrivals()
-            .where(is_logged_in())
+            arrivals.where(is_logged_in())
             .withColumn("user_id", user_id())
             .where("user_id IS NOT NULL AND ts IS NOT NULL")
             .groupBy("user_id")
