@@ -75,6 +75,7 @@ def test_paths_reach_exactly_the_depth_given(spark):
         '{"o": "{\\"p\\": {\\"q\\": 1}}", "list": "[1, 2]"}': (None, None, None),
         '{"o": [{"p": {"q": 1}}], "list": {"1": 2}}': (None, None, None),
         '{"o": {"p": 3}, "list": []}': (None, None, None),
+        '{"o": 1, "o": {"p": {"q": 1, "q": 2}}, "list": [1, 2], "list": 3}': ("2", None, None),
     }
     assert parsed(spark, expected, "a", "b", "c", mapping=mapping) == expected
 
@@ -85,7 +86,7 @@ def test_keys_that_differ_in_case_can_fill_different_columns(spark):
     assert parsed(spark, [raw], "a", "b", mapping=mapping) == {raw: ("lower", "upper")}
 
 
-@pytest.mark.parametrize("paths", [["$.a", "$.b"], [], ["a"], ["$"], ["$[0]"], ["$.a[*]"], ["$..a"], [7]])
+@pytest.mark.parametrize("paths", [["$.a", "$.b"], [], ["a"], ["$"], ["$[0]"], ["$.a[*]"], ["$..a"], ["$.a.b?"], [7]])
 def test_a_path_list_must_fit_its_columns(paths):
     with pytest.raises(ValueError):
         JsonMapping.by_paths(record(a=TEXT), paths)
@@ -123,3 +124,33 @@ def test_keys_are_listed_with_the_type_of_their_last_value(spark):
         ("e", "object"),
         ("g", "array"),
     ]
+
+
+def test_paths_into_random_objects_find_what_a_walk_finds(spark):
+    draw = random.Random(6)
+    leaves = [None, True, -7, 0.0001, 2.5e-07, "", "1.50", '{"a": 1}', "[2]", 'é\\"']
+
+    def value(depth):
+        kind = draw.choice(["object", "list", "leaf"]) if depth else "leaf"
+        if kind == "object":
+            return {key: value(depth - 1) for key in draw.sample(["a", "A", "b", "a.b"], 3)}
+        return [value(depth - 1) for _ in range(draw.randint(0, 3))] if kind == "list" else draw.choice(leaves)
+
+    def walk(found, path):
+        for step in path:
+            if isinstance(step, int):
+                found = found[step] if isinstance(found, list) and step < len(found) else None
+            else:
+                found = found.get(step) if isinstance(found, dict) else None
+        return found
+
+    paths = ["$.a.b", "$.a.a.b", "$.a[0]", "$.a[1].b", "$.a.b[1]", "$.a[1][0]"]
+    mapping = JsonMapping.by_paths(record(**{f"c{index}": TEXT for index in range(len(paths))}), paths)
+    texts = {json.dumps({"b": value(2), "a": value(3), "A": value(2)}) for _ in range(2000)}
+    for raw, columns in parsed(spark, texts, *mapping.schema.names, mapping=mapping).items():
+        for text, path in zip(columns, mapping.paths, strict=True):
+            expected = walk(json.loads(raw), path)
+            if isinstance(expected, dict | list):
+                assert text and json.loads(text) == expected, (raw, path)
+            else:
+                assert text == (expected if isinstance(expected, str | None) else json.dumps(expected)), (raw, path)

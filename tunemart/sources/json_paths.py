@@ -57,4 +57,7 @@ class JsonMapping:
 def _steps(path: str) -> JsonPath:
     if not isinstance(path, str) or not _PATH.fullmatch(path):
         raise ValueError(f"{path!r} is not a path to a single value inside a JSON object")
-    return tuple(int(index) if index else "".join(keys) for *keys, index in _STEP.findall(path))
+    steps = tuple(int(index) if index else "".join(keys) for *keys, index in _STEP.findall(path))
+    if len(steps) > 1 and not all(re.fullmatch("[^'?]+", str(step)) for step in steps):
+        raise ValueError(f"the keys of the nested path {path!r} must not be empty or hold ' or ?")
+    return steps

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType
 
 from tunemart.functions.text import to_finite_number, to_integer
 from tunemart.schemas import TEXT, record
@@ -93,7 +93,9 @@ def _with_texts(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     texts = {}
     for position, path in enumerate(mapping.paths):
         value = F.col(f"_object.v{keys.index(path[0])}")
-        texts[f"_text{position}"] = F.when(value.isNotNull(), _value_at(F.col("raw"), path)) if path[1:] else value
+        if len(path) > 1:
+            value = F.when(value.isNotNull() & _record_has(path), _value_at(value, path[1:]))
+        texts[f"_text{position}"] = value
     return parsed.withColumn("_object", by_position).withColumns({"_is_object": F.isnotnull("_object"), **texts})
 
 
@@ -116,13 +118,19 @@ def _with_object(records: DataFrame, text: Column, shape: DataType) -> DataFrame
 
 
 def _value_at(text: Column, path: JsonPath) -> Column:
-    shape: DataType = TEXT
-    for step in reversed(path):
-        shape = ArrayType(shape) if isinstance(step, int) else StructType([StructField(step, shape)])
-    value = F.from_json(text, shape.json())
+    """Follow a path one step at a time, each value as text, so that lists may hold values of mixed types."""
     for step in path:
-        value = F.get(value, step) if isinstance(step, int) else value.getField(step)
-    return value
+        if isinstance(step, int):
+            text = F.get(F.from_json(text, "array<string>"), step)
+        else:
+            text = F.from_json(text, record(**{step: TEXT})).getField(step)
+    return text
+
+
+def _record_has(path: JsonPath) -> Column:
+    """Whether the path leads anywhere in `raw`. `_value_at` alone would also walk into a string that holds JSON."""
+    steps = "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in path)
+    return F.get_json_object("raw", f"${steps}").isNotNull()
 
 
 def _convert(text: Column, kind: DataType) -> Column:
