@@ -54,6 +54,11 @@ def test_a_song_with_a_new_duration_stays_beside_the_old_one(warehouse, catalog)
     assert rows_of(warehouse.songs.read(), "duration", "song_title") == [(None, "One"), (1.0, "Uno"), (2.0, "One")]
 
 
+def test_a_duration_that_is_not_a_number_is_still_a_key(warehouse, catalog):
+    batch = catalog({"song_id": "S1", "artist_id": "A1", "duration": float("nan")})
+    assert [dimensions.load_songs(warehouse.songs, batch).rows for _ in range(2)] == [1, 1]
+
+
 def test_a_user_who_is_mentioned_but_never_logged_in_is_dropped(spark, warehouse, events):
     warehouse.users.replace(frame(spark, schemas.USER, [{"user_id": number, "level": "old"} for number in (1, 2, 3)]))
     batch = events(

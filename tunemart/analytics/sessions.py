@@ -98,7 +98,7 @@ def skip_rates(plays: DataFrame, songs: DataFrame) -> DataFrame:
     entries = plays.select("session_id", "unix_ts", "song_id").dropna(subset=["session_id", "unix_ts"]).distinct()
     instants = entries.select("session_id", "unix_ts").distinct()
     followed = Timeline("session_id", "unix_ts").with_next(instants, "unix_ts", "next_ts").where("next_ts IS NOT NULL")
-    lengths = songs.dropna(subset="duration").groupBy("song_id").agg(F.max("duration").alias("length"))
+    lengths = songs.where("duration IS NOT NULL").groupBy("song_id").agg(F.max("duration").alias("length"))
     # Lengths come first: right before a grouping by song, Spark would not split a hot song's join.
     judged = look_up(look_up(entries, lengths, "song_id", "inner"), followed, ["session_id", "unix_ts"], "inner")
     skipped = F.try_subtract("next_ts", "unix_ts") < F.col("length") * (1000 * SKIPPED_BELOW)

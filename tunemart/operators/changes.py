@@ -26,7 +26,7 @@ def merge_changes(
     An existing row is deleted if its key occurs in `retired`, which defaults to the incoming rows.
     A key with a null in it equals nothing. Keys need not be unique on either side.
     """
-    keys = (incoming if retired is None else retired).select(*on).dropna().distinct()
+    keys = (incoming if retired is None else retired).select(*on).distinct()
     kept_or_deleted = look_up(existing, marked(keys, DELETED), on).fillna(KEPT, [CHANGE])
     return kept_or_deleted.unionByName(marked(incoming, INSERTED))
 
