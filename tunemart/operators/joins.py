@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.session import spread
+from tunemart.session import materialize_measuring, spread
 
 TILE_ROWS = 256
+BROADCAST_ROWS = 1_000_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +26,16 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count a join side of narrow, fixed-width rows, and broadcast it if it has at most `limit` of them.
+
+    Adaptive execution learns a side's size only after both sides have been shuffled. Counting first
+    spares a wide other side that shuffle. Beyond the limit, the join is an ordinary one.
+    """
+    stored, found = materialize_measuring(rows, rows_stored=F.count("*"))
+    return F.broadcast(stored) if found["rows_stored"] <= limit else stored
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that comes out of an `explode`. Spark estimates its size as if no row had been added."""
     return rows.hint("merge")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunemart.storage.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LIBRARY_ARCHIVE = "tunemart-library.zip"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -87,6 +93,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, even where it is not installed.
+
+    A package that was itself imported from an archive has been shipped by whoever submitted it.
+    """
+    package = Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{work_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
+    files = Files(spark, path)
+    files.publish(path, content.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

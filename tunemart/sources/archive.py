@@ -5,10 +5,9 @@ No record is added, changed or left out on the way.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -76,7 +75,7 @@ def unpack_catalog(files: DataFrame, root: str) -> CatalogFeed:
     spark = files.sparkSession
     target = Files(spark, root)
     target.make_folder(f"{root}/{CATALOG_FOLDER}")
-    uri = quote(re.sub("^s3[an]:", "s3:", target.qualified(root)), safe=":/@")
+    uri = target.task_uri(root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)

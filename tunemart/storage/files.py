@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def task_uri(self, path: str) -> str:
+        """The URI by which Python tasks reach a path, through `pyarrow.fs.FileSystem.from_uri`."""
+        return quote(re.sub("^s3[an]:", "s3:", self.qualified(path)), safe=":/@")
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
@@ -40,11 +46,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """Publish a small UTF-8 file."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(draft, path)
