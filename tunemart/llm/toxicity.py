@@ -29,12 +29,15 @@ MAX_SYMBOLS = 2_000
 DISCOUNT = 0.75
 STEM_LENGTHS = (6, 5, 4)
 
-# A word leans to a class if it is this many times as frequent there, and a G-test gives at least this (p < 0.001).
-MIN_LEAN, MIN_G = 8.0, 11.0
+# A word leans to a class if it is this many times as frequent there, and a G-test gives at least this (p = 0.0001).
+MIN_LEAN, MIN_G = 8.0, 15.0
 
 # A word is common if the smaller class should have this many pairs of it and an equally common word.
 MIN_EXPECTED_PAIRS = 5
 
+# The curve takes evidence beyond this many nats per word on a logarithmic scale, so blatant texts don't flatten it.
+EVIDENCE_SCALE = 0.01
+
 _RARE, _START, _FIRST_SYMBOL = 0, 1, 2
 _STEM_MARK = "*"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -55,7 +58,8 @@ class ToxicityModel:
         Nothing but the text is looked at, so equal texts score alike. A null text, or one without
         words, has no evidence either way and scores as the curve does at 0.
         """
-        return docs.withColumn(name, 1 / (1 + F.exp(-self.slope * self.evidence(docs.sparkSession) - self.intercept)))
+        log_odds = self.slope * _compressed(self.evidence(docs.sparkSession)) + self.intercept
+        return docs.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
     def evidence(self, spark: SparkSession) -> Column:
         """The log-likelihood ratio per word of `text`. A pair of words counts once, however often a text repeats it."""
@@ -101,8 +105,8 @@ def train_toxicity_model(
     model = ToxicityModel(symbols, np.log(toxic / ordinary) * counts.any(axis=(1, 2)).all())
 
     # Evidence is a mean of bounded log ratios, so its rounded values are few.
-    histogram = examples.select(F.round(model.evidence(spark), 3).alias("evidence"), F.col("toxic").cast("int"))
-    slope, intercept = _fit_curve(np.array(sorted(histogram.groupBy("evidence", "toxic").count().collect())))
+    histogram = examples.groupBy(F.round(_compressed(model.evidence(spark)), 2), F.col("toxic").cast("int")).count()
+    slope, intercept = _fit_curve(np.array(sorted(histogram.collect())))
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -165,7 +169,7 @@ def _draw_examples(labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _choose_symbols(examples: DataFrame, limit: int) -> pa.Array:
-    """The common and the leaning words, and then the leaning stems of all other words."""
+    """The common and the leaning words, and then the leaning stems."""
     measures = ("uses", "toxic", "ordinary")
     sums = [F.sum(name).alias(name) for name in measures]
     counted = examples.mapInArrow(_count_words, "symbol string, uses bigint, toxic bigint, ordinary bigint")
@@ -181,8 +185,8 @@ def _choose_symbols(examples: DataFrame, limit: int) -> pa.Array:
 
     chosen = strongest(words, F.when(common, math.inf).otherwise(lean), limit - limit // 4)
     stems = F.array(*(F.concat(F.substring("symbol", 1, length), F.lit(_STEM_MARK)) for length in STEM_LENGTHS))
-    others = words.where(~F.col("symbol").isin(chosen)).withColumn("symbol", F.explode(F.array_distinct(stems)))
-    return pa.array(chosen + strongest(others.groupBy("symbol").agg(*sums), lean, limit - len(chosen)), pa.string())
+    stemmed = words.where(~common).withColumn("symbol", F.explode(F.array_distinct(stems)))
+    return pa.array(chosen + strongest(stemmed.groupBy("symbol").agg(*sums), lean, limit - len(chosen)), pa.string())
 
 
 def _lean(toxic_share: float) -> Column:
@@ -217,6 +221,10 @@ def _count_pairs(symbols: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"cell": cells, "pairs": counts})
 
 
+def _compressed(evidence: Column) -> Column:
+    return F.asinh(evidence / EVIDENCE_SCALE)
+
+
 def _fit_curve(histogram: np.ndarray, ridge: float = 1e-3, steps: int = 200) -> tuple[float, float]:
     """The slope and intercept of a logistic regression on rows of evidence, label and count, by damped Newton steps."""
     evidence, label, count = histogram.reshape(-1, 3).T
