@@ -2,9 +2,9 @@
 
 A configuration is a set of piece lengths that fit one sequence. The program asks how often to use each so that
 all pieces are covered by the fewest sequences (Gilmore and Gomory, 1961). It is solved by multiplicative weights
-(Plotkin, Shmoys and Tardos, 1995): every length has a price, a knapsack finds the dearest configuration, a
-little of that is used, and the prices of its lengths are multiplied down by the share of them that it covered.
-The work depends on the capacity, and not on how many pieces there are.
+(Plotkin, Shmoys and Tardos, 1995): every length has a price, at first its tokens. A knapsack finds the dearest
+configuration, a little of that is used, and the prices of its lengths are multiplied down by the share of them
+that it covered. The work depends on the capacity, and not on how many pieces there are.
 """
 
 from __future__ import annotations
@@ -21,11 +21,8 @@ STEP = 0.25
 # A length's price falls by the factor exp(-RATE) from none of its pieces covered to all of them.
 RATE = 0.02
 
-# Prices start at this power of the length, since long pieces are the hardest to place.
-START_POWER = 1.01
-
 # The knapsack may miss the dearest configuration by this share.
-PRICING_SLACK = 0.002
+PRICING_SLACK = 0.005
 
 _NOTHING = 1e-6
 
@@ -49,7 +46,7 @@ def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
 def fractional_packing(demand: np.ndarray) -> Counter[Configuration]:
     """A solution of the linear program that covers the demand exactly."""
     capacity = len(demand) - 1
-    prices = (np.arange(capacity + 1) / capacity) ** START_POWER
+    prices = np.arange(capacity + 1, dtype=float)
     left, solution = demand.astype(float), Counter()
     while (available := np.ceil(left - _NOTHING)).max() > 0:
         configuration = dearest_configuration(prices, available, PRICING_SLACK)
@@ -70,7 +67,7 @@ def dearest_configuration(prices: np.ndarray, available: np.ndarray, slack: floa
     capacity = len(prices) - 1
     lengths = np.flatnonzero(available > 0)
     long, short = lengths[2 * lengths > capacity], lengths[2 * lengths <= capacity]
-    waiting = short[np.argsort(-prices[short] / short)]
+    waiting = short[np.argsort(-prices[short] / short, kind="stable")]
     seeds = np.zeros(capacity + 1)
     seeds[long] = prices[long]
     best, spare = np.maximum.accumulate(seeds), np.arange(capacity, -1, -1.0)
@@ -81,7 +78,8 @@ def dearest_configuration(prices: np.ndarray, available: np.ndarray, slack: floa
             reached, chosen = completed.max(), [int(waiting[completed.argmax()])]
         else:
             reached, chosen = best[-1], []
-        if reached >= (1 - slack) * (best + spare * prices[waiting[0]] / waiting[0]).max():
+        with_several = (best + spare * prices[waiting[0]] / waiting[0])[spare >= 2 * waiting.min()]
+        if reached >= (1 - slack) * with_several.max():
             break
         entering, waiting, chosen = waiting[: len(entered) + 4], waiting[len(entered) + 4 :], []
         for length in entering.tolist():

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from array import array
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ from tunemart.llm.words import Words, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 32
 
 _PROBE = "Two  words,\tthen\n\nmore: it's 42 Ünïcode words "
-_TEXTS_PER_CALL = 2_048
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
@@ -31,13 +33,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known: dict[str, bytes] = {}
-        if by_word and b"".join(self._encode(_PROBE.split())) != self._encode([_PROBE])[0]:
+        if by_word and b"".join(self._encode_words(_PROBE.split())) != self._encode_text(_PROBE):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offset in them. A null text has no ids."""
         if not self._by_word:
-            return _joined(self._encode(texts.fill_null("").to_pylist()))
+            return _joined([self._encode_text(text or "") for text in texts.to_pylist()])
         words = Words.split(texts)
         ids, offsets = _joined(self._recall(words.distinct.to_pylist()))
         lengths = np.diff(offsets)[words.codes]
@@ -47,16 +49,22 @@ class Encoder:
         """Frequent words turn up early, so the memory simply stops growing when it is full."""
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode([words[at] for at in missing]), strict=True):
+        for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
             found[at] = ids
         if len(self._known) < REMEMBERED_WORDS:
-            self._known.update((words[at], found[at]) for at in missing if len(words[at]) <= 32)
+            self._known.update((words[at], found[at]) for at in missing if len(words[at]) <= LONGEST_REMEMBERED)
         return found
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        calls = (encode(texts[at : at + _TEXTS_PER_CALL]) for at in range(0, len(texts), _TEXTS_PER_CALL))
-        return [array("I", encoding.ids).tobytes() for encodings in calls for encoding in encodings]
+    def _encode_text(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
+            yield from (ids[begin:end] for begin, end in pairwise(bounds.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -67,4 +75,4 @@ def shared_encoder(definition: str, by_word: bool) -> Encoder:
 
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False), offsets_of(lengths)
+    return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)
