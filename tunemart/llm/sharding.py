@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import constant, spare_names, text_or_empty
+from tunemart.llm.columns import constant, once, spare_names, text_or_empty
 from tunemart.session import materialize_measuring
 
 RECORD_OVERHEAD = 8
@@ -132,7 +132,7 @@ def _range_of(position: Column, splitters: Sequence[Position]) -> Column:
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(listed, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return once(F.aggregate(strides, F.lit(0), advance))
 
 
 def _lay_out(ranges: Sequence[Row], shards: int) -> list[dict | None]:
