@@ -9,6 +9,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Empty, Queue
+from threading import Lock, Thread
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ from tunemart.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "tunemart-library.zip"
+JOBS_AT_ONCE = 16
+OBSERVATION_WAIT_SECONDS = 600
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +43,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = Lock()
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -99,16 +105,17 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself imported from an archive has been shipped by whoever submitted it.
     """
     package = Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{work_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
-    files = Files(spark, path)
-    files.publish(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(path))
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{work_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
+        files = Files(spark, path)
+        files.publish(path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -127,11 +134,21 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     """Materialize rows, and take aggregates over all of them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return stored, observed(observation)
+
+
+def observed(observation: Observation, wait_seconds: float = OBSERVATION_WAIT_SECONDS) -> dict:
+    """The aggregates of a job that has ended. They come as a listener event, and waiting for a lost one never ends."""
+    arrived: Queue[dict] = Queue()
+    Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return arrived.get(timeout=wait_seconds)
+    except Empty:
+        raise TimeoutError("a job's counts were lost; raise spark.scheduler.listenerbus.eventqueue.capacity") from None
 
 
 def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent jobs at the same time. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}
