@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, frame, rows_of
-from tunemart.operators.changes import KEPT, marked
+from tests.support import DAY, NEXT_DAY, frame, rows_of, settings
+from tunemart.operators.changes import DELETED, KEPT, marked
 from tunemart.schemas import BIGINT, DATE, TEXT, record
-from tunemart.storage.table import Load, Table
+from tunemart.session import observed
+from tunemart.storage.table import FILE, Load, Table
 
 SCHEMA = record(key=BIGINT, on_day=DATE, value=TEXT)
 
@@ -128,3 +130,25 @@ def test_adopted_files_are_never_changed(by_day, rows, tmp_path):
     assert rows_of(by_day.read(), "value") == [("b",), ("x",)]
     assert {path: path.read_bytes() for path in source.iterdir()} == content
     assert by_day.unused_folders() == []
+
+
+def test_one_file_of_a_day_is_rewritten_and_the_others_stay_in_use(spark, by_day, rows):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        before = by_day.replace(rows((1, DAY, "a"), (2, DAY, "b"), (3, DAY, "c"), (4, NEXT_DAY, "d")))
+    file = by_day.read_located().where("key = 2").first()[FILE]
+    after = by_day.rewrite_files(lambda old: marked(old, DELETED), [file])
+
+    assert rows_of(by_day.read([DAY])) == [(1, DAY, "a"), (3, DAY, "c")]
+    assert rows_of(by_day.read_only_in(before, after), "value") == [("b",)]
+    assert by_day.days_changed_since(before) == ([DAY], False)
+    assert [Path(unused).name for unused in by_day.unused_folders()] == [Path(file).name]
+    assert (len(by_day.compact().folders()), by_day.read().count()) == (2, 3)
+
+
+def test_counts_that_never_arrive_are_an_error_and_not_a_hang(spark):
+    counts = Observation()
+    numbers = spark.range(3).observe(counts, F.count("*").alias("rows"))
+    with pytest.raises(TimeoutError):
+        observed(counts, wait_seconds=0.1)
+    numbers.collect()
+    assert observed(counts) == {"rows": 3}

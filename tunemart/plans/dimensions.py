@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart import schemas
-from tunemart.functions.epoch import event_date, event_time
+from tunemart.functions.epoch import event_time
 from tunemart.functions.events import UNKNOWN_COORDINATE, UNKNOWN_PLACE, is_logged_in, user_id
 from tunemart.functions.text import or_placeholder, to_finite_number
 from tunemart.operators.ranking import best_per_key
+from tunemart.operators.spans import Spans
 from tunemart.session import side_by_side
 from tunemart.storage.table import Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
@@ -150,10 +151,11 @@ def load_users(table: Table, events: DataFrame, *, truncate: bool = False, load:
 
 
 def load_times(table: Table, events: DataFrame, *, truncate: bool = False, load: Load | None = None) -> Commit:
-    """Append the instants that the table lacks. Only the days that the events fall on are compared."""
+    """Append the instants that the table lacks. Only the spans of time that the events fall in are read."""
     if truncate:
         return table.replace(time_rows(events), load)
-    return table.append(time_rows(events, known=table.read_to_match(events, event_date("ts"))), load)
+    spans = Spans.of(events, "ts")
+    return table.append(time_rows(events, known=table.read_located(spans.days).where(spans.hold("time_id"))), load)
 
 
 def dimension_loads(

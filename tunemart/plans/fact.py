@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart import schemas
-from tunemart.functions.epoch import event_date, event_time
+from tunemart.functions.epoch import event_time
 from tunemart.functions.events import is_play, played_title, user_id
-from tunemart.operators.changes import count_copies
+from tunemart.operators.changes import count_copies, merge_changes
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
+from tunemart.operators.spans import Spans
 from tunemart.session import materialize, materialize_measuring
 from tunemart.sources.tables import read_tables
-from tunemart.storage.table import Commit, Load, Table
+from tunemart.storage.table import FILE, Commit, Load, Table
 from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
@@ -121,14 +122,17 @@ def merge_plays(table: Table, plays: DataFrame, rows: DataFrame, load: Load | No
     """Replace the keys of staged `plays` by the fact `rows` made from them.
 
     A batch has a few late plays for each of many past days, and most of them are new. So the keys alone
-    are compared first. Only days with a key that was sent again are rewritten; the others are appended to.
+    are compared first, within the batch's spans of time. Only files that hold a key that was sent again are
+    rewritten, and the rows are appended beside all others.
     """
     if not table.head().rows:
         return table.append(rows, load)
-    day = event_date("unix_ts")
-    keys = count_copies(table.read_to_match(plays, day).select(*PLAY_KEY), plays.select(*PLAY_KEY)).dropna()
-    resent, found = materialize_measuring(keys.where("old_copies > 0 AND new_copies > 0"), days=F.collect_set(day))
-    return table.merge(rows, PLAY_KEY, retired=resent, days=found["days"], load=load)
+    keys = plays.select(*PLAY_KEY).dropna()
+    spans = Spans.of(keys, "unix_ts")
+    nearby = table.read_located(spans.days).where(spans.hold("unix_ts")).select(*PLAY_KEY, FILE)
+    matching = look_up(nearby, keys.distinct(), PLAY_KEY, "left_semi")
+    resent, found = materialize_measuring(matching, files=F.collect_set(FILE))
+    return table.rewrite_files(lambda old: merge_changes(old, rows, PLAY_KEY, resent), found["files"], load)
 
 
 def load_plays(table: Table, events: DataFrame, linker: Linker, load: Load | None = None) -> Commit:
@@ -149,6 +153,7 @@ def preview_merge(fact: DataFrame, events: DataFrame, linker: Linker) -> DataFra
     Nearly all keys are new and come once, which the keys alone show. Only the others are linked and compared.
     """
     plays = staged_plays(events)
+    fact = fact.where(Spans.of(plays, "unix_ts").hold("unix_ts"))
     keys = count_copies(fact.select(*PLAY_KEY), plays.select(*PLAY_KEY)).dropna().where("new_copies > 0")
     is_plain = F.expr("old_copies = 0 AND new_copies = 1")
     others = materialize(keys.where(~is_plain).select(*PLAY_KEY))

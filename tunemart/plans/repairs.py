@@ -15,7 +15,7 @@ from tunemart.operators.joins import look_up
 from tunemart.plans.dimensions import load_times
 from tunemart.plans.fact import PLAY_KEY, Linker, fact_rows, merge_plays, staged_plays
 from tunemart.session import materialize, side_by_side
-from tunemart.storage.table import Commit, Table, days_of
+from tunemart.storage.table import FILE, Commit, Table
 from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,9 +83,12 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> Erasure:
     return erasure
 
 
-def _anonymise_plays(table: Table, users: DataFrame) -> Commit:
-    def anonymise(plays: DataFrame) -> DataFrame:
-        changes = look_up(plays, marked(users, UPDATED), "user_id").fillna(KEPT, [CHANGE])
-        return changes.withColumns({name: F.when(F.col(CHANGE) == KEPT, F.col(name)) for name in PERSONAL_COLUMNS})
+def anonymised(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """All plays, `marked`, those of the distinct `users` without their personal columns."""
+    changes = look_up(plays, marked(users, UPDATED), "user_id").fillna(KEPT, [CHANGE])
+    return changes.withColumns({name: F.when(F.col(CHANGE) == KEPT, F.col(name)) for name in PERSONAL_COLUMNS})
+
 
-    return table.rewrite(anonymise, days_of(look_up(table.read(), users, "user_id", "left_semi"), table.day_of))
+def _anonymise_plays(table: Table, users: DataFrame) -> Commit:
+    files = look_up(table.read_located(), users, "user_id", "left_semi").select(FILE).distinct().collect()
+    return table.rewrite_files(partial(anonymised, users=users), [file for (file,) in files])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.epoch import is_among
 from tunemart.functions.events import play_date
-from tunemart.operators.changes import count_copies
 from tunemart.schemas import BIGINT, DATE, TEXT, record
 from tunemart.storage.table import Commit, Load, Table, days_of
 from tunemart.storage.warehouse import Warehouse
@@ -50,17 +49,13 @@ def refresh_summary(warehouse: Warehouse) -> Commit:
         return summary.replace(summarise_plays(fact.read()), load)
 
     then = fact.commit(reflected)
-    days = now.days_changed_since(then)
-    if days is None:
-        days = _days_that_differ(fact.read_only_in(then, now), fact.read_only_in(now, then))
+    days, has_unfiled = fact.days_changed_since(then)
+    if has_unfiled:
+        # Only their content shows the dates of plays that were adopted, or that are filed under no day.
+        touched = fact.read_only_in(then, now).union(fact.read_only_in(now, then))
+        days = sorted({*days, *days_of(touched, play_date())})
     return summary.recompute(lambda _: summarise_plays(fact.read(days), days), days, load)
 
 
-def _days_that_differ(dropped: DataFrame, written: DataFrame) -> list[date]:
-    """Where plays were not filed by day, as after an adoption, only their content shows which days changed."""
-    copies = count_copies(_counted_columns(dropped), _counted_columns(written))
-    return days_of(copies.where("old_copies != new_copies"), F.col("play_date"))
-
-
 def _counted_columns(plays: DataFrame) -> DataFrame:
     return plays.select(play_date(), "song_id", "user_id").dropna(subset=["play_date", "song_id"])

@@ -19,6 +19,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,14 @@ from pyspark.sql.types import StructType
 
 from tunemart.functions.epoch import is_among
 from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, UPDATED, marked, merge_changes
-from tunemart.session import literal_rows
+from tunemart.session import literal_rows, observed
 from tunemart.storage.files import Files
 from tunemart.storage.records import Records
 
 log = logging.getLogger(__name__)
 
 ANY_DAY = "any"
+FILE = "_file"
 # What Spark calls the folder of rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,8 +51,9 @@ class Load:
 class Commit:
     """A table as one load left it. A replaced row counts as deleted and as inserted.
 
-    `folder_days` gives the day of each folder in force. `writers` gives the last batch of each
-    writer, and the version that it made.
+    `folder_days` gives the day of each folder in force; of a folder that was rewritten in part, it names
+    the remaining files. `writers` gives the last batch of each writer, and the version that it made.
+    `changed_days` are the days of the rows that the load inserted, deleted or updated.
     """
 
     version: int = 0
@@ -59,6 +62,7 @@ class Commit:
     deleted: int = 0
     folder_days: dict[str, str] = field(default_factory=dict)
     writers: dict[str, dict[str, int]] = field(default_factory=dict)
+    changed_days: list[str] = field(default_factory=lambda: [ANY_DAY])
 
     @property
     def rows_before(self) -> int:
@@ -74,11 +78,6 @@ class Commit:
         wanted = None if days is None else {ANY_DAY, *(day.isoformat() for day in days)}
         return [folder for folder, day in self.folder_days.items() if wanted is None or day in wanted]
 
-    def days_changed_since(self, earlier: Commit) -> list[date] | None:
-        """The days whose folders differ from an earlier commit's, or None if rows of any day may have changed."""
-        days = {day for _, day in self.folder_days.items() ^ earlier.folder_days.items()}
-        return None if ANY_DAY in days else _dates(days)
-
 
 class _Written(NamedTuple):
     """New folders that no commit lists yet, and what they change."""
@@ -86,13 +85,18 @@ class _Written(NamedTuple):
     folder_days: dict[str, str]
     inserted: int
     deleted: int
+    changed_days: Collection[str] = ()
+
+    def in_place_of(self, base: Commit, folders: Iterable[str], rows: int) -> _Written:
+        """The same new folders, replacing all `rows` of some old ones."""
+        return self._replace(deleted=rows, changed_days={*self.changed_days, *map(base.folder_days.get, folders)})
 
 
 class Table:
     """A stored table with a declared schema. One that was never loaded is empty.
 
     A table that grows with time gives `day_of`, the date under which a row is filed. Loads then read
-    and rewrite only the days they touch. Rows without a day, and adopted files, belong to every day.
+    only the days they touch. Rows without a day, and adopted files, belong to every day.
     Each write takes an optional `Load`; if the table has it already, the earlier commit is returned.
     """
 
@@ -103,6 +107,7 @@ class Table:
         self.schema = schema
         self.day_of = day_of
         self._files = Files(spark, self.path)
+        self._root = self._files.qualified(self.path)
         self._commits = Records(spark, f"{self.path}/commits")
 
     def head(self) -> Commit:
@@ -128,9 +133,22 @@ class Table:
         is_filed = any(filed != ANY_DAY for filed in self.head().folder_days.values())
         return self.read(days_of(batch, day) if is_filed else None)
 
+    def read_located(self, days: Collection[date] | None = None) -> DataFrame:
+        """At least the rows of `read`, each with the path of its file in the column `FILE`."""
+        return self._read_folders(self.head().folders(days), located=True)
+
     def read_only_in(self, commit: Commit, other: Commit) -> DataFrame:
-        """The rows in those folders of one commit that another commit does not share."""
-        return self._read_folders(folder for folder in commit.folder_days if folder not in other.folder_days)
+        """The rows in those files of one commit that another commit does not share."""
+        own, theirs = set(commit.folders()), set(other.folders())
+        if theirs <= own:
+            return self._read_folders(own - theirs)
+        return self._read_folders(self._files_in(own - theirs) - self._files_in(theirs - own))
+
+    def days_changed_since(self, earlier: Commit) -> tuple[list[date], bool]:
+        """The days whose rows have changed since an earlier commit, and whether rows of no known day have."""
+        later = range(earlier.version + 1, self.head().version + 1)
+        days = {day for version in later for day in self.commit(version).changed_days}
+        return _dates(days), ANY_DAY in days
 
     def read_written_by(self, commit: Commit) -> DataFrame:
         """The rows that a load wrote: after an append, exactly the appended rows."""
@@ -142,10 +160,12 @@ class Table:
         return _dates(day for folder, day in commit.folder_days.items() if folder not in earlier)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by earlier versions and broken loads, for a retention job to remove while no load runs."""
-        root = self._files.qualified(self.path)
-        in_force = {f"{root}/{folder}" for folder in self.head().folder_days}
-        return [folder for folder in self._files.matching(f"{root}/data/*/[!._]*") if folder not in in_force]
+        """Folders and files left by earlier versions and broken loads, for a retention job to remove between loads."""
+        in_force = set(map(self._locate, self.head().folders()))
+        partly = {path.rpartition("/")[0] for path in in_force}
+        folders = self._files.matching(f"{self._root}/data/*/[!._]*")
+        parts = (self._files.matching(f"{folder}/[!._]*") if folder in partly else [folder] for folder in folders)
+        return [path for paths in parts for path in paths if path not in in_force]
 
     def new_folder(self) -> str:
         """An unused path inside the table, for files that will be adopted."""
@@ -153,16 +173,15 @@ class Table:
 
     def adopt(self, path: str, rows: int | None = None) -> Commit:
         """Make existing Parquet files the whole table. They are copied on write and never changed."""
-        base = self.head()
         if rows is None:
             rows = self.spark.read.schema(self.schema).parquet(path).count()
-        return self._publish(base, base.folders(), self._existing_files(path, rows)._replace(deleted=base.rows), None)
+        return self._publish_whole(self.head(), self._existing_files(path, rows), None)
 
     def adopt_table(self, source: Table) -> Commit:
         """Like `adopt`, for the files that another table has in force. They stay filed under their days."""
         base, theirs = self.head(), source.head()
-        days = {source._files.qualified(source._locate(folder)): day for folder, day in theirs.folder_days.items()}
-        return self._publish(base, base.folders(), _Written(days, inserted=theirs.rows, deleted=base.rows), None)
+        days = {source._locate(folder): day for folder, day in theirs.folder_days.items()}
+        return self._publish_whole(base, _Written(days, theirs.rows, 0, days.values()), None)
 
     def attach(self, path: str, rows: int, load: Load | None = None) -> Commit:
         """Append existing Parquet files that hold this many rows."""
@@ -174,9 +193,7 @@ class Table:
         """Empty the table and insert rows, as one step."""
         if done := self.finished(load):
             return done
-        base = self.head()
-        written = self._write(marked(rows, INSERTED))
-        return self._publish(base, base.folders(), written._replace(deleted=base.rows), load)
+        return self._publish_whole(self.head(), self._write(marked(rows, INSERTED)), load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Commit:
         """Insert rows without reading or rewriting any other."""
@@ -194,6 +211,19 @@ class Table:
         folders = base.folders(days)
         return self._publish(base, folders, self._write(edit(self._read_folders(folders))), load)
 
+    def rewrite_files(
+        self, edit: Callable[[DataFrame], DataFrame], files: Iterable[str], load: Load | None = None
+    ) -> Commit:
+        """Like `rewrite`, for some of the files that `read_located` names. The files beside them stay as they are."""
+        if done := self.finished(load):
+            return done
+        base, files = self.head(), {self._files.qualified(unquote(file)) for file in files}
+        around = {file.rsplit("/", steps)[0] for file in files for steps in range(file.count("/"))}
+        touched = [folder for folder in base.folders() if self._locate(folder) in around]
+        staying = {file: base.folder_days[folder] for folder in touched for file in self._files_in([folder]) - files}
+        written = self._write(edit(self._read_folders(files)))
+        return self._publish(base, touched, written._replace(folder_days=staying | written.folder_days), load)
+
     def merge(
         self,
         rows: DataFrame,
@@ -217,9 +247,10 @@ class Table:
         if done := self.finished(load):
             return done
         base = self.head()
-        old = self._read_folders(base.folders(days))
+        folders = base.folders(days)
+        old = self._read_folders(folders)
         written = self._write(marked(compute(old), INSERTED))
-        return self._publish(base, base.folders(days), written._replace(deleted=old.count()), load)
+        return self._publish(base, folders, written.in_place_of(base, folders, old.count()), load)
 
     def compact(self, max_folders: int = 1) -> Commit:
         """File adopted rows by day, and rewrite days that lie in more than `max_folders` folders. No row changes."""
@@ -239,7 +270,9 @@ class Table:
         counts = Observation()
         inserted = F.expr(f"count_if({CHANGE} IN ({INSERTED}, {UPDATED})) AS inserted")
         deleted = F.expr(f"count_if({CHANGE} IN ({DELETED}, {UPDATED})) AS deleted")
-        writer = rows.observe(counts, inserted, deleted).where(f"{CHANGE} != {DELETED}").drop(CHANGE).write
+        day = f"'{ANY_DAY}'" if self.day_of is None else f"coalesce(string(day), '{ANY_DAY}')"
+        changed = F.expr(f"collect_set(if({CHANGE} = {KEPT}, NULL, {day})) AS changed_days")
+        writer = rows.observe(counts, inserted, deleted, changed).where(f"{CHANGE} != {DELETED}").drop(CHANGE).write
 
         folder = self.new_folder()
         if self.day_of is None:
@@ -248,32 +281,43 @@ class Table:
             writer.partitionBy("day").parquet(folder)
         paths = self._files.matching(f"{folder}/day=*")
         days = {path: path.rpartition("=")[2].replace(_NULL_PARTITION, ANY_DAY) for path in paths}
-        return _Written(days, **counts.get)
+        return _Written(days, **observed(counts))
 
     def _existing_files(self, path: str, rows: int) -> _Written:
-        return _Written({self._files.qualified(path): ANY_DAY} if rows else {}, inserted=rows, deleted=0)
+        days = {self._files.qualified(path): ANY_DAY} if rows else {}
+        return _Written(days, inserted=rows, deleted=0, changed_days=days.values())
+
+    def _publish_whole(self, base: Commit, written: _Written, load: Load | None) -> Commit:
+        return self._publish(base, base.folders(), written.in_place_of(base, base.folders(), base.rows), load)
 
     def _publish(self, base: Commit, dropped: Iterable[str], written: _Written, load: Load | None) -> Commit:
         version = base.version + 1
-        root = self._files.qualified(self.path) + "/"
         folder_days = {folder: base.folder_days[folder] for folder in sorted(base.folder_days.keys() - dropped)}
-        folder_days |= {folder.removeprefix(root): day for folder, day in written.folder_days.items()}
+        folder_days |= {folder.removeprefix(f"{self._root}/"): day for folder, day in written.folder_days.items()}
         writers = base.writers | ({load.writer: {"batch": load.batch, "version": version}} if load else {})
         rows = base.rows - written.deleted + written.inserted
-        commit = Commit(version, rows, written.inserted, written.deleted, folder_days, writers)
+        changed_days = sorted(set(written.changed_days))
+        commit = Commit(version, rows, written.inserted, written.deleted, folder_days, writers, changed_days)
         self._commits.add(asdict(commit), version)
         subject = f"{self.name} ({load.writer}, batch {load.batch})" if load else self.name
         log.info("%s: %d rows inserted, %d deleted, %d now", subject, commit.inserted, commit.deleted, commit.rows)
         return commit
 
     def _locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if _is_own(folder) else folder
+        return f"{self._root}/{folder}" if _is_own(folder) else folder
+
+    def _files_in(self, folders: Iterable[str]) -> set[str]:
+        return {self._files.qualified(unquote(file)) for file in self._read_folders(folders).inputFiles()}
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._locate(folder) for folder in folders]
+    def _read_folders(self, folders: Iterable[str], located: bool = False) -> DataFrame:
+        paths = sorted(map(self._locate, folders))
         if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            rows, file = literal_rows(self.spark, [], self.schema), F.lit("")
+        else:
+            rows, file = self.spark.read.schema(self.schema).parquet(*paths), F.col("_metadata.file_path")
+        # Spark takes the folder names around a single file for further columns.
+        columns = [f"`{name}`" for name in self.schema.names]
+        return rows.select(*columns, file.alias(FILE)) if located else rows.selectExpr(*columns)
 
 
 def days_of(rows: DataFrame, day: Column) -> list[date]:
