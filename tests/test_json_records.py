@@ -54,6 +54,9 @@ def test_text_columns_take_any_value_as_it_was_sent(spark):
         '{"s": 123456789012345678901234567890}': "123456789012345678901234567890",
         '{"s": true}': "true",
         '{"s": {"a": [1, "b"]}, "x": 2.5}': '{"a":[1,"b"]}',
+        '{"s": {"a": 12345678901234567890.123, "b": "2.50"}}': '{"a":12345678901234567890.123,"b":"2.50"}',
+        '{"s": [1e999, -0.10, 7]}': "[1e999,-0.10,7]",
+        '{"s": "[1.50]", "x": 2.5}': "[1.50]",
         '{"S": "other case"}': None,
         '{"s": "first", "s": "last"}': "last",
         '{"s": "first", "s": null}': None,

@@ -28,6 +28,7 @@ def test_a_day_replaces_the_one_before_and_sets_bad_lines_aside(warehouse, feed)
     assert stage_events(warehouse, feed, NEXT_DAY) == Staged(accepted=2, rejected=1)
     assert rows_of(warehouse.staged_events.read(), "song", "userid", "file_date") == [("new", "1", NEXT_DAY)] * 2
     assert rows_of(warehouse.rejected_events.read(), "file_path", "reason", "raw") == [(path, "not_object", '{"ts": 1')]
+    assert rows_of(warehouse.rejected_events.read(), "line_id") == [(None,)]
 
 
 def test_a_strict_load_leaves_staging_as_it_was(warehouse, feed):
@@ -108,3 +109,16 @@ def test_any_folder_of_json_lines_can_be_staged_into_any_table(spark, warehouse,
     assert stage_lines(str(tmp_path / "ratings"), table, warehouse.rejected_events) == Staged(accepted=2, rejected=1)
     assert rows_of(table.read()) == [("S1", 5), ("S3", 4)]
     assert warehouse.rejected_events.read().first().file_path.endswith("ratings/2018/one.json")
+
+
+@pytest.mark.parametrize("bundled", [False, True])
+def test_catalog_files_of_any_name_are_staged(warehouse, tmp_path, bundled):
+    names = ["a.json", "_b.json", ".c.json", "_x/d.json", ".y/_z/1/2/3/e", "f g%20:*.json", "h._COPYING_", ".i.crc"]
+    for name in names:
+        write_file(tmp_path / "the songs" / name, {"song_id": name})
+    write_file(tmp_path / "the songs/.a.json.crc", "the checksum of a.json")
+
+    feed = CatalogFeed(str(tmp_path / "the songs"), bundled=bundled)
+    assert stage_catalog(warehouse, feed, strict=True) == Staged(accepted=len(names), rejected=0)
+    assert rows_of(warehouse.staged_catalog.read(), "song_id") == [(name,) for name in sorted(names)]
+    assert feed.read(warehouse.spark).inputFiles() == []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemart import schemas
 from tunemart.errors import BadRecords
+from tunemart.session import observed
 from tunemart.sources.feeds import CATALOG_MAPPING, EVENT_MAPPING, CatalogFeed, EventFeed, read_lines
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.sources.json_records import parse_records
@@ -87,7 +88,8 @@ def stage(
 
 
 def refused_records(event_lines: DataFrame, catalog_files: DataFrame) -> DataFrame:
-    """Every record of the two feeds that staging would refuse, with its place and cause."""
+    """Every record of the feeds that staging would refuse, with its place and cause. A whole file is line 0."""
+    catalog_files = catalog_files.withColumn("line_id", F.lit(0).cast("bigint"))
     events = _with_origin(parse_records(event_lines, EVENT_MAPPING.typed_columns()), EVENT_FEED)
     songs = _with_origin(parse_records(catalog_files, CATALOG_MAPPING.typed_columns()), CATALOG_FEED)
     columns = schemas.REJECTED_RECORD.names
@@ -108,10 +110,10 @@ def _sort_out(source: JsonSource, columns: list[str], folder: str) -> dict:
         F.expr("sum(if(is_bad, CAST(xxhash64(file_path, raw) AS DECIMAL(20)), NULL)) AS checksum"),
     )
     rows.write.partitionBy("is_bad").parquet(folder)
-    return found.get
+    return observed(found)
 
 
 def _with_origin(parsed: DataFrame, feed: str) -> DataFrame:
     # Only archived lines are numbered; a record read from a file is found by its path and text.
-    numbered = parsed if "line_id" in parsed.columns else parsed.withColumn("line_id", F.lit(0).cast("bigint"))
+    numbered = parsed if "line_id" in parsed.columns else parsed.withColumn("line_id", F.lit(None).cast("bigint"))
     return numbered.select("*", F.lit(feed).alias("feed"))

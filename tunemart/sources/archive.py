@@ -1,12 +1,13 @@
 """Feeds that were archived as tables: read as records, or turned back into files so that loads can be replayed.
 
-No record is added, changed or left out on the way.
+No record is added or changed on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,8 +15,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.operators.joins import look_up
 from tunemart.session import spread, spread_if_small, work_folder
-from tunemart.sources.feeds import CatalogFeed, EventFeed
+from tunemart.sources.feeds import CATALOG_MAPPING, CatalogFeed, EventFeed
+from tunemart.sources.json_records import parse_records
 from tunemart.sources.tables import read_table
 from tunemart.storage.files import Files
 
@@ -60,14 +63,27 @@ def event_file_deliveries(lines: DataFrame, root: str) -> list[Delivery]:
     return _hold(lines.select("line", _confined("file_path").alias("delivery")), "text", root)
 
 
+def lines_of_days(lines: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The archived lines of some dates' files."""
+    return lines.where(F.col("file_path").isin([EventFeed(EVENT_FOLDER).path(day) for day in days]))
+
+
+def with_landing_date(files: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add `lands_on` to archived catalog files: the first `delivery_date` of a good file's song, else null."""
+    parsed = parse_records(files.selectExpr("file_path", "body AS raw"), CATALOG_MAPPING).where("reason IS NULL")
+    first_dates = delivered.groupBy("song_id").agg(F.min("delivery_date").alias("lands_on"))
+    dated = look_up(parsed, first_dates, "song_id", "inner").select("file_path", "lands_on")
+    return files.join(dated, "file_path", "left")
+
+
 def unpack_events(lines: DataFrame, root: str) -> EventFeed:
-    """Put all archived event files under `root`."""
+    """Put archived event files under `root`."""
     land(lines.sparkSession, event_file_deliveries(lines, root))
     return EventFeed(f"{root}/{EVENT_FOLDER}")
 
 
 def unpack_catalog(files: DataFrame, root: str) -> CatalogFeed:
-    """Put all archived catalog files (`file_path`, `body`) under `root`.
+    """Put the archived files (`file_path`, `body`) of the catalog's folder under `root`, by their own names.
 
     Spark's writers cannot name files, so the tasks write through Arrow. A task that runs again
     writes the same bytes to the same names.
@@ -88,7 +104,9 @@ def unpack_catalog(files: DataFrame, root: str) -> CatalogFeed:
                     stream.write(body.encode())
             yield batch.select(["file_path"])
 
-    named = files.select(_confined("file_path").alias("file_path"), "body")
+    # A step of dots alone, or an empty one, is no name of a file and might lead out of the root.
+    inside = F.regexp_replace("file_path", r"/(\.*%*)(?=/|\z)", "/$1%")
+    named = files.where(F.col("file_path").startswith(f"{CATALOG_FOLDER}/")).select(inside.alias("file_path"), "body")
     spread(named, "file_path").mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
     return CatalogFeed(f"{root}/{CATALOG_FOLDER}")
 
@@ -102,7 +120,7 @@ def _hold(rows: DataFrame, file_format: str, root: str) -> list[Delivery]:
 
 
 def _confined(path: str) -> Column:
-    """An archived path, escaped so that it neither leaves its root nor names a file that Spark takes for hidden."""
+    """An event file's path, escaped so that it neither leaves its root nor reads as a wildcard or a hidden name."""
     escaped = F.url_encode(path)
     for pattern, replacement in _PATH_ESCAPES.items():
         escaped = F.regexp_replace(escaped, pattern, replacement)

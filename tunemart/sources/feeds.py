@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunemart import schemas
 from tunemart.errors import MissingFeed
+from tunemart.sources.file_tree import read_tree
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.storage.files import Files
 
@@ -38,8 +39,6 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 _DAY_FILES = "[0-9]*/[0-9]*/*-events.json"
 _DAY_FILE = r"/([0-9]{4})/([0-9]{2})/(\1-\2-[0-9]{2})-events\.json"
-# Spark weighs every file as megabytes, and would start a task for each few dozen catalog files of a few hundred bytes.
-_CATALOG_SPLITS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -72,10 +71,9 @@ class EventFeed:
 
 @dataclass(frozen=True)
 class CatalogFeed:
-    """Catalog records under `folder`: one JSON object per file, at any depth and with any ending.
+    """Catalog records under `folder`: one JSON object per file, at any depth and of any name.
 
-    Spark lists all files before it reads one, and takes names that begin with `_` or `.` for hidden. A
-    catalog of many millions of songs is better delivered `bundled`, with one object per line of each file.
+    A `bundled` catalog has one object per line of each file instead, which is far cheaper to list and open.
     """
 
     folder: str
@@ -84,12 +82,7 @@ class CatalogFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record, as `file_path` and `raw`."""
-        if self.bundled:
-            return read_lines(spark, self.folder)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(_delivered(spark, self.folder))
-        tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _CATALOG_SPLITS_PER_TASK)
-        return files.selectExpr("path AS file_path", "CAST(content AS STRING) AS raw").coalesce(tasks)
+        return read_tree(spark, _delivered(spark, self.folder), by_line=self.bundled)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -24,8 +24,10 @@ _SEAL = "_seal"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)(-?[0-9][0-9.eE+-]*+)'
-# How a number with a fraction or an exponent begins: as Spark spells it, and as it stands in a record.
-_RESPELLED_FRACTION = r'^(-?[0-9]+\.|"-?Infinity)'
+# Put before a number while it travels through the parser as a string. It is too random to occur in a record.
+_NUMBER_MARK = "n7c1e5a90f3b24d68:"
+# How a value begins in which Spark may have respelled a fraction or an exponent, and how one stands in a record.
+_RESPELLED_FRACTION = r'^(-?[0-9]+\.|"-?Infinity|[\[{])'
 _UNQUOTED_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
 
 
@@ -39,13 +41,15 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     """
     if taken := {name.lower() for name in mapping.schema.names} & {*records.columns, "reason", "bad_key"}:
         raise ValueError(f"these column names are taken: {sorted(taken)}")
-    quoted = F.when(F.col("raw").rlike(_UNQUOTED_FRACTION), F.regexp_replace("raw", _NEXT_NUMBER, '$1"$2"'))
+    marked = F.regexp_replace("raw", _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    quoted = F.when(F.col("raw").rlike(_UNQUOTED_FRACTION), marked)
     values, faults = [], []
     for position, (column, path) in enumerate(zip(mapping.schema, mapping.paths, strict=True)):
         text = F.col(f"_text{position}")
         if column.dataType == TEXT:
             # Only for a fraction is the record parsed again, with its numbers quoted to keep the digits as sent.
-            as_sent = F.when(text.rlike(_RESPELLED_FRACTION), _value_at(quoted, path))
+            unquoted = F.regexp_replace(_value_at(quoted, path), f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+            as_sent = F.when(text.rlike(_RESPELLED_FRACTION), unquoted)
             values.append(F.coalesce(as_sent, text).alias(column.name))
         else:
             typed = _convert(text, column.dataType)
