@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, settings
+from tunemart.operators import baskets as basket_operators
 from tunemart.operators.baskets import closest_partners, frequent_sets
 from tunemart.operators.joins import join_in_tiles, pairs_in_groups
 from tunemart.operators.nearest import EARTH_RADIUS_KM, nearest_neighbours
@@ -84,8 +85,7 @@ def baskets(draw):
     return [(basket, item) for basket, size in enumerate(sizes) for item in draw.sample(range(32), size)]
 
 
-@pytest.mark.parametrize(("wide_above", "min_shared"), [(1000, 2), (27, 2), (10, 1), (10, 2), (3, 3)])
-def test_partners_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, wide_above, min_shared):
+def check_partners(spark, baskets, wide_above, min_shared):
     holders = grouped((item, basket) for basket, item in baskets)
     expected = []
     for item, own in holders.items():
@@ -97,8 +97,7 @@ def test_partners_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, w
     assert_same_rows(closest_partners(members, min_shared, limit=3, wide_above=wide_above).collect(), expected)
 
 
-@pytest.mark.parametrize("wide_above", [1000, 10, 3])
-def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, wide_above):
+def check_frequent_sets(spark, baskets, wide_above):
     contents = [sorted(items) for items in grouped(baskets).values()]
     counts = Counter(chosen for items in contents for size in (1, 2, 3) for chosen in combinations(items, size))
     expected = [
@@ -110,6 +109,28 @@ def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, baske
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize(("wide_above", "min_shared"), [(1000, 2), (27, 2), (10, 1), (10, 2), (3, 3)])
+def test_partners_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, wide_above, min_shared):
+    check_partners(spark, baskets, wide_above, min_shared)
+
+
+@pytest.mark.parametrize("wide_above", [1000, 10, 3])
+def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, baskets, wide_above):
+    check_frequent_sets(spark, baskets, wide_above)
+
+
+def test_hundreds_of_wide_baskets_are_counted_and_none_is_listed_for_partners(spark, draw, monkeypatch):
+    baskets = [(basket, item) for basket in range(200) for item in draw.sample(range(40), 8)]
+    check_frequent_sets(spark, baskets, wide_above=7)
+
+    def list_nothing(members, *arguments):
+        assert members.isEmpty()
+        return pairs_in_groups(members, *arguments)
+
+    monkeypatch.setattr(basket_operators, "pairs_in_groups", list_nothing)
+    check_partners(spark, baskets, wide_above=7, min_shared=2)
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 10), (0.2, 1), (1, 1)])
 def test_no_pair_of_similar_sets_is_missed(spark, draw, threshold, min_size):
     lists = [draw.sample(range(400), 24) for _ in range(12)]

@@ -1,25 +1,26 @@
 """Exact counts of items that occur together in baskets, such as artists in sessions.
 
-Listing the pairs of a basket costs the square of its size, so the widest baskets are not listed.
-Each item instead carries a mask with one bit per wide basket that holds it, and the wide baskets that
-some items share are counted by intersecting their masks. No basket is dropped or cut short.
+Listing the pairs of a basket costs the square of its size, so wide baskets are not listed. Each item instead
+has a mask with one bit per wide basket that holds it, and the wide baskets that some items share are counted
+by intersecting their masks. A mask is stored as one row per non-empty word of bits, so there may be any number
+of wide baskets. No basket is dropped or cut short.
 
-Inside this module an item is a struct of its `id`, its `support` (the baskets that hold it) and its `mask`.
+Inside this module an item is a struct of its `id`, its `support` (the baskets that hold it) and a 128-bit hash that
+names its `mask`. Wide baskets are numbered from 1, the widest first, in the column `wide`; ordinary ones have 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import join_in_tiles, look_up, pairs_in_groups
-from tunemart.operators.ranking import top_per_key
-from tunemart.session import materialize
+from tunemart.operators.ranking import numbered, top_per_key
+from tunemart.session import materialize, materialize_measuring
 
 WIDE_ABOVE = 256
-MASK_BITS = 63
 
-_BASKET = ["basket", "bit"]
+_BASKET = ["basket", "wide"]
 _PAIR = ["item", "other_item"]
 
 
@@ -28,12 +29,12 @@ def closest_partners(members: DataFrame, min_shared: int, limit: int, wide_above
 
     `members` holds distinct (`basket`, `item`). A partner shares at least `min_shared` baskets.
     """
-    wide = _widest_baskets(members, wide_above)
-    described = _described(members, wide, min_shared)
-    pairs = _frequent(pairs_in_groups(described.where("bit = 0"), _BASKET, "item"), _PAIR, min_shared)
+    described, words = _described(members, min_shared, wide_above)
+    ordinary = described.where("wide = 0").drop("is_listed")
+    pairs = _frequent(pairs_in_groups(ordinary, _BASKET, "item"), _PAIR, words, min_shared)
     partners = pairs.selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "shared")
-    if len(wide) >= min_shared:
-        candidates = partners.unionByName(_partners_in_wide_baskets(described, min_shared, limit))
+    if words is not None:
+        candidates = partners.unionByName(_partners_in_wide_baskets(described, words, min_shared, limit))
         partners = candidates.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
     scored = partners.selectExpr(
         "item.id AS item",
@@ -49,10 +50,10 @@ def frequent_sets(members: DataFrame, min_support: int, wide_above: int = WIDE_A
 
     Triples grow only from two frequent pairs around their rarest item, which has the fewest partners.
     """
-    described = _described(members, _widest_baskets(members, wide_above), min_support)
-    listed = materialize(described.where((F.col("bit") == 0) | _is_in_wider_baskets(min_support - 1)))
+    described, words = _described(members, min_support, wide_above)
+    listed = materialize(described.where("is_listed").drop("is_listed"))
     occurrences = pairs_in_groups(listed, _BASKET, "item")
-    pairs = materialize(_frequent(occurrences, _PAIR, min_support))
+    pairs = materialize(_frequent(occurrences, _PAIR, words, min_support))
     spokes = materialize(
         look_up(occurrences, pairs.select(*_PAIR), _PAIR, "left_semi").selectExpr(
             *_BASKET,
@@ -60,68 +61,79 @@ def frequent_sets(members: DataFrame, min_support: int, wide_above: int = WIDE_A
             "if(item.support <= other_item.support, other_item, item) AS item",
         )
     )
-    triples = _frequent(pairs_in_groups(spokes, [*_BASKET, "rarest"], "item"), ["rarest", *_PAIR], min_support)
+    triples = _frequent(pairs_in_groups(spokes, [*_BASKET, "rarest"], "item"), ["rarest", *_PAIR], words, min_support)
     sets = pairs.selectExpr("array(item, other_item) AS members", "shared").union(
         triples.selectExpr("sort_array(array(rarest, item, other_item))", "shared")
     )
     return sets.selectExpr("members.id AS items", "members.support AS supports", "shared")
 
 
-def _widest_baskets(members: DataFrame, wide_above: int) -> list:
-    """As many wide baskets as a mask has bits, the widest first. Any further ones are listed like ordinary baskets."""
-    sizes = members.groupBy("basket").count().where(F.col("count") > wide_above)
-    return [row.basket for row in sizes.orderBy(F.desc("count"), "basket").limit(MASK_BITS).collect()]
-
+def _described(members: DataFrame, min_support: int, wide_above: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members with enough support, and the words of all masks, or None if no basket is wide.
 
-def _described(members: DataFrame, wide: list, min_support: int) -> DataFrame:
-    """The members with enough support: their `basket`, its `bit` (0 for an ordinary one), and the `item` struct."""
-    bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(wide)), F.lit(0))
-    members = members.select("basket", bit.cast("bigint").alias("bit"), F.col("item").alias("id"))
-    items = (
-        members.groupBy("id")
-        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
-        .where(F.col("support") >= min_support)
+    A member of a wide basket `is_listed` only if `min_support - 1` wider ones hold it too. Items that share
+    enough wide baskets are all listed in the narrowest of them. So sets that occur in no ordinary basket
+    are found among these members alone, and the widest baskets have none.
+    """
+    sizes = members.groupBy("basket").count().where(F.col("count") > wide_above)
+    sizes, found = materialize_measuring(sizes, baskets=F.count("*"))
+    members = members.withColumnRenamed("item", "id")
+    items = members.groupBy("id").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+    if not found["baskets"]:
+        ordinary = ["basket", "0 AS wide", "true AS is_listed", "struct(id, support) AS item"]
+        return look_up(members, items, "id", "inner").selectExpr(*ordinary), None
+
+    numbers = numbered(sizes, [F.desc("count"), "basket"], "wide").drop("count")
+    members = materialize(look_up(members, numbers, "basket").fillna(0, ["wide"]))
+    in_wide = members.where("wide > 0")
+    masks = in_wide.groupBy("id").agg(F.expr("array(bit_xor(xxhash64(wide)), bit_xor(xxhash64(-wide))) AS mask"))
+    thresholds = top_per_key(in_wide, ["id"], ["wide"], min_support).where(F.col("place") == min_support)
+    items = items.join(masks, "id", "left").join(thresholds.selectExpr("id", "wide AS listed_from"), "id", "left")
+    described = materialize(
+        look_up(members, items, "id", "inner").selectExpr(
+            *_BASKET, "wide = 0 OR wide >= listed_from AS is_listed", "struct(id, support, mask) AS item"
+        )
     )
-    return look_up(members, items, "id", "inner").select(*_BASKET, F.struct("id", "support", "mask").alias("item"))
+    words = described.where("wide > 0").groupBy("item.mask", F.expr("wide DIV 64 AS word"))
+    return described, materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(wide % 64))) AS bits")))
 
 
-def _is_in_wider_baskets(count: int) -> Column:
-    """Whether a member of a wide basket is also in `count` wider ones.
-
-    Items that share n wide baskets all pass this test for n - 1 in the narrowest of them. So sets that
-    occur in no ordinary basket are found among these members alone, and the widest baskets have none.
-    """
-    return F.expr(f"bit > 0 AND bit_count(item.mask & (bit - 1)) >= {count}")
+def _frequent(occurrences: DataFrame, items: list[str], words: DataFrame | None, minimum: int) -> DataFrame:
+    """The sets whose occurrences in ordinary baskets and wide baskets in common add up to at least `minimum`."""
+    sets = occurrences.groupBy(*items).agg(F.expr("count_if(wide = 0) AS shared"))
+    if words is not None:
+        sets = _with_common_bits(sets, [f"{item}.mask" for item in items], words)
+        sets = sets.selectExpr(*items, "shared + common_bits AS shared")
+    return sets.where(F.col("shared") >= minimum)
 
 
-def _frequent(occurrences: DataFrame, items: list[str], minimum: int) -> DataFrame:
-    """The sets whose occurrences in ordinary baskets and wide baskets in common add up to at least `minimum`."""
-    in_wide = F.bit_count(F.expr(" & ".join(f"{item}.mask" for item in items)))
-    return (
-        occurrences.groupBy(*items)
-        .agg(F.count_if(F.col("bit") == 0).alias("in_ordinary"))
-        .select(*items, (F.col("in_ordinary") + in_wide).alias("shared"))
-        .where(F.col("shared") >= minimum)
-    )
+def _with_common_bits(rows: DataFrame, masks: list[str], words: DataFrame) -> DataFrame:
+    """Add the number of `common_bits` of the masks that some columns name. Equal combinations are intersected once."""
+    rows = materialize(rows.withColumn("masks", F.array(*masks)))
+    common = look_up(rows.selectExpr("masks", "masks[0] AS mask").distinct(), words, "mask", "inner")
+    for at in range(1, len(masks)):
+        so_far = common.selectExpr("masks", f"masks[{at}] AS mask", "word", "bits AS so_far")
+        common = look_up(so_far, words, ["mask", "word"], "inner").withColumn("bits", F.expr("bits & so_far"))
+    counted = common.groupBy("masks").agg(F.expr("sum(bit_count(bits)) AS common_bits"))
+    return look_up(rows, counted, "masks").fillna(0, ["common_bits"]).drop("masks")
 
 
-def _partners_in_wide_baskets(described: DataFrame, min_shared: int, limit: int) -> DataFrame:
+def _partners_in_wide_baskets(described: DataFrame, words: DataFrame, min_shared: int, limit: int) -> DataFrame:
     """Enough partners from wide baskets alone to settle every item's list.
 
     Of the partners that share equally many baskets with an item, the rarest are the most similar. So
     only the rarest few of each mask can matter, and masks are compared instead of items.
     """
-    members = materialize(described.where(_is_in_wider_baskets(min_shared - 1)).select("bit", "item", "item.mask"))
+    members = described.where("wide > 0 AND is_listed").select("wide", "item", "item.mask")
     rarest_first = ["other_item.support", "other_item.id"]
-    others = members.toDF("bit", "other_item", "other_mask")
-    delegates = top_per_key(others, ["bit", "other_mask"], rarest_first, limit + 1)
-    met = (
-        join_in_tiles(members.select("bit", "mask").distinct(), delegates, ["bit"], "mask")
-        # Two masks count once, at the highest bit that they share.
-        .where("(mask & other_mask) DIV bit = 1")
-        .selectExpr("mask", "other_item", "bigint(bit_count(mask & other_mask)) AS shared")
+    others = members.toDF("wide", "other_item", "other_mask")
+    delegates = top_per_key(others, ["wide", "other_mask"], rarest_first, limit + 1)
+    met = join_in_tiles(members.select("wide", "mask").distinct(), delegates, ["wide"], "mask")
+    sharing = (
+        _with_common_bits(met.select("mask", "other_item").distinct(), ["mask", "other_item.mask"], words)
+        .withColumnRenamed("common_bits", "shared")
         .where(F.col("shared") >= min_shared)
     )
-    shortlist = top_per_key(met, ["mask", "shared"], rarest_first, limit + 1).drop("place")
+    shortlist = top_per_key(sharing, ["mask", "shared"], rarest_first, limit + 1).drop("place")
     items = members.select("item", "mask").distinct()
     return look_up(items, shortlist, "mask", "inner").where("item != other_item").drop("mask")
