@@ -1,31 +1,30 @@
-"""Song recommendations from a neighbourhood model.
+"""Song recommendations from a mixture of nested groups: the artist, the scene, and the whole catalog.
 
-A song scores for a user by how strongly it is tied to the songs they have heard, plus its overall
-popularity. Ties are learned from which songs follow each other in sessions. The model is two tables,
-and no user is ever compared with every song.
+Scenes are the communities of the graph of all moves from one artist to the next. A user's taste for a group is its
+share of the songs they have heard, and a song's share of a group is that of its listeners. A song scores by the
+products of the two, summed over its three groups. The model has three rows per song however many plays it
+learns from, and no user is ever compared with every song.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.analytics.sessions import neighbour_counts
-from tunemart.operators.joins import look_up, with_group_total
-from tunemart.operators.ranking import numbered, top_per_key
+from tunemart.analytics.sessions import moves_between
+from tunemart.operators.communities import communities
+from tunemart.operators.joins import look_up, never_broadcast
+from tunemart.operators.ranking import best_per_key, numbered, top_per_key
 from tunemart.schemas import BIGINT, DOUBLE, TEXT, record
-from tunemart.session import materialize, materialize_measuring, side_by_side, spread
+from tunemart.session import materialize, spread
 from tunemart.storage.table import Table
 
-# A tie is an association rule, and this its least confidence. A song that accounts for less of
-# another's neighbours says no more about a taste than popularity does.
-MIN_STRENGTH = 0.01
-# Added to every total, so that one move, or one heard song, does not count as a whole taste.
-DAMPING = 5
-POPULARITY_WEIGHT = 0.5
+WEIGHTS = {"artist": 0.25, "scene": 0.5, "catalog": 0.25}
+
+# Songs are ranked group after group, most listeners first. So a group is a range of ranks, named by its first.
+MEMBERSHIP = record(song_id=TEXT, kind=TEXT, first_rank=BIGINT, last_rank=BIGINT, rank=BIGINT, share=DOUBLE)
 
 _RANKS_PER_TASK = 10_000
 
@@ -47,67 +46,75 @@ class Recommender:
     """The model stored under `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.ties = Table(spark, f"{folder}/ties", record(heard_id=TEXT, song_id=TEXT, strength=DOUBLE))
-        self.popularity = Table(spark, f"{folder}/popularity", record(song_id=TEXT, rank=BIGINT, share=DOUBLE))
+        self.memberships = Table(spark, f"{folder}/memberships", MEMBERSHIP)
 
     def train(self, plays: DataFrame, heard: DataFrame) -> None:
         """Replace the model by one learned from plays and their `heard_songs`."""
-        parts = {"ties": partial(self._learn_ties, plays), "popularity": partial(self._rank_songs, heard)}
-        side_by_side(self.spark, parts)
+        songs = _with_artist_and_scene(plays).join(heard.groupBy("song_id").count(), "song_id")
+        members = songs.selectExpr(
+            "song_id", "count", "stack(3, 'artist', artist, 'scene', scene, 'catalog', '') AS (kind, name)"
+        )
+        ranked = numbered(materialize(members), ["kind", "name", F.desc("count"), "song_id"], "rank")
+        groups = ranked.groupBy("kind", "name").agg(
+            F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"), F.sum("count").alias("total")
+        )
+        self.memberships.replace(look_up(ranked, groups, ["kind", "name"]).withColumn("share", F.expr("count / total")))
 
-    def recommend(self, heard: DataFrame, popular: DataFrame, places: int = 10) -> DataFrame:
-        """Each user's best unheard songs, given their `most_popular` ones.
+    def recommend(self, heard: DataFrame, places: int = 10) -> DataFrame:
+        """Each user's best unheard songs.
 
-        The ranking is exact over all songs: one that is tied to nothing the user heard scores by
-        popularity alone, so it cannot place unless it is among the most popular unheard ones.
+        The ranking is exact over all songs. Take the smallest of a song's groups that the user knows: every more
+        popular song of that group scores at least as high. So only each group's most popular unheard songs can place.
         """
-        tied = look_up(heard.toDF("user_id", "heard_id"), self.ties.read(), "heard_id", "inner").drop("heard_id")
-        candidates = (
-            tied.unionByName(popular.selectExpr("user_id", "song_id", "0.0D AS strength"))
-            .groupBy("user_id", "song_id")
-            .agg(F.sum("strength").alias("strength"))
-            .join(heard, ["user_id", "song_id"], "left_anti")
-        )
-        described = look_up(candidates, self.popularity.read(), "song_id")
-        described = look_up(described, heard.groupBy("user_id").count(), "user_id")
-        score = F.col("strength") / (F.col("count") + DAMPING) + POPULARITY_WEIGHT * F.col("share")
+        memberships = self.memberships.read()
+        tastes = materialize(_tastes(heard, memberships))
+        candidates = _unheard_leaders(tastes, heard, memberships, places).select("user_id", "song_id").distinct()
+        known = look_up(look_up(candidates, memberships, "song_id"), tastes, ["user_id", "first_rank"], "inner")
+        weight = F.create_map(*(F.lit(part) for pair in WEIGHTS.items() for part in pair))[F.col("kind")]
+        summed = known.groupBy("user_id", "song_id").agg(F.sum(weight * F.col("heard") * F.col("share")).alias("sum"))
         # Twelve decimals keep the order of sums that differ in their last bits from run to run.
-        scored = described.select("user_id", "song_id", (F.rint(score * 1e12) / 1e12).alias("score"))
+        score = F.expr("rint(sum / count * 1e12) / 1e12")
+        scored = look_up(summed, heard.groupBy("user_id").count(), "user_id").withColumn("score", score)
         best = top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], places)
         return best.select("user_id", "place", "song_id", "score")
 
     def most_popular(self, heard: DataFrame, places: int = 10) -> DataFrame:
-        """Each user's unheard songs with the most listeners, which are also the baseline to beat.
-
-        A user is offered as many more songs than `places` as they have heard, so that enough are
-        unheard. The offer is made in stretches of the ranking, since one account may have heard most songs.
-        """
-        stretches = (
-            heard.groupBy("user_id")
-            .agg((F.count("*") + places).alias("last"))
-            .withColumn("first", F.expr(f"explode(sequence(1, last, {_RANKS_PER_TASK}))"))
-        )
-        ranks = spread(stretches, "user_id", "first").selectExpr(
-            "user_id", f"explode(sequence(first, least(last, first + {_RANKS_PER_TASK - 1}))) AS rank"
-        )
-        offered = look_up(ranks, self.popularity.read(), "rank", "inner")
-        unheard = offered.join(heard, ["user_id", "song_id"], "left_anti")
+        """Each user's unheard songs with the most listeners, which are the baseline to beat."""
+        catalog = self.memberships.read().where("kind = 'catalog'")
+        unheard = _unheard_leaders(_tastes(heard, catalog), heard, catalog, places)
         return top_per_key(unheard, ["user_id"], ["rank"], places).select("user_id", "place", "song_id")
 
-    def _learn_ties(self, plays: DataFrame) -> None:
-        # The logarithm keeps an account that loops one list from outvoting everyone else.
-        neighbours = neighbour_counts(plays, "song_id")
-        votes = materialize(neighbours.selectExpr("source", "target", "log2(1 + weight) AS votes"))
-        ties = with_group_total(votes, "source", "votes").selectExpr(
-            "source AS heard_id", "target AS song_id", f"votes / (total + {DAMPING}) AS strength"
-        )
-        self.ties.replace(ties.where(F.col("strength") >= MIN_STRENGTH))
 
-    def _rank_songs(self, heard: DataFrame) -> None:
-        listeners, found = materialize_measuring(heard.groupBy("song_id").count(), total=F.sum("count"))
-        ranked = numbered(listeners, [F.desc("count"), "song_id"], "rank")
-        self.popularity.replace(ranked.withColumn("share", F.col("count") / F.lit(found["total"])))
+def _with_artist_and_scene(plays: DataFrame) -> DataFrame:
+    """Each song's `artist` and `scene`. The artist is the one on most of its plays, or else the song stands alone."""
+    credited = plays.groupBy("song_id", "artist_id").count()
+    likeliest = best_per_key(credited, ["song_id"], [F.isnull("artist_id"), F.desc("count"), "artist_id"])
+    songs = materialize(likeliest.selectExpr("song_id", "coalesce('by ' || artist_id, 'only ' || song_id) AS artist"))
+    moves = moves_between(look_up(plays, songs, "song_id"), "artist")
+    scenes = communities(moves).selectExpr("node AS artist", "community")
+    return look_up(songs, scenes, "artist").selectExpr("song_id", "artist", "coalesce(community, artist) AS scene")
+
+
+def _tastes(heard: DataFrame, memberships: DataFrame) -> DataFrame:
+    """How many songs of each group a user has `heard`, if any."""
+    in_groups = look_up(heard, memberships, "song_id", "inner")
+    return in_groups.groupBy("user_id", "first_rank", "last_rank").agg(F.count("*").alias("heard"))
+
+
+def _unheard_leaders(tastes: DataFrame, heard: DataFrame, memberships: DataFrame, places: int) -> DataFrame:
+    """At least the `places` most popular unheard songs of each group that a user knows.
+
+    A user is offered as many more songs than `places` as they have heard of the group, so that enough are
+    unheard. The offer is made in stretches of the ranking, since one account may have heard most songs.
+    """
+    offers = tastes.withColumn("last", F.expr(f"least(first_rank + heard + {places - 1}, last_rank)"))
+    stretches = offers.withColumn("first", F.expr(f"explode(sequence(first_rank, last, {_RANKS_PER_TASK}))"))
+    ranks = spread(stretches, "user_id", "first").selectExpr(
+        "user_id", f"explode(sequence(first, least(last, first + {_RANKS_PER_TASK - 1}))) AS rank"
+    )
+    offered = look_up(never_broadcast(ranks), memberships.select("rank", "song_id"), "rank", "inner")
+    # Stored, so that later joins know how many rows the offers really are.
+    return materialize(offered.join(heard, ["user_id", "song_id"], "left_anti"))
 
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_plays: DataFrame) -> Hits:
