@@ -1,11 +1,12 @@
 import logging
 
+import duckdb
 import pytest
 
-from tests.support import frame
+from tests.support import frame, run_sql
 from tunemart import schemas
 from tunemart.errors import QualityGateFailed
-from tunemart.quality.queries import dq_count_records, dq_rule_table
+from tunemart.quality.queries import dq_count_records, dq_rule_table, dq_sql_rules
 from tunemart.quality.rules import Rule, check_warehouse, enforce, evaluate
 
 
@@ -32,14 +33,46 @@ def test_every_rule_is_reported_and_logged_before_the_gate_acts(spark, caplog):
     enforce(outcome for outcome in outcomes if outcome.status in ("passed", "skipped"))
 
 
-def test_the_counts_that_loads_record_equal_a_recount(spark, warehouse):
-    warehouse.users.replace(frame(spark, schemas.USER, [{"user_id": 1}, {"user_id": 2}]))
-    warehouse.users.merge(frame(spark, schemas.USER, [{"user_id": 2}, {"user_id": 3}]), ["user_id"])
-    rules = [Rule("user_tbl", min_count=2), Rule("user_tbl", query="SELECT sum(user_id) FROM {user_tbl}")]
+def test_a_faulty_statement_puts_only_its_own_rule_in_error(spark):
+    spark.range(1).createOrReplaceTempView("precious")
+    expected = {
+        "SELECT count(*) FROM TWO WHERE id RLIKE '^[0-9]{1}$' AND '{two};' != ''; -- it's over": 2,
+        "WITH sums AS (SELECT id + 5 AS total FROM two) SELECT total, 0 FROM sums ORDER BY total DESC": 6,
+        "SELECT count(missing) FROM two": "UNRESOLVED_COLUMN",
+        "SELECT sum(1 DIV id) FROM two": "DIVIDE_BY_ZERO",
+        "SELECT count(*) FROM two WHERE (id > 0": "PARSE_SYNTAX_ERROR",
+        "SELECT 1; SELECT 2": "PARSE_SYNTAX_ERROR",
+        "DROP VIEW precious": "PARSE_SYNTAX_ERROR",
+        "SELECT id FROM two WHERE id > 5": "no row",
+        "SELECT 'many'": "no whole number",
+    }
+    outcomes = evaluate(spark, [Rule("label", query=query) for query in expected], {"two": spark.range(2)})
+    for outcome, wanted in zip(outcomes, expected.values(), strict=True):
+        assert outcome.result == wanted or (outcome.status == "error" and wanted in outcome.cause)
+    assert spark.catalog.dropTempView("precious")
+
 
-    outcomes = check_warehouse(warehouse, rules)
-    assert [outcome.result for outcome in outcomes] == [3, 6]
-    assert check_warehouse(warehouse, rules, recount=True) == outcomes
+def test_stored_statements_count_what_another_engine_counts(spark, generated):
+    def counted(statement):
+        try:
+            value = run_sql(statement, generated)[1][0][0]
+        except (duckdb.Error, IndexError):
+            return None
+        return value if isinstance(value, int) else None
+
+    stored = "SELECT rule_id, if(quality_rule = 'COUNT_OF_RECORDS' AND min_count NOT NULL, quality_check_query, NULL)"
+    expected = {number: sql and counted(sql) for number, sql in run_sql(f"{stored} FROM sql_rules", generated)[1]}
+    report = dq_sql_rules(spark, generated).collect()
+    assert {row.rule_id: row.result for row in report} == expected
+    assert {row.status for row in report} == {"passed", "failed", "error", "skipped"}
+    assert all((row.result is None) == bool(row.cause) for row in report)
+
+
+def test_the_counts_that_loads_record_equal_those_of_the_gate(spark, warehouse):
+    warehouse.users.replace(frame(spark, schemas.USER, [{"user_id": 1}, {"user_id": 2}]))
+    commit = warehouse.users.merge(frame(spark, schemas.USER, [{"user_id": 2}, {"user_id": 3}]), ["user_id"])
+    rules = [Rule("user_tbl", min_count=2), Rule("user_tbl", query="SELECT sum(user_id) FROM user_tbl")]
+    assert [outcome.result for outcome in check_warehouse(warehouse, rules)] == [commit.rows, 6] == [3, 6]
 
 
 def test_an_empty_warehouse_fails_on_all_four_tables(warehouse):

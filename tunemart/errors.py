@@ -24,12 +24,19 @@ class BadRecords(DataError):
         self.count = count
 
 
+class StatementFailed(DataError):
+    """A load's own SQL is faulty, or its result does not fit the target."""
+
+    def __init__(self, target: str, cause: str):
+        super().__init__(f"the load of {target} failed and changed nothing: {cause}")
+
+
 class QualityGateFailed(DataError):
     """At least one quality rule does not hold."""
 
 
 class EarlierDateUnfinished(DataError):
-    """A date has to wait, because the date run before it failed or broke off."""
+    """A date has to wait, because an earlier one has not been loaded."""
 
     def __init__(self, day: date, earlier: date):
         super().__init__(f"{day} waits for {earlier}, which has not finished")

@@ -22,19 +22,6 @@ FROM quality_rules LEFT JOIN ({_COUNTS})
  AND quality_rule = 'COUNT_OF_RECORDS' AND min_count IS NOT NULL
 """
 
-DQ_SQL_RULES_SQL = """
-SELECT rule_id::BIGINT AS rule_id, table_name, 0::BIGINT AS min_count, result,
-       if(result > 0, 'passed', 'failed') AS status
-FROM (VALUES
-    (1, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE artist_id IS NOT NULL)),
-    (2, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE song_id IS NOT NULL)),
-    (3, 'song_play_tbl', (SELECT count(*) FROM song_play_tbl WHERE user_id IN (SELECT user_id FROM user_tbl))),
-    (4, 'song_tbl', (SELECT count(*) FROM song_tbl WHERE duration > 0)),
-    (5, 'artist_tbl', (SELECT count(*) FROM artist_tbl WHERE artist_name IS NOT NULL)),
-    (6, 'user_tbl', (SELECT count(*) FROM user_tbl WHERE level = 'free' OR level = 'paid'))
-) rules (rule_id, table_name, result)
-"""
-
 DQ_ORPHAN_KEYS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{link}' AS link, count(*) AS checked_rows, count(*) - count(key) AS null_rows,

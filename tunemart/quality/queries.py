@@ -33,12 +33,18 @@ def dq_rule_table(spark: SparkSession, data_dir: str, gate: bool = False) -> Dat
     """
     stored = rules.rules_in_table(read_table(spark, data_dir, "quality_rules"))
     tables = _tables(spark, data_dir, STAGING_TABLES + STAR_TABLES)
-    return _rule_report(spark, stored, tables, gate).drop("quality_rule")
+    return _rule_report(spark, stored, tables, gate).drop("quality_rule", "cause")
 
 
 def dq_sql_rules(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
-    """Report on rules that bring their own SQL, to catch tables that have rows but no usable content."""
-    return _rule_report(spark, rules.CONTENT_RULES, _tables(spark, data_dir, STAR_TABLES), gate).drop("quality_rule")
+    """Report the outcome of every stored rule that brings its own SQL. With `gate`, fail on any breach.
+
+    Such rules catch tables that have rows but no usable content. A statement that is faulty, is no query or
+    gives no whole number puts its own rule in `error`, with the `cause`, and leaves the others alone.
+    """
+    stored = rules.rules_in_table(read_table(spark, data_dir, "sql_rules"))
+    tables = _tables(spark, data_dir, STAGING_TABLES + STAR_TABLES)
+    return _rule_report(spark, stored, tables, gate).drop("quality_rule")
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,20 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
+from functools import partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.errors import QualityGateFailed
 from tunemart.schemas import BIGINT, TEXT, record
-from tunemart.session import literal_rows
+from tunemart.session import literal_rows, side_by_side
 from tunemart.storage.files import Files
-from tunemart.storage.warehouse import Warehouse, tables_named_in
+from tunemart.storage.statements import cause_of, run_query, tables_named_in
+from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +32,21 @@ FAILED = "failed"
 ERROR = "error"
 SKIPPED = "skipped"
 
-REPORT = record(rule_id=BIGINT, table_name=TEXT, quality_rule=TEXT, min_count=BIGINT, result=BIGINT, status=TEXT)
+REPORT = record(
+    rule_id=BIGINT, table_name=TEXT, quality_rule=TEXT, min_count=BIGINT, result=BIGINT, status=TEXT, cause=TEXT
+)
+
+# The column in which a stored rule list may keep each rule's own SQL.
+QUERY_COLUMN = "quality_check_query"
 
 
 @dataclass(frozen=True)
 class Rule:
     """A count must be greater than `min_count`. By default, a table must not be empty.
 
-    The count is that of the table's rows, unless the rule has a `query`: Spark SQL that returns one
-    number and names its tables in braces, such as `SELECT count(song_id) FROM {song_play_tbl}`.
+    The count is that of the table's rows, unless the rule has a `query` in Spark SQL, such as
+    `SELECT count(song_id) FROM song_play_tbl`. The count is then the first value of the query's first row,
+    and `table_name` is only a label.
     """
 
     table_name: str | None
@@ -45,25 +55,21 @@ class Rule:
     quality_rule: str | None = COUNT_OF_RECORDS
     rule_id: int | None = None
 
-    def tables(self) -> list[str]:
-        """The tables that the rule reads. In `table_name`, the case of ASCII letters does not matter."""
-        if self.query:
-            return tables_named_in(self.query)
-        name = self.table_name or ""
-        return [name.lower() if name.isascii() else name]
-
-    def can_count(self, known_tables: Iterable[str]) -> bool:
-        """Whether this is a complete count rule on known tables."""
-        is_complete = self.quality_rule == COUNT_OF_RECORDS and self.min_count is not None
-        return is_complete and set(self.tables()) <= set(known_tables)
+    def tables(self, known: Iterable[str]) -> list[str]:
+        """The known tables that the rule reads. In `table_name`, the case of ASCII letters does not matter."""
+        if self.query is not None:
+            return tables_named_in(self.query, known)
+        wanted = self.table_name or ""
+        return [name for name in known if wanted.isascii() and name == wanted.lower()]
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A rule and its count, which is None if it could not be taken."""
+    """A rule and its count, or else the `cause` for which there is none."""
 
     rule: Rule
-    result: int | None
+    result: int | None = None
+    cause: str | None = None
 
     @property
     def status(self) -> str:
@@ -82,26 +88,18 @@ class Outcome:
         rule = self.rule
         number = "" if rule.rule_id is None else f"rule {rule.rule_id}, "
         figures = "" if self.result is None else f" (counted {self.result}, needs more than {rule.min_count})"
-        return f"{number}{rule.quality_rule} on {rule.table_name}: {self.status}{figures}"
+        cause = f" ({self.cause})" if self.cause else ""
+        return f"{number}{rule.quality_rule} on {rule.table_name}: {self.status}{figures}{cause}"
 
 
 # The tables that must not be empty after a run.
 DEFAULT_RULES = (Rule("song_tbl"), Rule("artist_tbl"), Rule("time_tbl"), Rule("song_play_tbl"))
 
-# Tables can have rows and still be useless, as after a renamed JSON key has loaded as nulls.
-CONTENT_RULES = (
-    Rule("song_play_tbl", rule_id=1, query="SELECT count(artist_id) FROM {song_play_tbl}"),
-    Rule("song_play_tbl", rule_id=2, query="SELECT count(song_id) FROM {song_play_tbl}"),
-    Rule("song_play_tbl", rule_id=3, query="SELECT count(*) FROM {song_play_tbl} SEMI JOIN {user_tbl} USING (user_id)"),
-    Rule("song_tbl", rule_id=4, query="SELECT count(*) FROM {song_tbl} WHERE duration > 0"),
-    Rule("artist_tbl", rule_id=5, query="SELECT count(artist_name) FROM {artist_tbl}"),
-    Rule("user_tbl", rule_id=6, query="SELECT count(*) FROM {user_tbl} WHERE level IN ('free', 'paid')"),
-)
-
 
 def rules_in_table(stored: DataFrame) -> list[Rule]:
-    """The rules of a stored rule list, in the order of their ids."""
-    listed = stored.select("rule_id", "table_name", "quality_rule", "min_count").collect()
+    """The rules of a stored list, in the order of their ids. If it has a `QUERY_COLUMN`, every rule needs its SQL."""
+    query = F.coalesce(QUERY_COLUMN, F.lit("")) if QUERY_COLUMN in stored.columns else F.lit(None)
+    listed = stored.select("rule_id", "table_name", "quality_rule", "min_count", query.alias("query")).collect()
     return [Rule(**row.asDict()) for row in sorted(listed, key=lambda row: row.rule_id)]
 
 
@@ -111,8 +109,29 @@ def rules_in_document(spark: SparkSession, path: str) -> list[Rule]:
 
 
 def evaluate(spark: SparkSession, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> list[Outcome]:
-    """Take all counts in one query, and log and return the outcome of every rule, also after one has failed."""
-    return _outcomes(rules, _count(spark, [rule for rule in rules if rule.can_count(tables)], tables))
+    """Log and return the outcome of every rule. A faulty rule is in error, and keeps no other from being counted.
+
+    Row counts are taken in one query. Statements run side by side, and equal ones only once.
+    """
+    complete = [rule for rule in rules if rule.quality_rule == COUNT_OF_RECORDS and rule.min_count is not None]
+    counted = {name: tables[name] for rule in complete if rule.query is None for name in rule.tables(tables)}
+    sizes = _row_counts(spark, counted)
+    answers = side_by_side(spark, {rule.query: partial(_ask, spark, rule, tables) for rule in complete if rule.query})
+
+    def outcome_of(rule: Rule) -> Outcome:
+        if rule.quality_rule != COUNT_OF_RECORDS:
+            return Outcome(rule, cause="unknown kind of rule")
+        if rule.min_count is None:
+            return Outcome(rule, cause="no minimum")
+        if rule.query is not None:
+            return replace(answers[rule.query], rule=rule) if rule.query else Outcome(rule, cause="no statement")
+        named = rule.tables(sizes)
+        return Outcome(rule, sizes[named[0]]) if named else Outcome(rule, cause="unknown table")
+
+    outcomes = [outcome_of(rule) for rule in rules]
+    for outcome in outcomes:
+        log.log(logging.WARNING if outcome.is_breach else logging.INFO, "%s", outcome)
+    return outcomes
 
 
 def enforce(outcomes: Iterable[Outcome]) -> None:
@@ -121,47 +140,34 @@ def enforce(outcomes: Iterable[Outcome]) -> None:
         raise QualityGateFailed("; ".join(breaches))
 
 
-def check_warehouse(
-    warehouse: Warehouse, rules: Sequence[Rule] = DEFAULT_RULES, *, recount: bool = False
-) -> list[Outcome]:
-    """Evaluate rules on the stored tables, and gate on them.
-
-    Every load counts the rows that it writes, so plain row counts are known without reading a table's
-    whole history after each daily run. `recount` takes them from the files all the same.
-    """
-    countable = [rule for rule in rules if rule.can_count(warehouse.tables)]
-    scanned = [rule for rule in countable if recount or rule.query]
-    needed = {name for rule in scanned for name in rule.tables()}
-    results = _count(warehouse.spark, scanned, {name: warehouse.tables[name].read() for name in needed})
-    results |= {rule: warehouse.tables[rule.tables()[0]].head().rows for rule in countable if rule not in scanned}
-    outcomes = _outcomes(rules, results)
+def check_warehouse(warehouse: Warehouse, rules: Sequence[Rule] = DEFAULT_RULES) -> list[Outcome]:
+    """Evaluate rules on the stored files, and gate on them. What the loads say they wrote is not taken on trust."""
+    known = warehouse.table_names()
+    needed = {name for rule in rules for name in rule.tables(known)}
+    outcomes = evaluate(warehouse.spark, rules, {name: warehouse.table(name).read() for name in needed})
     enforce(outcomes)
     return outcomes
 
 
 def report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     """One row per outcome."""
-    rows = [
-        (one.rule.rule_id, one.rule.table_name, one.rule.quality_rule, one.rule.min_count, one.result, one.status)
-        for one in outcomes
-    ]
-    return literal_rows(spark, rows, REPORT)
-
-
-def _count(spark: SparkSession, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> dict[Rule, int | None]:
-    """As scalar subqueries the counts run side by side, equal ones only once, and a query of many rows fails."""
-    if not rules:
-        return {}
-    counts = [
-        spark.sql(rule.query, **tables) if rule.query else tables[rule.tables()[0]].select(F.count("*"))
-        for rule in rules
-    ]
-    results = spark.sql("SELECT 1").select(*(count.scalar().cast(BIGINT) for count in counts)).first()
-    return dict(zip(rules, results, strict=True))
-
-
-def _outcomes(rules: Iterable[Rule], results: Mapping[Rule, int | None]) -> list[Outcome]:
-    outcomes = [Outcome(rule, results.get(rule)) for rule in rules]
-    for outcome in outcomes:
-        log.log(logging.WARNING if outcome.is_breach else logging.INFO, "%s", outcome)
-    return outcomes
+    fields = ({**vars(outcome.rule), **vars(outcome), "status": outcome.status} for outcome in outcomes)
+    return literal_rows(spark, ([values[name] for name in REPORT.names] for values in fields), REPORT)
+
+
+def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """As scalar subqueries the counts run side by side. Parquet answers them from its footers."""
+    counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in tables.items()]
+    return spark.sql("SELECT 1").select(*counts).first().asDict() if counts else {}
+
+
+def _ask(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame]) -> Outcome:
+    try:
+        row = run_query(spark, rule.query, tables).first()
+    except PySparkException as error:
+        return Outcome(rule, cause=cause_of(error))
+    if row is None:
+        return Outcome(rule, cause="the statement gives no row")
+    if type(row[0]) in (int, float, Decimal) and abs(row[0]) < 2**63 and row[0] == int(row[0]):
+        return Outcome(rule, int(row[0]))
+    return Outcome(rule, cause=f"the statement gives {row[0]!r}, which is no whole number")

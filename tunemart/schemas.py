@@ -102,4 +102,5 @@ TABLES = {
     "artist_tbl": ARTIST,
     "time_tbl": TIME,
     "quality_rules": QUALITY_RULE,
+    "sql_rules": extended(QUALITY_RULE, quality_check_query=TEXT),
 }

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from string import Formatter
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunemart import schemas
 from tunemart.functions.epoch import event_date
+from tunemart.storage.files import Files
+from tunemart.storage.records import Records
+from tunemart.storage.statements import run_query, tables_named_in
 from tunemart.storage.table import Table
 
 STAGING_TABLES = ("stg_log", "stg_song")
 STAR_TABLES = ("song_play_tbl", "user_tbl", "song_tbl", "artist_tbl", "time_tbl")
 
+_OWN_NAME = re.compile("[a-z][a-z0-9_]*")
+
 
 class Warehouse:
     """The tables at `path`. The two that grow with every event, plays and times, are filed by day."""
@@ -32,17 +38,30 @@ class Warehouse:
         self.times = Table(spark, f"{self.path}/star/time_tbl", schemas.TIME, event_date("time_id"))
         self.tables = {table.name: table for table in vars(self).values() if isinstance(table, Table)}
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL that names tables in braces, as in `SELECT count(*) FROM {song_play_tbl}`.
+    def table(self, name: str) -> Table | None:
+        """One of the standard tables or of the user's own, or None if there is none of that name."""
+        if name in self.tables:
+            return self.tables[name]
+        declared = Records(self.spark, f"{self.path}/own/{name}/schema").latest() if _OWN_NAME.fullmatch(name) else None
+        return Table(self.spark, f"{self.path}/own/{name}", StructType.fromJson(declared)) if declared else None
 
-        The result can be merged into any table, which makes a load of one's own.
-        """
-        return self.spark.sql(statement, **{name: self.tables[name].read() for name in tables_named_in(statement)})
+    def declare(self, name: str, schema: StructType) -> Table:
+        """Add an empty table of the user's own. Until it is loaded, it may be declared again with other columns."""
+        existing = self.table(name)
+        if not _OWN_NAME.fullmatch(name) or name in self.tables or (existing and existing.head().version):
+            raise ValueError(f"{name!r} is taken, or is not a name of lower-case letters, digits and underscores")
+        Records(self.spark, f"{self.path}/own/{name}/schema").add(schema.jsonValue())
+        return self.table(name)
 
+    def table_names(self) -> list[str]:
+        """The standard tables, and then the user's own."""
+        declared = Files(self.spark, self.path).matching(f"{self.path}/own/*/schema/[0-9]*.json")
+        return [*self.tables, *sorted({path.split("/")[-3] for path in declared})]
 
-def tables_named_in(statement: str) -> list[str]:
-    """The names in braces of an SQL statement, which `SparkSession.sql` fills with DataFrames."""
-    return sorted({name for _, name, _, _ in Formatter().parse(statement) if name})
+    def sql(self, statement: str) -> DataFrame:
+        """Run one Spark SQL query over the tables as they stand, such as `SELECT count(*) FROM song_play_tbl`."""
+        named = tables_named_in(statement, self.table_names())
+        return run_query(self.spark, statement, {name: self.table(name).read() for name in named})
 
 
 def _day_of_play() -> Column:
