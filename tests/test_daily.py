@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import DAY, NEXT_DAY, NOON, rows_of, sent_event, write_file
+from tests.support import DAY, NEXT_DAY, NOON, frame, rows_of, sent_event, write_file
+from tunemart import schemas
 from tunemart.errors import BadRecords, EarlierDateUnfinished, MissingFeed, QualityGateFailed
 from tunemart.plans import daily
 from tunemart.plans.daily import DailyLoad, RetryPolicy, Stopped
@@ -127,11 +128,38 @@ def test_a_finished_date_runs_again_only_by_force(job):
     assert sizes(job.warehouse) == {**ROWS_AFTER_BOTH_DAYS, "song_play_tbl": 4, "song_tbl": 3}
 
 
-def test_a_backfill_can_pick_up_songs_that_land_while_it_runs(job):
+def test_a_backfill_picks_up_songs_that_land_while_it_runs(job):
     def deliver_a_song(day, _phase):
         if day == NEXT_DAY:
             write_file(Path(job.catalog.folder) / "two.json", {"song_id": "S2", "title": "Two"})
         return False
 
-    replace(job, should_stop=deliver_a_song).backfill(reread_catalog=True)
+    replace(job, should_stop=deliver_a_song).backfill()
     assert ("S2",) in rows_of(job.warehouse.plays.read(), "song_id")
+
+
+def test_a_date_waits_for_a_delivered_one_that_was_never_started(job):
+    third = NEXT_DAY + timedelta(days=1)
+    write_file(Path(job.events.path(third)), sent_event())
+    job.run(DAY)
+    with pytest.raises(EarlierDateUnfinished, match="2018-11-05 waits for 2018-11-04"):
+        job.run(third)
+    assert Journal(job.warehouse).latest(third) is None
+    assert sizes(job.warehouse) == ROWS_AFTER_ONE_DAY
+
+
+def test_under_a_schedule_a_date_also_waits_for_an_undelivered_one(job):
+    undelivered = DAY - timedelta(days=1)
+    scheduled = replace(job, start=undelivered)
+    assert [scheduled.serve(day) for day in (DAY, undelivered, DAY)] == ["waiting", "failed", "waiting"]
+
+    write_file(Path(job.events.path(undelivered)), sent_event())
+    assert [scheduled.serve(day) for day in (undelivered, undelivered, NEXT_DAY)] == ["loaded", "skipped", "waiting"]
+
+
+def test_the_gate_of_a_run_counts_the_stored_files(spark, job, tmp_path):
+    frame(spark, schemas.PLAY, []).write.parquet(str(tmp_path / "emptied"))
+    job.warehouse.plays.adopt(str(tmp_path / "emptied"), rows=75)
+    write_file(Path(job.events.path(DAY)), sent_event(page="Home"))
+    with pytest.raises(QualityGateFailed, match=r"song_play_tbl: failed \(counted 0"):
+        job.run(DAY)

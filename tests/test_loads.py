@@ -1,17 +1,18 @@
 """The rules of each load, one at a time, on a few made-up rows."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from tests.support import DAY, NEXT_DAY, NOON, event, frame, play, rows_of
 from tunemart import schemas
+from tunemart.errors import StatementFailed
 from tunemart.functions.epoch import DAY_MS
 from tunemart.plans import dimensions, export, repairs, summary
 from tunemart.plans.fact import Linker, load_plays
+from tunemart.plans.feedback import feedback_rows
 from tunemart.plans.replay import replay_with_growing_catalog
-from tunemart.storage.table import Table
+from tunemart.plans.sql_loads import load_from_sql
 from tunemart.storage.warehouse import Warehouse
 
 
@@ -182,16 +183,67 @@ def test_a_replay_in_one_pass_equals_one_load_per_day(spark, warehouse, events,
         assert rows_of(replayed.tables[name].read()) == rows_of(warehouse.tables[name].read())
 
 
-def test_an_export_has_a_folder_per_day_and_replaces_the_last(spark, tmp_path):
-    target = Table(spark, str(tmp_path / "export"), export.WIDE_PLAY)
-    for days in ([DAY], [NEXT_DAY, None]):
-        folder = export.export_by_day(frame(spark, export.WIDE_PLAY, [{"play_date": day} for day in days]), target)
-    assert len(list(Path(folder).glob("play_date=*"))) == 2
-    assert rows_of(target.read(), "play_date") == [(None,), (NEXT_DAY,)]
+def test_a_merge_rewrites_only_the_adopted_files_that_hold_a_resent_play(spark, warehouse, events, linker, tmp_path):
+    history = frame(spark, schemas.PLAY, [play(NOON - days * DAY_MS, song_id="S3") for days in range(5)])
+    history.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "old plays 100%"))
+    warehouse.plays.adopt(str(tmp_path / "old plays 100%"))
+    adopted = set(warehouse.plays.read().inputFiles())
+    summary.refresh_summary(warehouse)
+
+    wild = [event(ts=ts, sessionid=2) for ts in (None, -(2**63), 0, NOON - DAY_MS, 2**63 - 1)]
+    load_plays(warehouse.plays, events(*wild), linker)
+    assert len(adopted) == 5 and adopted < set(warehouse.plays.read().inputFiles())
+    summary.refresh_summary(warehouse)
+
+    merge = load_plays(warehouse.plays, events(event(song="One")), linker)
+    assert len(adopted - set(warehouse.plays.read().inputFiles())) == 1
+    assert rows_of(warehouse.plays.read_written_by(merge), "unix_ts", "song_id") == [(NOON, "S2")]
+    assert summary.summary_table(warehouse).days_written_by(summary.refresh_summary(warehouse)) == [DAY]
+
+    again = load_plays(warehouse.plays, events(*wild, event(ts=NOON - 2 * DAY_MS)), linker)
+    assert (again.deleted, again.rows, warehouse.plays.read().count()) == (5, 11, 11)
+
+
+def test_feedback_goes_to_the_latest_play_however_long_before(events, linker):
+    batch = events(
+        event(ts=NOON - 1, page="Like"),
+        *(event(ts=NOON, song=song, artist="Ada") for song in ("Two", "One", None)),
+        *(event(ts=NOON, page="Dislike", userid=userid) for userid in ("7", "3", "")),
+        event(ts=NOON + 9 * DAY_MS, page="AddToList"),
+    )
+    assert rows_of(feedback_rows(batch, linker), "action", "user_id", "play_ts", "song_id") == [
+        ("AddToList", 1, NOON, "S2"),
+        ("Dislike", 3, NOON, "S2"),
+        ("Like", 1, None, None),
+    ]
+
+
+def test_an_export_is_plain_parquet_by_day_and_replaces_the_last(spark, tmp_path):
+    for days in ([DAY, NEXT_DAY], [NEXT_DAY, None]):
+        export.export_by_day(frame(spark, export.WIDE_PLAY, [{"play_date": day} for day in days]), str(tmp_path))
+    assert len(list(tmp_path.glob("play_date=*"))) == 2
+    assert rows_of(spark.read.parquet(str(tmp_path)), "play_date") == [(None,), (NEXT_DAY,)]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
 
 
 def test_a_load_of_ones_own_is_sql_and_a_merge(spark, warehouse):
     warehouse.users.replace(frame(spark, schemas.USER, [{"user_id": 1, "level": "PAID"}, {"user_id": 2}]))
     statement = "SELECT * EXCEPT (level), lower(level) AS level FROM {user_tbl} WHERE level != lower(level)"
-    assert warehouse.users.merge(warehouse.sql(statement), ["user_id"]).inserted == 1
+    assert load_from_sql(warehouse, statement, "user_tbl", ["user_id"]).inserted == 1
     assert rows_of(warehouse.users.read(), "user_id", "level") == [(1, "paid"), (2, None)]
+
+
+def test_sql_loads_create_append_to_and_truncate_a_table_and_faulty_ones_change_nothing(warehouse):
+    load_from_sql(warehouse, "SELECT id FROM range(3);", "numbers")
+    assert load_from_sql(warehouse, "SELECT id + 3 AS id FROM numbers", "numbers").rows == 6
+    faults = {
+        "SELECT missing FROM numbers": "UNRESOLVED_COLUMN",
+        "SELECT 6 DIV id AS id FROM numbers": "DIVIDE_BY_ZERO",
+        "SELECT id, 1 AS extra FROM numbers": "no columns",
+        "DROP TABLE numbers": "PARSE_SYNTAX_ERROR",
+    }
+    for statement, cause in faults.items():
+        with pytest.raises(StatementFailed, match=cause):
+            load_from_sql(warehouse, statement, "numbers", truncate=True)
+    load_from_sql(warehouse, "SELECT sum(id) AS id FROM numbers", "numbers", truncate=True)
+    assert rows_of(warehouse.table("numbers").read()) == [(15,)]

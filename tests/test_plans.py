@@ -5,16 +5,20 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import settings
+from tests.support import DAY, NOON, event, frame, settings
+from tunemart import schemas
 from tunemart.analytics import queries as analytics
 from tunemart.analytics import sessions
-from tunemart.plans import dimensions, fact
+from tunemart.models import recommendations
+from tunemart.plans import dimensions, export, fact, repairs
 from tunemart.plans import queries as loads
 from tunemart.quality import queries as quality
-from tunemart.session import CHECKPOINT_SETTING, shared_folder
+from tunemart.session import CHECKPOINT_SETTING, materialize, materialize_measuring, shared_folder
+from tunemart.sources.archive import lines_of_days
 from tunemart.sources.feeds import EVENT_MAPPING
 from tunemart.sources.json_records import parse_records
-from tunemart.sources.tables import read_table
+from tunemart.sources.tables import read_table, read_tables, working_copy
+from tunemart.storage.warehouse import STAR_TABLES
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,6 +59,53 @@ def test_a_hot_song_is_split_on_its_way_to_its_skip_rate(spark, plan_of):
     assert "skew=true" in plan_of(rates)
 
 
+def test_a_hot_user_is_split_in_the_export_and_in_an_erasure(spark, generated, plan_of):
+    plays, users, *others = read_tables(spark, generated, *STAR_TABLES)
+    own = {"user_id": "if(id % 3 = 0, 1017, id)", "creation_timestamp": "NULL"}
+    columns = (f"CAST({own.get(name, 'id')} AS {kind}) AS {name}" for name, kind in plays.dtypes)
+    plays = spark.range(0, 60_000, 1, 8).selectExpr(*columns)
+    # A hot partition is split by the tasks that wrote it, so the join before must not shrink to one task.
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k"}):
+        for rows in (export.wide_plays(plays, users, *others), repairs.anonymised(plays, users.select("user_id"))):
+            assert len(rows.collect()) == 60_000
+            assert re.search(r"skew=true\) \[user_id", plan_of(rows))
+
+
+def test_loads_push_the_spans_of_their_batch_into_the_scan_of_history(spark, generated, plan_of, monkeypatch):
+    def explain_and_store(rows, **measures):
+        plans.append(plan_of(rows))
+        return materialize_measuring(rows, **measures)
+
+    warehouse, plans = working_copy(spark, generated, *STAR_TABLES), []
+    monkeypatch.setattr(fact, "materialize_measuring", explain_and_store)
+    monkeypatch.setattr(warehouse.times, "append", lambda rows, load: plans.append(plan_of(rows)))
+    batch = frame(spark, schemas.STAGED_EVENT, [event(ts=ts) for ts in (7, NOON, NOON + 5, None)])
+    fact.load_plays(warehouse.plays, batch, fact.Linker.of(warehouse))
+    dimensions.load_times(warehouse.times, batch)
+    for plan, name in zip(plans, ("unix_ts", "time_id"), strict=True):
+        assert f"LessThanOrEqual({name},7)),And(GreaterThanOrEqual({name},{NOON})," in plan
+
+
+def test_only_the_days_asked_for_are_read_from_the_archive(spark, generated, plan_of):
+    lines = lines_of_days(read_table(spark, generated, "log_lines"), [DAY])
+    assert "EqualTo(file_path,log_data/2018/11/2018-11-03-events.json)" in plan_of(lines)
+
+
+def test_the_exploded_offers_of_the_recommender_are_never_broadcast(spark, generated, plan_of, tmp_path, monkeypatch):
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    model, plans = recommendations.Recommender(spark, str(tmp_path)), []
+    songs = spark.range(1, 20_000).selectExpr("md5(string(id))", "'catalog'", "1", "19999", "id", "0.0")
+    model.memberships.replace(songs.toDF(*recommendations.MEMBERSHIP.names))
+    heard = materialize(recommendations.heard_songs(read_table(spark, generated, "song_play_tbl")))
+    monkeypatch.setattr(recommendations, "materialize", explain_and_store)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "60k"}):
+        assert "Generate" not in plan_of(model.recommend(heard))
+    assert "Generate" in plans[-1] and "SortMergeJoin [rank" in plans[-1] and "BuildLeft" not in plans[-1]
+
+
 def test_a_hot_user_is_cut_to_one_row_before_the_shuffle(spark, generated, plan_of):
     plan = plan_of(dimensions.user_rows(read_table(spark, generated, "stg_log")))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)

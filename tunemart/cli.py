@@ -18,6 +18,7 @@ from tunemart.plans import queries as load_queries
 from tunemart.plans import reports
 from tunemart.plans.daily import FIRST_RUN_DATE, DailyLoad, RetryPolicy, Stopped, calendar_days
 from tunemart.plans.dimensions import DIMENSIONS
+from tunemart.plans.sql_loads import load_from_sql
 from tunemart.quality import queries as quality_queries
 from tunemart.quality import rules
 from tunemart.session import build_session
@@ -71,10 +72,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load every date of a range that has not been loaded yet, in order."""
-    job = _daily_load(spark, options)
-    runs = job.backfill(
-        options.first, options.last, skip_missing=not options.halt_on_missing, reread_catalog=options.reread_catalog
-    )
+    runs = _daily_load(spark, options).backfill(options.first, options.last, skip_missing=not options.halt_on_missing)
     return reports.backfill_report(spark, runs)
 
 
@@ -84,9 +82,9 @@ def _status(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Count the stored tables afresh, and fail if a quality rule does not hold."""
+    """Count the stored tables, and fail if a quality rule does not hold."""
     warehouse = Warehouse(spark, options.warehouse)
-    return rules.report(spark, rules.check_warehouse(warehouse, _rules(spark, options), recount=True))
+    return rules.report(spark, rules.check_warehouse(warehouse, _rules(spark, options)))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,10 +109,17 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL on the warehouse. Tables are named in braces, as in {song_play_tbl}."""
+    """Run a Spark SQL query on the warehouse."""
     return Warehouse(spark, options.warehouse).sql(options.statement)
 
 
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the result of a Spark SQL query into a table of the warehouse, which is created if need be."""
+    warehouse = Warehouse(spark, options.warehouse)
+    commit = load_from_sql(warehouse, options.statement, options.into, options.key, truncate=options.truncate)
+    return reports.load_report(spark, {options.into: commit})
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named load, report, model or stream on a warehouse or a folder of tables, which is only read."""
     return options.query(spark, options.tables)
@@ -133,6 +138,7 @@ def _daily_load(spark: SparkSession, options: Namespace) -> DailyLoad:
         rules=_rules(spark, options),
         retry=RetryPolicy(options.retries, options.retry_minutes),
         in_order=not options.out_of_order,
+        start=options.schedule_start,
         should_stop=stop_file_exists if options.stop_file else None,
     )
 
@@ -170,7 +176,6 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, default=FIRST_RUN_DATE, help="default: %(default)s")
     backfill.add_argument("--last", type=date.fromisoformat, help="default: the newest date delivered")
     backfill.add_argument("--halt-on-missing", action="store_true", help="fail at a date without an event file")
-    backfill.add_argument("--reread-catalog", action="store_true", help="read the catalog files for every date")
 
     status = add(_status, _warehouse_option)
     status.add_argument("--first", type=date.fromisoformat, default=FIRST_RUN_DATE, help="default: %(default)s")
@@ -180,6 +185,12 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--every", help="look for files at this interval, such as '1 minute'; default: only once")
     ingest.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in steps of this size")
 
+    load = add(_load, _warehouse_option)
+    load.add_argument("statement", help="one SELECT statement")
+    load.add_argument("--into", required=True, metavar="TABLE", help="the target")
+    load.add_argument("--key", action="append", default=[], metavar="COLUMN", help="replace rows by it; repeatable")
+    load.add_argument("--truncate", action="store_true", help="replace all rows")
+
     add(_check, _warehouse_option, _rules_option)
     add(_adopt, _warehouse_option, _tables_option)
     add(_compact, _warehouse_option)
@@ -228,4 +239,5 @@ def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--retries", type=int, default=RetryPolicy.retries, help="per step; default: %(default)s")
     parser.add_argument("--retry-minutes", type=_minutes, default=RetryPolicy.delay, help="the wait before a retry")
     parser.add_argument("--out-of-order", action="store_true", help="do not wait for an unfinished earlier date")
+    parser.add_argument("--schedule-start", type=date.fromisoformat, help="wait for every date from this one on")
     parser.add_argument("--stop-file", metavar="FILE", help="stop before the next phase once this file exists")

@@ -14,6 +14,7 @@ OFFER_PAGE = "Upgrade"
 UPGRADE_PAGE = "ConfirmUpgrade"
 CLOSE_ACCOUNT_PAGE = "CloseAccount"
 ERROR_PAGE = "Error"
+FEEDBACK_PAGES = ("Like", "Dislike", "AddToList")
 LOGGED_IN = "Logged In"
 FREE = "free"
 PAID = "paid"

@@ -50,6 +50,18 @@ class Timeline:
         running = F.col("_carried") + F.sum(amount).over(so_far)
         return sliced.join(carried, [self.key, "_slice"]).select(*rows.columns, running.alias(name))
 
+    def with_running_max(self, rows: DataFrame, value: str) -> DataFrame:
+        """Replace `value` by its greatest non-null value over the key's rows up to and including this one."""
+        sliced = self._sliced(rows)
+        earlier_slices = Window.partitionBy(self.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy(self.key, "_slice")
+            .agg(F.max(value).alias("_greatest"))
+            .select(self.key, "_slice", F.max("_greatest").over(earlier_slices).alias("_carried"))
+        )
+        running = F.greatest("_carried", F.max(value).over(self._in_order("_slice")))
+        return sliced.join(carried, [self.key, "_slice"]).withColumn(value, running).select(*rows.columns)
+
     def _with_neighbour(self, rows: DataFrame, value: str, name: str, step: int) -> DataFrame:
         """The row at one end of a slice finds its neighbour at the other end of another slice; all others in theirs."""
         in_slice = self._in_order("_slice")

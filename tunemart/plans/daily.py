@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tunemart.errors import BadRecords, DataError, EarlierDateUnfinished
 from tunemart.plans.dimensions import dimension_loads, load_dimensions
 from tunemart.plans.fact import Linker, load_plays
-from tunemart.plans.journal import LOADED, STARTED, STOPPED, Entry, Journal
+from tunemart.plans.journal import FAILED, LOADED, SKIPPED, STARTED, STOPPED, WAITING, Entry, Journal
 from tunemart.plans.staging import stage_catalog, stage_events
 from tunemart.quality.rules import DEFAULT_RULES, Rule, check_warehouse
 from tunemart.session import side_by_side
@@ -69,8 +69,10 @@ class DailyLoad:
         strict: Fail a date on any bad event line. Bad catalog files are always set aside.
         truncate: The dimensions that each run rebuilds from its batch alone.
         rules: What the gate checks once the fact is loaded.
-        in_order: Let a date wait while the date run before it is unfinished. Loaded out of order,
-            older records would overwrite newer ones.
+        in_order: Let a date wait for every earlier one that is delivered, from the warehouse's first run
+            on, and for the last one started. Loaded out of order, older records would overwrite newer ones.
+        start: The first date of a daily schedule. If it is given, a date waits for every date from
+            then on, delivered or not.
         should_stop: Asked with the date and the phase before each phase. A yes ends the run with `Stopped`.
     """
 
@@ -82,6 +84,7 @@ class DailyLoad:
     rules: Sequence[Rule] = DEFAULT_RULES
     retry: RetryPolicy = RetryPolicy()
     in_order: bool = True
+    start: date | None = None
     should_stop: Callable[[date, str], bool] | None = None
 
     def run(self, day: date, *, force: bool = False) -> dict[str, Commit]:
@@ -93,29 +96,41 @@ class DailyLoad:
         """
         return _Run(self, day, force=force).finish()
 
+    def serve(self, day: date) -> str:
+        """Answer a scheduler's request for a date: it is `skipped` as done, left `waiting`, `failed` or `loaded`."""
+        if Journal(self.warehouse).is_loaded(day):
+            return SKIPPED
+        try:
+            self.run(day)
+        except DataError as error:
+            log.warning("%s", error)
+            return WAITING if isinstance(error, EarlierDateUnfinished) else FAILED
+        return LOADED
+
     def backfill(
-        self,
-        first: date = FIRST_RUN_DATE,
-        last: date | None = None,
-        *,
-        skip_missing: bool = True,
-        reread_catalog: bool = False,
+        self, first: date = FIRST_RUN_DATE, last: date | None = None, *, skip_missing: bool = True
     ) -> dict[date, dict[str, Commit]]:
         """Run the dates from `first` to `last`, by default the newest delivered, each once the one before succeeded.
 
-        A date without an event file is passed over, or fails if `skip_missing` is off. Every date loads
-        the whole catalog. That feed has no dates, so its files are read for the first date only, unless
-        `reread_catalog` asks to pick up those that land while the backfill runs.
+        A date without an event file is passed over, or fails if `skip_missing` is off. Every date stages
+        the whole catalog anew, and so picks up the songs that have landed meanwhile.
         """
         delivered = self.events.days(self.warehouse.spark)
         last = last or max(delivered, default=first)
         days = [day for day in delivered if first <= day <= last] if skip_missing else calendar_days(first, last)
-        commits, catalog_staged = {}, False
-        for day in days:
-            run = _Run(self, day, catalog_staged=catalog_staged and not reread_catalog)
-            commits[day] = run.finish()
-            catalog_staged = run.catalog_staged
-        return commits
+        return {day: self.run(day) for day in days}
+
+    def awaited_by(self, day: date) -> date | None:
+        """The first date that has to be loaded before this one, and is not."""
+        journal = Journal(self.warehouse)
+        started = [other for other in journal.started() if other < day]
+        if self.start:
+            due = calendar_days(self.start, day)[:-1]
+        elif started:
+            due = [other for other in self.events.days(self.warehouse.spark) if started[0] <= other < day]
+        else:
+            due = []
+        return next((other for other in sorted({*due, *started[-1:]}) if not journal.is_loaded(other)), None)
 
 
 def build_from_staging(
@@ -136,11 +151,10 @@ def calendar_days(first: date, last: date) -> list[date]:
 class _Run:
     """One start of one date."""
 
-    def __init__(self, job: DailyLoad, day: date, *, force: bool = False, catalog_staged: bool = False):
+    def __init__(self, job: DailyLoad, day: date, *, force: bool = False):
         self.job = job
         self.warehouse = job.warehouse
         self.day = day
-        self.catalog_staged = catalog_staged
         self.journal = Journal(job.warehouse)
         last = self.journal.latest(day)
         self.bad_lines = last.bad_lines if last else None
@@ -150,7 +164,7 @@ class _Run:
 
     def finish(self) -> dict[str, Commit]:
         if self.is_due:
-            if self.job.in_order and (earlier := self.journal.unfinished_before(self.day)):
+            if self.job.in_order and (earlier := self.job.awaited_by(self.day)):
                 raise EarlierDateUnfinished(self.day, earlier)
             self._run_and_record()
         return {name: self.warehouse.tables[name].finished(self.load) for name in STAR_TABLES}
@@ -177,7 +191,8 @@ class _Run:
         if not pending:
             return
         # Staging holds one batch only, and another date may have used it since this one broke off.
-        self._phase(STAGING, {"stg_log": self._stage_events, "stg_song": self._stage_catalog})
+        catalog_load = partial(stage_catalog, warehouse, self.job.catalog)
+        self._phase(STAGING, {"stg_log": self._stage_events, "stg_song": catalog_load})
         events, catalog = warehouse.staged_events.read(), warehouse.staged_catalog.read()
         loads = dimension_loads(warehouse, events, catalog, self.job.truncate, self.load)
         self._phase(DIMENSIONS, {name: load for name, load in loads.items() if name in pending})
@@ -199,10 +214,5 @@ class _Run:
             raise
         self.bad_lines = staged.rejected
 
-    def _stage_catalog(self) -> None:
-        if not self.catalog_staged:
-            stage_catalog(self.warehouse, self.job.catalog)
-            self.catalog_staged = True
-
     def _fact_rows(self) -> int:
         return self.warehouse.plays.head().rows

@@ -435,3 +435,82 @@ UNION ALL {_difference("song_tbl", "songs_2", "songs_3")}
 UNION ALL {_difference("artist_tbl", "artists", "artists")}
 UNION ALL {_difference("time_tbl", "times", "times")}
 """
+
+
+def _scheduled_run(day: int) -> str:
+    """The tables after one date of November, from those after the date before."""
+    catalog, events = f"catalog_{day}", f"(FROM feed WHERE file_date = DATE '2018-11-0{day}')"
+    plays = linked_plays(events, f"artists_{day}", f"songs_{day}")
+    return f"""
+        {catalog} AS (FROM landed WHERE lands_on IS NULL OR lands_on <= DATE '2018-11-0{day}'),
+        artists_{day} AS MATERIALIZED {_merged_artists(catalog)},
+        songs_{day} AS MATERIALIZED {_merged_songs(catalog, f"songs_{day - 1}")},
+        plays_{day} AS MATERIALIZED {_merged_fact(plays, f"plays_{day - 1}")},
+        after_{day} AS (
+            SELECT {day} AS day, (SELECT count(*) FROM {catalog}) AS songs_staged, count(*) AS fact_rows,
+                   count(song_id) AS linked_rows, {day} IN (SELECT run_date - DATE '2018-10-31' FROM files) AS is_there,
+                   fact_rows > 0 AND EXISTS (FROM artists_{day}) AND EXISTS (FROM songs_{day})
+                       AND (EXISTS (FROM time_tbl) OR EXISTS (FROM {events} WHERE ts IS NOT NULL)) AS passes
+            FROM plays_{day})"""
+
+
+# `reached` is the latest date that the requests so far can load, and `halt` the first date that fails.
+SCHEDULED_RUNS_SQL = f"""
+WITH {_FEEDS}, files AS {_FILE_DAYS},
+landed AS MATERIALIZED (
+    FROM catalog LEFT JOIN (SELECT song_id, min(delivery_date) AS lands_on FROM stg_song GROUP BY 1) USING (song_id)),
+songs_2 AS (FROM song_tbl), plays_2 AS (FROM song_play_tbl), {", ".join(map(_scheduled_run, range(3, 10)))},
+states AS (
+    {" UNION ALL ".join(f"FROM after_{day}" for day in range(3, 10))}
+    UNION ALL SELECT 2, NULL, count(*), count(song_id), true, true FROM song_play_tbl),
+answers AS (
+    SELECT *, CASE WHEN asked > least(reached, halt) THEN 'waiting' WHEN asked = halt THEN 'failed'
+                   WHEN asked < reached THEN 'skipped' ELSE 'loaded' END AS status
+    FROM (VALUES (1, 3, 3), (2, 5, 3), (3, 4, 4), (4, 5, 5), (5, 4, 5), (6, 6, 6), (7, 7, 7), (8, 8, 8), (9, 9, 9))
+         requests (request, asked, reached),
+         (SELECT coalesce(min(day), 99) AS halt FROM states WHERE NOT (is_there AND passes)))
+SELECT request, DATE '2018-10-31' + asked AS run_date, status,
+       if(status = 'loaded', songs_staged, NULL) AS songs_staged, fact_rows, linked_rows
+FROM answers ASOF JOIN (FROM states WHERE is_there) ON least(reached, halt) >= day
+"""
+
+SQL_STATEMENT_LOAD_SQL = f"""
+WITH stored AS (
+    SELECT user_id, user_agent, count(*) AS plays, max(unix_ts) AS last_ts, 'warehouse' AS source
+    FROM song_play_tbl WHERE user_id IS NOT NULL GROUP BY 1, 2
+), staged AS (
+    SELECT user_id, user_agent, count(*), max(unix_ts), 'staging'
+    FROM {linked_plays("stg_log")} WHERE user_id IS NOT NULL GROUP BY 1, 2
+)
+FROM stored ANTI JOIN staged USING (user_id, user_agent) UNION ALL FROM staged
+"""
+
+FACT_FEEDBACK_BUILD_SQL = f"""
+WITH actions AS (
+    SELECT sessionid AS session_id, ts AS unix_ts, page AS action, min({USER_ID}) AS user_id FROM stg_log
+    WHERE page IN ('Like', 'Dislike', 'AddToList') AND sessionid IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, p.unix_ts AS play_ts, artist_id, song_id
+FROM actions a LEFT JOIN {linked_plays("stg_log")} p ON p.session_id = a.session_id AND p.unix_ts <= a.unix_ts
+QUALIFY 1 = row_number() OVER (PARTITION BY a.session_id, a.unix_ts, action ORDER BY p.unix_ts DESC, song, artist)
+"""
+
+PAID_USERS_DAILY_SQL = f"""
+WITH stated AS (
+    SELECT {USER_ID} AS user_id, {time_of("ts")}::DATE AS day, ts, level FROM stg_log
+    WHERE auth = 'Logged In' AND user_id IS NOT NULL AND level IS NOT NULL AND day BETWEEN '2018-11-03' AND '2018-11-30'
+), days AS (SELECT DATE '2018-11-02' + range::INT AS snapshot_date FROM range(29)),
+levels AS (
+    SELECT snapshot_date, user_id, level
+    FROM days JOIN (FROM stated UNION ALL SELECT user_id, DATE '2018-11-02', NULL, level FROM user_tbl)
+      ON day <= snapshot_date
+    QUALIFY 1 = row_number() OVER (PARTITION BY snapshot_date, user_id ORDER BY ts DESC NULLS LAST, level)
+), paid AS (FROM levels WHERE level = 'paid'),
+compared AS (
+    SELECT snapshot_date, today.level AS is_paid, before.level AS was_paid FROM paid today
+    FULL JOIN (SELECT * REPLACE (snapshot_date + 1 AS snapshot_date) FROM paid) before USING (snapshot_date, user_id)
+)
+SELECT snapshot_date, count(is_paid) AS paid_users, count(is_paid) FILTER (was_paid IS NULL) AS gained,
+       count(was_paid) FILTER (is_paid IS NULL) AS lost
+FROM days LEFT JOIN compared USING (snapshot_date) WHERE snapshot_date >= '2018-11-03' GROUP BY 1
+"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.events import play_date
 from tunemart.operators.joins import look_up
 from tunemart.operators.ranking import best_per_key
 from tunemart.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, record
-from tunemart.storage.table import Table
+from tunemart.storage.files import Files
 
 WIDE_PLAY = record(
     unix_ts=BIGINT,
@@ -39,13 +41,14 @@ def wide_plays(plays: DataFrame, users: DataFrame, songs: DataFrame, artists: Da
     return wide.withColumn("play_date", play_date()).select(*WIDE_PLAY.names)
 
 
-def export_by_day(rows: DataFrame, target: Table) -> str:
-    """Write one folder per `play_date`, replacing the last export, and return the folder that holds them.
+def export_by_day(rows: DataFrame, path: str) -> None:
+    """Write plain Parquet with one `play_date=` folder per date directly under `path`, replacing the last export.
 
-    The export is written beside the last one and takes its place when whole, so a reader never sees a mix.
+    The new folders take their place only once all are written, so a job that breaks leaves the last export
+    whole. Nothing under `path` is deleted: the last export is kept in `_earlier/`, which readers pass over.
     """
-    folder, written = f"{target.new_folder()}/export", Observation()
-    counted = rows.hint("rebalance", "play_date").observe(written, F.count("*").alias("rows"))
-    counted.write.partitionBy("play_date").parquet(folder)
-    target.adopt(folder, written.get["rows"])
-    return folder
+    files, name = Files(rows.sparkSession, path), uuid.uuid4().hex
+    rows.hint("rebalance", "play_date").write.partitionBy("play_date").parquet(f"{path}/_drafts/{name}")
+    for source, target in ((path, f"{path}/_earlier/{name}"), (f"{path}/_drafts/{name}", path)):
+        for folder in files.matching(f"{source}/play_date=*"):
+            files.move(folder, f"{target}/{folder.rpartition('/')[2]}")

@@ -15,6 +15,10 @@ STOPPED = "stopped"
 LOADED = "loaded"
 FAILED = "failed"
 
+# Answers to a request that change nothing, and so are never recorded.
+WAITING = "waiting"
+SKIPPED = "skipped"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -46,13 +50,15 @@ class Journal:
         fields = self._entries(day).latest()
         return Entry(**fields) if fields else None
 
-    def unfinished_before(self, day: date) -> date | None:
-        """The last date that was started before this one, if it failed or broke off."""
+    def is_loaded(self, day: date) -> bool:
+        """Whether the last run of a date has succeeded."""
+        entry = self.latest(day)
+        return entry is not None and entry.status == LOADED
+
+    def started(self) -> list[date]:
+        """The dates that were ever started, in order."""
         folders = Files(self._spark, self._folder).matching(f"{self._folder}/????-??-??")
-        started = (date.fromisoformat(folder.rpartition("/")[2]) for folder in folders)
-        previous = max((other for other in started if other < day), default=None)
-        entry = self.latest(previous) if previous else None
-        return previous if entry and entry.status != LOADED else None
+        return [date.fromisoformat(folder.rpartition("/")[2]) for folder in folders]
 
     def record(self, day: date, entry: Entry) -> None:
         """Add an entry after the date's others."""

@@ -6,6 +6,8 @@ they were stored there. Loads that start from raw JSON first unpack the archived
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
@@ -13,22 +15,42 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunemart.errors import DataError, MissingFeed
+from tunemart.errors import DataError, MissingFeed, StatementFailed
 from tunemart.plans import daily, dimensions, export, fact, history, repairs, replay, reports, staging, summary
 from tunemart.plans.daily import FIRST_RUN_DATE, DailyLoad, RetryPolicy, Stopped
 from tunemart.plans.fact import Linker
+from tunemart.plans.feedback import FEEDBACK, feedback_rows
+from tunemart.plans.journal import LOADED, Journal
+from tunemart.plans.sql_loads import CLIENT_KEY, CLIENTS_IN_STAGING, CLIENTS_IN_WAREHOUSE, load_from_sql
+from tunemart.plans.subscriptions import PAID_USERS, paid_user_snapshots
 from tunemart.schemas import ARTIST, BIGINT, REJECTED_RECORD, TEXT, record
-from tunemart.session import materialize, side_by_side, work_folder
-from tunemart.sources.archive import archived_catalog, archived_events, unpack_catalog, unpack_events
+from tunemart.session import literal_rows, materialize, side_by_side, work_folder
+from tunemart.sources.archive import (
+    archived_catalog,
+    archived_events,
+    lines_of_days,
+    unpack_catalog,
+    unpack_events,
+    with_landing_date,
+)
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.sources.tables import read_table, read_tables, working_copy
 from tunemart.storage.table import Table
 from tunemart.storage.warehouse import STAR_TABLES, Warehouse
 
+log = logging.getLogger(__name__)
+
+# Requests as an unreliable scheduler might send them: one too early, and one twice.
+RUN_REQUESTS = tuple(date(2018, 11, day) for day in (3, 5, 4, 5, 4, 6, 7, 8, 9))
+
 DEVICE_PATHS = f"file:{Path(__file__).resolve().with_name('device_paths.json')}"
 DEVICE_COLUMNS = ("page", "device_kind", "app_version", "first_flag", "net_type")
 
+# The caller waits for the result, so a failed step is retried at once.
+_RETRY_AT_ONCE = RetryPolicy(delay=timedelta(0))
+
 
 def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> DataFrame:
     """Run one daily load from the raw feeds to the quality gate, and return the fact table.
@@ -36,11 +58,40 @@ def run_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> D
     The day's events and the whole catalog are staged, the four dimensions are merged, and the plays are linked
     to them. A missing file or a broken quality rule fails the run. `DailyLoad` does the same on live feeds.
     """
-    job = _daily_load(spark, data_dir)
+    job = _daily_load(spark, data_dir, [day])
     job.run(day)
     return job.warehouse.plays.read()
 
 
+def scheduled_runs(
+    spark: SparkSession, data_dir: str, requests: Sequence[date] = RUN_REQUESTS, start: date = FIRST_RUN_DATE
+) -> DataFrame:
+    """Serve separate requests for daily runs while catalog files keep landing, and report what became of each.
+
+    A request knows only what is stored. It is skipped if its date has succeeded, and waits if an earlier date from
+    `start` on has not. A run stages all catalog files that were delivered by its date. The counts are those of the
+    stored tables after the request; `linked_rows` are the plays that found a song.
+    """
+    root = work_folder(spark, "feeds")
+    path = working_copy(spark, data_dir, *STAR_TABLES).path
+    events = unpack_events(lines_of_days(read_table(spark, data_dir, "log_lines"), requests), root)
+    files = materialize(with_landing_date(*read_tables(spark, data_dir, "song_files", "stg_song")))
+    catalog, landed = unpack_catalog(files.where("lands_on IS NULL"), root), None
+    rows = []
+    for number, day in enumerate(requests, start=1):
+        warehouse = Warehouse(spark, path)
+        job = DailyLoad(warehouse, events, catalog, retry=_RETRY_AT_ONCE, start=start)
+        if not Journal(warehouse).is_loaded(day) and not job.awaited_by(day):
+            due = files.where(F.col("lands_on") <= day)
+            unpack_catalog(due.where(F.col("lands_on") > landed) if landed else due, root)
+            landed = day
+        status = job.serve(day)
+        staged = warehouse.staged_catalog.read().count() if status == LOADED else None
+        plays = warehouse.plays.read().selectExpr("count(*)", "count(song_id)").first()
+        rows.append((number, day, status, staged, *plays))
+    return literal_rows(spark, rows, reports.REQUEST_REPORT)
+
+
 def backfill_days(
     spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date | None = None
 ) -> DataFrame:
@@ -77,10 +128,11 @@ def backfill_halt_on_error(
     Use this where a gap is worse than a delay. Dates are `loaded` up to the first `failed` one, and all later
     ones are `waiting`.
     """
-    job = replace(_daily_load(spark, data_dir), strict=True)
+    days = daily.calendar_days(first, last)
+    job = replace(_daily_load(spark, data_dir, days), strict=True)
     with suppress(DataError):
         job.backfill(first, last, skip_missing=False)
-    return reports.status_report(job.warehouse, daily.calendar_days(first, last)).drop("cause")
+    return reports.status_report(job.warehouse, days).drop("cause")
 
 
 def rerun_past_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DATE) -> DataFrame:
@@ -89,9 +141,10 @@ def rerun_past_day(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DAT
     A rerun is not harmless: it can set users and corrected plays back to older values. Whole rows are compared,
     so `rows_added` and `rows_removed` show the true damage.
     """
-    job = _daily_load(spark, data_dir)
+    next_day = day + timedelta(days=1)
+    job = _daily_load(spark, data_dir, [day, next_day])
     job.run(day)
-    before = job.run(day + timedelta(days=1))
+    before = job.run(next_day)
     return reports.change_report(job.warehouse, before, job.run(day, force=True))
 
 
@@ -146,10 +199,11 @@ def stage_log_day(spark: SparkSession, data_dir: str, day: date = date(2018, 11,
     Staging only ever holds the newest file, so nothing of the day before remains. Bad lines go to the
     quarantine, or fail the load if it is `strict`.
     """
-    warehouse = working_copy(spark, data_dir)
-    feed = unpack_events(read_table(spark, data_dir, "log_lines"), work_folder(spark, "feeds"))
+    warehouse, day_before = working_copy(spark, data_dir), day - timedelta(days=1)
+    lines = lines_of_days(read_table(spark, data_dir, "log_lines"), [day_before, day])
+    feed = unpack_events(lines, work_folder(spark, "feeds"))
     with suppress(MissingFeed):
-        staging.stage_events(warehouse, feed, day - timedelta(days=1))
+        staging.stage_events(warehouse, feed, day_before)
     staging.stage_events(warehouse, feed, day, strict=strict)
     return warehouse.staged_events.read()
 
@@ -405,20 +459,59 @@ def star_wide_export(spark: SparkSession, data_dir: str, path: str | None = None
     Analysts get one wide row per play, in one folder per date, and need not know that song ids repeat in their
     dimension.
     """
-    target = Table(spark, path or work_folder(spark, "wide_plays"), export.WIDE_PLAY)
-    export.export_by_day(export.wide_plays(*read_tables(spark, data_dir, *STAR_TABLES)), target)
-    return target.read()
+    path = path or work_folder(spark, "wide_plays")
+    export.export_by_day(export.wide_plays(*read_tables(spark, data_dir, *STAR_TABLES)), path)
+    return spark.read.schema(export.WIDE_PLAY).parquet(path)
 
 
-def _daily_load(spark: SparkSession, data_dir: str) -> DailyLoad:
-    root = work_folder(spark, "feeds")
+def sql_statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a table of each user's plays per client from SQL statements, and return it.
+
+    One statement fills it from the fact, and a second replaces the pairs that have staged plays. A third is to
+    rebuild it but names an unknown column, which is the drill for a failed load: it is reported with its cause
+    and changes nothing. `sql_loads.load_from_sql` and the command `load` take any statement.
+    """
+    warehouse, target = working_copy(spark, data_dir, "song_play_tbl", "stg_log"), "user_client_tbl"
+    load_from_sql(warehouse, CLIENTS_IN_WAREHOUSE, target, CLIENT_KEY)
+    load_from_sql(warehouse, CLIENTS_IN_STAGING, target, CLIENT_KEY)
+    try:
+        load_from_sql(warehouse, "SELECT user_id, device FROM song_play_tbl", target, truncate=True)
+    except StatementFailed as error:
+        log.warning("%s", error)
+    return warehouse.table(target).read()
+
+
+def fact_feedback_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return a second fact that credits each like, dislike and playlist addition to a song.
+
+    These events name no song, so each goes to the latest play of its session, linked as in the play fact.
+    """
+    table = Table(spark, work_folder(spark, "feedback"), FEEDBACK)
+    table.replace(feedback_rows(read_table(spark, data_dir, "stg_log"), Linker.from_folder(spark, data_dir)))
+    return table.read()
+
+
+def paid_users_daily(
+    spark: SparkSession, data_dir: str, first: date = FIRST_RUN_DATE, last: date = date(2018, 11, 30)
+) -> DataFrame:
+    """Store and return the number of paying users at the end of each date, with those gained and lost.
+
+    A user keeps their level over days without events, so the figures are those of subscriptions, not of activity.
+    """
+    table = Table(spark, work_folder(spark, "paid_users"), PAID_USERS)
+    table.replace(paid_user_snapshots(*read_tables(spark, data_dir, "user_tbl", "stg_log"), first, last))
+    return table.read()
+
+
+def _daily_load(spark: SparkSession, data_dir: str, days: Iterable[date] | None = None) -> DailyLoad:
+    """A job on a working copy, with the event files of some dates, or of all, and the catalog unpacked."""
+    root, lines = work_folder(spark, "feeds"), read_table(spark, data_dir, "log_lines")
     prepared = side_by_side(
         spark,
         {
             "warehouse": partial(working_copy, spark, data_dir, *STAR_TABLES),
-            "events": partial(unpack_events, read_table(spark, data_dir, "log_lines"), root),
+            "events": partial(unpack_events, lines if days is None else lines_of_days(lines, days), root),
             "catalog": partial(unpack_catalog, read_table(spark, data_dir, "song_files"), root),
         },
     )
-    # The caller waits for the result, so a failed step is retried at once.
-    return DailyLoad(**prepared, retry=RetryPolicy(delay=timedelta(0)))
+    return DailyLoad(**prepared, retry=_RETRY_AT_ONCE)

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators.changes import count_copies
-from tunemart.plans.journal import Entry, Journal
-from tunemart.schemas import BIGINT, DATE, TEXT, record
+from tunemart.plans.journal import WAITING, Entry, Journal
+from tunemart.schemas import BIGINT, DATE, INT, TEXT, record
 from tunemart.session import literal_rows
 from tunemart.storage.table import Commit
 from tunemart.storage.warehouse import Warehouse
 
-WAITING = "waiting"
-
 LOAD_REPORT = record(table_name=TEXT, rows_before=BIGINT, rows_deleted=BIGINT, rows_inserted=BIGINT, rows_after=BIGINT)
 BACKFILL_REPORT = record(run_date=DATE, table_name=TEXT, rows_inserted=BIGINT, rows_after=BIGINT)
 STATUS_REPORT = record(run_date=DATE, status=TEXT, bad_lines=BIGINT, fact_rows=BIGINT, cause=TEXT)
+REQUEST_REPORT = record(
+    request=INT, run_date=DATE, status=TEXT, songs_staged=BIGINT, fact_rows=BIGINT, linked_rows=BIGINT
+)
 FOLDER_REPORT = record(table_name=TEXT, unused_folder=TEXT)
 
 
@@ -51,7 +52,7 @@ def unused_folder_report(warehouse: Warehouse) -> DataFrame:
 
 
 def change_report(warehouse: Warehouse, before: Mapping[str, Commit], after: Mapping[str, Commit]) -> DataFrame:
-    """The copies of whole rows that each table gained and lost between two commits. Shared folders aren't read."""
+    """The copies of whole rows that each table gained and lost between two commits. Shared files aren't read."""
     reports = []
     for name, old in before.items():
         table, new = warehouse.tables[name], after[name]
