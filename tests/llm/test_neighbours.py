@@ -53,6 +53,17 @@ def test_clustered_vectors_need_few_probes_across_many_shards_and_blocks(spark):
     assert recall(index.search(asked, 4, probes).collect(), truth) >= 0.95
 
 
+def test_both_layouts_find_the_same_although_one_vector_is_a_third_of_the_index(spark):
+    draw = np.random.default_rng(3)
+    vectors = np.repeat(draw.normal(size=(30, 8)), 10, axis=0) + 0.5 * draw.normal(size=(300, 8))
+    vectors[::3] = vectors[0]
+    rows = frame(spark, VECTOR, enumerate(vectors.tolist()))
+    index, asked = VectorIndex(rows, CrossPolytopeHash(tables=2), task_values=400), rows.where("vec_id % 5 = 0")
+    by_shard, by_bucket = (rows_of(index.search(asked, 3, probes=4, by_bucket=layout)) for layout in (False, True))
+    assert by_shard == by_bucket and len(by_bucket) == 180
+    assert [vec_id for query_id, _, vec_id, _ in by_bucket if query_id == 15] == [0, 3, 6]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (1, [-3.0, 4.0])]

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cosine: multiprobe cross-polytope tables, then exact reranking.
 
-The index is sharded by a hash of the id, so a vector that fills a third of the table burdens all shards alike.
-Queries visit every shard in blocks. A task files one shard in hash tables, probes them for one block, reranks
-the candidates and returns only the best few per query. Sharding by bucket instead would copy every vector
-once per table, and shuffle every candidate.
+Queries and candidates meet in tasks of bounded size, which return only the best few per query. Of two layouts that
+give the same result, a search takes the one that shuffles fewer vectors:
+
+- By shard. The index is split by a hash of the id, and blocks of queries visit every shard and probe its tables.
+  No vector is copied per table, which is cheaper up to some millions of rows.
+- By bucket. Every vector goes to its bucket of each table, and a query only to the buckets that it probes.
+  Full buckets are split, so a vector that fills a third of the index burdens no single task.
 
 How many buckets to probe depends on how clustered the vectors are. So the true neighbours of a bounded sample
 are found by brute force, and the search takes the fewest probes that reach the wanted recall on them.
@@ -15,10 +18,11 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.columns import constant
@@ -51,25 +55,36 @@ class VectorIndex:
     ):
         ship_library(vectors.sparkSession)
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
-        self._dimension, size = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
+        self._dimension, self._size = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
         self._hashing = hashing
         self._task_rows = max(task_values // (self._dimension + hashing.tables), 1)
-        self._shards = max(math.ceil(size / self._task_rows), min(FEW_SHARDS, size // SMALLEST_SHARD), 1)
+        self._shards = max(self._tasks_for(self._size), min(FEW_SHARDS, self._size // SMALLEST_SHARD))
         self._vectors = self._taking_part(vectors)
 
-    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, probes: int | None = None, by_bucket: bool | None = None) -> DataFrame:
         """The `k` nearest rows found for each query, other than those with its own id.
 
         The columns are `query_id`, `rank` from 1, `vec_id` and `score`, the cosine in double precision. Ties go
-        to the smaller id. Where ids repeat, a pair of ids counts once, with its best score. A shard that offers
-        fewer than `k` candidates is read whole, so a list is short only if the index is. `probes` is the number
-        of buckets per table, by default that of `tune`.
+        to the smaller id. Where ids repeat, a pair of ids counts once, with its best score. A query whose buckets
+        offer fewer than `k` rows is answered by brute force, so a list is short only if the index is. `probes` is
+        the number of buckets per table, by default that of `tune`. `by_bucket` overrules the choice of layout.
         """
-        return self._ranked(queries, _Search(k, self._hashing, min(probes or self.tune(k)[0], BUCKETS)))
+        probes, queries = min(probes or self.tune(k)[0], BUCKETS), self._taking_part(queries)
+        asked = queries.count()
+        if by_bucket is None:
+            copies_by_shard = self._size * self._tasks_for(asked) + asked * self._shards
+            by_bucket = self._hashing.tables * (self._size + asked * probes) < copies_by_shard
+        met = self._by_bucket(queries, k, probes) if by_bucket else self._by_shard(queries, asked, k, probes)
+        found = materialize(_ranked(met, k))
+        short = materialize(queries.join(found.where(F.col("rank") == k), queries.vec_id == found.query_id, "anti"))
+        if short.isEmpty():
+            return found
+        return found.join(short, found.query_id == short.vec_id, "anti").union(self.exact_search(short, k))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Like `search`, by brute force. It serves to measure recall."""
-        return self._ranked(queries, _Search(k, self._hashing, None))
+        """Like `search`, by brute force."""
+        queries = self._taking_part(queries)
+        return _ranked(self._by_shard(queries, queries.count(), k, probes=None), k)
 
     def tune(self, k: int, target_recall: float = TARGET_RECALL, sample: int = TUNING_QUERIES) -> tuple[int, float]:
         """The fewest probes that reach the target for `sample` rows of the index, and the recall measured with them."""
@@ -95,21 +110,56 @@ class VectorIndex:
     def _taking_part(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self._dimension)
 
-    def _ranked(self, queries: DataFrame, search: _Search) -> DataFrame:
-        queries = self._taking_part(queries)
-        counts = {"shard": self._shards, "block": max(math.ceil(queries.count() / self._task_rows), 1)}
+    def _tasks_for(self, rows: int) -> int:
+        return max(math.ceil(rows / self._task_rows), 1)
+
+    def _by_shard(self, queries: DataFrame, asked: int, k: int, probes: int | None) -> DataFrame:
+        shards, blocks = F.lit(self._shards), F.lit(self._tasks_for(asked))
+        held = self._vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
+        visiting = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
+        return _meet(held, visiting, ["shard", "block"], _Search(k, self._hashing, probes))
+
+    def _by_bucket(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        def in_buckets(rows: DataFrame, count: int) -> DataFrame:
+            schema = f"{rows.schema.toDDL()}, buckets array<int>"
+            listed = materialize(rows.mapInArrow(partial(_with_buckets, self._hashing, count), schema))
+            return listed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+
+        filed = in_buckets(self._vectors, 1)
+        # At most one row per bucket of each table.
+        parts = F.broadcast(filed.groupBy("bucket").agg(F.ceil(F.count("*") / self._task_rows).alias("parts")))
+        held = filed.join(parts, "bucket").withColumn("part", _one_of(F.col("parts")))
+        visiting = in_buckets(queries, probes).join(parts, "bucket").withColumn("part", _each_of(F.col("parts")))
+        return _meet(held.drop("parts"), visiting.drop("parts"), ["bucket", "part"], _Search(k, self._hashing, None))
+
+
+def _one_of(count: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
 
-        def dealt(rows: DataFrame, own: str, other: str):
-            rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))
-            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-            return spread(rows, *counts).groupBy(*counts)
 
-        met = dealt(self._vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-        found = met.applyInArrow(
-            lambda shard, block: search.best_of(shard, block), "query_id bigint, vec_id bigint, score double"
-        )
-        ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], search.k)
-        return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
+
+
+def _meet(held: DataFrame, visiting: DataFrame, task: list[str], search: _Search) -> DataFrame:
+    met = spread(held, *task).groupBy(*task).cogroup(spread(visiting, *task).groupBy(*task))
+    return met.applyInArrow(lambda own, asked: search.best_of(own, asked), "query_id long, vec_id long, score double")
+
+
+def _ranked(met: DataFrame, k: int) -> DataFrame:
+    pairs = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_key(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
+
+
+def _with_buckets(
+    hashing: CrossPolytopeHash, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    step = max(_PROBES_AT_ONCE // (probes * hashing.tables), 1)
+    for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        units = _Vectors(rows).units
+        buckets = hashing.buckets(units) if probes == 1 else hashing.probes(units, probes)
+        yield rows.append_column("buckets", pa.array(list(buckets.astype(np.int32))))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -126,7 +176,7 @@ def _probes_of(hashing: CrossPolytopeHash, units: np.ndarray, probes: int) -> It
 class _Vectors:
     """Rows as a matrix. Each is scaled by a power of two, which changes no cosine and lets no square overflow."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
         values = unnest(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
         self.ids = rows["vec_id"].to_numpy()
         self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
@@ -139,7 +189,7 @@ class _Vectors:
 
 @dataclass(frozen=True)
 class _Search:
-    """The work of one task. Without `probes`, every row of the shard is a candidate."""
+    """The work of one task. Without `probes`, every row that the task holds is a candidate."""
 
     k: int
     hashing: CrossPolytopeHash
@@ -151,7 +201,7 @@ class _Search:
             held, asked = _Vectors(shard.sort_by("vec_id")), _Vectors(block)
             # So many rows are sure to have k different ids.
             enough = self.k + np.count_nonzero(np.diff(held.ids) == 0)
-            for query, rows in enumerate(self._candidates(held, asked, enough)):
+            for query, rows in enumerate(self._candidates(held, asked)):
                 scores = (held.values[rows] * asked.values[query]).sum(axis=1) / (held.norms[rows] * asked.norms[query])
                 for at in _highest(scores, enough):
                     pair = (asked.ids[query], held.ids[rows[at]])
@@ -159,15 +209,14 @@ class _Search:
         query_ids, vec_ids = np.array(list(best), np.int64).reshape(-1, 2).T
         return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": np.array(list(best.values()), float)})
 
-    def _candidates(self, held: _Vectors, asked: _Vectors, enough: int) -> Iterator[np.ndarray]:
+    def _candidates(self, held: _Vectors, asked: _Vectors) -> Iterator[np.ndarray]:
         if self.probes is None:
             yield from (np.flatnonzero(held.ids != own) for own in asked.ids)
             return
         tables = HashTables(self.hashing, held.units)
         for own, buckets in zip(asked.ids, _probes_of(self.hashing, asked.units, self.probes), strict=True):
             rows = tables.rows_in(buckets)
-            rows = rows[held.ids[rows] != own]
-            yield rows if len(rows) >= enough else np.flatnonzero(held.ids != own)
+            yield rows[held.ids[rows] != own]
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
