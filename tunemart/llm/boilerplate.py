@@ -73,9 +73,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     is_certain = F.col("sites") > min_sites + margin
     recounted = (
         lines.join(likely.where(~is_certain), _LINE, "left_semi")
-        .groupBy(*_LINE)
+        # Grouping by the join's own keys would stop Spark from splitting a hot line in the join.
+        .groupBy(F.struct(*_LINE).alias("line"))
         .agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("first_id"))
         .where(F.col("sites") >= min_sites)
+        .select("line.*", "sites", "first_id")
     )
     return materialize(likely.where(is_certain).unionByName(recounted).drop("sites"))
 
