@@ -69,3 +69,10 @@ def test_a_load_is_rehearsed_on_a_warehouse_without_changing_it(spark, command,
 def test_a_query_is_run_by_name(spark, capsys):
     assert main(["query", "dq_count_records", "--tables", data_dir("sf0.001")], spark) == 0
     assert capsys.readouterr().out.count("COUNT_OF_RECORDS") == 4
+
+
+def test_a_statement_is_loaded_into_a_table_of_ones_own(command, warehouse):
+    for statement in ("SELECT id, 'old' AS age FROM range(3)", "SELECT id, 'new' AS age FROM range(2, 4)"):
+        assert command("load", statement, "--into", "numbers", "--key", "id") == 0
+    assert command("load", "SELECT nothing FROM numbers", "--into", "numbers", "--truncate") == 1
+    assert rows_of(warehouse.table("numbers").read()) == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]

@@ -28,13 +28,22 @@ USER_LOGGED_LENGTH = 25
 
 def best_artist_first() -> list[Column]:
     """The order of artists that share a name. High coordinates come first, so unknown ones (-9999) lose."""
-    coordinates = [F.desc_nulls_first("artist_latitude"), F.desc_nulls_first("artist_longitude")]
-    return [*coordinates, F.asc_nulls_last("artist_location"), F.asc_nulls_last("artist_id")]
+    coordinates = [*_falling("artist_latitude"), *_falling("artist_longitude")]
+    return [*coordinates, *_rising("artist_location"), *_rising("artist_id")]
 
 
 def best_song_first() -> list[Column]:
     """The order of songs that share a title: the newest first, a song without a year before all."""
-    return [F.desc_nulls_first("song_year"), F.asc_nulls_last("song_id")]
+    return [-F.col("song_year").cast("bigint"), *_rising("song_id")]
+
+
+def _falling(name: str) -> list[Column]:
+    """Ascending keys for null, then NaN, then the numbers from the greatest down. Unlike `desc`, they fit a struct."""
+    return [F.isnotnull(name), ~F.isnan(name), -F.col(name)]
+
+
+def _rising(name: str) -> list[Column]:
+    return [F.isnull(name), F.col(name)]
 
 
 @dataclass(frozen=True)
@@ -73,9 +82,10 @@ def song_by_title(songs: DataFrame) -> DataFrame:
     return best_per_key(titled, ["song_title"], best_song_first()).select("song_title", "song_id")
 
 
-def with_candidates(chosen: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
-    """Add to each choice the number of dimension rows that it was made from."""
-    return chosen.join(dimension.groupBy(name).agg(F.count("*").alias("candidates")), name)
+def choices(dimension: DataFrame, name: str, chosen: str, best_first: list[Column]) -> DataFrame:
+    """For each `name`, the id that it resolves to and the number of `candidates`, from one aggregation."""
+    named = dimension.dropna(subset=name).groupBy(name)
+    return named.agg(F.min_by(chosen, F.struct(*best_first)).alias(chosen), F.count("*").alias("candidates"))
 
 
 def staged_plays(events: DataFrame, *keep: str) -> DataFrame:

@@ -367,8 +367,7 @@ def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Plays carry names, not ids. Where artists share a name, the one with the highest coordinates gets all its
     plays.
     """
-    artists = read_table(spark, data_dir, "artist_tbl")
-    return fact.with_candidates(fact.artist_by_name(artists), artists, "artist_name")
+    return fact.choices(read_table(spark, data_dir, "artist_tbl"), "artist_name", "artist_id", fact.best_artist_first())
 
 
 def song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +375,7 @@ def song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Plays carry titles, not ids. Where songs share a title, the newest gets all its plays.
     """
-    songs = read_table(spark, data_dir, "song_tbl")
-    return fact.with_candidates(fact.song_by_title(songs), songs, "song_title")
+    return fact.choices(read_table(spark, data_dir, "song_tbl"), "song_title", "song_id", fact.best_song_first())
 
 
 def fact_songplay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
