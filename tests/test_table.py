@@ -132,6 +132,13 @@ def test_adopted_files_are_never_changed(by_day, rows, tmp_path):
     assert by_day.unused_folders() == []
 
 
+def test_a_partitioned_folder_is_adopted_with_the_values_in_its_folder_names(by_day, rows, tmp_path):
+    rows((1, DAY, "a"), (2, DAY, "b")).write.partitionBy("value").parquet(str(tmp_path / "source"))
+    by_day.adopt(str(tmp_path / "source"))
+    by_day.append(rows((3, DAY, "c")))
+    assert rows_of(by_day.read(), "key", "value") == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_one_file_of_a_day_is_rewritten_and_the_others_stay_in_use(spark, by_day, rows):
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         before = by_day.replace(rows((1, DAY, "a"), (2, DAY, "b"), (3, DAY, "c"), (4, NEXT_DAY, "d")))

@@ -172,7 +172,12 @@ class Table:
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
     def adopt(self, path: str, rows: int | None = None) -> Commit:
-        """Make existing Parquet files the whole table. They are copied on write and never changed."""
+        """Make existing Parquet files the whole table. They are copied on write and never changed.
+
+        Files in `column=value` folders are copied at once: they cannot be read singly, or beside any others.
+        """
+        if self._files.last_matching(f"{path}/*=*"):
+            return self.replace(self.spark.read.schema(self.schema).parquet(path))
         if rows is None:
             rows = self.spark.read.schema(self.schema).parquet(path).count()
         return self._publish_whole(self.head(), self._existing_files(path, rows), None)
@@ -315,9 +320,7 @@ class Table:
             rows, file = literal_rows(self.spark, [], self.schema), F.lit("")
         else:
             rows, file = self.spark.read.schema(self.schema).parquet(*paths), F.col("_metadata.file_path")
-        # Spark takes the folder names around a single file for further columns.
-        columns = [f"`{name}`" for name in self.schema.names]
-        return rows.select(*columns, file.alias(FILE)) if located else rows.selectExpr(*columns)
+        return rows.withColumn(FILE, file) if located else rows
 
 
 def days_of(rows: DataFrame, day: Column) -> list[date]:
