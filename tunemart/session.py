@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -81,7 +83,7 @@ def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session may do without the setting, and is then given a temporary folder.
+    Only a local session may do without the setting, and is then given a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -89,6 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tunemart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
