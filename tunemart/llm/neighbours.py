@@ -25,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import constant
 from tunemart.llm.cross_polytope import BUCKETS, CrossPolytopeHash, HashTables
 from tunemart.llm.words import unnest
 from tunemart.operators.ranking import top_per_key
@@ -93,8 +92,7 @@ class VectorIndex:
         if not truth:
             return 1, 1.0
         ids, pairs = np.unique(truth, return_inverse=True)
-        wanted = F.broadcast(drawn.sparkSession.range(1).select(F.explode(constant(ids.tolist(), "array<bigint>"))))
-        rows = self._vectors.join(wanted.toDF("vec_id"), "vec_id").dropDuplicates(["vec_id"]).toArrow()
+        rows = self._vectors.where(f"vec_id IN ({', '.join(map(str, ids))})").dropDuplicates(["vec_id"]).toArrow()
         units = _Vectors(rows.sort_by("vec_id")).units
         asked, found = pairs.reshape(-1, 2).T
         askers, homes = np.unique(asked), self._hashing.buckets(units)
