@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that many sources share in one document only, and drop the documents that had no other."""
-    cleaned = remove_boilerplate(_boxed(docs, "doc_id", "text", "source", without="text"), keep_first=True)
+    """Remove the lines that many sources share, but not whole mirrored articles; drop documents that end up empty."""
+    cleaned = remove_boilerplate(_boxed(docs, "doc_id", "text", "source", without="text"), spare_mirrors=True)
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("document.n_chars"))

@@ -34,17 +34,18 @@ def test_spread_over_sites_counts_and_repetition_does_not(spark):
     ]
 
 
-def test_an_article_on_many_sites_can_survive_once(spark):
-    copies = documents(spark, [{"source": str(site), "text": "Headline\nStory"} for site in range(6)])
-    assert rows_of(remove_boilerplate(copies, keep_first=True).where("text != ''"), "doc_id", "text") == [
-        (0, "Headline\nStory")
-    ]
+def test_an_article_on_many_sites_can_be_spared_and_loses_only_its_menu(spark):
+    article = "Headline\nA story that every site carries"
+    own = [f"What only site {site} has to say" for site in range(20)]
+    rows = [{"source": str(at % 6), "text": f"Menu\n{text}"} for at, text in enumerate([article] * 6 + own)]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_mirrors=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([article] * 6 + own))
 
 
 def test_lines_near_the_threshold_are_decided_exactly_even_by_coarse_sketches(spark):
     # Line n stands on n sites, twice on each.
     lines = spark.range(1, 700).selectExpr(
-        "id AS line_hash", "0 AS line_check", "0 AS doc_id", "explode(sequence(0, 2 * id - 1)) AS site"
+        "id AS line_hash", "0 AS line_check", "explode(sequence(0, 2 * id - 1)) AS site"
     )
     found = widespread_lines(lines.withColumn("site", lines.site % lines.line_hash + 1000 * lines.line_hash), 300, 6)
     assert rows_of(found, "line_hash") == [(number,) for number in range(300, 700)]

@@ -37,8 +37,7 @@ def test_each_stage_takes_effect_and_hands_on_the_columns_of_the_documents(spark
     clean = set(range(100, 300))
     assert ids["toxicity"] == clean | set(range(330, 341))
     assert ids["line_dedup"] == clean | set(range(330, 340))
-    assert rows_of(results["line_dedup"].where(f"text LIKE '%{FOOTER}'"), "doc_id") == [(100,)]
-    assert results["line_dedup"].where("n_chars != length(text)").isEmpty()
+    assert results["line_dedup"].where(f"text LIKE '%{FOOTER}' OR n_chars != length(text)").isEmpty()
     assert ids["near_dedup"] == clean
     assert len(ids["mixing"]) >= 140 and sum(doc_id % 12 <= 6 for doc_id in ids["mixing"]) < 90
     assert ids["packing"] == ids["mixing"]

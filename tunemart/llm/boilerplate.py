@@ -18,6 +18,7 @@ from tunemart.operators.joins import look_up
 from tunemart.session import materialize
 
 MIN_SITES = 5
+MIRROR_SHARE = 0.5
 WHITE_SPACE = " \t\n\v\f\r"
 
 # A sketch has 2 ** SKETCH_BITS registers. An estimate decides if it is this many standard errors from the threshold.
@@ -29,27 +30,28 @@ _LINE = ["line_hash", "line_check"]
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, *, keep_first: bool = False
+    docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, *, spare_mirrors: bool = False
 ) -> DataFrame:
     """Take the lines that stand on at least `min_sites` different sites out of every `text`.
 
     Lines end at `\\n` and are compared without the white space around them; blank ones always stay.
-    With `keep_first`, such a line stays in the document with the smallest id that has it, so an article
-    that many sites carry survives once. All rows and columns are returned, with `removed_lines` added or
-    replaced: the numbers, from 0, of the lines that went.
+    All rows and columns are returned, with `removed_lines` added or replaced: the numbers, from 0, of the
+    lines that went. An article that many sites carry would lose all its lines, or all but the edited ones.
+    With `spare_mirrors`, a line stays if widespread lines make up most of its documents on average, which
+    leaves such articles whole for near-duplicate detection to keep one of.
 
     A null text stays null, and a text that loses every line becomes empty. All null sites count as one.
     Repeated rows are cleaned alike, and rows that share an id, or have none, each by their own text.
     """
     lines = materialize(_line_occurrences(docs, site))
     cut = look_up(lines, widespread_lines(lines, min_sites), _LINE, "inner")
-    if keep_first:
-        cut = cut.where("NOT doc_id <=> first_id")
+    if spare_mirrors:
+        cut = _outside_mirrors(cut)
     cut_id, cut_hash, removed, parts = spare_names(docs, "id", "hash", "removed", "lines")
-    cuts = cut.groupBy(F.col("doc_id").alias(cut_id), F.col("text_hash").alias(cut_hash)).agg(
+    cuts = cut.groupBy(F.col("doc_id").alias(cut_id), F.col("row_hash").alias(cut_hash)).agg(
         F.sort_array(F.collect_set("line_number")).alias(removed)
     )
-    same = F.col("doc_id").eqNullSafe(F.col(cut_id)) & (F.xxhash64("text") == F.col(cut_hash))
+    same = F.col("doc_id").eqNullSafe(F.col(cut_id)) & (F.xxhash64("doc_id", "text") == F.col(cut_hash))
     touched = F.when(F.col(removed).isNotNull(), F.col("text"))
     joined = docs.join(cuts, same, "left").withColumn(parts, once(F.split(touched, "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(parts) - 1), removed)
@@ -64,26 +66,38 @@ def was_only_boilerplate() -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The hashes of the lines whose occurrences have at least `min_sites` sites, with their smallest `first_id`."""
+    """The hashes of the lines whose occurrences have at least `min_sites` different values of `site`."""
     margin = max(1.0, DECISIVE_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
-    estimated = lines.groupBy(*_LINE).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"), F.min("doc_id").alias("first_id")
-    )
+    estimated = lines.groupBy(*_LINE).agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
     likely = materialize(estimated.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") > min_sites + margin
     recounted = (
         lines.join(likely.where(~is_certain), _LINE, "left_semi")
         # Grouping by the join's own keys would stop Spark from splitting a hot line in the join.
         .groupBy(F.struct(*_LINE).alias("line"))
-        .agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("first_id"))
+        .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
-        .select("line.*", "sites", "first_id")
     )
-    return materialize(likely.where(is_certain).unionByName(recounted).drop("sites"))
+    return materialize(likely.where(is_certain).select(*_LINE).union(recounted.select("line.*")))
+
+
+def _outside_mirrors(widespread: DataFrame) -> DataFrame:
+    """Of the occurrences of widespread lines, those of lines whose documents mostly have a text of their own."""
+    widespread = materialize(widespread.drop("site").distinct())
+    borrowed = widespread.groupBy("row_hash").agg(F.expr("sum(line_bytes) / max(text_bytes) AS borrowed"))
+    by_line = widespread.join(borrowed, "row_hash").groupBy(*_LINE).agg(F.avg("borrowed").alias("borrowed"))
+    return look_up(widespread, by_line.where(F.col("borrowed") <= MIRROR_SHARE), _LINE, "left_semi")
 
 
 def _line_occurrences(docs: DataFrame, site: Column | str) -> DataFrame:
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(site).alias("site"), "text")
+    texts = docs.select(
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("row_hash"),
+        F.xxhash64(site).alias("site"),
+        F.octet_length("text").alias("text_bytes"),
+        "text",
+    )
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_number", "line")).drop("text")
     line = F.btrim("line", F.lit(WHITE_SPACE))
-    return lines.where(line != "").withColumns({"line_hash": F.xxhash64(line), "line_check": F.hash(line)}).drop("line")
+    measures = {"line_hash": F.xxhash64(line), "line_check": F.hash(line), "line_bytes": F.octet_length(line)}
+    return lines.where(line != "").withColumns(measures).drop("line")
