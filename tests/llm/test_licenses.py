@@ -37,6 +37,12 @@ def test_phrases_are_found_across_punctuation_and_lines_but_not_inside_words(spa
     assert rows_of(scan_licenses(documents(spark, texts)), *BASE) == [found_by_hand(*row) for row in enumerate(texts)]
 
 
+@pytest.mark.parametrize("phrases", [{"ok": "ok"}, {"ok": "ok", "Éa": "upper", "éa": "lower"}])
+def test_only_ascii_letters_are_lower_cased(spark, phrases):
+    scanned = scan_licenses(documents(spark, ["OK", "O\N{KELVIN SIGN}", "ÉA"]), phrases)
+    assert rows_of(scanned, "doc_id", "labels") == [(0, "ok"), (1, ""), (2, phrases.get("Éa", ""))]
+
+
 def test_templates_add_labels_for_reworded_and_wrapped_notices(spark):
     texts = [
         "Permission is granted, free of charge, to any\nperson obtaining a copy of this software.",

@@ -3,7 +3,7 @@
 The second is an exact set-similarity join with the filters of Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008). Words are ordered by how rare they are in the whole corpus, and a block
 meets a template only through the template's few rarest words. Templates are a short list and are broadcast,
-so no text is shuffled.
+so each text is read once and none is shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tunemart.llm.columns import all_matches, constant, once, text_or_empty
 from tunemart.operators.joins import never_broadcast
-from tunemart.session import literal_rows
+from tunemart.session import literal_rows, materialize
 
 # In lower-cased text: ASCII letters and digits, and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -60,20 +60,40 @@ def scan_licenses(
     templates: Mapping[str, str] = TEMPLATES,
     min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
-    """One row per document: the columns of `find_phrases`, and what `match_templates` adds to them.
+    """One row per document, with the licences found among the `n_words` words of its whole text.
 
-    `labels` holds the labels of both, distinct, sorted and joined by commas. `score` is 1 where a phrase
-    stands, else the highest containment of a matched template, else 0. Repeated rows each get a row, and
-    rows that share an id, or have none, are told apart by their texts. An empty table gives an empty
-    result. Columns other than `doc_id` and `text` are ignored.
+    `n_base` counts the places at which the words of a phrase follow one another, and `first_word` and `last_word`
+    are the first and last start of one, or null. `base_labels` holds their labels, and `labels` also those of
+    `match_templates`; both are distinct, sorted and joined by commas. `score` is 1 where a phrase stands, else
+    the highest containment of a matched template, else 0.
+
+    A null text is empty. Repeated rows each get a row, and rows that share an id, or have none, are told apart
+    by their texts. An empty table gives an empty result. Columns other than `doc_id` and `text` are ignored.
     """
+    words = F.col("words")
+    found = [_places(words, wanted, label) for phrase, label in phrases.items() if (wanted := _words_of(phrase))]
+    scanned = materialize(
+        _split(docs, BLOCK_BREAK, _vocabulary([*phrases, *templates]))
+        .withColumn("words", once(F.flatten("blocks")))
+        .withColumn("places", once(F.concat(constant([], "array<struct<start: int, label: string>>"), *found)))
+        .select(
+            "doc_id",
+            "text_hash",
+            _known_words(templates),
+            F.size(words).cast("long").alias("n_words"),
+            F.size("places").cast("long").alias("n_base"),
+            F.array_min("places.start").cast("long").alias("first_word"),
+            F.array_max("places.start").cast("long").alias("last_word"),
+            F.sort_array(F.array_distinct("places.label")).alias("base_labels"),
+        )
+    )
     matched = (
-        match_templates(docs, templates, min_containment)
+        _join_templates(scanned, templates, min_containment)
         .groupBy(F.col("doc_id").alias("matched_id"), F.col("text_hash").alias("matched_hash"))
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("matched_id")) & (F.col("text_hash") == F.col("matched_hash"))
-    joined = find_phrases(docs, phrases).join(never_broadcast(matched), same, "left")
+    joined = scanned.join(never_broadcast(matched), same, "left")
     labels = F.array_union("base_labels", F.coalesce("matched", "base_labels"))
     return joined.select(
         "doc_id",
@@ -87,31 +107,6 @@ def scan_licenses(
     )
 
 
-def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
-    """Count the places in each whole text at which the words of a phrase follow one another.
-
-    `n_base` counts them, `first_word` and `last_word` are the first and last start among the text's
-    `n_words` words (null without a place), and `base_labels` lists their labels. A null text is empty.
-    """
-    words = F.col("words")
-    found = [_places(words, wanted, label) for phrase, label in phrases.items() if (wanted := _words_of(phrase))]
-    places = F.concat(constant([], "array<struct<start: int, label: string>>"), *found)
-    return (
-        _lowered(docs)
-        .withColumn("words", once(all_matches("lowered", WORD)))
-        .withColumn("places", once(places))
-        .select(
-            "doc_id",
-            "text_hash",
-            F.size(words).cast("long").alias("n_words"),
-            F.size("places").cast("long").alias("n_base"),
-            F.array_min("places.start").cast("long").alias("first_word"),
-            F.array_max("places.start").cast("long").alias("last_word"),
-            F.sort_array(F.array_distinct("places.label")).alias("base_labels"),
-        )
-    )
-
-
 def match_templates(
     docs: DataFrame,
     templates: Mapping[str, str] = TEMPLATES,
@@ -122,23 +117,22 @@ def match_templates(
 
     Blocks are numbered from 0 within their document. A template without words matches nothing.
     """
+    split = _split(docs, block_break, _vocabulary(templates))
+    return _join_templates(materialize(split.withColumn("blocks", _known_words(templates))), templates, min_containment)
+
+
+def _join_templates(split: DataFrame, templates: Mapping[str, str], min_containment: float) -> DataFrame:
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     word_sets = {template: words for template in templates if (words := set(_words_of(template)))}
     share = Fraction(min_containment).limit_denominator()
     needed = {template: math.ceil(share * len(words)) for template, words in word_sets.items()}
     fewest = min(needed.values(), default=1)
-    vocabulary = sorted(set().union(*word_sets.values()))
-
-    # Words that are in no template cannot add to any overlap.
-    known = F.array_distinct(F.filter(all_matches("lowered", WORD), lambda word: word.isin(vocabulary)))
-    blocks = (
-        _lowered(docs)
-        .select("doc_id", "text_hash", F.posexplode_outer(F.split("lowered", block_break)).alias("block", "lowered"))
-        .select("doc_id", "text_hash", "block", once(known).alias("words"))
-    )
+
+    blocks = split.select("doc_id", "text_hash", F.posexplode("blocks").alias("block", "words"))
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    ranks = {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: frequency.get(word, 0)))}
+    rarest_first = sorted(_vocabulary(templates), key=lambda word: frequency.get(word, 0))
+    ranks = {word: rank for rank, word in enumerate(rarest_first)}
 
     # Two sets that share `needed` words share one that is not among the last `needed - 1` of either.
     index = []
@@ -153,7 +147,7 @@ def match_templates(
         .select("*", F.posexplode(F.slice("words", 1, F.size("words") - fewest + 1)).alias("place", "word"))
     )
     candidates = (
-        probes.join(F.broadcast(literal_rows(docs.sparkSession, index, StructType.fromDDL(_INDEX))), "word")
+        probes.join(F.broadcast(literal_rows(split.sparkSession, index, StructType.fromDDL(_INDEX))), "word")
         .where("size(words) >= needed")
         .where("least(size(words) - place, size(template_words) - template_place) >= needed")
         .withColumn("shared", F.array_intersect("words", "template_words"))
@@ -164,9 +158,27 @@ def match_templates(
     )
 
 
-def _lowered(docs: DataFrame) -> DataFrame:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lowered.alias("lowered"))
+def _split(docs: DataFrame, block_break: str, vocabulary: Sequence[str]) -> DataFrame:
+    """Each document's `blocks` as lists of words, which equal a word of the vocabulary if they do but for A to Z."""
+    if all(map(str.isascii, vocabulary)):
+        # Far faster than `translate`. No other letter becomes plain ASCII, and this collation ignores the locale.
+        guarded = F.replace(text_or_empty(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+        lowered = F.collate(F.lower(F.collate(guarded, "UNICODE")), "UTF8_BINARY")
+    else:
+        lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    blocks = F.transform(F.split(lowered, block_break), lambda block: all_matches(block, WORD))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), once(blocks).alias("blocks"))
+
+
+def _known_words(templates: Iterable[str]) -> Column:
+    """The blocks as sets, without the words that are in no template and so cannot add to any overlap."""
+    vocabulary = _vocabulary(templates)
+    sets = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    return sets.alias("blocks")
+
+
+def _vocabulary(texts: Iterable[str]) -> list[str]:
+    return sorted({word for text in texts for word in _words_of(text)})
 
 
 def _words_of(text: str) -> list[str]:
