@@ -38,7 +38,7 @@ MIN_EXPECTED_PAIRS = 5
 # The curve takes evidence beyond this many nats per word on a logarithmic scale, so blatant texts don't flatten it.
 EVIDENCE_SCALE = 0.01
 
-_RARE, _START, _FIRST_SYMBOL = 0, 1, 2
+_RARE, _FIRST_SYMBOL = 0, 1
 _STEM_MARK = "*"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -126,7 +126,7 @@ def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _WordPairs:
-    """The distinct pairs of neighbouring words in each text. Before a text's first word stands the code -1."""
+    """The distinct pairs of neighbouring words in each text. The code -1, a rare word, opens a text."""
 
     words: Words
     text: np.ndarray
@@ -147,7 +147,7 @@ class _WordPairs:
         words = self.words.distinct.cast(pa.string())
         stems = [pc.utf8_replace_slice(words, length, 2**30, _STEM_MARK) for length in STEM_LENGTHS]
         known = pc.coalesce(*(pc.index_in(form, symbols) for form in [words, *stems]))
-        numbers = np.append(pc.add(known, _FIRST_SYMBOL).fill_null(_RARE).to_numpy(), _START)
+        numbers = np.append(pc.add(known, _FIRST_SYMBOL).fill_null(_RARE).to_numpy(), _RARE)
         return numbers[self.first], numbers[self.second]
 
 
