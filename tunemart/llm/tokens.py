@@ -41,7 +41,7 @@ class Encoder:
         if not self._by_word:
             return _joined([self._encode_text(text or "") for text in texts.to_pylist()])
         words = Words.split(texts)
-        ids, offsets = _joined(self._recall(words.distinct.to_pylist()))
+        ids, offsets = _joined(self._recall(words.distinct.to_numpy(zero_copy_only=False).tolist()))
         lengths = np.diff(offsets)[words.codes]
         return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.starts]
 
