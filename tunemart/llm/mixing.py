@@ -127,7 +127,7 @@ def fair_turns(shares: Sequence[int]) -> list[list[int]]:
 
 
 def _with_slots(ranked: DataFrame, plan: str, rank: str, slots: list[int], block_size: int) -> DataFrame:
-    """A source is drawn from in the order of its ranks, round and round. `slots` lists the turns source by source."""
+    """A source is drawn from in the order of its ranks, once per epoch. `slots` lists the turns source by source."""
     period, turns = len(slots), f"{plan}.turns"
     uses = f"if({rank} < {plan}.drawn, sequence(0, int(({plan}.drawn - 1 - {rank}) div {plan}.size)), null)"
     draw = f"(epoch * {plan}.size + {rank})"
