@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tunemart.llm.words import Words, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED = 32
+REMEMBERED_BYTES = 6 << 20
 
 _PROBE = "Two  words,\tthen\n\nmore: it's 42 Ünïcode words "
 _WORDS_PER_CALL = 256
@@ -32,47 +30,49 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
-        if by_word and b"".join(self._encode_words(_PROBE.split())) != self._encode_text(_PROBE):
+        self._known = pa.array([], pa.string())
+        self._ids, self._lengths = self._encode_words([])
+        if by_word and not np.array_equal(self._encode_words(_PROBE.split())[0], self._encode_text(_PROBE)):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offset in them. A null text has no ids."""
         if not self._by_word:
-            return _joined([self._encode_text(text or "") for text in texts.to_pylist()])
+            encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
+            return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
         words = Words.split(texts)
-        ids, offsets = _joined(self._recall(words.distinct.to_numpy(zero_copy_only=False).tolist()))
-        lengths = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.starts]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """Frequent words turn up early, so the memory simply stops growing when it is full."""
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
-            found[at] = ids
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update((words[at], found[at]) for at in missing if len(words[at]) <= LONGEST_REMEMBERED)
-        return found
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        distinct = words.distinct.cast(pa.string())
+
+        # The known words are looked up among the batch's, whose hash table is the smaller.
+        matches = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        new_ids, new_lengths = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        ids, lengths = np.concatenate([self._ids, new_ids]), np.concatenate([self._lengths, new_lengths])
+        # Frequent words turn up early, so the memory simply stops growing when it is full.
+        if self._known.nbytes < REMEMBERED_BYTES:
+            self._known, self._ids, self._lengths = pa.concat_arrays([self._known, new]), ids, lengths
+
+        starts, lengths = offsets_of(lengths)[entries][words.codes], lengths[entries][words.codes]
+        return ids[ranges(starts, lengths)], offsets_of(lengths)[words.starts]
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and how many each word has."""
+        ids, lengths = [], np.zeros(len(words), np.int32)
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from (ids[begin:end] for begin, end in pairwise(bounds.tolist()))
+            ids += encoding.ids
+            lengths[at : at + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        return np.array(ids, ID_TYPE), lengths
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, by_word: bool) -> Encoder:
     """One encoder per Python worker, so that what it remembers outlives a task."""
     return Encoder(definition, by_word)
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)
