@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_documents
 from tests.support import rows_of
 from tunemart.llm import queries
-from tunemart.llm.mixing import fair_turns, mix_sources, tempered_weights
+from tunemart.llm.mixing import RESOLUTION, fair_turns, mix_sources, tempered_weights, whole_shares
 
 
 def corpus(spark, **sizes):
@@ -51,6 +52,32 @@ def test_proportions_hold_over_many_periods_and_epochs(spark):
     assert set(Counter(row.doc_id for row in rows if row.source == "rare").values()) == {3}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 8_000), min_size=1, max_size=12), st.sampled_from([1, 3, 1e-4, 1e9]))
+def test_weights_in_whole_proportions_are_kept_exactly(shares, unit):
+    assert whole_shares([share / unit for share in shares]) == [share // math.gcd(*shares) for share in shares]
+
+
+def test_other_weights_are_rounded_down_by_less_than_a_turn():
+    weights = [math.pi, math.e, 1e-9]
+    for share, weight in zip(whole_shares(weights), weights, strict=True):
+        assert 0 <= weight / sum(weights) * RESOLUTION - share < 1
+
+
+def test_a_long_mix_does_not_drift_from_weights_that_have_no_decimal_form(spark):
+    docs = spark.range(140_000).selectExpr("id AS doc_id", "int(log2(id % 7 + 1.5)) AS source")
+    rows = mix_sources(docs, {0: 1, 1: 2, 2: 4}, block_size=1).collect()
+    assert {row.source: row.target_weight for row in rows} == {0: 1 / 7, 1: 2 / 7, 2: 4 / 7}
+    assert all(row.slot is not None for row in rows)
+    assert_is_proportionate(rows)
+
+
+def test_each_of_very_many_small_sources_is_served(spark):
+    docs = spark.range(36_000).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id div 3) AS source")
+    used = mix_sources(docs, block_size=1).dropna(subset="slot")
+    assert used.select("source").distinct().count() == 12_001
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark):
     docs = corpus(spark, a=40, b=20)
     mixes = [mix_sources(docs), mix_sources(docs.repartition(5)), mix_sources(docs, seed=1)]

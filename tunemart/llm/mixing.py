@@ -5,8 +5,8 @@ weight w is released at slot floor(k / w) and due before slot ceil((k + 1) / w).
 with the earliest deadline meets every deadline, so after any number of slots each source is less than one
 block from its share (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole ten-thousandths, so the order of turns repeats. One period of it is worked out once, and
-every document finds its slot from its rank by arithmetic and a small join.
+Weights are taken as ratios of whole numbers, so the order of turns repeats. One period of it is worked out once,
+and every document finds its slot from its rank by arithmetic and a join to that period.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemart.llm.columns import constant, spare_names, with_rank
+from tunemart.llm.columns import spare_names, with_rank
 from tunemart.session import literal_rows
 
-RESOLUTION = 10_000
+# The most sources in a mix, and the most turns that their weights are shared out as.
+RESOLUTION = 100_000
 BLOCK_SIZE = 4
 
 
@@ -69,8 +72,12 @@ def mix_sources(
 
     Read the mix in the order of `slot` and `place`. A row also tells its source's `target_weight`, the
     number of its `block` within the source, and that block's `release` and `deadline`. The weights count
-    documents and default to `tempered_weights`. The mix ends when a source has been used `epochs` times
-    and its turn comes again. A document has one row for each `epoch` that uses it, or else one row with nulls.
+    blocks of `block_size` documents, and default to the `tempered_weights` of the sources' numbers of blocks.
+    The mix ends when a source has been used `epochs` times and its turn comes again. A document has one row
+    for each `epoch` that uses it, or else one row with nulls.
+
+    Weights such as 1:2:4 or 0.6283:0.3717 are kept exactly, however long the mix is. Those that no ratio of
+    `RESOLUTION` turns or fewer can state are rounded by `whole_shares`, and `target_weight` shows the outcome.
 
     Sources without a positive weight are not used, and weights without documents are ignored. A source
     lighter than one turn per period gets one turn, and leaves it empty once it is used up. Null is a source
@@ -80,10 +87,10 @@ def mix_sources(
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
     sizes = source_sizes(docs, source)
-    weights = tempered_weights(sizes) if weights is None else weights
+    if weights is None:
+        weights = tempered_weights({name: math.ceil(size / block_size) for name, size in sizes.items()})
     names = sorted((name for name in sizes if weights.get(name, 0) > 0), key=lambda name: (name is None, name))
-    total = math.fsum(weights[name] for name in names)
-    whole_turns = [math.floor(weights[name] / total * RESOLUTION + 1e-6) for name in names]
+    whole_turns = whole_shares([weights[name] for name in names])
     turns = fair_turns([max(count, 1) for count in whole_turns])
     period = sum(map(len, turns))
 
@@ -110,6 +117,22 @@ def mix_sources(
     return _with_slots(ranked, plan, rank, slots, block_size).drop(key, number, plan, rank)
 
 
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the proportions of positive weights.
+
+    If those add up to more than `RESOLUTION`, each weight gets its part of that instead. Parts are rounded
+    down, since a light source that was given an extra turn would run out early and end the mix.
+    """
+    total = math.fsum(weights)
+    parts, period = [weight / total for weight in weights], 1
+    for part in parts:
+        ratio = Fraction(part).limit_denominator(RESOLUTION)
+        period = math.lcm(period, ratio.denominator)
+        if period > RESOLUTION or not math.isclose(ratio, part, rel_tol=1e-14):
+            return [math.floor(part * RESOLUTION) for part in parts]
+    return [round(part * period) for part in parts]
+
+
 def fair_turns(shares: Sequence[int]) -> list[list[int]]:
     """The slots of each source in one period of `sum(shares)` slots. Equal deadlines go to the earlier source."""
     period = sum(shares)
@@ -133,13 +156,17 @@ def _with_slots(ranked: DataFrame, plan: str, rank: str, slots: list[int], block
     draw = f"(epoch * {plan}.size + {rank})"
     used = ranked.withColumn("epoch", F.explode_outer(F.expr(uses)))
     drawn = used.withColumn("block", F.expr(f"{draw} div {block_size}"))
-    turn = constant(slots, "array<bigint>")[F.expr(f"int({plan}.first_turn + block % {turns})")]
-    return drawn.withColumns(
+    turn, slot = spare_names(drawn, "turn", "slot")
+    listed = pa.table({turn: pa.array(range(period), pa.int64()), slot: pa.array(slots, pa.int64())})
+    # A period has at most `RESOLUTION` turns, and one more for each source.
+    schedule = F.broadcast(ranked.sparkSession.createDataFrame(listed))
+    scheduled = drawn.join(schedule, F.expr(f"{plan}.first_turn + block % {turns} = {turn}"), "left")
+    return scheduled.withColumns(
         {
             "target_weight": F.expr(f"coalesce(try_divide({turns}, {period}), 0D)"),
             "release": F.expr(f"block * {period} div {turns}"),
             "deadline": F.expr(f"((block + 1) * {period} + {turns} - 1) div {turns}"),
-            "slot": F.expr(f"block div {turns} * {period}") + turn,
+            "slot": F.expr(f"block div {turns} * {period} + {slot}"),
             "place": F.expr(f"int({draw} % {block_size})"),
         }
-    )
+    ).drop(turn, slot)
