@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.minhash import LINK, SKETCH, SKETCH_WITH_SET, MinHash
+from tunemart.llm.workers import prepare_workers
 from tunemart.operators.components import connected_components
 from tunemart.operators.joins import broadcast_if_few, look_up, never_broadcast
-from tunemart.session import materialize, materialize_measuring, ship_library, spread
+from tunemart.session import materialize, materialize_measuring, spread
 
 # The shingles and signature coordinates of one tile. A task holds two tiles.
 TILE_VALUES = 400_000
@@ -44,7 +45,7 @@ def near_duplicate_classes(docs: DataFrame, scheme: MinHash = MinHash(), tile_va
     component. Repeated rows each get a row, and different texts under one id may tie their classes together.
     An empty table gives an empty result. Columns other than `doc_id` and `text` are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(texts.mapInArrow(scheme.sketch, SKETCH))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -21,7 +21,8 @@ from tunemart.llm.columns import spare_names, with_rank
 from tunemart.llm.configurations import Configuration, plan_packing
 from tunemart.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from tunemart.llm.words import in_chunks, offsets_of, ranges
-from tunemart.session import literal_rows, materialize, ship_library
+from tunemart.llm.workers import prepare_workers
+from tunemart.session import literal_rows, materialize
 
 CAPACITY = 2048
 
@@ -42,7 +43,7 @@ def cut_into_pieces(
     pieces. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     Encoder(definition, by_word)
     shared = spark.sparkContext.broadcast(definition)

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.llm.words import Words, chunks_of, in_chunks, sorted_distinct
-from tunemart.session import materialize, materialize_measuring, ship_library
+from tunemart.llm.workers import prepare_workers
+from tunemart.session import materialize, materialize_measuring
 
 MAX_EXAMPLES = 250_000
 MAX_SYMBOLS = 2_000
@@ -63,7 +64,7 @@ class ToxicityModel:
 
     def evidence(self, spark: SparkSession) -> Column:
         """The log-likelihood ratio per word of `text`. A pair of words counts once, however often a text repeats it."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast((self.symbols, self.log_ratios))
 
         @F.arrow_udf("double")
@@ -91,7 +92,7 @@ def train_toxicity_model(
     Without words from both classes, every text gets the same score. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     drawn = F.broadcast(_draw_examples(labels, max_examples))
     examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").distinct())
     symbols = _choose_symbols(examples, max_symbols)

@@ -27,8 +27,9 @@ from tunemart.llm.columns import text_or_empty
 from tunemart.llm.seekable import SeekableReader, SeekableWriter
 from tunemart.llm.warc_records import RECORD, format_record, parse_record, record_id
 from tunemart.llm.words import chunks_of
+from tunemart.llm.workers import prepare_workers
 from tunemart.operators.joins import broadcast_if_few, look_up
-from tunemart.session import ship_library, spread
+from tunemart.session import spread
 from tunemart.storage.files import Files
 
 FRAME_BYTES = 1 << 20
@@ -49,7 +50,7 @@ class WarcArchive:
         self._spark = spark
         self._index = f"{path}/index"
         self._bundles = Files(spark, path).task_uri(f"{path}/bundles")
-        ship_library(spark)
+        prepare_workers(spark)
 
     def write(
         self,
