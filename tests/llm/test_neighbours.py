@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, data_dir, frame, rows_of
-from tunemart.llm import queries
+from tunemart.llm import neighbours, queries
 from tunemart.llm.cross_polytope import BUCKETS, CrossPolytopeHash, HashTables, hadamard_transform
 from tunemart.llm.neighbours import VectorIndex
 
@@ -40,6 +41,49 @@ def test_probes_begin_with_the_own_bucket_and_offer_few_candidates():
     assert 0 in candidates and len(candidates) < 100
 
 
+def test_tables_get_finer_with_the_index_and_offer_exactly_the_rows_of_the_probed_buckets():
+    assert [CrossPolytopeHash.for_rows(rows).hashes for rows in (0, 10**7, 10**9, 10**11)] == [2, 2, 3, 4]
+    units, offered = unit(np.random.default_rng(1).normal(size=(3000, 6))), []
+    for hashes in (2, 3, 4):
+        hashing = CrossPolytopeHash(tables=3, hashes=hashes)
+        assert (hashing.probes(units, 1) == hashing.buckets(units)).all()
+        few, more = (hashing.probes(units[:1], count)[0] for count in (20, 500))
+        assert set(few) < set(more) and len(set(more)) == 1500
+        found = HashTables(hashing, units).rows_in(few)
+        assert found.tolist() == np.flatnonzero(np.isin(hashing.buckets(units), few).any(axis=1)).tolist()
+        offered.append(len(found))
+    assert offered[0] > offered[1] > offered[2]
+
+
+def test_tables_that_are_too_fine_for_the_recall_are_coarsened(spark):
+    vectors = np.random.default_rng(4).normal(size=(20, 64))
+    rows = frame(spark, VECTOR, enumerate(vectors.tolist()))
+    index = VectorIndex(rows, CrossPolytopeHash(tables=1, hashes=4))
+    probes, measured = index.tune(3)
+    assert measured >= 0.98
+    assert recall(index.search(rows, 3, probes).collect(), list(nearest_by_hand(vectors, list(range(20)), 3))) >= 0.98
+
+
+def test_no_task_gets_a_whole_dense_cluster_and_copies_do_not_meet_each_other(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Measuring(neighbours._Search):
+        def best_of(self, shard: pa.Table, block: pa.Table) -> pa.Table:
+            if max(len(shard), len(block)) > 80:
+                raise MemoryError(f"{len(shard)} rows met {len(block)} queries")
+            compared.add(len(shard) * len(block))
+            return super().best_of(shard, block)
+
+    monkeypatch.setattr(neighbours, "_Search", Measuring)
+    cluster = 1 + 1e-3 * np.random.default_rng(5).normal(size=(200, 9))
+    rows = frame(spark, VECTOR, enumerate([*cluster.tolist(), *[[-1.0] * 9] * 1000]))
+    index = VectorIndex(rows, CrossPolytopeHash(tables=1, hashes=5), task_values=400)
+    found = rows_of(index.search(rows, 2, probes=4, by_bucket=True))
+    assert_same_rows(found[:400], nearest_by_hand(cluster, list(range(200)), 2))
+    assert [row[2] for row in found[400:]] == [201, 202, 200, 202, *[200, 201] * 998]
+    assert compared.value <= 200 * 200 + 3 * 1000
+
+
 def test_clustered_vectors_need_few_probes_across_many_shards_and_blocks(spark):
     draw = np.random.default_rng(2)
     vectors = np.repeat(draw.normal(size=(60, 40)), 10, axis=0) + 0.3 * draw.normal(size=(600, 40))

@@ -1,8 +1,8 @@
 """Cross-polytope hashing of unit vectors (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015).
 
 A hash turns a vector by three passes of random signs and a fast Hadamard transform, and names the signed axis
-that it then lies nearest to. A table's bucket is a pair of such hashes. A query probes several buckets of each
-table: those whose two axes it is nearest to.
+that it then lies nearest to. A table's bucket is named by two such hashes, or by more in a large index. A query
+probes several buckets of each table: those whose axes it is nearest to.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from tunemart.llm.words import offsets_of, ranges
 # A hash looks at this many axes. Shorter vectors are padded with zeros, and longer ones are cut after turning.
 AXES = 64
 CORNERS = 2 * AXES
-BUCKETS = CORNERS**2
+
+# The coarsest table, and its buckets. A table gets another hash when its mean bucket would exceed `BUCKET_ROWS`.
+FEWEST_HASHES = 2
+BUCKETS = CORNERS**FEWEST_HASHES
+BUCKET_ROWS = 1_024
 
 _VALUES_AT_ONCE = 1 << 15
 
@@ -39,29 +43,49 @@ class CrossPolytopeHash:
 
     tables: int = 24
     seed: int = 0
+    hashes: int = FEWEST_HASHES
+
+    def __post_init__(self):
+        if self.hashes < FEWEST_HASHES or not 0 < self.tables * CORNERS**self.hashes < 2**63:
+            raise ValueError(f"tables need {FEWEST_HASHES} hashes or more, and bucket numbers must fit in 64 bits")
+
+    @classmethod
+    def for_rows(cls, rows: int) -> CrossPolytopeHash:
+        """Tables so fine that the work of a probe does not grow with the index."""
+        hashes = FEWEST_HASHES
+        while rows > BUCKET_ROWS * CORNERS**hashes:
+            hashes += 1
+        return cls(hashes=hashes)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
         found = []
         for table in range(self.tables):
-            first, second = (self._nearness(units, table, part).argmax(axis=1) for part in (0, 1))
-            found.append(table * BUCKETS + first * CORNERS + second)
+            buckets = table
+            for part in range(self.hashes):
+                buckets = buckets * CORNERS + self._nearness(units, table, part).argmax(axis=1)
+            found.append(buckets)
         return np.stack(found, axis=1)
 
     def probes(self, units: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's `count` most promising buckets of each table."""
-        # The i-th best corner of one hash and the j-th best of the other come after i * j - 1 better pairs.
-        depths = np.minimum(count // np.arange(1, CORNERS + 1), CORNERS)
-        places = np.repeat(np.arange(CORNERS), depths), ranges(np.zeros_like(depths), depths)
-        found = []
-        for table in range(self.tables):
-            buckets, promise = table, 0
-            for part in (0, 1):
-                nearness = self._nearness(units, table, part)
-                corners = np.argsort(-nearness, axis=1)[:, places[part]]
-                buckets, promise = buckets * CORNERS + corners, promise + np.take_along_axis(nearness, corners, axis=1)
-            found.append(np.take_along_axis(buckets, np.argpartition(-promise, count - 1, axis=1)[:, :count], axis=1))
-        return np.concatenate(found, axis=1)
+        """Each vector's `count` most promising buckets of each table. `count` is at most `BUCKETS`."""
+        return np.concatenate([self._probes_in(table, units, count) for table in range(self.tables)], axis=1)
+
+    def _probes_in(self, table: int, units: np.ndarray, count: int) -> np.ndarray:
+        """Extend the best beginnings of buckets by one hash at a time."""
+        buckets, promise = np.full((len(units), 1), table), np.zeros((len(units), 1), np.float32)
+        for part in range(self.hashes):
+            # The i-th best beginning with the j-th best corner comes after i * j - 1 better pairs.
+            depths = np.minimum(count // np.arange(1, buckets.shape[1] + 1), CORNERS)
+            nearness = self._nearness(units, table, part)
+            begun = np.repeat(np.argsort(-promise, axis=1), depths, axis=1)
+            corners = np.argsort(-nearness, axis=1)[:, ranges(np.zeros_like(depths), depths)]
+            buckets = np.take_along_axis(buckets, begun, axis=1) * CORNERS + corners
+            promise = np.take_along_axis(promise, begun, axis=1) + np.take_along_axis(nearness, corners, axis=1)
+            if buckets.shape[1] > count:
+                best = np.argpartition(-promise, count - 1, axis=1)[:, :count]
+                buckets, promise = (np.take_along_axis(values, best, axis=1) for values in (buckets, promise))
+        return buckets
 
     def _nearness(self, units: np.ndarray, table: int, part: int) -> np.ndarray:
         """The cosine of each turned vector with each signed axis."""
@@ -79,17 +103,20 @@ class CrossPolytopeHash:
 
 
 class HashTables:
-    """The rows of some vectors, filed by bucket."""
+    """The rows of some vectors, filed by bucket. Buckets share slots, so memory follows the rows alone."""
 
     def __init__(self, hashing: CrossPolytopeHash, units: np.ndarray):
         buckets = hashing.buckets(units).ravel()
-        self._size = len(units)
-        self._rows = np.argsort(buckets) // hashing.tables
-        self._counts = np.bincount(buckets, minlength=hashing.tables * BUCKETS)
-        self._offsets = offsets_of(self._counts)
+        self._size, self._slots = len(units), 2 * len(buckets) + 1
+        order = np.argsort(buckets % self._slots)
+        self._rows, self._buckets = order // hashing.tables, buckets[order]
+        self._offsets = offsets_of(np.bincount(buckets % self._slots, minlength=self._slots))
 
     def rows_in(self, buckets: np.ndarray) -> np.ndarray:
         """The rows that lie in any of these buckets."""
+        slots = buckets % self._slots
+        counts = self._offsets[slots + 1] - self._offsets[slots]
+        entries = ranges(self._offsets[slots], counts)
         found = np.zeros(self._size, bool)
-        found[self._rows[ranges(self._offsets[buckets], self._counts[buckets])]] = True
+        found[self._rows[entries[self._buckets[entries] == np.repeat(buckets, counts)]]] = True
         return np.flatnonzero(found)

@@ -6,7 +6,10 @@ give the same result, a search takes the one that shuffles fewer vectors:
 - By shard. The index is split by a hash of the id, and blocks of queries visit every shard and probe its tables.
   No vector is copied per table, which is cheaper up to some millions of rows.
 - By bucket. Every vector goes to its bucket of each table, and a query only to the buckets that it probes.
-  Full buckets are split, so a vector that fills a third of the index burdens no single task.
+  A bucket with many rows or many queries is split on both sides, so a dense cluster burdens no single task.
+
+Equal vectors tie, and ties go to the smaller id. So the first few ids of a vector stand for all its copies, which
+changes no result and spares comparing copies with each other.
 
 How many buckets to probe depends on how clustered the vectors are. So the true neighbours of a bounded sample
 are found by brute force, and the search takes the fewest probes that reach the wanted recall on them.
@@ -17,16 +20,17 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.llm.cross_polytope import BUCKETS, CrossPolytopeHash, HashTables
+from tunemart.llm.cross_polytope import BUCKETS, FEWEST_HASHES, CrossPolytopeHash, HashTables
 from tunemart.llm.words import unnest
+from tunemart.operators.joins import look_up, never_broadcast
 from tunemart.operators.ranking import top_per_key
 from tunemart.session import materialize, ship_library, spread
 
@@ -46,17 +50,16 @@ class VectorIndex:
     """All rows of `vec_id` and `embedding`, ready to be searched.
 
     Rows take no part, here or as queries, if their id or vector is null, or the vector is zero, has a null or
-    non-finite component, or has not the index's most common length. Other columns are ignored.
+    non-finite component, or has not the index's most common length. Other columns are ignored. By default,
+    the tables are the finer the more rows there are.
     """
 
-    def __init__(
-        self, vectors: DataFrame, hashing: CrossPolytopeHash = CrossPolytopeHash(), task_values: int = TASK_VALUES
-    ):
+    def __init__(self, vectors: DataFrame, hashing: CrossPolytopeHash | None = None, task_values: int = TASK_VALUES):
         ship_library(vectors.sparkSession)
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
         self._dimension, self._size = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        self._hashing = hashing
-        self._task_rows = max(task_values // (self._dimension + hashing.tables), 1)
+        self._hashing = hashing or CrossPolytopeHash.for_rows(self._size)
+        self._task_rows = max(task_values // (self._dimension + self._hashing.tables), 1)
         self._shards = max(self._tasks_for(self._size), min(FEW_SHARDS, self._size // SMALLEST_SHARD))
         self._vectors = self._taking_part(vectors)
 
@@ -73,7 +76,12 @@ class VectorIndex:
         if by_bucket is None:
             copies_by_shard = self._size * self._tasks_for(asked) + asked * self._shards
             by_bucket = self._hashing.tables * (self._size + asked * probes) < copies_by_shard
-        met = self._by_bucket(queries, k, probes) if by_bucket else self._by_shard(queries, asked, k, probes)
+        # One of a vector's ids may be the query's own.
+        held = _first_copies(self._vectors, k + 1)
+        if by_bucket:
+            met = self._by_bucket(held, queries, k, probes)
+        else:
+            met = self._by_shard(held, queries, asked, k, probes)
         found = materialize(_ranked(met, k))
         short = materialize(queries.join(found.where(F.col("rank") == k), queries.vec_id == found.query_id, "anti"))
         if short.isEmpty():
@@ -83,10 +91,14 @@ class VectorIndex:
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like `search`, by brute force."""
         queries = self._taking_part(queries)
-        return _ranked(self._by_shard(queries, queries.count(), k, probes=None), k)
+        return _ranked(self._by_shard(self._vectors, queries, queries.count(), k, probes=None), k)
 
     def tune(self, k: int, target_recall: float = TARGET_RECALL, sample: int = TUNING_QUERIES) -> tuple[int, float]:
-        """The fewest probes that reach the target for `sample` rows of the index, and the recall measured with them."""
+        """The fewest probes that reach the target for `sample` rows of the index, and the recall measured with them.
+
+        Tables that are too fine for the target even with `BUCKETS` probes give up a hash, for all later searches.
+        The coarsest tables can be probed whole, so the target is always reached.
+        """
         drawn = materialize(self._vectors.orderBy(F.xxhash64(F.lit("tuning"), "vec_id")).limit(sample))
         truth = self.exact_search(drawn, k).select("query_id", "vec_id").collect()
         if not truth:
@@ -94,16 +106,12 @@ class VectorIndex:
         ids, pairs = np.unique(truth, return_inverse=True)
         rows = self._vectors.where(f"vec_id IN ({', '.join(map(str, ids))})").dropDuplicates(["vec_id"]).toArrow()
         units = _Vectors(rows.sort_by("vec_id")).units
-        asked, found = pairs.reshape(-1, 2).T
-        askers, homes = np.unique(asked), self._hashing.buckets(units)
-        probes = 4
         while True:
-            probed = zip(askers, _probes_of(self._hashing, units[askers], probes), strict=True)
-            hits = sum(np.isin(homes[found[asked == row]], buckets).any(axis=1).sum() for row, buckets in probed)
-            if hits >= target_recall * len(truth) or probes == BUCKETS:
-                log.info("%d probes per table find %d of %d true neighbours", probes, hits, len(truth))
-                return probes, float(hits / len(truth))
-            probes = min(probes * 3 // 2, BUCKETS)
+            probes, recall = _fewest_probes(self._hashing, units, pairs.reshape(-1, 2), target_recall)
+            log.info("%d probes in tables of %d hashes have a recall of %.3f", probes, self._hashing.hashes, recall)
+            if recall >= target_recall or self._hashing.hashes == FEWEST_HASHES:
+                return probes, recall
+            self._hashing = replace(self._hashing, hashes=self._hashing.hashes - 1)
 
     def _taking_part(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self._dimension)
@@ -111,24 +119,42 @@ class VectorIndex:
     def _tasks_for(self, rows: int) -> int:
         return max(math.ceil(rows / self._task_rows), 1)
 
-    def _by_shard(self, queries: DataFrame, asked: int, k: int, probes: int | None) -> DataFrame:
-        shards, blocks = F.lit(self._shards), F.lit(self._tasks_for(asked))
-        held = self._vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-        visiting = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
-        return _meet(held, visiting, ["shard", "block"], _Search(k, self._hashing, probes))
+    def _by_shard(self, held: DataFrame, queries: DataFrame, asked: int, k: int, probes: int | None) -> DataFrame:
+        grid = {"shards": F.lit(self._shards), "blocks": F.lit(self._tasks_for(asked))}
+        return _meet(held.withColumns(grid), queries.withColumns(grid), _Search(k, self._hashing, probes))
 
-    def _by_bucket(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    def _by_bucket(self, held: DataFrame, queries: DataFrame, k: int, probes: int) -> DataFrame:
         def in_buckets(rows: DataFrame, count: int) -> DataFrame:
-            schema = f"{rows.schema.toDDL()}, buckets array<int>"
+            schema = f"{rows.schema.toDDL()}, buckets array<bigint>"
             listed = materialize(rows.mapInArrow(partial(_with_buckets, self._hashing, count), schema))
             return listed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
 
-        filed = in_buckets(self._vectors, 1)
-        # At most one row per bucket of each table.
-        parts = F.broadcast(filed.groupBy("bucket").agg(F.ceil(F.count("*") / self._task_rows).alias("parts")))
-        held = filed.join(parts, "bucket").withColumn("part", _one_of(F.col("parts")))
-        visiting = in_buckets(queries, probes).join(parts, "bucket").withColumn("part", _each_of(F.col("parts")))
-        return _meet(held.drop("parts"), visiting.drop("parts"), ["bucket", "part"], _Search(k, self._hashing, None))
+        def tasks_of(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("bucket").agg(F.ceil(F.count("*") / self._task_rows).alias(name))
+
+        filed, probing = in_buckets(held, 1), in_buckets(queries, probes)
+        grid = materialize(never_broadcast(tasks_of(filed, "shards")).join(tasks_of(probing, "blocks"), "bucket"))
+        filed, probing = (look_up(never_broadcast(rows), grid, "bucket", "inner") for rows in (filed, probing))
+        return _meet(filed, probing, _Search(k, self._hashing, None), "bucket")
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The `count` smallest ids of each vector. Spark sets the others aside before the shuffle."""
+    place = F.dense_rank().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _fewest_probes(hashing: CrossPolytopeHash, units: np.ndarray, pairs: np.ndarray, share: float) -> tuple[int, float]:
+    """The probes with which the first rows of a `share` of the pairs find the second, and the share that do."""
+    asked, found = pairs.T
+    askers, homes = np.unique(asked), hashing.buckets(units)
+    probes = 4
+    while True:
+        probed = zip(askers, _probes_of(hashing, units[askers], probes), strict=True)
+        hits = sum(np.isin(homes[found[asked == row]], buckets).any(axis=1).sum() for row, buckets in probed)
+        if hits / len(pairs) >= share or probes == BUCKETS:
+            return probes, float(hits / len(pairs))
+        probes = min(probes * 3 // 2, BUCKETS)
 
 
 def _one_of(count: Column) -> Column:
@@ -139,7 +165,12 @@ def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
 
 
-def _meet(held: DataFrame, visiting: DataFrame, task: list[str], search: _Search) -> DataFrame:
+def _meet(held: DataFrame, visiting: DataFrame, search: _Search, *within: str) -> DataFrame:
+    """Deal the rows held into `shards` and the queries into `blocks`, and search each shard for each block."""
+    shards, blocks, task = F.col("shards"), F.col("blocks"), [*within, "shard", "block"]
+    carried = [*within, "vec_id", "embedding"]
+    held = held.select(*carried, _one_of(shards).alias("shard"), _each_of(blocks).alias("block"))
+    visiting = visiting.select(*carried, _each_of(shards).alias("shard"), _one_of(blocks).alias("block"))
     met = spread(held, *task).groupBy(*task).cogroup(spread(visiting, *task).groupBy(*task))
     return met.applyInArrow(lambda own, asked: search.best_of(own, asked), "query_id long, vec_id long, score double")
 
@@ -157,7 +188,7 @@ def _with_buckets(
     for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
         units = _Vectors(rows).units
         buckets = hashing.buckets(units) if probes == 1 else hashing.probes(units, probes)
-        yield rows.append_column("buckets", pa.array(list(buckets.astype(np.int32))))
+        yield rows.append_column("buckets", pa.array(list(buckets)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
