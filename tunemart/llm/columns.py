@@ -7,8 +7,9 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group is ranked in 2 ** SLICE_BITS slices of a hash range, each of which one task sorts.
-SLICE_BITS = 10
+# A group is ranked in slices of a hash range, each of which one task sorts. A larger group has more of them.
+FEWEST_SLICES = 1 << 10
+SLICE_ROWS = 1 << 14
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -43,14 +44,21 @@ def spare_names(rows: DataFrame, *names: str) -> list[str]:
     return [mark + name for name in names]
 
 
-def with_rank(rows: DataFrame, name: str, group: str, order: Column) -> DataFrame:
+def slice_of(order: Column, group_rows: Column) -> Column:
+    """The leading bits of a 64-bit hash: so many that a slice has on average at most `SLICE_ROWS` of `group_rows`."""
+    bits = F.ceil(F.log2(F.greatest(group_rows / SLICE_ROWS, F.lit(FEWEST_SLICES)))).cast("int")
+    return F.call_function("shiftright", order, 64 - bits)
+
+
+def with_rank(rows: DataFrame, name: str, group: str, order: Column, group_rows: Column) -> DataFrame:
     """Number the rows of each non-null group from 0 in the order of a 64-bit hash. Ties get successive numbers.
 
     Each slice of the hash range is numbered by itself and shifted by the sizes of the slices before
-    it, so even a group with most of the rows is spread over all tasks.
+    it, so even a group with most of the rows is spread over all tasks. `group_rows` is the size of the row's
+    group. It must be the same throughout a group, and changes only the slices, never the numbers.
     """
     part, shift = spare_names(rows, "slice", "shift")
-    sliced = rows.withColumn(part, F.shiftright(order, 64 - SLICE_BITS))
+    sliced = rows.withColumn(part, slice_of(order, group_rows))
     earlier = F.sum(shift).over(Window.partitionBy(group).orderBy(part)) - F.col(shift)
     shifts = sliced.groupBy(group, part).agg(F.count("*").alias(shift)).withColumn(shift, earlier)
     within = F.row_number().over(Window.partitionBy(group, part).orderBy(order)) - 1

@@ -100,19 +100,19 @@ def mix_sources(
     ends = [slot_of(own, math.ceil(epochs * sizes[name] / block_size)) for name, own in zip(names, turns, strict=True)]
     periods, rest = divmod(min((end for end, count in zip(ends, whole_turns) if count), default=0), max(period, 1))
 
-    plans, first_turn = {}, 0
+    plans, first_turn = {name: {"size": size} for name, size in sizes.items()}, 0
     for name, own in zip(names, turns, strict=True):
         blocks = periods * len(own) + sum(slot < rest for slot in own)
         drawn = min(blocks * block_size, epochs * sizes[name])
-        plans[name] = {"size": sizes[name], "drawn": drawn, "turns": len(own), "first_turn": first_turn}
+        plans[name] |= {"drawn": drawn, "turns": len(own), "first_turn": first_turn}
         first_turn += len(own)
 
     key, number, plan, rank = spare_names(docs, "source", "number", "plan", "rank")
     schema = StructType().add(key, docs.select(source).schema[0].dataType).add(number, "integer")
     schema.add(plan, StructType.fromDDL("size bigint, drawn bigint, turns bigint, first_turn bigint"))
-    listed = literal_rows(docs.sparkSession, [(name, at, plans.get(name)) for at, name in enumerate(sizes)], schema)
+    listed = literal_rows(docs.sparkSession, [(name, at, plans[name]) for at, name in enumerate(sizes)], schema)
     planned = docs.join(F.broadcast(listed), F.col(source).eqNullSafe(F.col(key)))
-    ranked = with_rank(planned, rank, number, F.xxhash64(F.lit(seed), "doc_id"))
+    ranked = with_rank(planned, rank, number, F.xxhash64(F.lit(seed), "doc_id"), F.col(plan)["size"])
     slots = [slot for own in turns for slot in own]
     return _with_slots(ranked, plan, rank, slots, block_size).drop(key, number, plan, rank)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemart.llm.columns import spare_names, with_rank
+from tunemart.llm.columns import constant, spare_names, with_rank
 from tunemart.llm.configurations import Configuration, plan_packing
 from tunemart.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from tunemart.llm.words import in_chunks, offsets_of, ranges
@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     rank, run = spare_names(pieces, "rank", "run")
     runs = literal_rows(pieces.sparkSession, _runs(plan_packing(demand)), StructType.fromDDL(_RUNS))
-    ranked = with_rank(pieces, rank, "length", F.xxhash64("doc_id", "piece"))
+    equally_long = constant(demand.tolist(), "array<bigint>")[F.col("length").cast("int")]
+    ranked = with_rank(pieces, rank, "length", F.xxhash64("doc_id", "piece"), equally_long)
     belongs = F.expr(f"length = {run}.length AND {rank} BETWEEN {run}.first_rank AND {run}.last_rank")
     place = {
         "sequence_id": F.expr(f"{run}.first_sequence + ({rank} - {run}.first_rank) div {run}.copies"),
