@@ -42,6 +42,23 @@ def test_an_article_on_many_sites_can_be_spared_and_loses_only_its_menu(spark):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate([article] * 6 + own))
 
 
+def test_a_large_group_of_copies_does_not_shield_its_footer(spark):
+    # The articles and the footer are made up for the test.
+    article = "Headline\nA story that every site carries"
+    texts = [article] * 200 + [f"What only page {page} has to say" for page in range(10)] + ["Hi", ""]
+    rows = [{"source": str(at % 6), "text": f"{text}\nSubscribe"} for at, text in enumerate(texts)]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_mirrors=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_a_line_of_a_mirrored_article_is_spared_only_in_the_mirrors(spark):
+    # The articles are made up for the test.
+    article, own = "Headline\nA story that every site carries", "What only one page has to say"
+    rows = [{"source": str(at % 6), "text": text} for at, text in enumerate([article] * 20 + [f"Headline\n{own}"])]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_mirrors=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([article] * 20 + [own]))
+
+
 def test_lines_near_the_threshold_are_decided_exactly_even_by_coarse_sketches(spark):
     # Line n stands on n sites, twice on each.
     lines = spark.range(1, 700).selectExpr(

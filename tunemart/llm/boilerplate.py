@@ -37,8 +37,9 @@ def remove_boilerplate(
     Lines end at `\\n` and are compared without the white space around them; blank ones always stay.
     All rows and columns are returned, with `removed_lines` added or replaced: the numbers, from 0, of the
     lines that went. An article that many sites carry would lose all its lines, or all but the edited ones.
-    With `spare_mirrors`, a line stays if widespread lines make up most of its documents on average, which
-    leaves such articles whole for near-duplicate detection to keep one of.
+    `spare_mirrors` leaves such articles for near-duplicate detection to keep one of. A document is a mirror if
+    widespread lines make up most of it; any other loses them all. A mirror keeps those whose documents are
+    mirrors on average, unless the other documents alone carry the line on `min_sites` sites, as with a footer.
 
     A null text stays null, and a text that loses every line becomes empty. All null sites count as one.
     Repeated rows are cleaned alike, and rows that share an id, or have none, each by their own text.
@@ -46,7 +47,7 @@ def remove_boilerplate(
     lines = materialize(_line_occurrences(docs, site))
     cut = look_up(lines, widespread_lines(lines, min_sites), _LINE, "inner")
     if spare_mirrors:
-        cut = _outside_mirrors(cut)
+        cut = _outside_mirrors(cut, min_sites)
     cut_id, cut_hash, removed, parts = spare_names(docs, "id", "hash", "removed", "lines")
     cuts = cut.groupBy(F.col("doc_id").alias(cut_id), F.col("row_hash").alias(cut_hash)).agg(
         F.sort_array(F.collect_set("line_number")).alias(removed)
@@ -81,12 +82,17 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return materialize(likely.where(is_certain).select(*_LINE).union(recounted.select("line.*")))
 
 
-def _outside_mirrors(widespread: DataFrame) -> DataFrame:
-    """Of the occurrences of widespread lines, those of lines whose documents mostly have a text of their own."""
-    widespread = materialize(widespread.drop("site").distinct())
-    borrowed = widespread.groupBy("row_hash").agg(F.expr("sum(line_bytes) / max(text_bytes) AS borrowed"))
-    by_line = widespread.join(borrowed, "row_hash").groupBy(*_LINE).agg(F.avg("borrowed").alias("borrowed"))
-    return look_up(widespread, by_line.where(F.col("borrowed") <= MIRROR_SHARE), _LINE, "left_semi")
+def _outside_mirrors(widespread: DataFrame, min_sites: int) -> DataFrame:
+    """The occurrences of widespread lines, except those of an article's lines in the documents that mirror it."""
+    widespread = materialize(widespread.distinct())
+    by_document = widespread.drop("site").distinct().groupBy("row_hash")
+    borrowed = by_document.agg(F.expr("sum(line_bytes) / max(text_bytes) AS borrowed"))
+    rated = materialize(look_up(widespread, borrowed, "row_hash", "inner"))
+    is_mirror = F.col("borrowed") > MIRROR_SHARE
+    in_mirrors, elsewhere = rated.where(is_mirror), rated.where(~is_mirror)
+    mirrored = rated.groupBy(*_LINE).agg(F.avg("borrowed").alias("borrowed")).where(is_mirror)
+    articles = mirrored.join(widespread_lines(elsewhere, min_sites), _LINE, "left_anti")
+    return elsewhere.unionByName(look_up(in_mirrors, articles, _LINE, "left_anti"))
 
 
 def _line_occurrences(docs: DataFrame, site: Column | str) -> DataFrame:
