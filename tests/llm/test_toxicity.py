@@ -52,6 +52,14 @@ def test_the_whole_text_counts_and_its_length_does_not(spark, model):
     assert late > 0.7 and diluted < 0.3
 
 
+def test_a_repeated_text_keeps_its_verdict(spark, model):
+    clean = f"{prose(1000, 40, 300)} "
+    toxic = f"{clean}blockhead "
+    assert min(scores(spark, model, [toxic * times for times in (1, 5, 20, 500)])) > 0.7
+    assert max(scores(spark, model, [clean * times for times in (1, 5, 20, 500)])) < 0.3
+    assert scores(spark, model, [prose(1, 5000, 300) + " w1 blockhead" * 300])[0] > 0.7
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(3, 0)], [(0, 1), (1, 0)], [(20, 1), (20, 0), (None, 1), (4, None), (5, 0), (6, 1), (99, 1)]]
 )

@@ -63,7 +63,7 @@ class ToxicityModel:
         return docs.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
     def evidence(self, spark: SparkSession) -> Column:
-        """The log-likelihood ratio per word of `text`. A pair of words counts once, however often a text repeats it."""
+        """The log-likelihood ratio per word of `text`. A pair of words counts as often as the text has it."""
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast((self.symbols, self.log_ratios))
 
@@ -89,6 +89,7 @@ def train_toxicity_model(
     is not shuffled. The model has at most `max_symbols` symbols, and its size is the square of that.
 
     Null ids and labels are ignored, and an id with both labels is toxic. Copies of a text count once per class.
+    The models learn a pair of words once per example, so that a text of one repeated word cannot dominate a class.
     Without words from both classes, every text gets the same score. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -127,7 +128,7 @@ def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _WordPairs:
-    """The distinct pairs of neighbouring words in each text. The code -1, a rare word, opens a text."""
+    """Every word of each text, with the word before it. The code -1, a rare word, opens a text."""
 
     words: Words
     text: np.ndarray
@@ -139,10 +140,13 @@ class _WordPairs:
         words = _plain_words(texts)
         before = np.roll(words.codes, 1)
         before[words.starts[:-1][words.counts > 0]] = -1
-        shape = (len(texts), len(words.distinct) + 1, len(words.distinct) + 1)
-        keys = np.ravel_multi_index((np.repeat(np.arange(len(texts)), words.counts), before + 1, words.codes), shape)
+        return cls(words, np.repeat(np.arange(len(texts)), words.counts), before, words.codes)
+
+    def once_per_text(self) -> _WordPairs:
+        shape = (len(self.words.counts), len(self.words.distinct) + 1, len(self.words.distinct) + 1)
+        keys = np.ravel_multi_index((self.text, self.first + 1, self.second), shape)
         text, first, second = np.unravel_index(sorted_distinct(keys), shape)
-        return cls(words, text, first - 1, second)
+        return _WordPairs(self.words, text, first - 1, second)
 
     def as_symbols(self, symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = self.words.distinct.cast(pa.string())
@@ -215,7 +219,7 @@ def _count_pairs(symbols: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterat
     """Per chunk: the counts of the cells of the table by class, first symbol and second symbol."""
     width = len(symbols) + _FIRST_SYMBOL
     for batch in in_chunks(batches):
-        pairs = _WordPairs.of(batch["text"])
+        pairs = _WordPairs.of(batch["text"]).once_per_text()
         classes = batch["toxic"].cast(pa.int8()).to_numpy()[pairs.text]
         hits = np.ravel_multi_index((classes, *pairs.as_symbols(symbols)), (2, width, width))
         cells, counts = np.unique(hits, return_counts=True)
