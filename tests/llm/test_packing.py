@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import in_order, rows_of
 from tunemart.llm import queries
-from tunemart.llm.configurations import best_fit, dearest_configuration, plan_packing
+from tunemart.llm.configurations import best_fit, dearest_configuration, fractional_packings, plan_packing
 from tunemart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tunemart.llm.tokens import Encoder
 
@@ -92,6 +92,29 @@ def test_the_plan_is_optimal_where_best_fit_alone_wastes_a_fifth():
     assert (plan_packing(demand).total(), len(best_fit(demand))) == (900, 1100)
 
 
+@pytest.mark.parametrize("count", [3, 3000, 10**11])
+def test_short_pieces_go_beside_long_ones_although_they_fill_a_sequence_better_alone(count):
+    demand = np.zeros(2049, np.int64)
+    demand[[1100, 680]] = count
+    assert plan_packing(demand) == {(1100, 680): count}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=40))
+def test_a_plan_is_never_worse_than_best_fit(counts):
+    demand = np.array([0, *counts])
+    assert plan_packing(demand).total() <= len(best_fit(demand))
+
+
+def test_solution_and_bound_close_in_on_the_optimum_from_a_poor_start():
+    demand = np.zeros(2049, np.int64)
+    demand[[1100, 680]] = [3000, 6000]
+    start = Counter({(1100,): 3000, (680,): 6000})
+    for solution, bound in itertools.islice(fractional_packings(demand, start), 15):
+        assert bound - 1e-6 <= 4000 <= solution.total() + 1e-6
+    assert solution.total() <= 1.002 * bound
+
+
 def test_sequences_give_the_texts_back(spark):
     file = vocabulary("byte_bpe_50k.json")
     texts = [f"{prose(seed, 3 * seed)}\n  Ünï" for seed in range(40)]

@@ -2,26 +2,36 @@
 
 A configuration is a set of piece lengths that fit one sequence. The program asks how often to use each so that
 all pieces are covered by the fewest sequences (Gilmore and Gomory, 1961). It is solved by multiplicative weights
-(Plotkin, Shmoys and Tardos, 1995): every length has a price, at first its tokens. A knapsack finds the dearest
-configuration, a little of that is used, and the prices of its lengths are multiplied down by the share of them
-that it covered. The work depends on the capacity, and not on how many pieces there are.
+against the whole demand: a length's price is multiplied up while too few of its pieces are covered, and a
+configuration's uses while its pieces are worth more than a sequence. A knapsack adds the dearest configurations.
+No packing can use fewer sequences than the price of all pieces over that of the dearest configuration
+(Farley, 1990), and the solver goes on until it is within `GAP` of this bound. A greedy pass and best fit give
+it a start, which is often near enough. The work depends on the capacity, and not on how many pieces there are.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-# One step covers at most this share of any length's pieces, unless that is less than one sequence.
+# The linear program is solved to within this share of a proven lower bound.
+GAP = 0.002
+
+# How fast uses and prices follow each other. They settle only while the product of the two is under 1.
+USE_RATE, PRICE_RATE = 8.0, 0.1
+
+# One step of the greedy pass covers at most this share of any length's pieces, unless that is less than one sequence.
 STEP = 0.25
 
-# A length's price falls by the factor exp(-RATE) from none of its pieces covered to all of them.
+# In that pass, a length's price falls by the factor exp(-RATE) from none of its pieces covered to all of them.
 RATE = 0.02
 
-# The knapsack may miss the dearest configuration by this share.
+# Its knapsack may miss the dearest configuration by this share.
 PRICING_SLACK = 0.005
 
 _NOTHING = 1e-6
@@ -33,18 +43,90 @@ Configuration = tuple[int, ...]
 def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill with each configuration, so that exactly `demand[n]` pieces of length n are placed.
 
-    The capacity is the last index of `demand`. The fractional solution is rounded down, and the pieces that
-    this leaves over, fewer than one sequence per configuration, are placed by best fit.
+    The capacity is the last index of `demand`. Either the plan is within `GAP` of the fewest sequences possible,
+    or it is no worse than rounding a fractional solution that is, which adds at most one sequence per
+    configuration. It never has more sequences than `best_fit`.
+    """
+    plan = min(_rounded(_greedy_packing(demand), demand), _rounded({}, demand), key=Counter.total)
+    if not plan:
+        return plan
+    for solution, bound in fractional_packings(demand, plan):
+        if plan.total() <= (1 + GAP) * math.ceil(bound - _NOTHING):
+            return plan
+        if solution.total() <= (1 + GAP) * bound:
+            return min(plan, _rounded(solution, demand), key=Counter.total)
+
+
+def fractional_packings(
+    demand: np.ndarray, start: Counter[Configuration]
+) -> Iterator[tuple[Counter[Configuration], float]]:
+    """Solutions that cover at least the demand, each with the best lower bound so far. The two close in without end.
+
+    The first is `start`, which must cover the demand.
     """
-    plan = +Counter({lengths: int(uses + _NOTHING) for lengths, uses in fractional_packing(demand).items()})
-    left = demand.copy()
-    for lengths, uses in plan.items():
-        np.subtract.at(left, list(lengths), uses)
-    return plan + Counter(best_fit(left))
+    capacity = len(demand) - 1
+    wanted, counts = np.flatnonzero(demand), demand.tolist()
+    prices = shares = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
+    bound = max(shares @ demand, demand[capacity // 2 + 1 :].sum())
+    yield start, bound
+
+    pool, dearest = dict(start), set(_dearest_with_each(prices, wanted))
+    for steps in itertools.count(50, 25):
+        for configuration in dearest:
+            most = min(counts[length] / configuration.count(length) for length in set(configuration))
+            pool[configuration] = max(pool.get(configuration, 0), most / steps**1.5)
+        pool, prices, left = _reweighted(pool, np.maximum(prices, shares / steps), demand, steps)
+        dearest = set(_dearest_with_each(prices, wanted))
+        bound = max(bound, prices @ demand / max(prices[list(lengths)].sum() for lengths in dearest))
+        alone = {(n,) * (capacity // n): left[n] / (capacity // n) for n in np.flatnonzero(left > 0).tolist()}
+        yield Counter(pool) + Counter(alone), bound
+
+
+def _reweighted(
+    pool: Mapping[Configuration, float], prices: np.ndarray, demand: np.ndarray, steps: int
+) -> tuple[dict[Configuration, float], np.ndarray, np.ndarray]:
+    """The mean uses and prices over some multiplicative steps, and the demand that those uses leave uncovered."""
+    capacity = len(demand) - 1
+    entries = [(number, *entry) for number, lengths in enumerate(pool) for entry in Counter(lengths).items()]
+    numbers, lengths, copies = np.array(entries).T.copy()
 
+    def covered_by(uses: np.ndarray) -> np.ndarray:
+        return np.bincount(lengths, copies * uses[numbers], capacity + 1)
 
-def fractional_packing(demand: np.ndarray) -> Counter[Configuration]:
-    """A solution of the linear program that covers the demand exactly."""
+    uses = np.array(list(pool.values()), float)
+    covered, mean_uses, mean_prices = covered_by(uses), 0.0, 0.0
+    for _ in range(steps):
+        profit = np.bincount(numbers, copies * prices[lengths]) - 1
+        uses = np.maximum(uses * np.exp(np.clip(USE_RATE * profit, -1, 1)), _NOTHING**2)
+        before, covered = covered, covered_by(uses)
+        # Prices answer the cover expected a step ahead. Else they would circle the optimum instead of nearing it.
+        missing = 1 - (2 * covered - before) / np.maximum(demand, 1)
+        prices = prices * np.exp(np.clip(PRICE_RATE * missing, -1, 1))
+        mean_uses, mean_prices = mean_uses + uses / steps, mean_prices + prices / steps
+
+    mean_uses[mean_uses < _NOTHING] = 0
+    return +Counter(dict(zip(pool, mean_uses.tolist()))), mean_prices, demand - covered_by(mean_uses)
+
+
+def _dearest_with_each(prices: np.ndarray, lengths: np.ndarray) -> Iterator[Configuration]:
+    """For each of the rising `lengths`, exactly the dearest configuration that holds it, with any number of copies."""
+    capacity = len(prices) - 1
+    best, last = np.zeros(capacity + 1), [0] * (capacity + 1)
+    for room in range(lengths[0], capacity + 1):
+        fitting = lengths[: lengths.searchsorted(room, "right")]
+        worth = best[room - fitting] + prices[fitting]
+        at = worth.argmax()
+        best[room], last[room] = worth[at], int(fitting[at])
+    for length in lengths.tolist():
+        chosen, room = [length], capacity - length
+        while last[room]:
+            chosen.append(last[room])
+            room -= last[room]
+        yield tuple(sorted(chosen, reverse=True))
+
+
+def _greedy_packing(demand: np.ndarray) -> Counter[Configuration]:
+    """Cover the demand exactly with fractions of sequences, the fullest first. No choice is taken back."""
     capacity = len(demand) - 1
     prices = np.arange(capacity + 1, dtype=float)
     left, solution = demand.astype(float), Counter()
@@ -101,18 +183,42 @@ def dearest_configuration(prices: np.ndarray, available: np.ndarray, slack: floa
 
 def best_fit(demand: np.ndarray) -> list[Configuration]:
     """Put each piece, longest first, into the fullest sequence that has room for it."""
-    capacity = len(demand) - 1
-    sequences: list[list[int]] = []
-    rooms: list[tuple[int, int]] = []
-    for length in np.repeat(np.arange(capacity + 1), demand)[::-1].tolist():
-        at = bisect_left(rooms, (length, 0))
-        if at == len(rooms):
-            rooms.append((capacity, len(sequences)))
-            sequences.append([])
-        room, number = rooms.pop(at)
-        sequences[number].append(length)
-        insort(rooms, (room - length, number))
-    return [tuple(sequence) for sequence in sequences]
+    return list(_rounded({}, demand).elements())
+
+
+def _rounded(solution: Mapping[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
+    """The whole sequences of a solution, without any pieces beyond the demand, and all other pieces by best fit."""
+    plan, left = Counter(), demand.tolist()
+    for configuration, share in solution.items():
+        uses = int(share + _NOTHING)
+        while uses and (held := +Counter({n: min(copies, left[n]) for n, copies in Counter(configuration).items()})):
+            filled = min(uses, *(left[length] // copies for length, copies in held.items()))
+            plan[tuple(held.elements())] += filled
+            uses -= filled
+            for length, copies in held.items():
+                left[length] -= filled * copies
+    return _with_best_fit(plan, left)
+
+
+def _with_best_fit(plan: Counter[Configuration], pieces: list[int]) -> Counter[Configuration]:
+    """Add `pieces[n]` pieces of length n to a plan by best fit. Equal sequences are filled as one group."""
+    capacity = len(pieces) - 1
+    groups = sorted((capacity - sum(lengths), lengths, uses) for lengths, uses in [*plan.items(), ((), sum(pieces))])
+    for length in range(capacity, 0, -1):
+        left = pieces[length]
+        while left:
+            room, lengths, uses = groups.pop(bisect_left(groups, (length,)))
+            copies = min(room // length, left)
+            filled = min(uses, left // copies)
+            insort(groups, (room - copies * length, lengths + (length,) * copies, filled))
+            if filled < uses:
+                insort(groups, (room, lengths, uses - filled))
+            left -= filled * copies
+    fitted = Counter()
+    for _, lengths, uses in groups:
+        if lengths:
+            fitted[tuple(sorted(lengths, reverse=True))] += uses
+    return fitted
 
 
 def _binary_parts(count: int) -> Iterator[int]:

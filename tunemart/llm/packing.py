@@ -71,7 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are kept. Repeated rows each get a place, and an empty table gives an empty result. Sequences with
     neighbouring numbers hold pieces of the same lengths, so shuffle them for training.
 
-    The plan is broadcast. The solver takes a few steps per length at most, so its size depends only on `capacity`.
+    The plan is broadcast. It lists configurations and not sequences, so its size is bounded by way of `capacity`.
     """
     pieces = materialize(pieces)
     demand = np.zeros(capacity + 1, np.int64)
