@@ -60,6 +60,18 @@ def test_a_repeated_text_keeps_its_verdict(spark, model):
     assert scores(spark, model, [prose(1, 5000, 300) + " w1 blockhead" * 300])[0] > 0.7
 
 
+def test_every_leaning_word_keeps_its_evidence_however_many_there_are(spark):
+    insults = [f"{number:04}oaf" for number in range(3000)]
+    ordinary = [prose(seed, 1000, 50_000) for seed in range(100)]
+    toxic = [" ".join(np.random.default_rng(seed).permutation(insults)) for seed in range(12)]
+    labels = frame(spark, LABEL, [(number, int(number >= 100)) for number in range(112)])
+    trained = train_toxicity_model(documents(spark, ordinary + toxic), labels)
+    assert set(insults) <= set(trained.symbols.to_pylist())
+    assert len(trained.log_ratios.keys) <= sum(len(text.split()) for text in ordinary + toxic)
+    abusive, clean = scores(spark, trained, [" ".join(insults[-20:]), prose(1000, 20, 50_000)])
+    assert abusive > 0.7 and clean < 0.3
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(3, 0)], [(0, 1), (1, 0)], [(20, 1), (20, 0), (None, 1), (4, None), (5, 0), (6, 1), (99, 1)]]
 )

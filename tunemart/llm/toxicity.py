@@ -26,7 +26,6 @@ from tunemart.llm.workers import prepare_workers
 from tunemart.session import materialize, materialize_measuring
 
 MAX_EXAMPLES = 250_000
-MAX_SYMBOLS = 2_000
 DISCOUNT = 0.75
 STEM_LENGTHS = (6, 5, 4)
 
@@ -44,12 +43,40 @@ _STEM_MARK = "*"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
+@dataclass(frozen=True)
+class PairTable:
+    """A number for every pair of symbols, in memory that grows only with the symbols and the listed pairs.
+
+    The pair (a, b) has the key `a * len(by_first) + b`. The sorted `keys` have `values` of their own, and
+    any other pair has `by_first[a] + by_second[b]`.
+    """
+
+    keys: np.ndarray
+    values: np.ndarray
+    by_first: np.ndarray
+    by_second: np.ndarray
+
+    def __getitem__(self, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        first, second = pairs
+        unlisted = self.by_first[first] + self.by_second[second]
+        if not len(self.keys):
+            return unlisted
+        keys = first.astype(np.int64) * len(self.by_first) + second
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, self.values[at], unlisted)
+
+    def __sub__(self, other: PairTable) -> PairTable:
+        """The difference of two tables that list the same pairs."""
+        by_first, by_second = self.by_first - other.by_first, self.by_second - other.by_second
+        return PairTable(self.keys, self.values - other.values, by_first, by_second)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained model. `log_ratios[a, b]` is the log of how much likelier symbol b is after a in toxic text."""
 
     symbols: pa.Array
-    log_ratios: np.ndarray
+    log_ratios: PairTable
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -80,13 +107,11 @@ class ToxicityModel:
         return log_ratio_per_word("text")
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_symbols: int = MAX_SYMBOLS
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
 
     At most `max_examples` labelled ids of each class are drawn, by hash; they are broadcast, so the corpus
-    is not shuffled. The model has at most `max_symbols` symbols, and its size is the square of that.
+    is not shuffled. Every word and stem that qualifies is kept, and only pairs that the examples hold are stored.
 
     Null ids and labels are ignored, and an id with both labels is toxic. Copies of a text count once per class.
     The models learn a pair of words once per example, so that a text of one repeated word cannot dominate a class.
@@ -96,15 +121,13 @@ def train_toxicity_model(
     prepare_workers(spark)
     drawn = F.broadcast(_draw_examples(labels, max_examples))
     examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").distinct())
-    symbols = _choose_symbols(examples, max_symbols)
+    symbols = _choose_symbols(examples)
 
     counted = examples.mapInArrow(partial(_count_pairs, symbols), "cell bigint, pairs bigint")
     cells = counted.groupBy("cell").agg(F.sum("pairs").alias("pairs")).toArrow()
     width = len(symbols) + _FIRST_SYMBOL
-    counts = np.zeros((2, width, width), np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["pairs"].to_numpy()
-    ordinary, toxic = kneser_ney(counts)
-    model = ToxicityModel(symbols, np.log(toxic / ordinary) * counts.any(axis=(1, 2)).all())
+    ordinary, toxic = sparse_kneser_ney(cells["cell"].to_numpy(), cells["pairs"].to_numpy(), width)
+    model = ToxicityModel(symbols, toxic - ordinary)
 
     # Evidence is a mean of bounded log ratios, so its rounded values are few.
     histogram = examples.groupBy(F.round(_compressed(model.evidence(spark)), 2), F.col("toxic").cast("int")).count()
@@ -112,18 +135,39 @@ def train_toxicity_model(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def sparse_kneser_ney(cells: np.ndarray, counts: np.ndarray, width: int) -> list[PairTable]:
+    """Per class, log P(symbol | symbol before), from the filled cells of a table by class, first and second symbol."""
+    classes, pairs = np.divmod(cells, width * width)
+    keys, at = np.unique(pairs, return_inverse=True)
+    by_class = np.zeros((2, len(keys)))
+    by_class[classes, at] = counts
+    first, second = np.divmod(keys, width)
+    pooled = np.bincount(second, minlength=width) + 1
+    tables = []
+    for seen in by_class:
+        continuations = np.bincount(second[seen > 0], minlength=width)
+        backoff, _ = _discounted(continuations, np.zeros(width, int), 1, pooled / pooled.sum())
+        chances, freed = _discounted(seen, first, width, backoff[second])
+        tables.append(PairTable(keys, np.log(chances), np.log(freed), np.log(backoff)))
+    return tables
+
+
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """P(symbol | class, symbol before), from the counts of pairs by class, first symbol and second symbol."""
-    continuations = (counts > 0).sum(axis=1, keepdims=True, dtype=counts.dtype)
-    pooled = counts.any(axis=0).sum(axis=0, dtype=counts.dtype) + 1
-    return _discounted(counts, _discounted(continuations, pooled / pooled.sum()))
+    """P(symbol | class, symbol before) in full, from a dense array of counts by class, first and second symbol."""
+    tables = sparse_kneser_ney(np.flatnonzero(counts), counts[counts != 0], counts.shape[-1])
+    return np.exp([table[tuple(np.indices(counts.shape[1:]))] for table in tables])
 
 
-def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Take `DISCOUNT` off every count, and share what that frees by `backoff`. An unseen context is all backoff."""
-    totals = counts.sum(axis=-1, keepdims=True)
-    freed = np.where(totals > 0, DISCOUNT * (counts > 0).sum(axis=-1, keepdims=True, dtype=counts.dtype), 1)
-    return (np.maximum(counts - DISCOUNT, 0) + freed * backoff) / np.maximum(totals, 1)
+def _discounted(
+    counts: np.ndarray, context: np.ndarray, contexts: int, backoff: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take `DISCOUNT` off every count, and share what that frees by `backoff`. An unseen context is all backoff.
+
+    Returns the chance that goes with each count, and the share that each context frees.
+    """
+    totals = np.bincount(context, counts, contexts)
+    freed = np.where(totals > 0, DISCOUNT * np.bincount(context, counts > 0, contexts), 1) / np.maximum(totals, 1)
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + freed[context] * backoff, freed
 
 
 @dataclass(frozen=True)
@@ -173,8 +217,8 @@ def _draw_examples(labels: DataFrame, per_class: int) -> DataFrame:
     return ordinary.union(toxic)
 
 
-def _choose_symbols(examples: DataFrame, limit: int) -> pa.Array:
-    """The common and the leaning words, and then the leaning stems."""
+def _choose_symbols(examples: DataFrame) -> pa.Array:
+    """The common and the leaning words, and the leaning stems."""
     measures = ("uses", "toxic", "ordinary")
     sums = [F.sum(name).alias(name) for name in measures]
     counted = examples.mapInArrow(_count_words, "symbol string, uses bigint, toxic bigint, ordinary bigint")
@@ -183,15 +227,11 @@ def _choose_symbols(examples: DataFrame, limit: int) -> pa.Array:
         return pa.array([], pa.string())
     toxic_share = totals["toxic"] / (totals["toxic"] + totals["ordinary"])
     common = F.col("uses") >= math.sqrt(MIN_EXPECTED_PAIRS * totals["uses"] / min(toxic_share, 1 - toxic_share))
-    lean = _lean(toxic_share)
-
-    def strongest(rows: DataFrame, strength: Column, count: int) -> list[str]:
-        return [row.symbol for row in rows.where(strength >= MIN_G).orderBy(-strength, "symbol").take(count)]
-
-    chosen = strongest(words, F.when(common, math.inf).otherwise(lean), limit - limit // 4)
+    leans = _lean(toxic_share) >= MIN_G
     stems = F.array(*(F.concat(F.substring("symbol", 1, length), F.lit(_STEM_MARK)) for length in STEM_LENGTHS))
     stemmed = words.where(~common).withColumn("symbol", F.explode(F.array_distinct(stems)))
-    return pa.array(chosen + strongest(stemmed.groupBy("symbol").agg(*sums), lean, limit - len(chosen)), pa.string())
+    chosen = words.where(common | leans).union(stemmed.groupBy("symbol").agg(*sums).where(leans))
+    return chosen.select("symbol").toArrow()["symbol"].combine_chunks().cast(pa.string()).sort()
 
 
 def _lean(toxic_share: float) -> Column:
