@@ -11,6 +11,7 @@ from tunemart.errors import BadRecords, MissingFeed
 from tunemart.plans.staging import Staged, stage_catalog, stage_events, stage_lines
 from tunemart.schemas import BIGINT, TEXT, record
 from tunemart.sources.feeds import EVENT_PATHS, CatalogFeed, EventFeed
+from tunemart.sources.file_tree import PATHS_PER_ROW, list_tree, read_tree
 from tunemart.sources.json_paths import JsonMapping
 from tunemart.storage.table import Table
 
@@ -122,3 +123,13 @@ def test_catalog_files_of_any_name_are_staged(warehouse, tmp_path, bundled):
     assert stage_catalog(warehouse, feed, strict=True) == Staged(accepted=len(names), rejected=0)
     assert rows_of(warehouse.staged_catalog.read(), "song_id") == [(name,) for name in sorted(names)]
     assert feed.read(warehouse.spark).inputFiles() == []
+
+
+def test_small_files_are_dealt_out_in_lists_and_every_file_is_read_whole(spark, tmp_path):
+    contents = {f"a/b/c/{number}": str(number) for number in range(2 * PATHS_PER_ROW)} | {"a/b/long": "é" * 100_000}
+    for name, content in contents.items():
+        write_file(tmp_path / name, content)
+
+    assert sorted(len(row.paths) for row in list_tree(spark, str(tmp_path)).collect()) == [1] + [PATHS_PER_ROW] * 2
+    found = dict(read_tree(spark, str(tmp_path)).collect())
+    assert found == {f"file:{tmp_path}/{name}": content for name, content in contents.items()}

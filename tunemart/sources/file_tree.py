@@ -7,11 +7,12 @@ They also pass over names that begin with `_` or `.`, without a word.
 from __future__ import annotations
 
 import io
+import os
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,11 @@ from tunemart.storage.files import Files
 # The folders of this many levels are dealt out over the cluster. Below them, a task lists a whole subtree.
 DEALT_LEVELS = 2
 
+# Paths travel between tasks in lists of this many, so that no shuffle has a row for every file.
+PATHS_PER_ROW = 64
+
 _ROWS_PER_BATCH = 2_000
+_READ_BYTES = 65_536
 
 
 def read_tree(spark: SparkSession, folder: str, *, by_line: bool = False) -> DataFrame:
@@ -36,40 +41,74 @@ def read_tree(spark: SparkSession, folder: str, *, by_line: bool = False) -> Dat
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
 
-        def contents(path: str) -> Iterator[bytes]:
+        def streamed(path: str) -> Iterator[bytes]:
             with system.open_input_stream(root + path, compression="detect" if by_line else None) as stream:
                 yield from (line.rstrip(b"\n") for line in io.BufferedReader(stream)) if by_line else [stream.read()]
 
-        rows = ((path, raw) for batch in batches for path in batch["path"].to_pylist() for raw in contents(path))
+        def mounted(path: str) -> list[bytes]:
+            descriptor, content = os.open(root + path, os.O_RDONLY), []
+            try:
+                while part := os.read(descriptor, _READ_BYTES):
+                    content.append(part)
+            finally:
+                os.close(descriptor)
+            return [b"".join(content)]
+
+        # Setting up an Arrow stream costs several times as much as reading a small file from a mounted disk.
+        contents = mounted if isinstance(system, LocalFileSystem) and not by_line else streamed
+        paths = (path for batch in batches for listed in batch["paths"] for path in listed.values.to_numpy(False))
+        rows = ((path, raw) for path in paths for raw in contents(path))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(pa.array, zip(*some, strict=True))), ["path", "raw"])
+            names, texts = zip(*some, strict=True)
+            yield pa.record_batch([pa.array(names, pa.string()), pa.array(texts, pa.binary())], ["path", "raw"])
 
-    entries = spark.sql("SELECT '' AS path, true AS is_folder")
-    for level in range(DEALT_LEVELS + 1):
-        entries = spread(_open_folders(entries, uri, whole_subtrees=level == DEALT_LEVELS), "path")
-    records = entries.mapInArrow(read, "path string, raw binary")
+    # A file of many lines is work enough for a task by itself.
+    listed = list_tree(spark, folder, 1 if by_line else PATHS_PER_ROW)
+    records = listed.mapInArrow(read, "path string, raw binary")
     file_path = F.concat(F.lit(files.qualified(folder)), "path")
     return records.select(file_path.alias("file_path"), F.col("raw").cast("string"))
 
 
-def _open_folders(entries: DataFrame, uri: str, whole_subtrees: bool) -> DataFrame:
-    """Replace each folder by what it holds. Paths are relative to the root, and begin with a slash."""
+def list_tree(spark: SparkSession, folder: str, per_row: int = PATHS_PER_ROW) -> DataFrame:
+    """The files of `read_tree` in lists of `paths`, which are relative to the folder and begin with a slash."""
+    uri = Files(spark, folder).task_uri(folder)
+    entries = spark.sql("SELECT array('') AS paths, true AS is_folder")
+    for _ in range(DEALT_LEVELS):
+        opened = _open_folders(entries, uri, per_row, whole_subtrees=False)
+        # Listing is so light that more than one task per core would cost more to start than to run.
+        entries = opened.repartition(spark.sparkContext.defaultParallelism, "paths")
+    return spread(_open_folders(entries, uri, per_row, whole_subtrees=True).select("paths"), "paths")
+
+
+def _open_folders(entries: DataFrame, uri: str, per_row: int, whole_subtrees: bool) -> DataFrame:
+    """Replace each folder by what it holds: a row for each folder in it, and one for every `per_row` files."""
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
 
         def held_in(folder: str) -> Iterator[dict]:
             selector = FileSelector(root + folder, recursive=whole_subtrees)
-            kinds = {info.path: info.type for info in system.get_file_info(selector)}
-            checksums = {"{0}/.{2}.crc".format(*path.rpartition("/")) for path in kinds}
-            for path in kinds.keys() - checksums:
-                is_folder = kinds[path] == FileType.Directory
-                if not (is_folder and whole_subtrees):
-                    yield {"path": path.removeprefix(root), "is_folder": is_folder}
+            files, folders = set(), set()
+            for info in system.get_file_info(selector):
+                is_folder = not info.is_file and info.type == FileType.Directory
+                (folders if is_folder else files).add(info.path.removeprefix(root))
+
+            def is_checksum(path: str) -> bool:
+                above, _, name = path.rpartition("/")
+                checked = f"{above}/{name[1:-4]}"
+                return name.startswith(".") and (checked in files or checked in folders)
+
+            checksums = {path for path in (*files, *folders) if path.endswith(".crc") and is_checksum(path)}
+            if not whole_subtrees:
+                yield from ({"paths": [path], "is_folder": True} for path in folders - checksums)
+            # In order, a list holds neighbours, and a task that runs again makes the same lists.
+            in_order = sorted(files - checksums)
+            for start in range(0, len(in_order), per_row):
+                yield {"paths": in_order[start : start + per_row], "is_folder": False}
 
         given = (entry for batch in batches for entry in batch.to_pylist())
-        found = (inner for entry in given for inner in (held_in(entry["path"]) if entry["is_folder"] else [entry]))
+        found = (inner for entry in given for inner in (held_in(*entry["paths"]) if entry["is_folder"] else [entry]))
         while some := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some)
 
-    return entries.mapInArrow(open_folders, "path string, is_folder boolean")
+    return entries.mapInArrow(open_folders, "paths array<string>, is_folder boolean")
