@@ -9,7 +9,7 @@ import pytest
 from tests.support import frame, rows_of
 from tunemart.schemas import BIGINT, DOUBLE, INT, TEXT, record
 from tunemart.sources.json_paths import JsonMapping
-from tunemart.sources.json_records import BAD_VALUE, NOT_OBJECT, object_keys, parse_records
+from tunemart.sources.json_records import BAD_VALUE, NOT_OBJECT, may_be_respelled, object_keys, parse_records
 
 MAPPING = JsonMapping.by_name(record(n=BIGINT, small=INT, x=DOUBLE, s=TEXT))
 
@@ -157,3 +157,17 @@ def test_paths_into_random_objects_find_what_a_walk_finds(spark):
                 assert text and json.loads(text) == expected, (raw, path)
             else:
                 assert text == (expected if isinstance(expected, str | None) else json.dumps(expected)), (raw, path)
+
+
+def test_only_unusual_fractions_are_parsed_again_and_all_keep_their_digits(spark):
+    plain = ["13.37091", "-128.58853", "0.001", "0.0", "-0.0", "7.0", "9999999.99999999"]
+    unusual = ["1.50", "7.00", "0.0001", "10000000.5", "1e2", "1.5E3", "0.12345678901234567890"]
+    sent = {f'{{"x": 198.6383, "s": {number}}}': number for number in plain + unusual}
+    records = frame(spark, "raw string, sent string", sent.items())
+    values = records.selectExpr("*", "from_json(raw, 's string').s AS text")
+    assert rows_of(values.where(may_be_respelled(values.text, values.raw)), "sent") == sorted(zip(unusual))
+
+    draw = random.Random(1)
+    numbers = (f"{draw.uniform(-1, 1) * 10 ** draw.randint(-5, 9):.{draw.randint(1, 10)}f}" for _ in range(3000))
+    sent |= {f'{{"other": "{float(number)}", "s": {number}}}': number for number in numbers}
+    assert parsed(spark, sent, "s") == sent

@@ -29,6 +29,9 @@ _NUMBER_MARK = "n7c1e5a90f3b24d68:"
 # How a value begins in which Spark may have respelled a fraction or an exponent, and how one stands in a record.
 _RESPELLED_FRACTION = r'^(-?[0-9]+\.|"-?Infinity|[\[{])'
 _UNQUOTED_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# A short fraction from 0.001 to under ten million, without a needless zero, is spelled by Spark as it was sent.
+_PLAIN_FRACTION = r"(?:[1-9][0-9]{0,6}+|0(?!\.000))\.(?:[0-9]{1,8}+(?<!0)|0)(?![0-9eE])"
+_OTHER_FRACTION = rf"[:,\[]\s*+-?(?!{_PLAIN_FRACTION})[0-9]++[.eE]"
 
 
 def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
@@ -47,9 +50,9 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     for position, (column, path) in enumerate(zip(mapping.schema, mapping.paths, strict=True)):
         text = F.col(f"_text{position}")
         if column.dataType == TEXT:
-            # Only for a fraction is the record parsed again, with its numbers quoted to keep the digits as sent.
+            # Only for an unusual fraction is the record parsed again, with its numbers quoted to keep their digits.
             unquoted = F.regexp_replace(_value_at(quoted, path), f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
-            as_sent = F.when(text.rlike(_RESPELLED_FRACTION), unquoted)
+            as_sent = F.when(may_be_respelled(text, F.col("raw")), unquoted)
             values.append(F.coalesce(as_sent, text).alias(column.name))
         else:
             typed = _convert(text, column.dataType)
@@ -65,6 +68,11 @@ def parse_records(records: DataFrame, mapping: JsonMapping) -> DataFrame:
     )
 
 
+def may_be_respelled(text: Column, raw: Column) -> Column:
+    """Whether a value that Spark parsed as text may hold a fraction in other digits than its record `raw` does."""
+    return text.rlike(_RESPELLED_FRACTION) & (~raw.contains(text) | raw.rlike(_OTHER_FRACTION))
+
+
 def object_keys(records: DataFrame) -> DataFrame:
     """One row per top-level `json_key` of each record whose `raw` is one JSON object, with its value's `json_type`.
 
