@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,21 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def look_up_once(rows: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that `resolve` adds to the distinct values of `on`.
+
+    However many joins `resolve` takes, only those values pass through them. The rows are shuffled once.
+    """
+    return look_up_with_nulls(rows, resolve(rows.select(*on).distinct()), on)
+
+
+def look_up_with_nulls(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `look_up`, but null equals null."""
+    theirs = {key: f"_their_{key}" for key in on}
+    same = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Store and count a join side of narrow, fixed-width rows, and broadcast it if it has at most `limit` of them.
 

@@ -66,9 +66,9 @@ def _load_plays_as_of(table: Table, events: DataFrame, before: fact.Linker, cata
         },
     )
     plays = fact.staged_plays(events, "file_date")
-    linked = _link_as_of(fact.last_deliveries(plays), candidates["artist"], "artist", "artist_id")
+    linked = _link_as_of(plays, candidates["artist"], "artist", "artist_id")
     linked = _link_as_of(linked, candidates["title"], "title", "song_id")
-    return fact.merge_plays(table, plays, fact.fact_rows(linked, "file_date"))
+    return fact.merge_plays(table, plays, linked)
 
 
 def _all_versions(dimension: DataFrame, delivered: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -217,16 +217,24 @@ class Table:
         return self._publish(base, folders, self._write(edit(self._read_folders(folders))), load)
 
     def rewrite_files(
-        self, edit: Callable[[DataFrame], DataFrame], files: Iterable[str], load: Load | None = None
+        self,
+        edit: Callable[[DataFrame], DataFrame],
+        files: Iterable[str],
+        load: Load | None = None,
+        *,
+        rebalance: bool = True,
     ) -> Commit:
-        """Like `rewrite`, for some of the files that `read_located` names. The files beside them stay as they are."""
+        """Like `rewrite`, for some of the files that `read_located` names. The files beside them stay as they are.
+
+        An edit that leaves its rows partitioned by time can do without the `rebalance` by day.
+        """
         if done := self.finished(load):
             return done
         base, files = self.head(), {self._files.qualified(unquote(file)) for file in files}
         around = {file.rsplit("/", steps)[0] for file in files for steps in range(file.count("/"))}
         touched = [folder for folder in base.folders() if self._locate(folder) in around]
         staying = {file: base.folder_days[folder] for folder in touched for file in self._files_in([folder]) - files}
-        written = self._write(edit(self._read_folders(files)))
+        written = self._write(edit(self._read_folders(files)), rebalance)
         return self._publish(base, touched, written._replace(folder_days=staying | written.folder_days), load)
 
     def merge(
@@ -264,12 +272,13 @@ class Table:
         unfiled = self.day_of is not None and not all(map(_is_own, base.folders(days=[])))
         return self.rewrite(lambda rows: marked(rows, KEPT), _dates(scattered)) if scattered or unfiled else base
 
-    def _write(self, changes: DataFrame) -> _Written:
+    def _write(self, changes: DataFrame, rebalance: bool = True) -> _Written:
         casts = [f"CAST(`{one.name}` AS {one.dataType.simpleString()}) AS `{one.name}`" for one in self.schema]
         rows = changes.selectExpr(*casts, CHANGE)
         if self.day_of is not None:
+            rows = rows.withColumn("day", self.day_of)
             # Rebalancing gathers a thin day into one file and splits a heavy day over many tasks.
-            rows = rows.withColumn("day", self.day_of).hint("rebalance", "day")
+            rows = rows.hint("rebalance", "day") if rebalance else rows
 
         # Counted in the writing stage, where Spark takes each task's figures once even if the task runs again.
         counts = Observation()
