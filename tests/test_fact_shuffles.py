@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import DAY, NEXT_DAY, event, frame, play, rows_of, settings
 from tunemart import schemas
-from tunemart.plans import dimensions, fact
+from tunemart.plans import dimensions, fact, repairs
 
 SONG = {"song_id": "S1", "title": "One", "artist_id": "A1", "artist_name": "Ada", "delivery_date": NEXT_DAY}
 
@@ -50,3 +50,16 @@ def test_merging_daily_files_shuffles_plays_twice(spark, warehouse, catalog, shu
     assert stored == [(None, "S1")] * 2 + [(None, "old")] * 2 + [(1, None), (1, "S1")] + [(2, "old")] * 2
     assert (warehouse.plays.head().inserted, warehouse.plays.head().deleted) == (4, 1)
     assert len(shuffles) == 2
+
+
+def test_relinking_shuffles_plays_only_to_link_and_to_store_them(spark, warehouse, catalog, shuffles_of):
+    played = [event(song="One"), event(song="One"), event(song="Two", userid="2"), event(sessionid=2, artist="Ada")]
+    batch, early = frame(spark, schemas.STAGED_EVENT, played), fact.Linker.of(warehouse)
+    fact.load_plays(warehouse.plays, batch, early)
+    dimensions.load_songs(warehouse.songs, catalog)
+    dimensions.load_artists(warehouse.artists, catalog)
+
+    shuffles = shuffles_of(lambda: repairs.relink_plays(warehouse.plays, batch, early, fact.Linker.of(warehouse)))
+    stored = rows_of(warehouse.plays.read(), "session_id", "user_id", "artist_id", "song_id")
+    assert stored == [(1, 1, None, "S1"), (1, 2, None, None), (2, 1, "A1", None)]
+    assert len(shuffles) == 3

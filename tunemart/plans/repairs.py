@@ -6,14 +6,14 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.events import CLOSE_ACCOUNT_PAGE, on_page, user_id
-from tunemart.operators.changes import CHANGE, KEPT, UPDATED, marked
-from tunemart.operators.joins import look_up
+from tunemart.operators.changes import CHANGE, KEPT, UPDATED, count_copies, marked
+from tunemart.operators.joins import broadcast_if_few, look_up, look_up_with_nulls
 from tunemart.plans.dimensions import load_times
-from tunemart.plans.fact import PLAY_KEY, Linker, fact_rows, merge_plays, staged_plays
+from tunemart.plans.fact import PLAY_KEY, PLAYED_NAMES, Linker, merge_plays, staged_plays
 from tunemart.session import materialize, side_by_side
 from tunemart.storage.table import FILE, Commit, Table
 from tunemart.storage.warehouse import Warehouse
@@ -36,23 +36,25 @@ def relink_plays(table: Table, events: DataFrame, loaded_with: Linker, current:
 
     The fact keeps no names, so they are taken from the staged `events` that it was loaded from. An id
     that was found then is never replaced. All rows of a repaired key are merged in again, as one step.
+
+    Each distinct pair of names is resolved once. Few keys have both a play that gains an id and one that does not,
+    and only those are looked for in the events again.
     """
     plays = staged_plays(events).dropna(subset=PLAY_KEY)
-
-    def filled_in(as_loaded: DataFrame) -> DataFrame:
-        linked = current.link(as_loaded, "new_")
-        return linked.withColumns({name: F.coalesce(f"old_{name}", f"new_{name}") for name in ("artist_id", "song_id")})
-
-    incomplete = loaded_with.link(plays, "old_").where("old_artist_id IS NULL OR old_song_id IS NULL")
-    repairs = materialize(
-        filled_in(incomplete)
-        .where("artist_id IS DISTINCT FROM old_artist_id OR song_id IS DISTINCT FROM old_song_id")
-        .select(*PLAY_KEY, "old_artist_id", "old_song_id", "artist_id", "song_id")
-        .distinct()
-    )
-    affected = look_up(plays, repairs.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-    merge_plays(table, repairs, fact_rows(filled_in(loaded_with.link(affected, "old_"))))
-    return repairs
+    found = current.link(loaded_with.link(plays.select(*PLAYED_NAMES).distinct(), "old_"), "new_")
+    filled_in = (F.coalesce(f"old_{name}", f"new_{name}").alias(name) for name in ("artist_id", "song_id"))
+    links = materialize(found.select(*PLAYED_NAMES, "old_artist_id", "old_song_id", *filled_in))
+    gains = F.expr("artist_id IS DISTINCT FROM old_artist_id OR song_id IS DISTINCT FROM old_song_id")
+
+    def linked_where(some: DataFrame, condition: Column) -> DataFrame:
+        return look_up_with_nulls(some, links.where(condition), PLAYED_NAMES, "inner").drop(*PLAYED_NAMES)
+
+    repaired = materialize(linked_where(plays, gains))
+    counts = count_copies(plays.select(*PLAY_KEY), repaired.select(*PLAY_KEY))
+    mixed_keys = broadcast_if_few(counts.where("0 < new_copies AND new_copies < old_copies").select(*PLAY_KEY))
+    beside = linked_where(plays.join(mixed_keys, list(PLAY_KEY), "left_semi"), ~gains)
+    merge_plays(table, repaired, repaired.unionByName(beside))
+    return repaired.select(*PLAY_KEY, "old_artist_id", "old_song_id", "artist_id", "song_id").distinct()
 
 
 def fill_time_gaps(warehouse: Warehouse) -> Commit:
