@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import DAY, NEXT_DAY, event, frame, play, rows_of, settings
 from tunemart import schemas
-from tunemart.plans import dimensions, fact, repairs
+from tunemart.plans import dimensions, fact, repairs, replay
 
 SONG = {"song_id": "S1", "title": "One", "artist_id": "A1", "artist_name": "Ada", "delivery_date": NEXT_DAY}
 
@@ -63,3 +63,12 @@ def test_relinking_shuffles_plays_only_to_link_and_to_store_them(spark, warehous
     stored = rows_of(warehouse.plays.read(), "session_id", "user_id", "artist_id", "song_id")
     assert stored == [(1, 1, None, "S1"), (1, 2, None, None), (2, 1, "A1", None)]
     assert len(shuffles) == 3
+
+
+def test_a_replay_with_a_growing_catalog_shuffles_plays_twice(spark, warehouse, catalog, shuffles_of):
+    days = [(1, DAY), (2, DAY), (2, NEXT_DAY)]
+    batch = frame(spark, schemas.STAGED_EVENT, [event(sessionid=n, song="One", file_date=day) for n, day in days])
+
+    shuffles = shuffles_of(lambda: replay.replay_with_growing_catalog(warehouse, batch, catalog))
+    assert rows_of(warehouse.plays.read(), "session_id", "song_id") == [(1, None), (2, "S1")]
+    assert len(shuffles) == 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunemart import schemas
 from tunemart.functions.events import is_logged_in
-from tunemart.operators.joins import look_up
+from tunemart.operators.joins import look_up, look_up_once
 from tunemart.operators.ranking import best_per_key
 from tunemart.plans import dimensions, fact
 from tunemart.plans.history import artist_history
@@ -65,10 +65,15 @@ def _load_plays_as_of(table: Table, events: DataFrame, before: fact.Linker, cata
             "title": partial(_candidates_by_name, songs, "song_title", "song_id", fact.best_song_first()),
         },
     )
+
+    def with_candidates(names: DataFrame) -> DataFrame:
+        for name in fact.PLAYED_NAMES:
+            names = look_up(names, candidates[name].toDF(name, f"{name}_candidates"), name)
+        return names
+
     plays = fact.staged_plays(events, "file_date")
-    linked = _link_as_of(plays, candidates["artist"], "artist", "artist_id")
-    linked = _link_as_of(linked, candidates["title"], "title", "song_id")
-    return fact.merge_plays(table, plays, linked)
+    ids = {"artist_id": _id_in_force("artist_candidates"), "song_id": _id_in_force("title_candidates")}
+    return fact.merge_plays(table, plays, look_up_once(plays, fact.PLAYED_NAMES, with_candidates).withColumns(ids))
 
 
 def _all_versions(dimension: DataFrame, delivered: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -106,8 +111,7 @@ def _candidates_by_name(versions: DataFrame, name: str, id_column: str, order: l
     return materialize(ranked.groupBy(name).agg(F.sort_array(F.collect_list(candidate)).alias("candidates")))
 
 
-def _link_as_of(plays: DataFrame, candidates: DataFrame, name: str, id_column: str) -> DataFrame:
-    """Add the id of the name's best candidate whose period includes the play's `file_date`."""
+def _id_in_force(candidates: str) -> Column:
+    """The id of the best of the candidates whose period includes the play's `file_date`."""
     in_force = "(c.valid_from IS NULL OR c.valid_from <= file_date) AND (c.valid_to IS NULL OR file_date < c.valid_to)"
-    chosen = F.expr(f"get(filter(candidates, c -> {in_force}), 0).id")
-    return look_up(plays, candidates.toDF(name, "candidates"), name).withColumn(id_column, chosen).drop("candidates")
+    return F.expr(f"get(filter({candidates}, c -> {in_force}), 0).id")
