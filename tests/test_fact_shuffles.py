@@ -72,3 +72,19 @@ def test_a_replay_with_a_growing_catalog_shuffles_plays_twice(spark, warehouse,
     shuffles = shuffles_of(lambda: replay.replay_with_growing_catalog(warehouse, batch, catalog))
     assert rows_of(warehouse.plays.read(), "session_id", "song_id") == [(1, None), (2, "S1")]
     assert len(shuffles) == 2
+
+
+@pytest.mark.parametrize(("few", "shuffled"), [(2, False), (1, True)])
+def test_stored_plays_are_shuffled_only_if_many_are_resent(spark, warehouse, shuffles_of, monkeypatch, few, shuffled):
+    history = [play(session_id=number, song_id="old") for number in (1, 1, 2, 2, None)]
+    warehouse.plays.replace(frame(spark, schemas.PLAY, history))
+    batch = frame(spark, schemas.STAGED_EVENT, [event(), event(sessionid=None)])
+    monkeypatch.setattr(fact, "FEW_RESENT", few)
+
+    shuffles = shuffles_of(lambda: fact.load_plays(warehouse.plays, batch, fact.Linker.of(warehouse)))
+    stored = rows_of(warehouse.plays.read(), "session_id", "song_id")
+    assert stored == [(None, None), (None, "old"), (1, None), (2, "old"), (2, "old")]
+    assert (warehouse.plays.head().inserted, warehouse.plays.head().deleted) == (2, 2)
+    assert len(shuffles) == 2
+    # Stored plays end up in the file of the new ones only by passing through their shuffle.
+    assert len(warehouse.plays.read().inputFiles()) == (1 if shuffled else 2)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tunemart import schemas
 from tunemart.functions.epoch import event_time
 from tunemart.functions.events import is_play, played_title, user_id
-from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, count_copies, marked
+from tunemart.operators.changes import CHANGE, DELETED, INSERTED, KEPT, count_copies, marked, merge_changes
 from tunemart.operators.joins import look_up, look_up_once
 from tunemart.operators.ranking import best_per_key
 from tunemart.operators.spans import Spans
 from tunemart.session import materialize, materialize_measuring
 from tunemart.sources.tables import read_tables
-from tunemart.storage.table import FILE, Commit, Load, Table
+from tunemart.storage.table import FILE, Commit, Load, Table, is_filed_by_day
 from tunemart.storage.warehouse import Warehouse
 
 PLAY_KEY = ("unix_ts", "session_id")
@@ -25,6 +25,8 @@ PLAYED_NAMES = ("artist", "title")
 STATED_COLUMNS = schemas.without(schemas.PLAY, "creation_timestamp").names
 # How many characters of `auth` the fact keeps.
 USER_LOGGED_LENGTH = 25
+# Up to this many keys that were sent again are broadcast to the files that hold them.
+FEW_RESENT = 100_000
 
 
 def best_artist_first() -> list[Column]:
@@ -161,20 +163,28 @@ def merge_plays(table: Table, plays: DataFrame, linked: DataFrame, load: Load |
 
     A batch has a few late plays for each of many past days, and most of them are new. So the keys alone
     are compared first, within the batch's spans of time. Only files that hold a key that was sent again are
-    rewritten, and the rows are appended beside all others.
+    rewritten, and the rows are appended beside all others. If such keys are few, files of one day are copied
+    without them, and without a shuffle.
     """
     keys = plays.select(*PLAY_KEY).dropna()
-    resent, files = _stored_among(table, keys) if table.head().rows else (keys.limit(0), [])
-    return table.rewrite_files(lambda old: play_changes(old, linked, resent), files, load, rebalance=False)
+    resent, count, files = _stored_among(table, keys) if table.head().rows else (keys.limit(0), 0, [])
 
+    def merged(old: DataFrame) -> DataFrame:
+        if count > FEW_RESENT or not all(map(is_filed_by_day, files)):
+            return play_changes(old, linked, resent)
+        new = play_changes(old.limit(0), linked, resent.limit(0)).drop(CHANGE)
+        return merge_changes(old, new, PLAY_KEY, F.broadcast(resent))
 
-def _stored_among(table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Those of the keys that the table has, and the files that hold them."""
+    return table.rewrite_files(merged, files, load, rebalance=False)
+
+
+def _stored_among(table: Table, keys: DataFrame) -> tuple[DataFrame, int, list[str]]:
+    """The keys of the stored rows that have one of these keys, their number, and the files that hold them."""
     spans = Spans.of(keys, "unix_ts")
     nearby = table.read_located(spans.days).where(spans.hold("unix_ts")).select(*PLAY_KEY, FILE)
     matching = nearby.join(keys.distinct(), list(PLAY_KEY), "left_semi")
-    stored, found = materialize_measuring(matching, files=F.collect_set(FILE))
-    return stored, found["files"]
+    stored, found = materialize_measuring(matching, count=F.count("*"), files=F.collect_set(FILE))
+    return stored, found["count"], found["files"]
 
 
 def load_plays(table: Table, events: DataFrame, linker: Linker, load: Load | None = None) -> Commit:

@@ -13,6 +13,7 @@ finds its version taken by another fails and changes nothing.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -337,6 +338,11 @@ def days_of(rows: DataFrame, day: Column) -> list[date]:
     return sorted(row[0] for row in rows.select(day.alias("day")).distinct().collect() if row[0] is not None)
 
 
+def is_filed_by_day(file: str) -> bool:
+    """Whether a file of a table lies in the folder of one day."""
+    return re.search(r"/day=[0-9-]+/[^/]+$", file) is not None
+
+
 def _is_own(folder: str) -> bool:
     """Commits list a table's own folders relative to it, so that it can be moved, and adopted ones in full."""
     return folder.startswith("data/")
